@@ -1,7 +1,7 @@
 """The landing folder, and the numbered lines of the deliveries in it.
 
-A delivery is a UTF-8 text file, known by its path within the folder. A large one may instead be
-a folder `file_name=<URL-encoded name>` of pieces, which are read in the order of their paths.
+A delivery is a UTF-8 text file, known by its path within the folder. A large one may instead
+come in pieces, each in a folder `file_name=<URL-encoded name>/first_line=<number>`.
 """
 
 from collections.abc import Iterator
@@ -14,8 +14,9 @@ from waybill.operators.joins import size_hint
 from waybill.sources import storage
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-_PIECES_FOLDER = r"\Afile_name=([^/]*)/"
+_PIECE_PATH = r"\Afile_name=([^/]*)/first_line=([0-9]+)/"
 _PIECE_LINES = 1_000_000
+_BYTE_ORDER_MARK = "﻿"
 
 
 class LandingFolder:
@@ -30,16 +31,19 @@ class LandingFolder:
 
         They are written in pieces, so that no task has to write all of a huge one.
         """
-        piece = F.floor((F.col("line_no") - 1) / piece_lines).cast("string")
-        pieces = lines.withColumns(
-            {"file_name": F.url_encode("file_name"), "piece": F.lpad(piece, 19, "0")}
-        )
+        number, text = F.col("line_no"), F.col("line_text")
+        piece = Window.partitionBy("file_name", F.floor((number - 1) / piece_lines))
+
+        # Reading drops a byte order mark at the start of a file, so one in the text gets another.
+        at_risk = (number == F.col("first_line")) & text.startswith(_BYTE_ORDER_MARK)
+        protected = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
         (
-            pieces.repartition(self._spark.sparkContext.defaultParallelism, "file_name", "piece")
-            .sortWithinPartitions("file_name", "piece", "line_no")
-            .select("file_name", "piece", "line_text")
+            lines.withColumn("first_line", F.min(number).over(piece))
+            .withColumn("file_name", F.url_encode("file_name"))
+            .sortWithinPartitions("file_name", "first_line", "line_no")
+            .select("file_name", "first_line", protected.alias("line_text"))
             .write.mode("append")
-            .partitionBy("file_name", "piece")
+            .partitionBy("file_name", "first_line")
             .text(self._folder, lineSep="\r\n")
         )
 
@@ -61,22 +65,28 @@ class LandingFolder:
         tasks, on which the places depend; a lost partition is read again in the same way.
         """
         with storage.cached(raw.withColumn("place", F.monotonically_increasing_id())) as placed:
-            so_far = Window.partitionBy("file_name").orderBy("path", "block")
+            file_name, first_line = self._delivery_of(F.col("path"))
+            so_far = Window.partitionBy("path").orderBy("block")
+            last_line = first_line - 1 + F.sum("lines").over(so_far)
             blocks = storage.checkpoint(
                 placed.groupBy("path", "block")
                 .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-                .withColumn("file_name", self._delivery_of(F.col("path")))
-                .withColumn("shift", F.sum("lines").over(so_far) - F.col("last_place"))
+                .withColumns({"file_name": file_name, "shift": last_line - F.col("last_place")})
             )
             yield placed.join(size_hint(blocks)(blocks), ["path", "block"]).select(
                 "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
             )
 
-    def _delivery_of(self, uri: Column) -> Column:
+    def _delivery_of(self, uri: Column) -> tuple[Column, Column]:
+        """The delivery that a file belongs to, and the number of the file's first line."""
         path = _unescaped(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""))
         inside = F.substr(path, F.lit(len(storage.absolute_path(self._spark, self._folder)) + 2))
-        pieced_name = F.url_decode(_unescaped(F.regexp_extract(inside, _PIECES_FOLDER, 1)))
-        return F.when(inside.rlike(_PIECES_FOLDER), pieced_name).otherwise(inside)
+        name, first_line = (F.regexp_extract(inside, _PIECE_PATH, group) for group in (1, 2))
+        is_piece = inside.rlike(_PIECE_PATH)
+        return (
+            F.when(is_piece, F.url_decode(_unescaped(name))).otherwise(inside),
+            F.when(is_piece, first_line.cast("long")).otherwise(1),
+        )
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

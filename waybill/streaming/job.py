@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill import settings
-from waybill.sources.storage import cached
+from waybill.sources.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,7 @@ class StreamJob(ABC):
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves state only when the batch is computed in full, which must therefore happen
         # exactly once, even if the tables already have this batch.
-        with cached(batch):
-            rows = batch.count()
-            log.info("%s: batch %d has %d rows", type(self).__name__, batch_id, rows)
-            if rows:
-                self.store(batch, batch_id)
+        batch = checkpoint(batch)
+        if not batch.isEmpty():
+            self.store(batch, batch_id)
+        log.info("%s finished batch %d", type(self).__name__, batch_id)
