@@ -13,7 +13,7 @@ LISTED = ["Oslo", "Paris", "Rome", "Kraków", "L'Isle, \"Old\"", "Ξάνθη", "
 CITIES = [
     *["Oslo"] * 6,
     *LISTED[:-1] * 2,
-    *["oslo", " Rome", "Krakow", "Kraków", "", "NULL", "a\nb", "c\\", "Unlisted", None, None],
+    *["oslo", " Rome", "Krakow", "Krako\u0301w", "", "NULL", "a\nb", "c\\", "Unlisted", None, None],
 ]
 REGIONS = [*domain.REGIONS * 3, "EU_ISLES", "EU_UPLAND", "EU_FREE", "eu_west", "", None]
 STATUSES = [*domain.STATUSES, "Delayed", "Delayed", "In-Transit", "In-Transit", "delayed", "", None]
@@ -51,7 +51,7 @@ CSV_FILES = {
     "nested/Kraków=1.csv": HEADER,
     "semicolons.csv": HEADER.replace(",", ";"),
     "quoted.csv": '"' + HEADER.replace(",", '","') + '"',
-    "marked.csv": "﻿" + HEADER,
+    "marked.csv": "\ufeff" + HEADER,
     "headless.csv": CSV_LINES[0],
     "blank_first.csv": "",
     "badly_quoted.csv": 'a,"b',

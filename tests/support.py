@@ -2,18 +2,23 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waybill import schemas, settings
+from waybill.sources import storage
 
 START = datetime(2024, 3, 1)
 
@@ -93,6 +98,40 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected)
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, start=1):
+        above, row = row, [i]
+        for j, y in enumerate(b):
+            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopping_at_marker(number: int) -> Iterator[None]:
+    """Expect a block to be stopped just before it writes its marker `number`, counted from 0."""
+    write, calls = storage.write_marker, count()
+
+    def write_or_stop(spark: SparkSession, location: str) -> None:
+        if next(calls) == number:
+            raise Stop("stopped on purpose")
+        write(spark, location)
+
+    with mock.patch.object(storage, "write_marker", write_or_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+def file_states(folder: Path | str) -> dict[Path, int]:
+    """When each file under a local folder was last written."""
+    paths = Path(str(folder).removeprefix("file:")).rglob("*")
+    return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -12,7 +12,7 @@ from waybill.sources.dataset import Dataset
 def federated_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price a lakehouse table of the history at surcharges read in place from a database."""
     data = Dataset(spark, data_dir)
-    surcharges = SurchargeTable(Database.embedded().attach(spark))
+    surcharges = SurchargeTable(Database.scratch(spark).attach(spark))
     surcharges.publish(data.fuel_index)
     return surcharges.invoices(Lakehouse.scratch(spark).replace("shipping", data.history))
 

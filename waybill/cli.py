@@ -1,0 +1,206 @@
+"""Run the shipment jobs from the command line."""
+
+import argparse
+import logging
+import os
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waybill import schemas
+from waybill.billing.federation import SurchargeTable
+from waybill.billing.invoices import standard_fuel_index
+from waybill.history import generate
+from waybill.history.build import build_and_export
+from waybill.history.regions import region_mapping
+from waybill.history.standard_cities import standard_cities
+from waybill.ingest.load import IncrementalLoad, load_and_report_delays
+from waybill.plans.full_run import FullRun
+from waybill.registry import named_queries
+from waybill.session import build_session
+from waybill.sources import files
+from waybill.sources.catalog import Lakehouse
+from waybill.sources.database import Database
+from waybill.sources.dataset import Dataset
+from waybill.streaming.delay_bursts import DelayBursts
+from waybill.streaming.feeds import arriving_files
+from waybill.streaming.scans import CurrentStatus, HourlyCityDelays, ScanIngest
+from waybill.streaming.stalled_parcels import StalledParcels
+
+# The password is kept off the command line, where other users of the machine could read it.
+PASSWORD_VARIABLE = "WAYBILL_DB_PASSWORD"
+
+_SCAN_JOBS = {
+    "ingest": ScanIngest,
+    "status": CurrentStatus,
+    "hourly": HourlyCityDelays,
+    "bursts": DelayBursts,
+    "stalled": StalledParcels,
+}
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
+    if arguments.command is None:
+        for name, query in named_queries().items():
+            print(f"{name:32}{query.__doc__.splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("waybill").setLevel(logging.INFO)
+    result = arguments.command(build_session(arguments.master), arguments)
+    if result is not None:
+        result.show(arguments.show, truncate=60)
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a named query on a dataset folder, and show or export its result."""
+    result = named_queries()[args.name](spark, args.data)
+    if args.output is None:
+        return result
+    files.export(result, args.output, args.format)
+    return None
+
+
+def _generate(spark: SparkSession, args: Namespace) -> None:
+    """Export a synthetic history between the standard cities."""
+    cities = standard_cities(spark)
+    history = generate.seeded_history(region_mapping(cities, cities), args.rows, args.seed)
+    files.export(history, args.output, args.format)
+
+
+def _generate_cyclic(spark: SparkSession, args: Namespace) -> None:
+    """Export three-column shipments whose totals are known in advance."""
+    files.export(generate.cyclic_shipments(spark, args.rows), args.output, args.format)
+
+
+def _build(spark: SparkSession, args: Namespace) -> None:
+    """Price a dataset's accepted parcels and export them as shipments."""
+    data = Dataset(spark, args.data)
+    build_and_export(
+        data.intake, data.cities, data.region_members, args.output, args.format, args.strict
+    )
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a folder of CSV deliveries into a table, and show the delays by origin."""
+    return load_and_report_delays(_lakehouse(spark, args), args.landing, args.table)
+
+
+def _ingest_new(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append the deliveries that no earlier run loaded, and show the ledger."""
+    load = IncrementalLoad(spark, args.landing, args.folder)
+    load.run()
+    return load.ledger.read()
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the database's surcharges with a dataset's, or with the standard ones."""
+    index = Dataset(spark, args.data).fuel_index if args.data else standard_fuel_index(spark)
+    return _surcharges(spark, args).publish(index)
+
+
+def _invoices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show invoices of a lakehouse table at the surcharges that the database holds now."""
+    return _surcharges(spark, args).invoices(_lakehouse(spark, args).read(args.table))
+
+
+def _run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run or resume the whole flow, from accepted parcels to the reports."""
+    data, lakehouse = Dataset(spark, args.data), _lakehouse(spark, args)
+    return FullRun(data, args.folder, lakehouse, _surcharges(spark, args), args.table).run()
+
+
+def _watch_scans(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a tracking table current from arriving Parquet files of scans."""
+    job = _SCAN_JOBS[args.job](spark, args.folder)
+    scans = arriving_files(spark, args.landing, schemas.SCAN, args.max_batch_size)
+    job.start(scans, every=args.every).awaitTermination()
+    return job.read()
+
+
+def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
+    return Lakehouse(spark, args.schema, args.catalog, args.location, args.provider)
+
+
+def _surcharges(spark: SparkSession, args: Namespace) -> SurchargeTable:
+    password = os.environ.get(PASSWORD_VARIABLE)
+    database = Database(args.db_url, args.db_user, password, args.db_catalog, args.db_schema)
+    return SurchargeTable(database.attach(spark), args.db_table)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="waybill", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
+    parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
+
+    def add(name: str, command: Command, *option_sets: Callable) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        for add_options in option_sets:
+            add_options(options)
+        return options
+
+    query = add("query", _query, _data_options)
+    query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("--output", help="folder to export the result to")
+    query.add_argument("--format", choices=files.FORMAT_CHOICES, default="parquet")
+
+    seeded = add("generate", _generate, _export_options)
+    seeded.add_argument("--rows", type=int, default=10_000)
+    seeded.add_argument("--seed", type=int, default=42)
+
+    cyclic = add("generate-cyclic", _generate_cyclic, _export_options)
+    cyclic.add_argument("--rows", type=int, default=1_000)
+
+    build = add("build", _build, _data_options, _export_options)
+    build.add_argument("--strict", action="store_true", help="fail on an unknown destination")
+
+    add("ingest", _ingest, _landing_options, _lakehouse_options)
+    add("ingest-new", _ingest_new, _landing_options, _progress_options)
+    add("publish", _publish, _database_options).add_argument("--data", help="dataset folder")
+    add("invoices", _invoices, _lakehouse_options, _database_options)
+    add("run", _run, _data_options, _progress_options, _lakehouse_options, _database_options)
+
+    watch = add("watch-scans", _watch_scans, _landing_options, _progress_options)
+    watch.add_argument("job", choices=_SCAN_JOBS)
+    watch.add_argument("--every", help="batch interval such as '1 minute'; else stop when done")
+    watch.add_argument("--max-batch-size", help="input per batch, such as 50g")
+    return parser
+
+
+def _data_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--data", required=True, help="dataset folder")
+
+
+def _export_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--output", required=True, help="folder of the export")
+    options.add_argument("--format", choices=files.FORMAT_CHOICES, default="csv")
+
+
+def _landing_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--landing", required=True, help="folder in which the files arrive")
+
+
+def _progress_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--folder", required=True, help="folder for outputs and saved progress")
+
+
+def _lakehouse_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--catalog", default=Lakehouse.catalog)
+    options.add_argument("--schema", default=Lakehouse.schema)
+    options.add_argument("--table", default="shipping")
+    options.add_argument("--location", help="storage location of the schema")
+    options.add_argument("--provider", default=Lakehouse.provider, help="table format")
+
+
+def _database_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--db-url", required=True, help="JDBC address of the surcharge database")
+    options.add_argument("--db-user", help=f"login; the password is read from {PASSWORD_VARIABLE}")
+    options.add_argument("--db-catalog", default=Database.catalog)
+    options.add_argument("--db-schema", default=Database.schema)
+    options.add_argument("--db-table", default=SurchargeTable.name)

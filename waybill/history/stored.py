@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.history import corrections
-from waybill.operators.joins import skew_join
+from waybill.operators.joins import lookup_join, skew_join
 from waybill.sources.batch_table import BatchTable
 from waybill.sources.storage import checkpoint
 from waybill.tracking.scans import latest_scans
@@ -74,9 +74,9 @@ class StoredHistory:
 def _corrected(rows: DataFrame) -> DataFrame:
     # Of two copies of a correction the earlier stays, since its status may have been updated.
     deciding = corrections.deciding_corrections(rows, -F.col("batch_id"))
-    corrected_ids = rows.where(corrections.is_applicable()).select("package_id").distinct()
+    corrected_ids = rows.where(corrections.is_applicable()).select("package_id")
     original = rows.where(F.col("change_type").isNull())
-    return skew_join(original, corrected_ids, ["package_id"], "left_anti").unionByName(deciding)
+    return lookup_join(original, corrected_ids, ["package_id"], "left_anti").unionByName(deciding)
 
 
 def _visible(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from waybill.sources import storage
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _PIECE_PATH = r"\Afile_name=([^/]*)/first_line=([0-9]+)/"
 _PIECE_LINES = 1_000_000
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class LandingFolder:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from waybill.functions import shipments
 from waybill.sources.storage import cached
 
-_MIN_HASH_BITS, _MAX_HASH_BITS = 15, 22
+_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 22
 
 # Rough centres and scales. An implausible number is left out, which reads as the centre.
 _USUAL_KG, _KG_SCALE = 8.0, 10.0
@@ -22,7 +22,7 @@ _USUAL_EXTRA, _EXTRA_SCALE = 45.0, 25.0
 def fit_and_save(
     examples: DataFrame, estimator: Estimator, prior_labels: list[float], shrink: float, path: str
 ) -> None:
-    """Fit a linear model to history rows with a `label`, and save it in place of an earlier one.
+    """Fit a linear model to history rows with a `label`, and save it at a new path.
 
     One featureless example for each of the `prior_labels` keeps the fit defined without data.
     The ridge penalty is `shrink` in total, not per row, so it matters only for rare values.
@@ -31,11 +31,13 @@ def fit_and_save(
     priors = examples.sparkSession.tvf.explode(F.lit(prior_labels)).toDF("label")
     rows = examples.withColumns(features).select("label", *features)
     with cached(rows.unionByName(priors, allowMissingColumns=True)) as training:
-        size = training.count()
-        bits = min(max(size.bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
+        variety = F.approx_count_distinct("payer") + F.approx_count_distinct("city_to_region")
+        size, values = training.agg(F.count("*"), variety).first()
+        bits = min(max((2 * values).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
         hasher = FeatureHasher(numFeatures=2**bits, inputCols=list(features), outputCol="features")
         ridge = {estimator.regParam: shrink / size, estimator.standardization: False}
-        Pipeline(stages=[hasher, estimator.copy(ridge)]).fit(training).write().overwrite().save(path)
+        model = Pipeline(stages=[hasher, estimator.copy(ridge)]).fit(training)
+    model.save(path)
 
 
 def score_with_saved(history: DataFrame, path: str) -> DataFrame:

@@ -3,18 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.time import moment
 
-def in_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Up to `count` batches of similar size, in the order of a numeric position.
 
-    Every row is in exactly one batch; those without a position are in the last.
+def batch_number(rows: DataFrame, position: Column, count: int) -> Column:
+    """Each row's batch, from 0, among `count` batches of similar size in order of `position`.
+
+    Rows without a position are in the last batch.
     """
     if count < 2:
-        return [rows]
+        return F.lit(0)
     shares = [number / count for number in range(1, count)]
     bounds = rows.agg(F.percentile_approx(position, shares, 10 * count)).first()[0] or []
-    batches, remaining = [], rows
-    for bound in sorted(set(bounds)):
-        batches.append(remaining.where(position <= bound))
-        remaining = rows.where(position.isNull() | (position > bound))
-    return [*batches, remaining]
+    number = F.when(position.isNull(), len(bounds))
+    for index, bound in enumerate(bounds):
+        number = number.when(position <= bound, index)
+    return number.otherwise(len(bounds))
+
+
+def in_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    """The batches of `batch_number`, which together hold every row once."""
+    number = batch_number(rows, position, count)
+    return [rows.where(number == index) for index in range(count)]
+
+
+def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """A batch's first and last time as literals, by which a scan of older rows can skip files."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return moment(first), moment(last)

@@ -35,15 +35,19 @@ class OrderedGroups:
         """Group rows, in ascending order of the `order` columns; ties fall in any order.
 
         `rows` is read once to look for hot keys, so checkpoint it if it is expensive. With
-        `distinct`, repeated rows are dropped in the shuffle that forms the groups.
+        `distinct`, the only ties are repeated rows, and these are dropped on the way.
         """
         hot = skew.hot_keys(rows, keys)
         whole, sliced = rows, None
         if hot is not None:
             whole, oversized = rows.where(~hot), rows.where(hot)
             sliced = _cut(checkpoint(oversized.distinct()) if distinct else oversized, keys, order)
-        whole = whole.repartition(*keys)
-        return cls(keys, order, whole.distinct() if distinct else whole, sliced)
+        if distinct:
+            # Repeats are neighbours once sorted, which is much cheaper than hashing every row.
+            in_order = Window.partitionBy(*keys).orderBy(*order)
+            is_first = F.rank().over(in_order) == F.row_number().over(in_order)
+            whole = whole.withColumn("_first", is_first).where("_first").drop("_first")
+        return cls(keys, order, whole, sliced)
 
     @classmethod
     def single(cls, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
@@ -165,9 +169,9 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     )
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
-    # All groups together have at most `MAX_MARKS` cuts. The binary search is spelled out step by
-    # step because that keeps it in generated code, where the array isn't copied for each row.
-    sliced = placed.join(F.broadcast(cuts), "_group", "left").withColumn(_SLICE, F.lit(0))
+    # The binary search is spelled out step by step because that keeps it in generated code,
+    # where the array isn't copied for each row.
+    sliced = placed.join(size_hint(cuts)(cuts), "_group", "left").withColumn(_SLICE, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + 2**bit
         reached = F.get("_cuts", further - 1) <= F.col(_PLACE)

@@ -16,5 +16,5 @@ def full_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         Dataset(spark, data_dir),
         scratch_folder(spark, "run"),
         Lakehouse.scratch(spark),
-        SurchargeTable(Database.embedded().attach(spark)),
+        SurchargeTable(Database.scratch(spark).attach(spark)),
     ).run()

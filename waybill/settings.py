@@ -1,4 +1,4 @@
-"""Tuning values, read from the Spark session. They change plans, never results."""
+"""The library's settings, read from the Spark session. They never change a result."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.waybill.broadcastBytes"
 SLICE_ROWS = "spark.waybill.sliceRows"
+SCRATCH_DATABASE_URL = "spark.waybill.scratchDatabase.url"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

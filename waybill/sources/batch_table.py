@@ -57,6 +57,10 @@ class BatchTable:
         self._merge = merge
         self._max_folders = max_folders
 
+    @property
+    def columns(self) -> list[str]:
+        return self._schema.names
+
     def next_batch_id(self) -> int:
         return max((span.last for span in self._committed()), default=-1) + 1
 
@@ -102,7 +106,7 @@ class BatchTable:
 
     def _write(self, span: _Span, rows: DataFrame) -> None:
         batch_id = F.lit(span.last).cast("long").alias("batch_id")
-        rows.select(*self._schema.names, batch_id).write.parquet(self._path(span), mode="overwrite")
+        rows.select(*self.columns, batch_id).write.parquet(self._path(span), mode="overwrite")
         storage.write_marker(self._spark, f"{self._folder}/_committed/{span.name}")
 
     def _read(self, spans: Sequence[_Span]) -> DataFrame:
@@ -112,7 +116,7 @@ class BatchTable:
         rows = self._spark.read.schema(self._stored_schema).parquet(*map(self._path, spans))
         if self._merge and len(spans) > 1:
             rows = self._merge(rows)
-        return rows.select(*self._schema.names)
+        return rows.select(*self.columns)
 
     def _committed(self) -> list[_Span]:
         names = storage.list_names(self._spark, f"{self._folder}/_committed")

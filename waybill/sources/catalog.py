@@ -50,13 +50,30 @@ class Lakehouse:
         arguments = {"name": quoted(self.catalog, self.schema)}
         if self.location:
             statement += " LOCATION :location"
-            arguments["location"] = self.location
+            arguments["location"] = storage.qualified(self.spark, self.location)
         self.spark.sql(statement, arguments)
 
     def has(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name_of(table))
+        """Whether a table exists.
+
+        Without a metastore, the catalog forgets its tables with the session. One that was
+        completely written at the schema's location is registered again here.
+        """
+        catalog, name, path = self.spark.catalog, self.name_of(table), self._path_of(table)
+        if catalog.tableExists(name):
+            return True
+        entries = storage.list_names(self.spark, path) if path else []
+        if "_SUCCESS" not in entries or len(entries) == 1:
+            return False
+        self.create_schema()
+        catalog.createTable(name, path, self.provider)
+        if any(column.isPartition for column in catalog.listColumns(name)):
+            catalog.recoverPartitions(name)
+        return True
 
     def read(self, table: str) -> DataFrame:
+        if not self.has(table):
+            raise LookupError(f"There is no table {self.name_of(table)}")
         return self.spark.table(self.name_of(table))
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -65,9 +82,8 @@ class Lakehouse:
         writer = rows.write.format(self.provider).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        if self.location and self.provider == "parquet":
-            # With its path named, a table can be created again after the catalog forgot it.
-            writer = writer.option("path", f"{self.location}/{table}")
+        if path := self._path_of(table):
+            writer = writer.option("path", path)
         writer.saveAsTable(self.name_of(table))
         return self.read(table).select(*map(quoted, rows.columns))
 
@@ -95,3 +111,9 @@ class Lakehouse:
         stored = self.read(table).count()
         if stored != expected:
             raise RowCountMismatch(self.name_of(table), stored, expected)
+
+    def _path_of(self, table: str) -> str | None:
+        """Where a Parquet table lies. Other formats, and schemas without a location, choose."""
+        if self.location and self.provider == "parquet":
+            return storage.qualified(self.spark, f"{self.location}/{table}")
+        return None

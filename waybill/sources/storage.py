@@ -36,7 +36,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return qualified(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -56,6 +56,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its scheme, so that it means the same wherever it is used."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """A location's path from the root of its file system, without scheme or host."""
     file_system, path = _resolve(spark, location)
@@ -80,6 +86,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    file_system, path = _resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def write_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, whose existence records that a step is finished."""
     file_system, path = _resolve(spark, location)

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from waybill.functions.shipments import is_delayed
 from waybill.functions.time import epoch_hour, hours, moment
 from waybill.operators.joins import lookup_join
-from waybill.sources.batch_table import BatchTable, KeyedTable
+from waybill.sources.batch_table import KeyedTable
 from waybill.sources.storage import checkpoint
-from waybill.streaming.feeds import each_scan_once
+from waybill.streaming.distinct_log import scan_log
 from waybill.streaming.job import StreamJob
 
-_DELAY = "city string, scanned_at timestamp_ntz, package_id string"
+_DELAY = (
+    "scan_id bigint, received_at timestamp_ntz, city string, scanned_at timestamp_ntz, "
+    "package_id string"
+)
 _BURST = (
     "city string, started_at timestamp_ntz, ended_at timestamp_ntz, scans bigint, parcels bigint"
 )
@@ -26,16 +29,16 @@ class DelayBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._delays = BatchTable(spark, f"{folder}/delays", _DELAY)
+        self._delays = scan_log(spark, f"{folder}/delays", _DELAY)
         self.bursts = KeyedTable(spark, f"{folder}/bursts", _BURST, ["city", "started_at"])
 
     def prepare(self, scans: DataFrame) -> DataFrame:
         delays = scans.where(is_delayed()).dropna(subset=["city", "scanned_at"])
-        return each_scan_once(delays.drop("note", "status")).drop("scan_id", "received_at")
+        return delays.drop("note", "status")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._delays.commit(batch_id, batch)
-        pieces = checkpoint(_changed_pieces(batch, self.bursts.read(before=batch_id)))
+        new = self._delays.add(batch_id, batch)
+        pieces = checkpoint(_changed_pieces(new, self.bursts.read(before=batch_id)))
         absorbed = pieces.where(~F.col("is_new"))
         self.bursts.upsert(batch_id, self._counted(pieces), delete=absorbed)
 

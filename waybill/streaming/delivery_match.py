@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.time import hours, moment
-from waybill.operators.joins import lookup_join
+from waybill.functions.time import hours
+from waybill.operators.batches import time_span
+from waybill.operators.joins import skew_join
 from waybill.sources.batch_table import BatchTable
+from waybill.sources.storage import checkpoint
 from waybill.streaming.job import StreamJob
 from waybill.tracking.deliveries import PROMISED_HOURS, delivery_scans, with_delivery
 
@@ -34,10 +36,13 @@ class DeliveryMatch(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._events.commit(batch_id, batch)
-        promise = hours(PROMISED_HOURS)
-        first, last = map(moment, batch.agg(F.min("at"), F.max("at")).first())
-        near = self._events.read().where(F.col("at").between(first - promise, last + promise))
-        events = lookup_join(near, batch.select("package_id").distinct(), ["package_id"], "semi")
+        new, promise = self._events.read_batch(batch_id), hours(PROMISED_HOURS)
+        first, last = time_span(new, "at")
+        near = self._events.read(before=batch_id).where(
+            F.col("at").between(first - promise, last + promise)
+        )
+        related = skew_join(near, new.select("package_id").distinct(), ["package_id"], "left_semi")
+        events = new.unionByName(checkpoint(related))
 
         def side(is_delivery: bool, name: str) -> DataFrame:
             chosen = events.where(F.col("is_delivery") == is_delivery)

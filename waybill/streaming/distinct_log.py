@@ -1,0 +1,45 @@
+"""Taking each row of a stream once, however late its repeats arrive."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waybill.operators.batches import time_span
+from waybill.sources.batch_table import BatchTable
+
+
+class DistinctLog:
+    """An appended table that leaves out the rows it already has.
+
+    A stream's `dropDuplicates` must either keep state for ever or, with a watermark, lose rows
+    that come too late. Here the stored rows are the memory. Repeats agree in the `time` column,
+    so a batch is compared only with the files that overlap its own span of time.
+
+    Rows are the same if they agree in the `identity` columns, by default all.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, time: str, identity: Sequence[str] = ()
+    ):
+        self.batches = BatchTable(spark, folder, schema)
+        self._time = time
+        self._identity = list(identity or self.batches.columns)
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows that are new, and return them. A repeated call returns the same."""
+        time = F.col(self._time)
+        overlapping = time.between(*time_span(rows, self._time)) | time.isNull()
+        known = self.batches.read(before=batch_id).where(overlapping).select(*self._identity)
+        arrived = rows.select(*self.batches.columns).distinct()
+        same = [arrived[name].eqNullSafe(known[name]) for name in self._identity]
+        self.batches.commit(batch_id, arrived.join(known, same, "left_anti"))
+        return self.batches.read_batch(batch_id)
+
+    def read(self) -> DataFrame:
+        return self.batches.read()
+
+
+def scan_log(spark: SparkSession, folder: str, schema: str) -> DistinctLog:
+    """A log of scans. They arrive about in the order of `received_at`, so batches barely overlap."""
+    return DistinctLog(spark, folder, schema, "received_at", ["scan_id"])

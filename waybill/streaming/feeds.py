@@ -1,19 +1,19 @@
 """Streams of arriving files, and replaying stored tables through them."""
 
 from dataclasses import dataclass
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.functions.time import epoch_micros, hours
-from waybill.operators.batches import in_batches
+from waybill.functions.time import epoch_hour
+from waybill.operators.batches import batch_number
 from waybill.sources import storage
 from waybill.streaming.job import StreamJob
 
 _REPLAY_BATCHES = 3
 _REPLAY_BATCH_ROWS = 2_000_000_000
+_FILE_ROWS = 500_000
 
 
 def arriving_files(
@@ -21,24 +21,8 @@ def arriving_files(
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, in batches of at most e.g. `50g`."""
     options = {"maxBytesPerTrigger": max_batch_size} if max_batch_size else {}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
-def each_scan_once(scans: DataFrame, max_disorder: str = "7 days") -> DataFrame:
-    """Drop the repeats of a scan, keeping state only for recent arrivals.
-
-    Repeats have the same `received_at`, and the feed arrives in that order, give or take
-    `max_disorder`. The watermark follows that time and not the devices' clocks, so a scan is
-    never lost for being made long ago.
-    """
-    arrivals = scans.withColumn("arrival", F.col("received_at").cast("timestamp"))
-    once = arrivals.withWatermark("arrival", max_disorder).dropDuplicates(["scan_id", "arrival"])
-    return once.drop("arrival")
-
-
-def is_late() -> Column:
-    """A scan is late if it reached the carrier more than a day after it was made."""
-    return F.col("received_at") > F.col("scanned_at") + hours(24)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    return reader.parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -57,14 +41,24 @@ def replay(job: StreamJob, *feeds: StoredFeed, batches: int | None = None) -> Da
     if batches is None:
         largest = max(feed.rows.count() for feed in feeds)
         batches = max(_REPLAY_BATCHES, largest // _REPLAY_BATCH_ROWS + 1)
-    folders = [storage.scratch_folder(job.spark, "arrivals") for _ in feeds]
+    staged = [_stage(feed.rows, epoch_hour(F.col(feed.arrival)), batches) for feed in feeds]
     streams = [
-        arriving_files(job.spark, folder, feed.rows.schema) for feed, folder in zip(feeds, folders)
+        arriving_files(job.spark, f"{folder}/arrived", feed.rows.schema)
+        for feed, folder in zip(feeds, staged)
     ]
-    portions = [in_batches(feed.rows, epoch_micros(F.col(feed.arrival)), batches) for feed in feeds]
-    for delivery in zip_longest(*portions):
-        for rows, folder in zip(delivery, folders):
-            if rows is not None:
-                rows.write.parquet(folder, mode="append")
+    for number in range(batches):
+        for folder in staged:
+            waiting = f"{folder}/waiting/batch={number}"
+            if storage.exists(job.spark, waiting):
+                storage.move(job.spark, waiting, f"{folder}/arrived/batch-{number}")
         job.catch_up(*streams)
     return job.read()
+
+
+def _stage(rows: DataFrame, position: Column, batches: int) -> str:
+    """Write all batches in one pass to a new folder, where they wait for their turn."""
+    folder = storage.scratch_folder(rows.sparkSession, "replay")
+    storage.make_folder(rows.sparkSession, f"{folder}/arrived")
+    writer = rows.withColumn("batch", batch_number(rows, position, batches)).write
+    writer.option("maxRecordsPerFile", _FILE_ROWS).partitionBy("batch").parquet(f"{folder}/waiting")
+    return folder

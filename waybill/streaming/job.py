@@ -6,21 +6,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill import settings
-from waybill.sources.storage import checkpoint
-
 log = logging.getLogger(__name__)
 
-# Used unless the session sets them. State is kept off the heap, since it grows with the parcels,
-# and no job emits anything on a watermark alone, so batches without input would be wasted.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 class StreamJob(ABC):
     """Keeps tables in `folder` current from one or more streams.
@@ -39,7 +26,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one non-empty batch of the prepared stream."""
+        """Bring the tables up to date with one batch of the prepared stream.
+
+        Spark saves its state only when the batch is computed in full. A job with such state must
+        therefore checkpoint the batch first, since a table skips a number that it already has.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -49,20 +40,12 @@ class StreamJob(ABC):
         """Start with a batch `every` interval or, without one, stop when the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").trigger(**trigger)
-        chosen = {key: self.spark.conf.get(key, value) for key, value in _STREAM_DEFAULTS.items()}
-        with settings.overridden(self.spark, chosen):
-            return writer.foreachBatch(self._take).start(
-                checkpointLocation=f"{self.folder}/progress"
-            )
+        return writer.foreachBatch(self._take).start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run."""
         self.start(*streams).awaitTermination()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves state only when the batch is computed in full, which must therefore happen
-        # exactly once, even if the tables already have this batch.
-        batch = checkpoint(batch)
-        if not batch.isEmpty():
-            self.store(batch, batch_id)
+        self.store(batch, batch_id)
         log.info("%s finished batch %d", type(self).__name__, batch_id)

@@ -1,22 +1,27 @@
-"""Landing tracking scans, and the running views that need no look back at earlier scans."""
+"""Landing tracking scans, and the running views that add up batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import schemas
-from waybill.functions.shipments import is_delayed
+from waybill.functions.shipments import has_known_status, is_delayed
 from waybill.functions.time import hour_start
-from waybill.sources.batch_table import BatchTable, KeyedTable
-from waybill.streaming.feeds import each_scan_once, is_late
+from waybill.sources.batch_table import BatchTable
+from waybill.streaming.distinct_log import scan_log
 from waybill.streaming.job import StreamJob
-from waybill.tracking.scans import is_traceable, latest_scans
+from waybill.tracking.scans import is_late, is_traceable, latest_scans
 
-_STORED_SCAN = f"{schemas.SCAN}, scan_day date, is_late boolean"
+_MARKED_SCAN = f"{schemas.SCAN}, scan_day date, is_late boolean"
+_CITY_SCAN = (
+    "scan_id bigint, received_at timestamp_ntz, city string, status string, "
+    "scanned_at timestamp_ntz"
+)
 _STATUS = (
-    "package_id string, status string, city string, scanned_at timestamp_ntz, "
+    "package_id string, status string, city string, scanned_at timestamp_ntz, scan_id bigint, "
     "scans bigint, delayed_scans bigint"
 )
 _HOUR = "city string, hour_start timestamp_ntz, scans bigint, delayed_scans bigint"
+_COUNTS = ("scans", "delayed_scans")
 
 
 class ScanIngest(StreamJob):
@@ -24,72 +29,80 @@ class ScanIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.scans = BatchTable(spark, f"{folder}/scans", _STORED_SCAN)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", schemas.SCAN)
+        self.scans = scan_log(spark, f"{folder}/scans", _MARKED_SCAN)
+        self.quarantine = scan_log(spark, f"{folder}/quarantine", schemas.SCAN)
 
     def prepare(self, scans: DataFrame) -> DataFrame:
         marks = {"scan_day": F.col("scanned_at").cast("date"), "is_late": is_late()}
-        return each_scan_once(scans).withColumns(marks)
+        return scans.withColumns(marks)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.scans.commit(batch_id, batch.where(is_traceable()))
-        self.quarantine.commit(batch_id, batch.where(~is_traceable()))
+        self.scans.add(batch_id, batch.where(is_traceable()))
+        self.quarantine.add(batch_id, batch.where(~is_traceable()))
 
     def read(self) -> DataFrame:
         return self.scans.read()
 
 
 class CurrentStatus(StreamJob):
-    """Keeps each parcel's latest status and place. An old scan that comes late only counts."""
+    """Keeps a row per parcel with its latest status and place, and its numbers of scans.
+
+    Each batch is upserted by the time of the scan, not of its arrival, so an old scan that comes
+    late is counted but replaces nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.parcels = KeyedTable(spark, f"{folder}/parcels", _STATUS, ["package_id"])
+        self._scans = scan_log(spark, f"{folder}/scans", f"{_CITY_SCAN}, package_id string")
+        self.parcels = BatchTable(spark, f"{folder}/parcels", _STATUS, _parcel_statuses)
 
     def prepare(self, scans: DataFrame) -> DataFrame:
-        return latest_scans(
-            each_scan_once(scans.drop("note")),
-            F.count("*").alias("scans"),
-            F.count_if(is_delayed()).alias("delayed_scans"),
-        )
+        return scans.where(is_traceable() & has_known_status()).drop("note")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.parcels.upsert(batch_id, batch)
+        new = self._scans.add(batch_id, batch)
+        self.parcels.commit(batch_id, _parcel_statuses(_with_counts(new)))
 
     def read(self) -> DataFrame:
-        return self.parcels.read()
+        return self.parcels.read().drop("scan_id")
 
 
 class HourlyCityDelays(StreamJob):
     """Counts scans and delays per city and hour. Scans over a day late go to `late_scans`.
 
-    A watermark on `scanned_at` would let one fast clock close everybody's hours. So no window
-    state is kept: each batch stores its own counts, and the table adds them up.
+    A watermark on `scanned_at` would let one fast clock close everybody's hours. So no hour is
+    ever closed: each batch stores its own counts, and the table adds them up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self._scans = scan_log(spark, f"{folder}/scans", _CITY_SCAN)
+        self.late_scans = scan_log(spark, f"{folder}/late_scans", schemas.SCAN)
         self.hours = BatchTable(spark, f"{folder}/hours", _HOUR, _hourly_sums)
-        self.late_scans = BatchTable(spark, f"{folder}/late_scans", schemas.SCAN)
 
     def prepare(self, scans: DataFrame) -> DataFrame:
-        return each_scan_once(scans.dropna(subset="scanned_at"))
+        return scans.dropna(subset="scanned_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        counted = batch.where(F.col("city").isNotNull() & ~is_late()).select(
-            "city",
-            hour_start(F.col("scanned_at")).alias("hour_start"),
-            F.lit(1).alias("scans"),
-            F.when(is_delayed(), 1).otherwise(0).alias("delayed_scans"),
+        self.late_scans.add(batch_id, batch.where(is_late()))
+        new = self._scans.add(batch_id, batch.where(F.col("city").isNotNull() & ~is_late()))
+        self.hours.commit(
+            batch_id,
+            _hourly_sums(_with_counts(new).withColumn("hour_start", hour_start(new.scanned_at))),
         )
-        self.hours.commit(batch_id, _hourly_sums(counted))
-        self.late_scans.commit(batch_id, batch.where(is_late()))
 
     def read(self) -> DataFrame:
         return self.hours.read().withColumn("delay_rate", F.col("delayed_scans") / F.col("scans"))
 
 
-def _hourly_sums(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("city", "hour_start").agg(
-        F.sum("scans").alias("scans"), F.sum("delayed_scans").alias("delayed_scans")
-    )
+def _with_counts(scans: DataFrame) -> DataFrame:
+    delayed = F.when(is_delayed(), 1).otherwise(0)
+    return scans.withColumns({"scans": F.lit(1), "delayed_scans": delayed})
+
+
+def _parcel_statuses(counted: DataFrame) -> DataFrame:
+    return latest_scans(counted, *[F.sum(name).alias(name) for name in _COUNTS])
+
+
+def _hourly_sums(counted: DataFrame) -> DataFrame:
+    return counted.groupBy("city", "hour_start").agg(*[F.sum(name).alias(name) for name in _COUNTS])

@@ -14,6 +14,7 @@ from waybill.functions.shipments import is_delayed
 from waybill.operators.joins import lookup_join
 from waybill.sources.batch_table import BatchTable, KeyedTable
 from waybill.sources.storage import checkpoint
+from waybill.streaming.distinct_log import DistinctLog
 from waybill.streaming.job import StreamJob
 
 _DELAYS = "origin_city string, volume bigint, avg_cost double, last_shipped_at timestamp_ntz"
@@ -41,7 +42,7 @@ class LiveDelayReport(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.report.upsert(batch_id, batch)
+        self.report.upsert(batch_id, checkpoint(batch))
 
     def read(self) -> DataFrame:
         return self.report.read()
@@ -51,26 +52,28 @@ class LiveInvoicing(StreamJob):
     """Invoices shipments as they arrive; those without a surcharge row go to `unpriced`.
 
     `fuel_index` is called for every batch, so a changed surcharge applies from the next one. A
-    row that is delivered again is billed once, however much later, so Spark remembers all rows.
+    row that is delivered again is billed once, however much later.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fuel_index: Callable[[], DataFrame]):
         super().__init__(spark, folder)
         self._fuel_index = fuel_index
+        self._received = DistinctLog(spark, f"{folder}/received", schemas.HISTORY, "shipped_at")
         self.invoices = BatchTable(spark, f"{folder}/invoices", _INVOICE)
         self.unpriced = BatchTable(spark, f"{folder}/unpriced", schemas.HISTORY)
 
     def prepare(self, shipments: DataFrame) -> DataFrame:
-        return shipments.select(*schemas.HISTORY_COLUMNS).dropDuplicates()
+        return shipments.select(*schemas.HISTORY_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = lookup_join(batch, self._fuel_index(), ["region"])
+        new = self._received.add(batch_id, batch)
+        lines = lookup_join(new, self._fuel_index(), ["region"])
         copied = ("package_id", "account_id", "region", "shipped_at")
         self.invoices.commit(batch_id, lines.select(*copied, *invoice_amounts()))
 
         # Going by what was stored keeps the two outputs in step if the index changes in between.
         priced = self.invoices.read_batch(batch_id).select("region").distinct()
-        self.unpriced.commit(batch_id, lookup_join(batch, priced, ["region"], "left_anti"))
+        self.unpriced.commit(batch_id, lookup_join(new, priced, ["region"], "left_anti"))
 
     def read(self) -> DataFrame:
         return self.invoices.read()
@@ -92,7 +95,7 @@ class LiveRepricing(StreamJob):
         return prevailing_change(changes).select("region", "change.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.surcharges.upsert(batch_id, batch)
+        self.surcharges.upsert(batch_id, checkpoint(batch))
         regions = self.surcharges.read().join(self._base_totals, "region", "left")
         cents = F.col("base_cents") + F.col("parcels") * hundredths("fuel_surcharge")
         regions = regions.fillna(0, ["parcels", "base_cents"])

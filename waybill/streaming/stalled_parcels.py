@@ -1,15 +1,11 @@
 """Alerts for undelivered parcels that haven't been scanned for too long."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.shipments import is_delivered
 from waybill.functions.time import epoch_hour, hours, moment
-from waybill.operators.joins import lookup_join
 from waybill.sources.batch_table import BatchTable, KeyedTable
-from waybill.sources.storage import checkpoint
 from waybill.streaming.job import StreamJob
 from waybill.tracking.scans import SCAN_ORDER, is_traceable
 
@@ -47,27 +43,27 @@ class StalledParcels(StreamJob):
         return scans.drop("note")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        before = _latest_arrival(self._clock.read(before=batch_id)) or datetime.min
-        now = moment(max(before, _latest_arrival(batch)))
-        traceable = batch.where(is_traceable())
-        self._slots.commit(batch_id, _merge_slots(_as_slots(traceable)))
+        self._clock.commit(batch_id, _latest_arrival(batch))
+        self._slots.commit(batch_id, _merge_slots(_as_slots(batch.where(is_traceable()))))
+        before = moment(_latest_arrival(self._clock.read(before=batch_id)).first()[0])
+        now = moment(_latest_arrival(self._clock.read()).first()[0])
+        new, stored = self._slots.read_batch(batch_id), self._slots.read(before=batch_id)
 
+        # Parcels have few slots and fewer alerts, so neither join can meet a hot key.
         limit = hours(SILENT_HOURS)
-        falls_due = F.col("scanned_at").between(moment(before) - limit, now - limit)
-        due = self._slots.read(before=batch_id).where(falls_due & ~F.col("delivered"))
-        parcels = checkpoint(traceable.select("package_id").union(due.select("package_id")).distinct())
-
-        slots = lookup_join(self._slots.read(), parcels, ["package_id"], "semi")
-        earlier = lookup_join(self.alerts.read(before=batch_id), parcels, ["package_id"], "semi")
-        self.alerts.upsert(batch_id, _alerts(_merge_slots(slots), now), delete=earlier)
-        self._clock.replace(batch_id, self.spark.range(1).select(now.alias("received_at")))
+        falls_due = ~F.col("delivered") & F.col("scanned_at").between(before - limit, now - limit)
+        parcels = new.unionByName(stored.where(falls_due)).select("package_id")
+        slots = new.unionByName(stored.join(parcels, "package_id", "left_semi"))
+        outdated = self.alerts.read(before=batch_id).join(parcels, "package_id", "left_semi")
+        alerts = _alerts(_merge_slots(slots.repartition("package_id")), now)
+        self.alerts.upsert(batch_id, alerts, delete=outdated)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
 
-def _latest_arrival(rows: DataFrame) -> datetime | None:
-    return rows.agg(F.max("received_at")).first()[0]
+def _latest_arrival(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max("received_at").alias("received_at"))
 
 
 def _as_slots(scans: DataFrame) -> DataFrame:

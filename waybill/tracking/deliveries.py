@@ -31,8 +31,11 @@ def with_delivery(shipments: DataFrame, deliveries: DataFrame, distinct: bool =
     )
     timeline = timeline.withColumn("age", -epoch_micros(F.coalesce("shipped_at", "scanned_at")))
     delivery = F.when(~F.col("is_shipment"), F.struct("age", "scanned_at"))
+    order = ["age", "is_shipment"]
+    if distinct:
+        order += [name for name in shipments.columns if name not in ("package_id", "shipped_at")]
     return (
-        OrderedGroups.of(timeline, ["package_id"], ["age", "is_shipment"], distinct)
+        OrderedGroups.of(timeline, ["package_id"], order, distinct)
         .with_running_max("nearest", delivery)
         .rows.where("is_shipment")
         .select(*shipments.columns, F.col("nearest.scanned_at").alias("delivered_at"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.shipments import has_known_status
+from waybill.functions.time import hours
 from waybill.operators.ordered import OrderedGroups
 
 # The order of a parcel's scans. The id settles scans of the same moment.
@@ -15,6 +16,11 @@ def is_traceable() -> Column:
     return F.col("package_id").isNotNull() & F.col("scanned_at").isNotNull()
 
 
+def is_late() -> Column:
+    """A scan is late if it reached the carrier more than a day after it was made."""
+    return F.col("received_at") > F.col("scanned_at") + hours(24)
+
+
 def scan_sequences(scans: DataFrame, *columns: str) -> OrderedGroups:
     """Each parcel's traceable scans, once each and in order, with the given other columns."""
     traceable = scans.where(is_traceable()).select("package_id", *SCAN_ORDER, *columns)
@@ -22,10 +28,7 @@ def scan_sequences(scans: DataFrame, *columns: str) -> OrderedGroups:
 
 
 def latest_scans(scans: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per parcel, its latest scan with a proper status, and aggregates over all such scans.
-
-    This is a plain aggregation, so it serves batches and streams alike.
-    """
+    """Per parcel, its latest scan with a proper status, and aggregates over all such scans."""
     details = [name for name in ("status", "city") if name in scans.columns]
     return (
         scans.where(is_traceable() & has_known_status())
