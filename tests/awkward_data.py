@@ -95,7 +95,8 @@ def awkward_tables(seed: int = 1, size: int = 400) -> dict[str, list[tuple]]:
 
     def intake(number: int) -> tuple:
         grams = pick([5, 15, 25, 1005, 1015, 500, 700, 0, -25, 2**31 - 1, None])
-        return (number, pick(CITIES), pick(CITIES), pick(STATUSES), grams, maybe(pick([0, 1, -999])))
+        cents = maybe(pick([0, 1, -999]))
+        return (number, pick(CITIES), pick(CITIES), pick(STATUSES), grams, cents)
 
     def repeated(rows: list[tuple]) -> list[tuple]:
         rows = rows + rng.choices(rows, k=len(rows) // 10) + rows[:1] * (len(rows) // 4)

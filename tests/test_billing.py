@@ -93,15 +93,17 @@ def test_the_audit_sample_is_true_weighted_and_even(spark, data_dir):
         assert {row[3] for row in sample if row[0] == region} == {len(billed) / len(drawn)}
         for view in (dict.keys, dict.values):
             some, every = sorted(view(drawn)), sorted(view(billed))
-            gaps = [bisect_left(some, x) / len(some) - bisect_left(every, x) / len(every) for x in every]
-            assert max(map(abs, gaps)) < 0.2
+            for cut in every:
+                share = bisect_left(every, cut) / len(every)
+                assert bisect_left(some, cut) / len(some) == pytest.approx(share, abs=0.2)
 
 
 def test_the_audit_sample_depends_only_on_the_seed(spark, either_route):
     data = Dataset(spark, sample_data("sf0.01"))
 
     def drawn(history, **options):
-        return {row[:2] for row in rows_of(sampling.audit_sample(history, data.fuel_index, **options))}
+        sample = sampling.audit_sample(history, data.fuel_index, **options)
+        return {row[:2] for row in rows_of(sample)}
 
     usual = drawn(data.history)
     assert usual == drawn(data.history.repartition(7)) != drawn(data.history, seed=1)

@@ -8,7 +8,7 @@ from waybill.registry import named_queries
 def test_generated_shipments_are_ingested_and_invoiced(spark, tmp_path, capsys):
     database = ["--db-url", "jdbc:derby:memory:walkthrough;create=true"]
     main(["generate", "--output", str(tmp_path / "export"), "--rows", "500"])
-    main(["ingest", "--landing", str(tmp_path / "export/csv"), "--location", str(tmp_path / "lake")])
+    main(["ingest", "--landing", f"{tmp_path}/export/csv", "--location", f"{tmp_path}/lake"])
     assert "|volume|" in capsys.readouterr().out
     main(["publish", *database])
     main(["invoices", *database])

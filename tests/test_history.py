@@ -109,7 +109,8 @@ def test_parcels_are_priced_with_halves_to_even(intake, cities, tmp_path):
     ]
     assert_rows(export.shipments("csv"), expected)
     assert_rows(export.shipments("parquet"), expected)
-    assert_rows(export.rejected().select("package_id", "unknown_city"), [("PKG-000009", "Atlantis")])
+    rejected = export.rejected().select("package_id", "unknown_city")
+    assert_rows(rejected, [("PKG-000009", "Atlantis")])
 
 
 def test_faults_of_the_region_sets_are_reported(spark, intake, cities, tmp_path, caplog):
@@ -142,7 +143,9 @@ def test_corrections_may_come_in_any_order_with_stops_and_repeats(spark, awkward
         if number == 1:
             stored.compact()
     merged = equivalent_sql.load("history", "shipping_corrections_merge")
-    refused = "SELECT DISTINCT * FROM shipping_corrections WHERE change_type IN ('UPSERT', 'review')"
+    refused = """
+        SELECT DISTINCT * FROM shipping_corrections WHERE change_type IN ('UPSERT', 'review')
+    """
     assert_matches_sql(stored.read(), awkward_dir, merged)
     assert_matches_sql(stored.quarantine.read(), awkward_dir, refused)
 

@@ -7,7 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, sample_data, shipment, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    rows_of,
+    sample_data,
+    shipment,
+    sql_rows,
+)
 from waybill import equivalent_sql, schemas, settings
 from waybill.models import delay_risk, outlook, queries, segments, transit_time
 from waybill.models.queries import CUTOFF
@@ -80,7 +88,7 @@ def test_risk_ignores_the_scored_status(spark, awkward_dir, tmp_path):
 
 
 def squared_error(points, labels):
-    return sum(((points[labels == n] - points[labels == n].mean(0)) ** 2).sum() for n in set(labels))
+    return sum(points[labels == n].var(axis=0).sum() * sum(labels == n) for n in set(labels))
 
 
 def lloyd(points, seed):
@@ -106,7 +114,7 @@ def test_segments_are_tight_and_repeatable(spark, scale):
         assert_rows(segments.account_segments(history.repartition(5)), rows)
 
 
-@pytest.mark.parametrize("accounts", [0, 1, 6])
+@pytest.mark.parametrize("accounts", [0, 1, 2, 6])
 def test_accounts_that_are_alike_share_a_segment(spark, accounts):
     rows = [shipment(account_id=number) for number in range(accounts)]
     ignored = [shipment(account_id=None), shipment(weight_kg=80.0), shipment(shipping_cost=None)]
@@ -117,10 +125,13 @@ def test_accounts_that_are_alike_share_a_segment(spark, accounts):
 @pytest.mark.parametrize("scale", SCALES)
 def test_the_volume_forecast_beats_the_recent_mean(spark, scale):
     folder = sample_data(scale)
-    daily = "SELECT region, shipped_at::DATE AS day, count(*) AS n FROM shipping_history GROUP BY ALL"
-    recent = f"day < '{CUTOFF}' AND day >= DATE '{CUTOFF}' - 28"
+    daily = "SELECT region, shipped_at::DATE, count(*) FROM shipping_history GROUP BY ALL"
+    recent = f"""
+        SELECT region, count(*) / 28 FROM shipping_history
+        WHERE shipped_at >= DATE '{CUTOFF}' - 28 AND shipped_at < '{CUTOFF}' GROUP BY region
+    """
     counts = {row[:2]: row[2] for row in sql_rows(folder, daily)}
-    means = dict(sql_rows(folder, f"SELECT region, sum(n) / 28 FROM ({daily}) WHERE {recent} GROUP BY 1"))
+    means = dict(sql_rows(folder, recent))
     rows = rows_of(queries.regional_volume_forecast(spark, folder))
     assert len({row[:2] for row in rows}) == len(rows) == 84
     assert all(row[2] == counts.get(row[:2], 0) for row in rows)
@@ -170,7 +181,7 @@ def test_the_outlook_covers_every_account_with_ordered_ranges(spark, data_dir):
         SELECT DISTINCT account_id FROM shipping_history
         WHERE account_id IS NOT NULL AND shipped_at IS NOT NULL AND shipping_cost IS NOT NULL
     """
-    assert sorted(bills.account_id) == sorted(account for (account,) in sql_rows(data_dir, accounts))
+    assert sorted(bills.account_id) == sorted(row[0] for row in sql_rows(data_dir, accounts))
     assert bills.notna().all(axis=None)
     assert bills.bill.between(bills.bill_low, bills.bill_high).all()
     assert bills.surcharge.between(bills.surcharge_low, bills.surcharge_high).all()

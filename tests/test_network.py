@@ -85,7 +85,8 @@ def test_long_chains_are_one_network_each(spark):
 
 
 def test_a_trip_changes_only_to_legs_that_have_not_left(spark):
-    legs = [("H", 0, "A", 5), ("A", 5, "B", 6), ("A", 4, "C", 5), ("H", -1, "D", 1), ("H", 1, "B", 9)]
+    legs = [("H", 0, "A", 5), ("A", 5, "B", 6), ("A", 4, "C", 5)]
+    legs += [("H", -1, "D", 1), ("H", 1, "B", 9)]
     scans = [
         scan(2 * number + end, f"parcel {number}", leg[2 * end + 1], city=leg[2 * end])
         for number, leg in enumerate(legs)

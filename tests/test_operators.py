@@ -35,9 +35,9 @@ def largest_task_share(rows):
 def test_ordered_groups_match_a_loop(spark, either_route):
     rng = random.Random(3)
     rows = [(key, step, rng.randrange(-9, 99)) for step, key in enumerate(skewed_keys(rng, 300))]
-    value = F.col("value")
+    repeated, value = frame(spark, rows * 2, "key string, step int, value int"), F.col("value")
     result = (
-        OrderedGroups.of(frame(spark, rows * 2, "key string, step int, value int"), ["key"], ["step"], True)
+        OrderedGroups.of(repeated, ["key"], ["step"], distinct=True)
         .where(value % 7 != 0)
         .with_previous("before", "value")
         .with_next("after", "value")
@@ -50,7 +50,8 @@ def test_ordered_groups_match_a_loop(spark, either_route):
     for key in {row[0] for row in rows}:
         kept = [row for row in rows if row[0] == key and row[2] % 7]
         values = [row[2] for row in kept]
-        columns = ([None, *values], [*values[1:], None], accumulate(values), accumulate(values, max))
+        before, after = [None, *values], [*values[1:], None]
+        columns = (before, after, accumulate(values), accumulate(values, max))
         expected += [(key, row[1], *rest, sum(values)) for row, *rest in zip(kept, *columns)]
     assert_rows(result, expected)
 
@@ -163,8 +164,8 @@ def test_period_join_matches_a_search(spark, either_route):
 def test_edit_distance_join_misses_no_pair(spark, limit):
     rng = random.Random(limit)
     words = sorted({"".join(rng.choices("aø𐐀", k=rng.randrange(9))) for _ in range(150)})
-    rows = [(word,) for word in words]
-    found = edit_distance_join(frame(spark, rows, "a string"), frame(spark, rows, "b string"), "a", "b", limit)
+    rows = frame(spark, [(word,) for word in words], "a string")
+    found = edit_distance_join(rows, rows.toDF("b"), "a", "b", limit)
     distances = [(a, b, edit_distance(a, b)) for a, b in product(words, words)]
     assert set(rows_of(found)) == {pair for pair in distances if pair[2] <= limit}
 

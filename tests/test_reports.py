@@ -67,7 +67,8 @@ def test_parcel_estimates_are_close(spark, data_dir):
         WHERE package_id IS NOT NULL AND city IS NOT NULL AND scanned_at IS NOT NULL
         GROUP BY GROUPING SETS ((city, month), (city))
     """
-    estimates = {row[:2]: row[2] for row in rows_of(queries.approx_parcels_per_city(spark, data_dir))}
+    result = queries.approx_parcels_per_city(spark, data_dir)
+    estimates = {row[:2]: row[2] for row in rows_of(result)}
     truth = {row[:2]: row[2] for row in sql_rows(data_dir, exact)}
     assert estimates == pytest.approx(truth, rel=0.05, abs=2)
 

@@ -67,7 +67,7 @@ def folder(tmp_path):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_results_hold_in_any_order_and_across_every_stop(spark, awkward_dir, tmp_path, folder, name):
+def test_results_hold_in_any_order_and_across_stops(spark, awkward_dir, tmp_path, folder, name):
     kind, tables, commits = JOBS[name]
     data = Dataset(spark, awkward_dir)
     extra = {LiveInvoicing: [lambda: data.fuel_index], LiveRepricing: [data.history]}.get(kind, [])
@@ -76,7 +76,8 @@ def test_results_hold_in_any_order_and_across_every_stop(spark, awkward_dir, tmp
     # The rows are in random order, so this parts repeats and scrambles time.
     for batch in range(3):
         share = F.col("_metadata.row_index") % 3 == batch
-        streams = [box.receive(data.table(table).where(share)) for box, table in zip(inboxes, tables)]
+        portions = [data.table(table).where(share) for table in tables]
+        streams = [inbox.receive(rows) for inbox, rows in zip(inboxes, portions)]
         if batch >= 3 - commits:
             with stopping_at_marker(batch - (3 - commits)):
                 kind(spark, folder, *extra).catch_up(*streams)

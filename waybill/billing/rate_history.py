@@ -108,9 +108,8 @@ def monthly_change_effects(history: DataFrame, changes: DataFrame) -> DataFrame:
     adjacent = F.when(earlier["ship_month"] == F.add_months("ship_month", -1), earlier)
 
     # A total times a count can outgrow a bigint.
-    parcels, cents, old_parcels, old_cents = (
-        F.col(name).cast("decimal(18,0)") for name in ("parcels", "cents", "old.parcels", "old.cents")
-    )
+    factors = ("parcels", "cents", "old.parcels", "old.cents")
+    parcels, cents, old_parcels, old_cents = (F.col(name).cast("decimal(18,0)") for name in factors)
 
     def per_old_parcel(product: Column) -> Column:
         return product.cast("double") / F.col("old.parcels") / 100

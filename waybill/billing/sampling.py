@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.billing.invoices import billable_totals
 from waybill.functions.draws import unit_draw
 from waybill.operators.ordered import OrderedGroups
-from waybill.sources.storage import checkpoint
+from waybill.sources.storage import snapshot
 
 _TASK_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -19,7 +19,7 @@ def audit_sample(
     Each parcel draws a lot from its own id and the lowest lots win, so a seed always gives the
     same sample. `billed_total` times `sample_weight` adds up to an estimate of the region's total.
     """
-    parcels = checkpoint(
+    parcels = snapshot(
         billable_totals(shipments, fuel_index, "region", "package_id").select(
             "region", "package_id", (F.col("invoice_cents") / 100).alias("billed_total")
         )

@@ -32,13 +32,16 @@ class LandingFolder:
         They are written in pieces, so that no task has to write all of a huge one.
         """
         number, text = F.col("line_no"), F.col("line_text")
-        piece = Window.partitionBy("file_name", F.floor((number - 1) / piece_lines))
+        pieces = lines.withColumn("piece", F.floor((number - 1) / piece_lines)).repartition(
+            self._spark.sparkContext.defaultParallelism, "file_name", "piece"
+        )
+        first_line = F.min(number).over(Window.partitionBy("file_name", "piece"))
 
         # Reading drops a byte order mark at the start of a file, so one in the text gets another.
         at_risk = (number == F.col("first_line")) & text.startswith(_BYTE_ORDER_MARK)
         protected = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
         (
-            lines.withColumn("first_line", F.min(number).over(piece))
+            pieces.withColumn("first_line", first_line)
             .withColumn("file_name", F.url_encode("file_name"))
             .sortWithinPartitions("file_name", "first_line", "line_no")
             .select("file_name", "first_line", protected.alias("line_text"))

@@ -46,7 +46,8 @@ def account_segments(history: DataFrame, segments: int = 4, starts: int = 4) ->
 
     @inheritable_thread_target(history.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+        # Spark's block solver fails when there are fewer different points than segments.
+        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
 
     with ThreadPoolExecutor(starts) as pool:
         model = min(pool.map(fit, range(starts)), key=lambda run: run.summary.trainingCost)

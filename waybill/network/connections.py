@@ -9,7 +9,7 @@ from waybill.functions.time import moment
 from waybill.network.lanes import busiest_source, city_nodes
 from waybill.operators import graph
 from waybill.operators.joins import lookup_join
-from waybill.sources.storage import checkpoint
+from waybill.sources.storage import snapshot
 from waybill.tracking.scans import scan_sequences
 
 
@@ -33,7 +33,7 @@ def earliest_arrivals(
     It may change between the legs of any parcels, and wait as long as needed. The default hub is
     the city from which most legs depart.
     """
-    timetable = checkpoint(legs(scans, cities))
+    timetable = snapshot(legs(scans, cities))
     hub = busiest_source(timetable.withColumn("weight", F.lit(1))) if hub is None else hub
     arrival = F.col("arrives_at")
     reached = graph.least_labels(

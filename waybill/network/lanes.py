@@ -7,12 +7,12 @@ from waybill.functions.money import exact_sum
 from waybill.operators import graph
 from waybill.operators.communities import communities
 from waybill.operators.joins import size_hint
-from waybill.sources.storage import checkpoint
+from waybill.sources.storage import snapshot
 
 
 def city_nodes(cities: DataFrame) -> DataFrame:
     """Each listed city once, as `id`."""
-    return checkpoint(cities.select(F.col("city").alias("id")).distinct())
+    return snapshot(cities.select(F.col("city").alias("id")).distinct())
 
 
 def busiest_source(edges: DataFrame) -> str | None:
@@ -82,7 +82,7 @@ def _lanes(history: DataFrame, nodes: DataFrame, *measures: Column) -> DataFrame
     This is the only pass over the history; the algorithms then work on the edges.
     """
     listed = size_hint(nodes)(nodes)
-    return checkpoint(
+    return snapshot(
         history.withColumnsRenamed({"origin_city": "src", "destination_city": "dst"})
         .where(F.col("src") != F.col("dst"))
         .join(listed, F.col("src") == F.col("id"), "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.draws import unit_draw
 from waybill.operators.graph import Hint, node_state_hint, renamed
-from waybill.sources.storage import cached, checkpoint
+from waybill.sources.storage import cached, snapshot
 
 # After this many clashing steps in a row, only the one best move is made, which can't fail.
 _MAX_CLASHES = 3
@@ -39,7 +39,7 @@ def communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
     level ends when all moves together promise less than `tolerance` of the modularity.
     """
     links = edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
-    nodes = checkpoint(links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree")))
+    nodes = snapshot(links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree")))
     total, squares = nodes.agg(F.sum("degree"), _exact_sum(F.pow("degree", 2))).first()
     hint = node_state_hint(nodes)
 
@@ -55,13 +55,13 @@ def communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
         nodes = level.nodes.groupBy(F.col("community").alias("id")).agg(
             F.sum("degree").alias("degree")
         )
-        links = checkpoint(
+        links = snapshot(
             renamed(renamed(links, "src", places, hint), "dst", places, hint)
             .where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
             .agg(F.sum("weight").alias("weight"))
         )
-    members = checkpoint(members)
+    members = snapshot(members)
     return renamed(members, "community", members.groupBy("community").agg(F.min("id")), hint)
 
 
@@ -119,7 +119,7 @@ def _choices(nodes: DataFrame, options: DataFrame, total: int, hint: Hint) -> _C
     others = F.col("target_volume") - F.when(at_home, F.col("degree")).otherwise(0)
     pull = F.col("weight") * float(total) - F.col("degree").cast("double") * others
     option = F.struct(pull.alias("pull"), F.xxhash64("target"), "target", "target_volume")
-    chosen = checkpoint(
+    chosen = snapshot(
         pulls.groupBy(*placed.columns)
         .agg(F.max(F.when(at_home, pull)).alias("home_pull"), F.max(option).alias("best"))
         .withColumn("gain", 2 * (F.col("best.pull") - F.col("home_pull")))

@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins.
 
 Nodes have an `id`; edges have a `src` and a `dst`. Edges are never gathered. The state, a row per
-node, is broadcast if the nodes are few and shuffled otherwise, and is checkpointed after every
-pass. All loops run until they converge, however long the paths are.
+node, is broadcast if the nodes are few and shuffled otherwise, and is saved to shared storage
+after every pass. All loops run until they converge, however long the paths are.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import size_hint
-from waybill.sources.storage import cached, checkpoint
+from waybill.sources.storage import cached, snapshot
 
 Hint = Callable[[DataFrame], DataFrame]
 
@@ -50,7 +50,7 @@ def page_rank(
                     (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
                     F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("before"),
                 )
-            scores = checkpoint(scores)
+            scores = snapshot(scores)
             change = F.abs(F.col("score") - F.col("before"))
             greatest_change, total = scores.agg(F.max(change), F.sum("score")).first()
             if greatest_change is None or greatest_change < tolerance / 2:
@@ -69,11 +69,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         downwards = edges.select(
             F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
         )
-        edges = checkpoint(downwards.where(F.col("src") != F.col("dst")).distinct())
+        edges = snapshot(downwards.where(F.col("src") != F.col("dst")).distinct())
         if edges.isEmpty():
             return labels
         roots = _roots(edges.groupBy("src").agg(F.min("dst").alias("dst")), hint)
-        labels = checkpoint(renamed(labels, "component", roots, hint))
+        labels = snapshot(renamed(labels, "component", roots, hint))
         edges = renamed(renamed(edges, "src", roots, hint), "dst", roots, hint)
 
 
@@ -97,7 +97,7 @@ def least_labels(
             F.col("dst").alias("id"), offer.alias("offer")
         )
         held, offered = F.min("label"), F.min("offer")
-        best = checkpoint(
+        best = snapshot(
             offers.dropna()
             .unionByName(best.drop("improved"), allowMissingColumns=True)
             .groupBy("id")
@@ -111,7 +111,7 @@ def least_labels(
         if passes.bit_count() == 1:
             reached = best.select("id", "label")
             settled = (F.col("dst") == F.col("id")) & (floor >= F.col("label"))
-            edges = checkpoint(edges.join(hint(reached), settled, "left_anti"))
+            edges = snapshot(edges.join(hint(reached), settled, "left_anti"))
 
 
 def renamed(rows: DataFrame, column: str, names: DataFrame, hint: Hint) -> DataFrame:
@@ -124,7 +124,7 @@ def renamed(rows: DataFrame, column: str, names: DataFrame, hint: Hint) -> DataF
 def _roots(parents: DataFrame, hint: Hint) -> DataFrame:
     """Point every node of a forest at its root, halving the remaining way in each pass."""
     while True:
-        parents = checkpoint(parents)
+        parents = snapshot(parents)
         inner = parents.select(F.col("src").alias("dst"))
         if parents.join(hint(inner), "dst", "left_semi").isEmpty():
             return parents

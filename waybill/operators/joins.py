@@ -4,29 +4,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from waybill import settings
+from waybill.operators.sizes import estimated_bytes, measured_bytes
 from waybill.operators.skew import hot_keys
 from waybill.sources.storage import checkpoint
 
-_ROW_BYTES = 32
-_VALUE_BYTES = 8
+_ESTIMATE_MARGIN = 256
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether rows are small enough to send to every executor.
+    """Whether rows are small enough to send to every executor.
 
-    Spark's own estimate is unknown for database tables and far off after joins or compression.
+    They are measured, unless Spark's estimate is so far below the budget that it can be trusted.
     """
-    size = F.lit(_ROW_BYTES + _VALUE_BYTES * len(rows.columns)).cast("long")
-    for column in rows.schema:
-        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
-            size += F.zeroifnull(F.octet_length(column.name))
-        elif isinstance(column.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            size += F.zeroifnull(F.octet_length(F.to_json(column.name)))
-    measured = rows.agg(F.sum(size)).first()[0] or 0
-    return measured <= settings.broadcast_bytes(rows.sparkSession)
+    budget = settings.broadcast_bytes(rows.sparkSession)
+    return estimated_bytes(rows) * _ESTIMATE_MARGIN <= budget or measured_bytes(rows) <= budget
 
 
 def size_hint(bound: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -45,7 +38,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join with a side that is usually small: by broadcast if it is, else by `skew_join`.
 
-    The lookup is evaluated twice, so checkpoint it if it is expensive.
+    The lookup may be evaluated twice, so checkpoint it if it is expensive.
     """
     if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, condition, nulls_match)

@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.ordered import OrderedGroups
-from waybill.sources.storage import checkpoint
+from waybill.sources.storage import snapshot
 
 
 def histogram(
     rows: DataFrame, keys: Sequence[str], value: Column, weight: Column | None = None
 ) -> DataFrame:
-    """The `frequency` of every `value` in every group, checkpointed. Null counts as a value."""
+    """The `frequency` of every `value` in every group, computed once. Null counts as a value."""
     frequency = F.count("*") if weight is None else F.sum(weight)
-    return checkpoint(rows.groupBy(*keys, value.alias("value")).agg(frequency.alias("frequency")))
+    return snapshot(rows.groupBy(*keys, value.alias("value")).agg(frequency.alias("frequency")))
 
 
 def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

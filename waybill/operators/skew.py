@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill import settings
+from waybill.operators.sizes import estimated_bytes
 
 MAX_MARKS = 2**15 - 1
 _HOT_MARKS = 4
@@ -24,11 +25,18 @@ def marks(rows: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of oversized groups, or None if there are none.
 
-    It costs one pass over the key columns, and lists at most a quarter of `MAX_MARKS` hashes.
+    A group is oversized if it fills several slices and half a shuffle partition. Finding out
+    costs one pass over the key columns, and lists at most a quarter of `MAX_MARKS` hashes.
     """
-    group = F.xxhash64(*keys)
+    spark = rows.sparkSession
+    if estimated_bytes(rows) < _HOT_MARKS * settings.slice_rows(spark):
+        return None
+    group, count = F.xxhash64(*keys), F.col("count")
     counts = marks(rows.select(group.alias("group"))).groupBy("group").count()
-    hashes = counts.where(F.col("count") >= _HOT_MARKS).agg(F.collect_list("group")).first()[0]
+    frequent = F.collect_list(F.when(count >= _HOT_MARKS, F.struct("group", count)))
+    total, candidates = counts.agg(F.sum(count), frequent).first()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hashes = [value for value, hits in candidates if 2 * hits * partitions >= total]
     return group.isin(hashes) if hashes else None
 
 

@@ -3,13 +3,15 @@
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, config: dict[str, object] | None = None) -> SparkSession:
+def build_session(master: str | None = None, config: dict | None = None) -> SparkSession:
     """Start or get a session. On a cluster, leave `master` and sizing to `spark-submit`."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

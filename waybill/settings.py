@@ -16,8 +16,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """The size of the slices of a hot group. A group is hot from about four slices on."""
-    return int(spark.conf.get(SLICE_ROWS, "100000"))
+    """The size of the slices of a hot group. Groups under about four slices are never hot."""
+    return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
 @contextmanager

@@ -111,7 +111,7 @@ class BatchTable:
 
     def _read(self, spans: Sequence[_Span]) -> DataFrame:
         if not spans:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema]
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(1).select(*nulls).limit(0)
         rows = self._spark.read.schema(self._stored_schema).parquet(*map(self._path, spans))
         if self._merge and len(spans) > 1:

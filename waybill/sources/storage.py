@@ -47,6 +47,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def snapshot(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table in a scratch folder.
+
+    Readers can then skip columns, and Spark learns the true size. A checkpoint inherits its
+    plan's size estimate, which in a loop of joins grows until planning grinds to a halt.
+    """
+    folder = f"{scratch_folder(rows.sparkSession, 'snapshot')}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows on the executors within a block. Lost partitions are computed again."""

@@ -41,5 +41,5 @@ class DistinctLog:
 
 
 def scan_log(spark: SparkSession, folder: str, schema: str) -> DistinctLog:
-    """A log of scans. They arrive about in the order of `received_at`, so batches barely overlap."""
+    """A log of scans. They arrive roughly in order of `received_at`, so batches barely overlap."""
     return DistinctLog(spark, folder, schema, "received_at", ["scan_id"])

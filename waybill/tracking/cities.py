@@ -54,9 +54,8 @@ def daily_backlog(scans: DataFrame) -> DataFrame:
             F.min(F.when(is_delivered(), F.col("scanned_at"))).alias("delivered_at"),
         )
     )
-    events = parcels.select(
-        "first.city", F.posexplode(F.array("first.scanned_at", "delivered_at")).alias("closes", "at")
-    )
+    open_and_close = F.array("first.scanned_at", "delivered_at")
+    events = parcels.select("first.city", F.posexplode(open_and_close).alias("closes", "at"))
     days = (
         events.dropna(subset="at")
         .groupBy("city", F.col("at").cast("date").alias("scan_day"))
