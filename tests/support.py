@@ -126,6 +126,13 @@ def stopping_at_marker(number: int) -> Iterator[None]:
             yield
 
 
+def drop_cached_blocks(spark: SparkSession) -> None:
+    """Lose every cached partition, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    for rdd_id in context.getPersistentRDDs():
+        context.sc().env().blockManager().removeRdd(rdd_id)
+
+
 def file_states(folder: Path | str) -> dict[Path, int]:
     """When each file under a local folder was last written."""
     paths = Path(str(folder).removeprefix("file:")).rglob("*")

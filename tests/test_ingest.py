@@ -6,7 +6,14 @@ from unittest import mock
 
 import pytest
 
-from tests.support import assert_rows, file_states, frame, rows_of, stopping_at_marker
+from tests.support import (
+    assert_rows,
+    drop_cached_blocks,
+    file_states,
+    frame,
+    rows_of,
+    stopping_at_marker,
+)
 from waybill import schemas, settings
 from waybill.ingest.landing import LandingFolder
 from waybill.ingest.load import IncrementalLoad, load_and_report_delays, load_deliveries
@@ -65,7 +72,13 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, landing):
     with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         assert folder.read().select("block").distinct().count() > 20
         with folder.numbered(folder.read()) as numbered:
-            assert_rows(numbered, [("long.csv", *line) for line in enumerate(lines, start=1)])
+            expected = [("long.csv", *line) for line in enumerate(lines, start=1)]
+            assert_rows(numbered, expected)
+
+            # Losing executors empties the cache, and makes Spark split new scans differently.
+            drop_cached_blocks(spark)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", 3_000)
+            assert_rows(numbered.select("*"), expected)
 
 
 def test_a_delivery_in_pieces_reads_back_whole(spark, landing):

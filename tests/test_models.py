@@ -164,6 +164,12 @@ def test_outlook_ranges_hold_for_a_held_out_month(spark):
     assert 0.75 <= actual.between(bills.bill_low, bills.bill_high).mean() <= 0.95
     assert bills.bill.sum() == pytest.approx(actual.sum(), rel=0.1)
 
+    bands = queries.surcharge_outlook_backtest(spark, folder).toPandas()
+    covered = actual.between(bills.bill_low, bills.bill_high).sum()
+    assert bands.accounts.sum() == len(bills)
+    assert bands.actual_total.sum() == pytest.approx(actual.sum())
+    assert (bands.coverage * bands.accounts).sum() == pytest.approx(covered)
+
 
 def test_the_surcharge_forecast_uses_only_what_was_announced(spark):
     changes = [

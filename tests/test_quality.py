@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_rows, edit_distance, frame, sample_data, shipment, sql_rows
 from waybill import schemas
-from waybill.quality import queries, rules
+from waybill.quality import queries, repair, rules
 
 
 def fold(name):
@@ -42,3 +42,28 @@ def test_offending_rows_are_quarantined_with_their_rules(spark, lakehouse):
             (*odd, ["id_format", "missing_value", "same_city", "tariff_band"]),
         ],
     )
+
+
+def test_text_is_repaired_where_that_is_possible(spark, either_route):
+    cities = frame(spark, [("Oslo",), ("Paris",), ("Kraków",)], schemas.CITY)
+    members = frame(spark, [("Paris", "EU_WEST"), ("Paros", "EU_SOUTH")], schemas.REGION_MEMBER)
+
+    # The misspellings are made up for the test. Paros is unlisted, but known, so it must stay.
+    garbled = shipment(origin_city=" OSLO", destination_city="Krakoww", status="in transit")
+    meant = shipment(destination_city="Kraków", region="EU_NORTH", status="In-Transit")
+    hopeless = shipment(origin_city=None, destination_city="Atlantis", status="Returned")
+    island = shipment(destination_city="Paros", region="EU_SOUTH")
+    rows = [garbled, garbled, hopeless, island, shipment(region=None)]
+    assert_rows(
+        repair.repaired_history(frame(spark, rows, schemas.HISTORY), cities, members),
+        [
+            *[(*meant, "origin_city,destination_city,region,status")] * 2,
+            *[(*hopeless, ""), (*island, ""), (*shipment(), "region")],
+        ],
+    )
+
+
+def test_repair_keeps_every_row_and_its_other_columns(spark, data_dir):
+    kept = ["package_id", "weight_kg", "shipping_cost", "shipped_at", "account_id"]
+    expected = sql_rows(data_dir, f"SELECT {', '.join(kept)} FROM shipping_history")
+    assert_rows(queries.shipping_history_repair(spark, data_dir).select(*kept), expected)

@@ -16,6 +16,7 @@ from waybill import equivalent_sql, schemas
 from waybill.sources.dataset import Dataset
 from waybill.streaming.delay_bursts import DelayBursts
 from waybill.streaming.delivery_match import DeliveryMatch
+from waybill.streaming.event_log import scan_log
 from waybill.streaming.feeds import arriving_files
 from waybill.streaming.scans import CurrentStatus, HourlyCityDelays, ScanIngest
 from waybill.streaming.shipments import LiveDelayReport, LiveInvoicing, LiveRepricing
@@ -23,17 +24,17 @@ from waybill.streaming.stalled_parcels import StalledParcels
 
 SCANS, HISTORY = ["parcel_scans"], ["shipping_history"]
 
-# Each job, the tables it streams, and the number of tables it commits a batch to.
+# Each job, the tables it streams, and the markers of a batch before which a stop is tried.
 JOBS = {
-    "stream_scan_ingest": (ScanIngest, SCANS, 2),
-    "stream_current_status": (CurrentStatus, SCANS, 2),
-    "stream_hourly_city_delays": (HourlyCityDelays, SCANS, 3),
-    "stream_delay_bursts": (DelayBursts, SCANS, 2),
-    "stream_stalled_parcels": (StalledParcels, SCANS, 3),
-    "stream_delivery_match": (DeliveryMatch, HISTORY + SCANS, 2),
-    "stream_delayed_by_origin": (LiveDelayReport, HISTORY, 1),
-    "stream_invoices": (LiveInvoicing, HISTORY, 3),
-    "stream_live_repricing": (LiveRepricing, ["surcharge_changes"], 2),
+    "stream_scan_ingest": (ScanIngest, SCANS, [0, 1, 3]),
+    "stream_current_status": (CurrentStatus, SCANS, [0, 1, 2]),
+    "stream_hourly_city_delays": (HourlyCityDelays, SCANS, [1, 3, 4]),
+    "stream_delay_bursts": (DelayBursts, SCANS, [0, 1, 2]),
+    "stream_stalled_parcels": (StalledParcels, SCANS, [0, 1, 2]),
+    "stream_delivery_match": (DeliveryMatch, HISTORY + SCANS, [0, 1, 2]),
+    "stream_delayed_by_origin": (LiveDelayReport, HISTORY, [0, 0, 0]),
+    "stream_invoices": (LiveInvoicing, HISTORY, [3, 4, 5]),
+    "stream_live_repricing": (LiveRepricing, ["surcharge_changes"], [0, 1, 1]),
 }
 
 
@@ -68,24 +69,34 @@ def folder(tmp_path):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_results_hold_in_any_order_and_across_stops(spark, awkward_dir, tmp_path, folder, name):
-    kind, tables, commits = JOBS[name]
+    kind, tables, stops = JOBS[name]
     data = Dataset(spark, awkward_dir)
     extra = {LiveInvoicing: [lambda: data.fuel_index], LiveRepricing: [data.history]}.get(kind, [])
     inboxes = [Inbox(spark, tmp_path / table, schemas.TABLES[table]) for table in tables]
 
     # The rows are in random order, so this parts repeats and scrambles time.
-    for batch in range(3):
+    for batch, stop in enumerate(stops):
         share = F.col("_metadata.row_index") % 3 == batch
         portions = [data.table(table).where(share) for table in tables]
         streams = [inbox.receive(rows) for inbox, rows in zip(inboxes, portions)]
-        if batch >= 3 - commits:
-            with stopping_at_marker(batch - (3 - commits)):
-                kind(spark, folder, *extra).catch_up(*streams)
+        with stopping_at_marker(stop):
+            kind(spark, folder, *extra).catch_up(*streams)
         job = kind(spark, folder, *extra)
         job.catch_up(*streams)
     assert_matches_sql(job.read(), awkward_dir, equivalent_sql.load("streaming", name))
 
 
+def test_a_log_looks_only_at_the_batches_that_overlap(spark, folder):
+    log = scan_log(spark, folder, schemas.SCAN)
+    for week in range(3):
+        log.add(week, frame(spark, [scan(week, "A", 168 * week + 1)], schemas.SCAN))
+    files = log.between(at(100), at(200)).inputFiles()
+    assert files and set(files) == set(log.batches.read_batch(1).inputFiles())
+
+    again, new = scan(0, "A", 1), scan(9, "A", 1)
+    assert_rows(log.add(3, frame(spark, [again, new, new], schemas.SCAN)), [new])
+
+
 def test_unusable_scans_are_quarantined_once(spark, scans, folder):
     job = ScanIngest(spark, folder)
     unusable = [scan(1, None, 1), scan(2, "A", None)]

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.billing.invoices import billable_shipments, billable_totals
+from waybill.billing.invoices import billable_shipments, billable_totals, rebilling_totals
+from waybill.functions.money import hundredths
 from waybill.functions.time import month_start
 from waybill.history import corrections
+from waybill.history.regions import with_region
 from waybill.operators.joins import lookup_join
 from waybill.operators.ordered import OrderedGroups
 from waybill.sources.catalog import Lakehouse
@@ -98,3 +100,16 @@ def correction_adjustments(history: DataFrame, feed: DataFrame, fuel_index: Data
             ((charged - credited) / 100).alias("adjustment"),
         )
     )
+
+
+def region_rebilling(history: DataFrame, mapping: DataFrame, fuel_index: DataFrame) -> DataFrame:
+    """Per account, the surcharges `billed_total` under a wrong region, and the `due_total`.
+
+    A region's surcharge is the sum of its index rows, as on the invoice, and zero without any.
+    """
+    rates = fuel_index.groupBy("region").agg(F.sum(hundredths("fuel_surcharge")))
+    expected = with_region(history, mapping, name="expected").dropna(subset="expected")
+    rows = expected.where(~F.equal_null("region", "expected"))
+    for region, amount in (("region", "billed"), ("expected", "due")):
+        rows = lookup_join(rows, rates.toDF(region, amount), [region], "left").fillna({amount: 0})
+    return rows.groupBy("account_id").agg(*rebilling_totals(F.col("billed"), F.col("due")))

@@ -60,3 +60,13 @@ def billable_totals(shipments: DataFrame, fuel_index: DataFrame, *keys: Column |
     measures = ("lines", "base_cents", "surcharge_cents", "invoice_cents")
     groups = billable_shipments(shipments, fuel_index).groupBy(*keys)
     return groups.agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def rebilling_totals(billed_cents: Column, due_cents: Column) -> list[Column]:
+    """Aggregates over shipments that are billed again; a positive `adjustment` is owed."""
+    return [
+        F.count("*").alias("rebilled"),
+        (F.sum(billed_cents) / 100).alias("billed_total"),
+        (F.sum(due_cents) / 100).alias("due_total"),
+        (F.sum(due_cents - billed_cents) / 100).alias("adjustment"),
+    ]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.billing import accounts, impact, invoices, rate_history, sampling
 from waybill.billing.federation import SurchargeTable
+from waybill.history.regions import region_mapping
 from waybill.sources.catalog import Lakehouse
 from waybill.sources.database import Database
 from waybill.sources.dataset import Dataset
@@ -29,6 +30,12 @@ def invoice_impact_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.impact_by_region(data.history, data.fuel_index)
 
 
+def legacy_invoice_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the base rates, surcharges and invoices of each region for the legacy shipments."""
+    data = Dataset(spark, data_dir)
+    return impact.impact_by_region(data.legacy, data.fuel_index)
+
+
 def invoice_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give billable totals to drill into: overall, by region, by destination and by status."""
     data = Dataset(spark, data_dir)
@@ -78,6 +85,13 @@ def correction_invoice_adjustments(spark: SparkSession, data_dir: str) -> DataFr
     return accounts.correction_adjustments(data.history, data.corrections, data.fuel_index)
 
 
+def region_mismatch_rebilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out what each account owes or gets back because its senders recorded wrong regions."""
+    data = Dataset(spark, data_dir)
+    mapping = region_mapping(data.cities, data.region_members)
+    return accounts.region_rebilling(data.history, mapping, data.fuel_index)
+
+
 def surcharge_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each region's dated rate history, with the shipments of each period."""
     data = Dataset(spark, data_dir)

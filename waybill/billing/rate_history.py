@@ -6,7 +6,7 @@ An announcement applies from `effective_at`, but may become known only later, at
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.billing.invoices import invoice_amounts
+from waybill.billing.invoices import invoice_amounts, rebilling_totals
 from waybill.functions.money import hundredths
 from waybill.functions.time import month_start
 from waybill.operators.ordered import OrderedGroups
@@ -79,16 +79,8 @@ def backdated_rebilling(history: DataFrame, changes: DataFrame) -> DataFrame:
     rated = with_rate(history, rate_periods(changes), "due")
     rated = with_rate(rated, rate_periods(changes, as_then_known=True), "billed")
     billed, due = F.zeroifnull(hundredths("billed")), F.zeroifnull(hundredths("due"))
-    return (
-        rated.where(billed != due)
-        .groupBy("account_id", "region")
-        .agg(
-            F.count("*").alias("rebilled"),
-            (F.sum(billed) / 100).alias("billed_total"),
-            (F.sum(due) / 100).alias("due_total"),
-            (F.sum(due - billed) / 100).alias("adjustment"),
-        )
-    )
+    rebilled = rated.where(billed != due)
+    return rebilled.groupBy("account_id", "region").agg(*rebilling_totals(billed, due))
 
 
 def monthly_change_effects(history: DataFrame, changes: DataFrame) -> DataFrame:

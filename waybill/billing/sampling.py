@@ -1,14 +1,14 @@
 """Samples of billed parcels for an invoice audit."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.billing.invoices import billable_totals
 from waybill.functions.draws import unit_draw
-from waybill.operators.ordered import OrderedGroups
-from waybill.sources.storage import snapshot
-
-_TASK_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+from waybill.operators.joins import lookup_join
+from waybill.sources.storage import checkpoint, snapshot
 
 
 def audit_sample(
@@ -24,16 +24,18 @@ def audit_sample(
             "region", "package_id", (F.col("invoice_cents") / 100).alias("billed_total")
         )
     )
-    lots = parcels.withColumn("lot", unit_draw(seed, "audit", "region", "package_id"))
-    if size <= int(shipments.sparkSession.conf.get(_TASK_LIMIT_SETTING)):
-        # Up to this size, Spark keeps only each task's winners before it shuffles by region.
-        by_lot = Window.partitionBy("region").orderBy("lot", "package_id")
-        drawn = lots.withColumn("place", F.row_number().over(by_lot))
-    else:
-        regions = OrderedGroups.of(lots, ["region"], ["lot", "package_id"])
-        drawn = regions.with_row_number("place").rows
-    weights = parcels.groupBy("region").agg(
-        F.greatest(F.count("*") / size, F.lit(1.0)).alias("sample_weight")
+    populations = checkpoint(parcels.groupBy("region").agg(F.count("*").alias("population")))
+
+    # Only lots that have a chance are shuffled and ranked, however large the region. The odds
+    # that fewer than `size` qualify are below 1e-21 (Meng, ICML 2013).
+    contenders = size + 10 * math.sqrt(size) + 100
+    by_lot = Window.partitionBy("region").orderBy("lot", "package_id")
+    weight = F.greatest(F.col("population") / size, F.lit(1.0))
+    return (
+        lookup_join(parcels, populations, ["region"])
+        .withColumn("lot", unit_draw(seed, "audit", "region", "package_id"))
+        .where(F.col("lot") * F.col("population") <= contenders)
+        .withColumn("place", F.row_number().over(by_lot))
+        .where(F.col("place") <= size)
+        .select("region", "package_id", "billed_total", weight.alias("sample_weight"))
     )
-    sample = drawn.where(F.col("place") <= size).join(weights, "region")
-    return sample.select("region", "package_id", "billed_total", "sample_weight")

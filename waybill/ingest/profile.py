@@ -1,4 +1,4 @@
-"""Describing delivered files that come without a schema."""
+"""Describing delivered files: their columns, and which of them were sent twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,3 +49,22 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         F.zeroifnull("filled").alias("filled"),
         F.get(F.lit(list(_TYPES)), widest).alias("inferred_type"),
     )
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files with the same lines as one that is earlier by name, which is given as `same_as`.
+
+    Loading goes by file name, so each of these would bill its shipments again. Files are compared
+    by a 128-bit fingerprint that is built up line by line, in any order.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line_text")) for half in range(2)]
+    files = checkpoint(
+        lines.groupBy("file_name").agg(
+            F.count("*").alias("line_count"), F.array(*halves).alias("fingerprint")
+        )
+    )
+    content = ["line_count", "fingerprint"]
+    originals = files.groupBy(*content).agg(F.min("file_name").alias("same_as"))
+    later = F.col("file_name") != F.col("same_as")
+    copies = lookup_join(files, originals, content, condition=later)
+    return copies.select("file_name", "same_as", "line_count")

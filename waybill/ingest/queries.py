@@ -34,6 +34,11 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.infer_columns(Dataset(spark, data_dir).csv_lines)
 
 
+def csv_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that were delivered again under another name."""
+    return profile.resent_files(Dataset(spark, data_dir).csv_lines)
+
+
 def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files over several runs, each file once, and return the ledger."""
     folder = scratch_folder(spark, "landing")

@@ -99,5 +99,31 @@ def account_outlook(history: DataFrame, changes: DataFrame, month: date) -> Data
     )
 
 
+def backtest(history: DataFrame, changes: DataFrame, month: date) -> DataFrame:
+    """How the outlook for a past month fared, per band of accounts by their expected parcels.
+
+    The bands start at 0, 1, 10, 100 and so on. `coverage` is the share of accounts whose bill, at
+    the surcharges that really applied, lay within its range.
+    """
+    shipped = history.where(month_start(F.col("shipped_at")) == month)
+    amount = F.col("shipping_cost") + F.zeroifnull("fuel_surcharge")
+    bills = with_rate(shipped, rate_periods(changes)).groupBy("account_id").agg(F.sum(amount))
+    parcels, actual = F.col("parcels"), F.zeroifnull("actual")
+    band = F.when(parcels >= 1, F.pow(10, F.floor(F.log10(parcels)))).otherwise(0)
+    within_range = actual.between(F.col("bill_low"), F.col("bill_high"))
+    return (
+        account_outlook(history, changes, month)
+        .join(bills.toDF("account_id", "actual"), "account_id", "left")
+        .groupBy("forecast_month", band.cast("long").alias("parcels_from"))
+        .agg(
+            F.count("*").alias("accounts"),
+            F.sum("bill").alias("forecast_total"),
+            F.sum(actual).alias("actual_total"),
+            F.avg(F.abs(F.col("bill") - actual)).alias("mean_error"),
+            F.avg(within_range.cast("int")).alias("coverage"),
+        )
+    )
+
+
 def _month_after(day: date) -> date:
     return (day.replace(day=1) + timedelta(days=31)).replace(day=1)

@@ -1,6 +1,6 @@
 """The models, run on a dataset folder. They learn from before a cutoff and predict from it on."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +50,10 @@ def surcharge_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     month = outlook.coming_month(data.history)
     return outlook.account_outlook(data.history, data.surcharge_changes, month)
+
+
+def surcharge_outlook_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the last month from the ones before, and show how well the ranges held."""
+    data = Dataset(spark, data_dir)
+    last_month = (outlook.coming_month(data.history) - timedelta(days=1)).replace(day=1)
+    return outlook.backtest(data.history, data.surcharge_changes, last_month)

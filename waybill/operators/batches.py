@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.time import moment
-
 
 def batch_number(rows: DataFrame, position: Column, count: int) -> Column:
     """Each row's batch, from 0, among `count` batches of similar size in order of `position`.
@@ -25,9 +23,3 @@ def in_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]
     """The batches of `batch_number`, which together hold every row once."""
     number = batch_number(rows, position, count)
     return [rows.where(number == index) for index in range(count)]
-
-
-def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """A batch's first and last time as literals, by which a scan of older rows can skip files."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
-    return moment(first), moment(last)

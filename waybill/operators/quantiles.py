@@ -52,5 +52,10 @@ def mean() -> Column:
     return F.try_divide(total.cast("double"), F.max("population"))
 
 
+def count_where(condition: Column) -> Column:
+    """Aggregate: how many of a histogram's original rows have a `value` that meets a condition."""
+    return F.sum(F.when(condition, F.col("frequency")).otherwise(0))
+
+
 def _least_where(condition: Column) -> Column:
     return F.min(F.when(condition, F.col("value")))

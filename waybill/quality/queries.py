@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.history.regions import region_mapping
-from waybill.quality import city_names, reconcile, region_audits, rules
+from waybill.quality import city_names, reconcile, region_audits, repair, rules
 from waybill.sources.catalog import Lakehouse
 from waybill.sources.dataset import Dataset
 
@@ -44,6 +44,13 @@ def city_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_names.suggestions(data.history, data.cities)
 
 
+def shipping_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history with misspelt cities, wrong regions and odd statuses put right."""
+    data = Dataset(spark, data_dir)
+    repaired = repair.repaired_history(data.history, data.cities, data.region_members)
+    return Lakehouse.scratch(spark).replace("repaired_history", repaired)
+
+
 def surcharge_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which regions billing would drop, bill twice or leave without an amount."""
     data = Dataset(spark, data_dir)

@@ -1,20 +1,21 @@
 """How much traffic cities and lanes carry."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.money import hundredths
 from waybill.functions.shipments import has_plausible_weight
 from waybill.functions.time import month_start
+from waybill.sources.storage import checkpoint
 
 _LANE = ["origin_city", "destination_city"]
 
-# 2**14 registers: at most 16 KB for a sketch, and a standard error of 0.8%.
-_SKETCH_BITS = 14
+# The count-min sketch of the lanes.
+_SKETCH_DEPTH, _SKETCH_WIDTH = 3, 2**16
 
-_MAX_COUNTERS = 10_000
+# A HyperLogLog sketch of 2**14 registers takes at most 16 KB, for a standard error of 0.8%.
+_REGISTER_BITS = 14
+_MERGERS = 128
 
 
 def flow_balance(shipments: DataFrame) -> DataFrame:
@@ -45,24 +46,37 @@ def flow_balance(shipments: DataFrame) -> DataFrame:
 def heavy_lanes(shipments: DataFrame, share: float = 0.001) -> DataFrame:
     """The lanes that carry more than `share` of all shipments, in bounded memory.
 
-    A first pass keeps `2 / share` counters (Misra and Gries), among which every heavy lane
-    survives. A second pass counts those candidates only, so the figures are exact.
+    A first pass fills a count-min sketch of fixed size. All cells of a heavy lane are heavy too,
+    which holds for hardly any other lane. A second pass counts only such lanes, so the figures
+    are exact.
     """
-    counters = math.ceil(2 / share)
-    if not 2 <= counters <= _MAX_COUNTERS:
-        raise ValueError(f"The share must be from {2 / _MAX_COUNTERS} to 1, not {share}")
-    lanes = shipments.dropna(subset=_LANE).select(*_LANE, F.xxhash64(*_LANE).alias("lane"))
-    candidate = F.col("lane").isin(lanes.freqItems(["lane"], 1 / counters).first()[0])
-    counts = lanes.where(candidate).groupBy(*_LANE).agg(F.count("*").alias("shipments"))
-    return counts.where(F.col("shipments") > share * lanes.count())
+    lanes = shipments.select(*_LANE).dropna()
+    cells = [
+        F.pmod(F.xxhash64(*_LANE, F.lit(row)), _SKETCH_WIDTH) + row * _SKETCH_WIDTH
+        for row in range(_SKETCH_DEPTH)
+    ]
+    sketch = checkpoint(lanes.select(F.explode(F.array(*cells))).groupBy("col").count())
+    threshold = share * ((sketch.agg(F.sum("count")).first()[0] or 0) // _SKETCH_DEPTH)
+    heavy = sketch.where(F.col("count") > threshold).agg(F.collect_list("col")).first()[0]
+    for cell in cells:
+        lanes = lanes.where(cell.isin(heavy))
+    counts = lanes.groupBy(*_LANE).agg(F.count("*").alias("shipments"))
+    return counts.where(F.col("shipments") > threshold)
 
 
 def parcel_sketches(scans: DataFrame) -> DataFrame:
-    """A HyperLogLog `sketch` of the parcels seen in each city and month, fit for storing."""
+    """A HyperLogLog `sketch` of the parcels seen in each city and month, fit for storing.
+
+    Every task has a sketch for the hub, so these are merged in two steps and not by one task.
+    """
+    month = month_start(F.col("scanned_at")).alias("scan_month")
     return (
         scans.dropna(subset=["package_id", "city", "scanned_at"])
-        .groupBy("city", month_start(F.col("scanned_at")).alias("scan_month"))
-        .agg(F.hll_sketch_agg(F.xxhash64("package_id"), _SKETCH_BITS).alias("sketch"))
+        .select("package_id", "city", month, (F.spark_partition_id() % _MERGERS).alias("merger"))
+        .groupBy("city", "scan_month", "merger")
+        .agg(F.hll_sketch_agg(F.xxhash64("package_id"), _REGISTER_BITS).alias("sketch"))
+        .groupBy("city", "scan_month")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 

@@ -8,7 +8,7 @@ A table has one writer at a time. Nothing is ever deleted; `superseded_folders`
 retention policy may remove.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Set
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +75,15 @@ class BatchTable:
         if batch_id >= self.next_batch_id():
             self._write(_Span(0, batch_id), rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        return self._read(self._live(before))
+    def read(self, before: int | None = None, holding: Set[int] | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch.
+
+        With `holding`, folders that hold none of those batches are skipped.
+        """
+        spans = self._live(before)
+        if holding is not None:
+            spans = [span for span in spans if any(span.first <= n <= span.last for n in holding)]
+        return self._read(spans)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that were committed as one recent batch."""

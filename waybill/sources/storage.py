@@ -89,7 +89,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # Joined in the JVM, because fetching the entries one by one takes a call for each.
+    statuses = file_system.listStatus(path)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(entry.rpartition("/")[2] for entry in listing.mkString("\n").splitlines())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -111,5 +115,5 @@ def write_marker(spark: SparkSession, location: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

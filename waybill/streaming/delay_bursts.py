@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.shipments import is_delayed
-from waybill.functions.time import epoch_hour, hours, moment
+from waybill.functions.time import epoch_hour, hours
 from waybill.operators.joins import lookup_join
 from waybill.sources.batch_table import KeyedTable
 from waybill.sources.storage import checkpoint
-from waybill.streaming.distinct_log import scan_log
+from waybill.streaming.event_log import EventLog
 from waybill.streaming.job import StreamJob
 
-_DELAY = (
-    "scan_id bigint, received_at timestamp_ntz, city string, scanned_at timestamp_ntz, "
-    "package_id string"
-)
+_DELAY = "scan_id bigint, package_id string, city string, scanned_at timestamp_ntz"
 _BURST = (
     "city string, started_at timestamp_ntz, ended_at timestamp_ntz, scans bigint, parcels bigint"
 )
@@ -29,40 +26,24 @@ class DelayBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._delays = scan_log(spark, f"{folder}/delays", _DELAY)
+        self._delays = EventLog(spark, f"{folder}/delays", _DELAY, "scanned_at", ["scan_id"])
         self.bursts = KeyedTable(spark, f"{folder}/bursts", _BURST, ["city", "started_at"])
 
     def prepare(self, scans: DataFrame) -> DataFrame:
         delays = scans.where(is_delayed()).dropna(subset=["city", "scanned_at"])
-        return delays.drop("note", "status")
+        return delays.select(*self._delays.batches.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = self._delays.add(batch_id, batch)
         pieces = checkpoint(_changed_pieces(new, self.bursts.read(before=batch_id)))
-        absorbed = pieces.where(~F.col("is_new"))
-        self.bursts.upsert(batch_id, self._counted(pieces), delete=absorbed)
+        first, last = pieces.agg(F.min("started_at"), F.max("ended_at")).first()
+        if first is not None:
+            changed = _counted(pieces, self._delays.between(first, last))
+            self.bursts.upsert(batch_id, changed, delete=pieces.where(~F.col("is_new")))
 
     def read(self) -> DataFrame:
         return self.bursts.read()
 
-    def _counted(self, pieces: DataFrame) -> DataFrame:
-        # Two bursts of a city never share a clock hour, so the hour tells a scan's burst.
-        covered = F.sequence(epoch_hour(F.col("started_at")), epoch_hour(F.col("ended_at")))
-        burst_hours = pieces.select("city", "burst_no", F.explode(covered).alias("hour")).distinct()
-        first, last = map(moment, pieces.agg(F.min("started_at"), F.max("ended_at")).first())
-        scans = self._delays.read().where(F.col("scanned_at").between(first, last))
-        scans = scans.withColumn("hour", epoch_hour(F.col("scanned_at")))
-        return (
-            lookup_join(scans, burst_hours, ["city", "hour"])
-            .groupBy("city", "burst_no")
-            .agg(
-                F.min("scanned_at").alias("started_at"),
-                F.max("scanned_at").alias("ended_at"),
-                F.count("*").alias("scans"),
-                F.count_distinct("package_id").alias("parcels"),
-            )
-        )
-
 
 def _changed_pieces(scans: DataFrame, bursts: DataFrame) -> DataFrame:
     """The stretches, new or stored, that make up the bursts which new scans fall in.
@@ -86,3 +67,20 @@ def _changed_pieces(scans: DataFrame, bursts: DataFrame) -> DataFrame:
         .where("changed")
         .select(*stretch, "is_new", "burst_no")
     )
+
+
+def _counted(pieces: DataFrame, scans: DataFrame) -> DataFrame:
+    """The bursts that the pieces make up. Two never share a clock hour, so that is the join key."""
+    covered = F.sequence(epoch_hour(F.col("started_at")), epoch_hour(F.col("ended_at")))
+    burst_hours = pieces.select("city", "burst_no", F.explode(covered).alias("hour")).distinct()
+    scans = scans.withColumn("hour", epoch_hour(F.col("scanned_at")))
+    return (
+        lookup_join(scans, burst_hours, ["city", "hour"])
+        .groupBy("city", "burst_no")
+        .agg(
+            F.min("scanned_at").alias("started_at"),
+            F.max("scanned_at").alias("ended_at"),
+            F.count("*").alias("scans"),
+            F.count_distinct("package_id").alias("parcels"),
+        )
+    )

@@ -1,13 +1,15 @@
 """Matching the stream of shipments with the stream of delivery scans."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.time import hours
-from waybill.operators.batches import time_span
 from waybill.operators.joins import skew_join
 from waybill.sources.batch_table import BatchTable
 from waybill.sources.storage import checkpoint
+from waybill.streaming.event_log import EventLog
 from waybill.streaming.job import StreamJob
 from waybill.tracking.deliveries import PROMISED_HOURS, delivery_scans, with_delivery
 
@@ -26,7 +28,7 @@ class DeliveryMatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = BatchTable(spark, f"{folder}/events", _EVENT)
+        self._events = EventLog(spark, f"{folder}/events", _EVENT, "at")
         self.outcomes = BatchTable(spark, f"{folder}/outcomes", _OUTCOME, _earliest_deliveries)
 
     def prepare(self, shipments: DataFrame, scans: DataFrame) -> DataFrame:
@@ -35,12 +37,13 @@ class DeliveryMatch(StreamJob):
         return shipped.union(delivered).toDF("package_id", "at", "is_delivery")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.commit(batch_id, batch)
-        new, promise = self._events.read_batch(batch_id), hours(PROMISED_HOURS)
-        first, last = time_span(new, "at")
-        near = self._events.read(before=batch_id).where(
-            F.col("at").between(first - promise, last + promise)
-        )
+        new = self._events.add(batch_id, batch)
+        first, last = new.agg(F.min("at"), F.max("at")).first()
+        if first is None:
+            return
+        reach = timedelta(hours=PROMISED_HOURS)
+        first, last = max(first, datetime.min + reach), min(last, datetime.max - reach)
+        near = self._events.between(first - reach, last + reach, before=batch_id)
         related = skew_join(near, new.select("package_id").distinct(), ["package_id"], "left_semi")
         events = new.unionByName(checkpoint(related))
 
@@ -48,9 +51,9 @@ class DeliveryMatch(StreamJob):
             chosen = events.where(F.col("is_delivery") == is_delivery)
             return chosen.select("package_id", F.col("at").alias(name))
 
-        matched = with_delivery(side(False, "shipped_at"), side(True, "scanned_at"), distinct=True)
+        matched = with_delivery(side(False, "shipped_at"), side(True, "scanned_at"))
         delivered_at = F.col("delivered_at")
-        in_time = F.when(delivered_at <= F.col("shipped_at") + promise, delivered_at)
+        in_time = F.when(delivered_at <= F.col("shipped_at") + hours(PROMISED_HOURS), delivered_at)
         self.outcomes.commit(batch_id, matched.withColumn("delivered_at", in_time))
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from waybill import schemas
 from waybill.functions.shipments import has_known_status, is_delayed
 from waybill.functions.time import hour_start
 from waybill.sources.batch_table import BatchTable
-from waybill.streaming.distinct_log import scan_log
+from waybill.streaming.event_log import scan_log
 from waybill.streaming.job import StreamJob
 from waybill.tracking.scans import is_late, is_traceable, latest_scans
 

@@ -14,7 +14,7 @@ from waybill.functions.shipments import is_delayed
 from waybill.operators.joins import lookup_join
 from waybill.sources.batch_table import BatchTable, KeyedTable
 from waybill.sources.storage import checkpoint
-from waybill.streaming.distinct_log import DistinctLog
+from waybill.streaming.event_log import EventLog
 from waybill.streaming.job import StreamJob
 
 _DELAYS = "origin_city string, volume bigint, avg_cost double, last_shipped_at timestamp_ntz"
@@ -58,7 +58,8 @@ class LiveInvoicing(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, fuel_index: Callable[[], DataFrame]):
         super().__init__(spark, folder)
         self._fuel_index = fuel_index
-        self._received = DistinctLog(spark, f"{folder}/received", schemas.HISTORY, "shipped_at")
+        self._dated = EventLog(spark, f"{folder}/dated", schemas.HISTORY, "shipped_at")
+        self._undated = EventLog(spark, f"{folder}/undated", schemas.HISTORY, "shipped_at")
         self.invoices = BatchTable(spark, f"{folder}/invoices", _INVOICE)
         self.unpriced = BatchTable(spark, f"{folder}/unpriced", schemas.HISTORY)
 
@@ -66,7 +67,9 @@ class LiveInvoicing(StreamJob):
         return shipments.select(*schemas.HISTORY_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._received.add(batch_id, batch)
+        dated = self._dated.add(batch_id, batch.where(F.col("shipped_at").isNotNull()))
+        undated = self._undated.add(batch_id, batch.where(F.col("shipped_at").isNull()))
+        new = dated.unionByName(undated)
         lines = lookup_join(new, self._fuel_index(), ["region"])
         copied = ("package_id", "account_id", "region", "shipped_at")
         self.invoices.commit(batch_id, lines.select(*copied, *invoice_amounts()))

@@ -1,4 +1,4 @@
-"""How long parcels stay in cities, and how many each city still has under way."""
+"""Each city's part in tracking: dwell times, backlog and the timeliness of its scanners."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions.shipments import is_delivered
 from waybill.functions.time import HOUR_MICROS, micros_between
 from waybill.operators import quantiles
-from waybill.tracking.scans import SCAN_ORDER, is_traceable, scan_sequences
+from waybill.tracking.scans import LATE_HOURS, SCAN_ORDER, is_traceable, scan_sequences
 
 
 def stays(scans: DataFrame) -> DataFrame:
@@ -63,3 +63,25 @@ def daily_backlog(scans: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("city").orderBy("scan_day")
     return days.withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
+def scanner_timing(scans: DataFrame) -> DataFrame:
+    """Per city, how promptly its distinct scans reach the carrier, to find faulty equipment.
+
+    `late` scans took over a day, and those `ahead` arrived a second or more before their own
+    time. The lags, in seconds rounded up, tell how long live views must wait for a city.
+    """
+    once = scans.select("scan_id", "city", "scanned_at", "received_at").distinct()
+    lag = F.ceil(micros_between(F.col("scanned_at"), F.col("received_at")) / 1_000_000)
+    return (
+        quantiles.ranked(quantiles.histogram(once, ["city"], lag), ["city"])
+        .groupBy("city")
+        .agg(
+            F.sum("frequency").alias("scans"),
+            quantiles.count_where(F.col("value").isNull()).alias("untimed"),
+            quantiles.count_where(F.col("value") > LATE_HOURS * 3600).alias("late"),
+            quantiles.count_where(F.col("value") < 0).alias("ahead"),
+            quantiles.discrete(50).alias("median_lag"),
+            quantiles.discrete(99).alias("p99_lag"),
+        )
+    )

@@ -54,7 +54,7 @@ def lane_transit_times(history: DataFrame, scans: DataFrame) -> DataFrame:
         .agg(
             F.sum("frequency").alias("shipments"),
             F.max("population").alias("delivered"),
-            F.sum(F.when(on_time, F.col("frequency")).otherwise(0)).alias("within_72h"),
+            quantiles.count_where(on_time).alias("within_72h"),
             (quantiles.mean() / HOUR_MICROS).alias("avg_hours"),
             (quantiles.continuous(50) / HOUR_MICROS).alias("median_hours"),
         )

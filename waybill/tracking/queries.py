@@ -30,3 +30,8 @@ def lane_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each lane's hours from hand-over to delivery, and its deliveries in three days."""
     data = Dataset(spark, data_dir)
     return deliveries.lane_transit_times(data.history, data.scans)
+
+
+def scanner_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how promptly each city's scans arrive, to find slow uplinks and wrong clocks."""
+    return cities.scanner_timing(Dataset(spark, data_dir).scans)

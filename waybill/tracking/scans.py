@@ -10,6 +10,8 @@ from waybill.operators.ordered import OrderedGroups
 # The order of a parcel's scans. The id settles scans of the same moment.
 SCAN_ORDER = ("scanned_at", "scan_id")
 
+LATE_HOURS = 24
+
 
 def is_traceable() -> Column:
     """A scan can be placed in a journey if its label was read and it has a time."""
@@ -18,7 +20,7 @@ def is_traceable() -> Column:
 
 def is_late() -> Column:
     """A scan is late if it reached the carrier more than a day after it was made."""
-    return F.col("received_at") > F.col("scanned_at") + hours(24)
+    return F.col("received_at") > F.col("scanned_at") + hours(LATE_HOURS)
 
 
 def scan_sequences(scans: DataFrame, *columns: str) -> OrderedGroups:
