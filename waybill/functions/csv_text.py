@@ -1,22 +1,33 @@
 """Strict RFC 4180 reading of single CSV lines.
 
 Spark's CSV reader repairs stray quotes and accepts numbers such as `NaN` or `1e3`. Delivered
-files must be judged, not repaired, so their lines are split with these expressions.
+files must be judged, not repaired, so their lines are matched and split with these expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# An optional minus and digits, optionally followed by a point and digits.
+_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
+
+# Patterns of one raw field. Possessive quantifiers keep matching linear, and off the stack.
+ANY_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+DECIMAL_OR_EMPTY_FIELD = rf'"(?:{_DECIMAL})?"|(?:{_DECIMAL})?'
+
+
+def has_fields(line: Column, patterns: Sequence[str]) -> Column:
+    """Whether a line is exactly these fields, separated by commas."""
+    return line.rlike(r"\A" + ",".join(f"(?:{pattern})" for pattern in patterns) + r"\z")
 
 
 def raw_fields(line: Column) -> Column:
     """The fields of a line with their quotes still on; null if the quoting is invalid."""
     terminated = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
+        terminated.rlike(rf"\A(?:(?:{ANY_FIELD}),)++\z"),
+        F.regexp_extract_all(terminated, F.lit(f"({ANY_FIELD}),"), 1),
     )
 
 
@@ -29,9 +40,13 @@ def unquote(field: Column) -> Column:
 
 def is_plain_integer(value: Column) -> Column:
     """An optional minus and at most 18 digits, which always fits a bigint."""
-    return value.rlike(r"\A-?[0-9]{1,18}\z")
+    return _may_be_number(value) & value.rlike(r"\A-?[0-9]{1,18}\z")
 
 
 def is_plain_decimal(value: Column) -> Column:
-    """An optional minus and digits, optionally followed by a point and digits."""
-    return value.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z")
+    return _may_be_number(value) & value.rlike(rf"\A{_DECIMAL}\z")
+
+
+def _may_be_number(value: Column) -> Column:
+    """A cheap test that spares words the pattern: the minus and the digits sort in this range."""
+    return value.between("-", ":")

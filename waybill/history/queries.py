@@ -34,8 +34,9 @@ def history_generate_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a synthetic history that is as large as the real one and serves the same cities."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "export")
     mapping = regions.region_mapping(data.cities, data.region_members)
-    files.export(generate.seeded_history(mapping, rows=data.history.count()), folder)
-    return files.read_export(spark, folder, "csv", schemas.SHIPMENT)
+    history = generate.seeded_history(mapping, rows=data.history.count())
+    files.export(history, folder)
+    return history
 
 
 def cyclic_shipments_export(spark: SparkSession, data_dir: str) -> DataFrame:

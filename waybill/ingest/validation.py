@@ -34,19 +34,8 @@ class CheckedLines:
                 F.bool_or(is_header).alias("accepted"), F.count("*").alias("line_count")
             )
         )
-        values = {
-            name: csv_text.unquote(F.get("fields", place))
-            for place, name in enumerate(schemas.SHIPMENT_COLUMNS)
-        }
-        # Exploding a one-element array keeps later filters from splitting the line again.
-        fields = F.explode(F.array(csv_text.raw_fields(F.col("line_text"))))
-        self._judged = (
-            lookup_join(lines, self._files.drop("line_count"), ["file_name"])
-            .where(~is_header)
-            .withColumn("fields", fields)
-            .withColumns(values)
-            .withColumn("reason", _reason())
-        )
+        verdicts = self._files.select("file_name", "accepted")
+        self._lines = lookup_join(lines.where(~is_header), verdicts, ["file_name"])
 
     def files(self) -> DataFrame:
         """Each `file_name`, whether it is `accepted`, and its `line_count`."""
@@ -54,27 +43,36 @@ class CheckedLines:
 
     def shipments(self) -> DataFrame:
         """The good lines as typed columns, with their `file_name`. Empty fields are null."""
-        typed = [
-            F.nullif(F.col(name), F.lit(""))
+        good = self._lines.where(_is_loadable())
+        values = [
+            F.nullif(csv_text.unquote(F.get("fields", place)), F.lit(""))
             .cast("double" if name in _NUMBERS else "string")
             .alias(name)
-            for name in schemas.SHIPMENT_COLUMNS
+            for place, name in enumerate(schemas.SHIPMENT_COLUMNS)
         ]
-        return self._judged.where(F.col("reason").isNull()).select(*typed, "file_name")
+        split = good.withColumn("fields", csv_text.raw_fields(F.col("line_text")))
+        return split.select(*values, "file_name")
 
     def rejected(self) -> DataFrame:
         """The bad lines, unchanged, with their place and `reason`."""
-        bad = self._judged.where(F.col("reason").isNotNull())
-        return bad.select("file_name", "line_no", "reason", "line_text")
+        shape = [csv_text.ANY_FIELD] * len(schemas.SHIPMENT_COLUMNS)
+        reason = (
+            F.when(~F.col("accepted"), "bad_header")
+            .when(~csv_text.has_fields(F.col("line_text"), shape), "bad_shape")
+            .when(_lacks_id(), "missing_id")
+            .otherwise("bad_number")
+        )
+        bad = self._lines.where(~_is_loadable())
+        return bad.select("file_name", "line_no", reason.alias("reason"), "line_text")
+
 
+def _is_loadable() -> Column:
+    fields = [
+        csv_text.DECIMAL_OR_EMPTY_FIELD if name in _NUMBERS else csv_text.ANY_FIELD
+        for name in schemas.SHIPMENT_COLUMNS
+    ]
+    return F.col("accepted") & csv_text.has_fields(F.col("line_text"), fields) & ~_lacks_id()
 
-def _reason() -> Column:
-    def unreadable(name: str) -> Column:
-        return (F.col(name) != "") & ~csv_text.is_plain_decimal(F.col(name))
 
-    return (
-        F.when(~F.col("accepted"), "bad_header")
-        .when(~F.array_size("fields").eqNullSafe(len(schemas.SHIPMENT_COLUMNS)), "bad_shape")
-        .when(F.col("package_id") == "", "missing_id")
-        .when(unreadable("weight_kg") | unreadable("shipping_cost"), "bad_number")
-    )
+def _lacks_id() -> Column:
+    return F.col("line_text").startswith(",") | F.col("line_text").startswith('"",')

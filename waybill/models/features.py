@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import shipments
-from waybill.sources.storage import cached
+from waybill.sources.storage import snapshot
 
 _MIN_HASH_BITS, _MAX_HASH_BITS = 12, 22
 
@@ -30,14 +30,14 @@ def fit_and_save(
     features = _features()
     priors = examples.sparkSession.tvf.explode(F.lit(prior_labels)).toDF("label")
     rows = examples.withColumns(features).select("label", *features)
-    with cached(rows.unionByName(priors, allowMissingColumns=True)) as training:
-        variety = F.approx_count_distinct("payer") + F.approx_count_distinct("city_to_region")
-        size, values = training.agg(F.count("*"), variety).first()
-        bits = min(max((2 * values).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-        hasher = FeatureHasher(numFeatures=2**bits, inputCols=list(features), outputCol="features")
-        ridge = {estimator.regParam: shrink / size, estimator.standardization: False}
-        model = Pipeline(stages=[hasher, estimator.copy(ridge)]).fit(training)
-    model.save(path)
+    training = snapshot(rows.unionByName(priors, allowMissingColumns=True))
+
+    variety = F.approx_count_distinct("payer") + F.approx_count_distinct("city_to_region")
+    size, values = training.agg(F.count("*"), variety).first()
+    bits = min(max((2 * values).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
+    hasher = FeatureHasher(numFeatures=2**bits, inputCols=list(features), outputCol="features")
+    ridge = {estimator.regParam: shrink / size, estimator.standardization: False}
+    Pipeline(stages=[hasher, estimator.copy(ridge)]).fit(training).save(path)
 
 
 def score_with_saved(history: DataFrame, path: str) -> DataFrame:

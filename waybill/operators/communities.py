@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.draws import unit_draw
 from waybill.operators.graph import Hint, node_state_hint, renamed
+from waybill.operators.sizes import useful_partitions
 from waybill.sources.storage import cached, snapshot
 
 # After this many clashing steps in a row, only the one best move is made, which can't fail.
@@ -70,7 +71,8 @@ def _move_nodes(
 ) -> _Choices:
     """Start with every node alone, and move nodes until little is left to gain."""
     # A link of no weight to itself makes a node's own community one of its options.
-    with cached(links.union(nodes.select("id", "id", F.lit(0))).repartition("src")) as options:
+    options = links.union(nodes.select("id", "id", F.lit(0)))
+    with cached(options.repartition(useful_partitions(links), "src")) as options:
         current = _choices(nodes.withColumn("community", F.col("id")), options, total, hint)
         clashes = 0
         for step in count():

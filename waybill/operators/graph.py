@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import size_hint
+from waybill.operators.sizes import useful_partitions
 from waybill.sources.storage import cached, snapshot
 
 Hint = Callable[[DataFrame], DataFrame]
@@ -41,7 +42,7 @@ def page_rank(
     links = edges.join(hint(outflow), "src").select("src", "dst", share).union(loops)
 
     scores = nodes.select("id", F.lit(1 / (1 - damping)).alias("score"))
-    with cached(links.repartition("dst")) as links:
+    with cached(links.repartition(useful_partitions(edges), "dst")) as links:
         while True:
             for _ in range(_RANK_STEPS_PER_PASS):
                 senders = hint(scores.select(F.col("id").alias("src"), "score"))

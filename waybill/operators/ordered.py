@@ -17,6 +17,7 @@ from waybill.sources.storage import checkpoint
 
 _SLICE = "_slice"
 _PLACE = "_place"
+_ALL = "_all"
 
 
 @dataclass(frozen=True)
@@ -52,15 +53,18 @@ class OrderedGroups:
     @classmethod
     def single(cls, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
         """All rows as one group, for rankings over a whole table."""
-        keys = ["_all"]
-        rows = rows.withColumn("_all", F.lit(0))
+        keys = [_ALL]
+        rows = rows.withColumn(_ALL, F.lit(0))
+        if skew.is_tiny(rows):
+            return cls(keys, order, checkpoint(rows), None)
         return cls(keys, order, rows.limit(0), _cut(rows, keys, order))
 
     @property
     def rows(self) -> DataFrame:
-        if self._sliced is None:
-            return self._whole
-        return self._whole.unionByName(self._sliced.drop(_SLICE, _PLACE)).drop("_all")
+        rows = self._whole
+        if self._sliced is not None:
+            rows = rows.unionByName(self._sliced.drop(_SLICE, _PLACE))
+        return rows.drop(_ALL)
 
     def where(self, condition: Column) -> "OrderedGroups":
         sliced = None if self._sliced is None else self._sliced.where(condition)

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 _ROW_BYTES = 32
 _VALUE_BYTES = 8
+_LEAST_TASK_BYTES = 2**17
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,3 +23,12 @@ def measured_bytes(rows: DataFrame) -> int:
         elif isinstance(column.dataType, (T.ArrayType, T.MapType, T.StructType)):
             size += F.zeroifnull(F.octet_length(F.to_json(column.name)))
     return rows.agg(F.sum(size)).first()[0] or 0
+
+
+def useful_partitions(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a small table.
+
+    This is for cached tables, whose partitions adaptive execution doesn't merge.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, estimated_bytes(rows) // _LEAST_TASK_BYTES + 1)

@@ -22,21 +22,25 @@ def marks(rows: DataFrame) -> DataFrame:
     return sample.withColumn("_lot", F.rand(71)).orderBy("_lot").limit(MAX_MARKS).drop("_lot")
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether a table is too small for a hot group even at one byte per row."""
+    return estimated_bytes(rows) < _HOT_MARKS * settings.slice_rows(rows.sparkSession)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of oversized groups, or None if there are none.
 
-    A group is oversized if it fills several slices and half a shuffle partition. Finding out
+    A group is oversized if it fills several slices and a whole shuffle partition. Finding out
     costs one pass over the key columns, and lists at most a quarter of `MAX_MARKS` hashes.
     """
-    spark = rows.sparkSession
-    if estimated_bytes(rows) < _HOT_MARKS * settings.slice_rows(spark):
+    if is_tiny(rows):
         return None
     group, count = F.xxhash64(*keys), F.col("count")
     counts = marks(rows.select(group.alias("group"))).groupBy("group").count()
     frequent = F.collect_list(F.when(count >= _HOT_MARKS, F.struct("group", count)))
     total, candidates = counts.agg(F.sum(count), frequent).first()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hashes = [value for value, hits in candidates if 2 * hits * partitions >= total]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = [value for value, hits in candidates if hits * partitions >= total]
     return group.isin(hashes) if hashes else None
 
 

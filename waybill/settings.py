@@ -12,7 +12,7 @@ SCRATCH_DATABASE_URL = "spark.waybill.scratchDatabase.url"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed size of a table that is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
 def slice_rows(spark: SparkSession) -> int:

@@ -2,10 +2,14 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill import settings
+
 log = logging.getLogger(__name__)
 
 
@@ -16,6 +20,9 @@ class StreamJob(ABC):
     again under the same number. Every table takes a number once, so nothing is lost or doubled.
     """
 
+    # Session settings that apply to this job's stream only.
+    stream_settings: ClassVar[Mapping[str, object]] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -39,8 +46,9 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start with a batch `every` interval or, without one, stop when the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.outputMode("update").trigger(**trigger)
-        return writer.foreachBatch(self._take).start(checkpointLocation=f"{self.folder}/progress")
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._take)
+        with settings.overridden(self.spark, self.stream_settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run."""

@@ -25,10 +25,15 @@ _INVOICE = (
 _SURCHARGE = "region string, effective_at timestamp_ntz, fuel_surcharge double"
 _TOTALS = f"{_SURCHARGE}, parcels bigint, invoice_total double"
 
+# State per city or region is tiny, and each state partition writes files in every batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": 2}
+
 
 class LiveDelayReport(StreamJob):
     """Keeps the delayed-by-origin report current. Every row counts, however late."""
 
+    stream_settings = _SMALL_STATE
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.report = KeyedTable(spark, f"{folder}/report", _DELAYS, ["origin_city"])
@@ -88,6 +93,8 @@ class LiveRepricing(StreamJob):
     A flat surcharge needs only a region's count and base total, so the history is read once.
     """
 
+    stream_settings = _SMALL_STATE
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
         self._history = history
