@@ -1,7 +1,7 @@
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import LARGE_DATA_ROUTES, sample_data, write_dataset
+from tests.support import DATASET_KINDS, LARGE_DATA_ROUTES, sample_data, write_dataset
 from waybill import settings
 from waybill.session import build_session
 from waybill.sources.catalog import Lakehouse
@@ -35,11 +35,21 @@ def empty_dir(spark, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward_as_if_large", "empty"])
-def data_dir(request, spark, awkward_dir, empty_dir):
-    """Each kind of dataset that every query must handle."""
-    folder = {"sample": sample_data("sf0.01"), "empty": empty_dir}.get(request.param, awkward_dir)
-    with settings.overridden(spark, LARGE_DATA_ROUTES if "large" in request.param else {}):
+@pytest.fixture(scope="session")
+def datasets(awkward_dir, empty_dir):
+    """The folder and settings of each kind of dataset that every query must handle."""
+    return {
+        "sample": (sample_data("sf0.01"), {}),
+        "awkward": (awkward_dir, {}),
+        "awkward_as_if_large": (awkward_dir, LARGE_DATA_ROUTES),
+        "empty": (empty_dir, {}),
+    }
+
+
+@pytest.fixture(params=DATASET_KINDS)
+def data_dir(request, spark, datasets):
+    folder, chosen = datasets[request.param]
+    with settings.overridden(spark, chosen):
         yield folder
 
 

@@ -29,6 +29,8 @@ LARGE_DATA_ROUTES = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
+DATASET_KINDS = ("sample", "awkward", "awkward_as_if_large", "empty")
+
 _SQL_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",

@@ -1,6 +1,7 @@
 import pytest
 
-from tests.support import sample_data
+from tests.support import frame, sample_data, shipment
+from waybill import schemas
 from waybill.cli import main
 from waybill.registry import named_queries
 
@@ -33,3 +34,28 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_an_unknown_format_is_refused(tmp_path):
     with pytest.raises(SystemExit):
         main(["generate", "--output", str(tmp_path), "--format", "json"])
+
+
+def test_the_stored_jobs_can_be_run_twice(spark, tmp_path, capsys):
+    data = ["--data", sample_data("sf0.001")]
+    lake = ["--schema", "billing", "--location", f"{tmp_path}/lake"]
+    for command, again in [
+        (["statements", *data, *lake], ["--month", "2024-02-10"]),
+        (["export-areas", *data, "--output", f"{tmp_path}/areas"], ["--area", "EU_WEST"]),
+        (["update-history", *data, "--folder", f"{tmp_path}/history"], []),
+    ]:
+        main(["--show", "9999", *command])
+        first = sorted(capsys.readouterr().out.splitlines())
+        main(["--show", "9999", *command, *again])
+        assert sorted(capsys.readouterr().out.splitlines()) == first
+
+
+def test_a_backlog_is_watched_in_batches_of_limited_size(spark, tmp_path, capsys):
+    rows = frame(spark, [shipment("A"), shipment("B")], schemas.HISTORY)
+    rows.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/in")
+    folders = ["--landing", f"{tmp_path}/in", "--folder", f"{tmp_path}/job"]
+    database = ["--db-url", "jdbc:derby:memory:watched;create=true", "--db-catalog", "watched"]
+    main(["publish", *database])
+    main(["watch-invoices", *folders, *database, "--max-batch-bytes", "1"])
+    assert capsys.readouterr().out.count("26.1") == 2
+    assert len(list(tmp_path.glob("job/invoices/batches-*"))) == 2

@@ -25,6 +25,9 @@ class StoredHistory:
             spark, f"{folder}/quarantine", schemas.CORRECTION, _once_per_correction
         )
 
+    def exists(self) -> bool:
+        return self.table.next_batch_id() > 0
+
     def load(self, history: DataFrame) -> None:
         """Store a history in place of whatever the table held."""
         uncorrected = {

@@ -1,7 +1,8 @@
 """The landing folder, and the numbered lines of the deliveries in it.
 
 A delivery is a UTF-8 text file, known by its path within the folder. A large one may instead
-come in pieces, each in a folder `file_name=<URL-encoded name>/first_line=<number>`.
+come in pieces, each in a folder `file_name=<URL-encoded name>/first_line=<number>`. Files
+whose names begin with `.` or `_` are ignored, so an upload can hide until it is complete.
 """
 
 from collections.abc import Iterator
@@ -10,10 +11,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import size_hint
+from waybill.operators.joins import broadcast_if_small
 from waybill.sources import storage
+from waybill.sources.files import WATCH_OPTIONS
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _PIECE_PATH = r"\Afile_name=([^/]*)/first_line=([0-9]+)/"
 _PIECE_LINES = 1_000_000
 _BYTE_ORDER_MARK = "\ufeff"
@@ -52,12 +53,13 @@ class LandingFolder:
 
     def read(self) -> DataFrame:
         """The raw lines of all deliveries, to be given to `numbered`."""
-        return _with_origin(self._spark.read.options(**_TEXT_OPTIONS).text(self._folder))
+        reader = self._spark.read.options(recursiveFileLookup=True)
+        return _with_origin(reader.text(self._folder, lineSep="\n"))
 
     def watch(self) -> DataFrame:
-        """The raw lines of the deliveries as they arrive, however old their file times are."""
-        reader = self._spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-        return _with_origin(reader.text(self._folder))
+        """The raw lines of the deliveries as they arrive."""
+        reader = self._spark.readStream.options(**WATCH_OPTIONS)
+        return _with_origin(reader.text(self._folder, lineSep="\n"))
 
     @contextmanager
     def numbered(self, raw: DataFrame) -> Iterator[DataFrame]:
@@ -76,7 +78,7 @@ class LandingFolder:
                 .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
                 .withColumns({"file_name": file_name, "shift": last_line - F.col("last_place")})
             )
-            yield placed.join(size_hint(blocks)(blocks), ["path", "block"]).select(
+            yield placed.join(broadcast_if_small(blocks), ["path", "block"]).select(
                 "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
             )
 

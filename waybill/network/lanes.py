@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions.money import exact_sum
 from waybill.operators import graph
 from waybill.operators.communities import communities
-from waybill.operators.joins import size_hint
+from waybill.operators.joins import broadcast_if_small
 from waybill.sources.storage import snapshot
 
 
@@ -60,7 +60,7 @@ def cheapest_routes(history: DataFrame, cities: DataFrame, depot: str | None = N
     costs = graph.least_labels(nodes, lanes, depot, F.lit(0.0), via_lane, floor=F.col("price"))
     return (
         lanes.where(F.col("dst") != depot)
-        .join(size_hint(costs)(costs), F.col("src") == F.col("id"))
+        .join(broadcast_if_small(costs), F.col("src") == F.col("id"))
         .groupBy(F.col("dst").alias("city"))
         .agg(
             F.lit(depot).cast("string").alias("depot"),
@@ -81,7 +81,7 @@ def _lanes(history: DataFrame, nodes: DataFrame, *measures: Column) -> DataFrame
 
     This is the only pass over the history; the algorithms then work on the edges.
     """
-    listed = size_hint(nodes)(nodes)
+    listed = broadcast_if_small(nodes)
     return snapshot(
         history.withColumnsRenamed({"origin_city": "src", "destination_city": "dst"})
         .where(F.col("src") != F.col("dst"))

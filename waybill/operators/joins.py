@@ -22,6 +22,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) * _ESTIMATE_MARGIN <= budget or measured_bytes(rows) <= budget
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def size_hint(bound: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Measure once, and get the hint for any table that is no larger than `bound`."""
     return F.broadcast if fits_broadcast(bound) else lambda rows: rows
@@ -63,7 +67,7 @@ def skew_join(
     if hot is None:
         return _join(facts, other, keys, how, condition, nulls_match)
     partners = checkpoint(other.where(hot))
-    partners = size_hint(partners)(partners)
+    partners = broadcast_if_small(partners)
     even = _join(facts.where(~hot), other.where(~hot), keys, how, condition, nulls_match)
     return even.unionByName(_join(facts.where(hot), partners, keys, how, condition, nulls_match))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.operators import skew
-from waybill.operators.joins import size_hint
+from waybill.operators.joins import broadcast_if_small
 from waybill.sources.storage import checkpoint
 
 _SLICE = "_slice"
@@ -150,7 +150,7 @@ class OrderedGroups:
         one_slice = Window.partitionBy(*self._keys, _SLICE).orderBy(_PLACE)
         sliced = (
             self._sliced.withColumn(name, within(one_slice))
-            .join(size_hint(inherited)(inherited), slice_id == F.col("_heir"))
+            .join(broadcast_if_small(inherited), slice_id == F.col("_heir"))
             .withColumn(name, combine(F.col(name), F.col("_carry")))
             .drop("_heir", "_carry")
         )
@@ -175,7 +175,7 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
 
     # The binary search is spelled out step by step because that keeps it in generated code,
     # where the array isn't copied for each row.
-    sliced = placed.join(size_hint(cuts)(cuts), "_group", "left").withColumn(_SLICE, F.lit(0))
+    sliced = placed.join(broadcast_if_small(cuts), "_group", "left").withColumn(_SLICE, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + 2**bit
         reached = F.get("_cuts", further - 1) <= F.col(_PLACE)

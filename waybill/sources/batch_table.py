@@ -85,6 +85,10 @@ class BatchTable:
             spans = [span for span in spans if any(span.first <= n <= span.last for n in holding)]
         return self._read(spans)
 
+    def read_unmerged(self, before: int | None = None) -> DataFrame:
+        """The stored rows as they lie, without the merge's shuffle."""
+        return self._read(self._live(before), merged=False)
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that were committed as one recent batch."""
         return self._read([_Span(batch_id, batch_id)])
@@ -115,12 +119,12 @@ class BatchTable:
         rows.select(*self.columns, batch_id).write.parquet(self._path(span), mode="overwrite")
         storage.write_marker(self._spark, f"{self._folder}/_committed/{span.name}")
 
-    def _read(self, spans: Sequence[_Span]) -> DataFrame:
+    def _read(self, spans: Sequence[_Span], merged: bool = True) -> DataFrame:
         if not spans:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(1).select(*nulls).limit(0)
         rows = self._spark.read.schema(self._stored_schema).parquet(*map(self._path, spans))
-        if self._merge and len(spans) > 1:
+        if merged and self._merge and len(spans) > 1:
             rows = self._merge(rows)
         return rows.select(*self.columns)
 

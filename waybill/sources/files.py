@@ -12,6 +12,9 @@ _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 # A CSV file whose values may hold line breaks can't be split, so files are kept to a task's size.
 _CSV_FILE_ROWS = 2_000_000
 
+# For streams of files. By default Spark ignores a file that is a week older than the newest.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def formats_of(choice: str) -> tuple[str, ...]:
     """The file formats that `csv`, `parquet` or `both` stands for. Anything else is refused."""

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from waybill.functions.time import epoch_hour
 from waybill.operators.batches import batch_number
 from waybill.sources import storage
+from waybill.sources.files import WATCH_OPTIONS
 from waybill.streaming.job import StreamJob
 
 _REPLAY_BATCHES = 3
@@ -17,12 +18,11 @@ _FILE_ROWS = 500_000
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType | str, max_batch_size: str | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, in batches of at most e.g. `50g`."""
-    options = {"maxBytesPerTrigger": max_batch_size} if max_batch_size else {}
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(folder)
+    """The rows of the Parquet files that appear in a folder. Files must appear whole."""
+    options = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.schema(schema).options(**WATCH_OPTIONS, **options).parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions.shipments import is_delivered
 from waybill.functions.time import epoch_hour, hours, moment
+from waybill.operators.joins import broadcast_if_small
 from waybill.sources.batch_table import BatchTable, KeyedTable
+from waybill.sources.storage import checkpoint
 from waybill.streaming.job import StreamJob
 from waybill.tracking.scans import SCAN_ORDER, is_traceable
 
@@ -49,12 +51,15 @@ class StalledParcels(StreamJob):
         now = moment(_latest_arrival(self._clock.read()).first()[0])
         new, stored = self._slots.read_batch(batch_id), self._slots.read(before=batch_id)
 
-        # Parcels have few slots and fewer alerts, so neither join can meet a hot key.
         limit = hours(SILENT_HOURS)
         falls_due = ~F.col("delivered") & F.col("scanned_at").between(before - limit, now - limit)
-        parcels = new.unionByName(stored.where(falls_due)).select("package_id")
+        parcels = checkpoint(new.unionByName(stored.where(falls_due)).select("package_id"))
+        parcels = broadcast_if_small(parcels)
+
+        # Parcels have few slots and fewer alerts, so neither join can meet a hot key.
         slots = new.unionByName(stored.join(parcels, "package_id", "left_semi"))
-        outdated = self.alerts.read(before=batch_id).join(parcels, "package_id", "left_semi")
+        raised = self.alerts.batches.read_unmerged(before=batch_id)
+        outdated = raised.join(parcels, "package_id", "left_semi")
         alerts = _alerts(_merge_slots(slots.repartition("package_id")), now)
         self.alerts.upsert(batch_id, alerts, delete=outdated)
 
