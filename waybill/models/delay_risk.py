@@ -12,8 +12,8 @@ from waybill.models import features
 def train(history: DataFrame, folder: str) -> None:
     """Learn from the rows that have a proper status, and save the model in a folder."""
     examples = history.where(has_known_status()).withColumn("label", is_delayed().cast("double"))
-    estimator = LogisticRegression(maxIter=40, tol=1e-4)
-    features.fit_and_save(examples, estimator, [0.0, 1.0], shrink=8.0, path=_model_path(folder))
+    estimator = LogisticRegression(maxIter=15, tol=1e-4)
+    features.fit_and_save(examples, estimator, [0.0, 1.0], shrink=25, path=_model_path(folder))
 
 
 def score(history: DataFrame, folder: str) -> DataFrame:

@@ -1,61 +1,93 @@
 """What is known about a shipment at hand-over, as input for Spark ML's linear models.
 
-Cities and accounts are hashed into a fixed number of weights. That needs no dictionary, copes
-with null and unseen values, and keeps the model's size bounded as customers multiply.
+Every city, account and weekday is replaced by its effect: how far the mean label of its past
+shipments lies from the overall mean, shrunk towards zero if they are few. The effects come from
+one aggregation and stay a table that is joined, so they may be as many as the customers, while
+the regression has only a handful of weights. A null or unseen value has no effect.
 """
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import shipments
+from waybill.operators.joins import lookup_join
 from waybill.sources.storage import snapshot
 
-_MIN_HASH_BITS, _MAX_HASH_BITS = 12, 22
+# An effect is the labels' summed `surplus` over the overall mean, divided by `support`: their
+# number plus the shrinkage.
+_EFFECT = "value string, support bigint, surplus double, category string"
 
-# Rough centres and scales. An implausible number is left out, which reads as the centre.
+# Rough centres and scales. An implausible number is read as the centre.
 _USUAL_KG, _KG_SCALE = 8.0, 10.0
 _USUAL_EXTRA, _EXTRA_SCALE = 45.0, 25.0
 
+_RIDGE = 1e-5
+
 
 def fit_and_save(
-    examples: DataFrame, estimator: Estimator, prior_labels: list[float], shrink: float, path: str
+    examples: DataFrame, estimator: Estimator, prior_labels: list[float], shrink: int, path: str
 ) -> None:
     """Fit a linear model to history rows with a `label`, and save it at a new path.
 
-    One featureless example for each of the `prior_labels` keeps the fit defined without data.
-    The ridge penalty is `shrink` in total, not per row, so it matters only for rare values.
+    A value needs `shrink` examples to get half of its observed effect. One blank example for each
+    of the `prior_labels` keeps the fit defined without data.
     """
-    features = _features()
+    categories, numbers = _categories(), _numbers()
     priors = examples.sparkSession.tvf.explode(F.lit(prior_labels)).toDF("label")
-    rows = examples.withColumns(features).select("label", *features)
+    rows = examples.withColumns(categories | numbers).select("label", *categories, *numbers)
     training = snapshot(rows.unionByName(priors, allowMissingColumns=True))
 
-    variety = F.approx_count_distinct("payer") + F.approx_count_distinct("city_to_region")
-    size, values = training.agg(F.count("*"), variety).first()
-    bits = min(max((2 * values).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-    hasher = FeatureHasher(numFeatures=2**bits, inputCols=list(features), outputCol="features")
-    ridge = {estimator.regParam: shrink / size, estimator.standardization: False}
-    Pipeline(stages=[hasher, estimator.copy(ridge)]).fit(training).save(path)
+    surplus = F.col("label") - training.agg(F.avg("label")).first()[0]
+    (
+        training.unpivot("label", list(categories), "category", "value")
+        .dropna()
+        .groupBy("category", "value")
+        .agg((F.count("*") + shrink).alias("support"), F.sum(surplus).alias("surplus"))
+        .write.partitionBy("category")
+        .parquet(f"{path}/effects")
+    )
+
+    # An example is left out of its own effects, or they would give its label away.
+    effect = (F.col("surplus") - surplus) / (F.col("support") - 1)
+    ridge = {estimator.regParam: _RIDGE, estimator.standardization: False}
+    model = Pipeline(stages=[estimator.copy(ridge)]).fit(_with_features(training, path, effect))
+    model.save(f"{path}/weights")
 
 
 def score_with_saved(history: DataFrame, path: str) -> DataFrame:
     """History rows with the output columns of a saved model."""
-    return PipelineModel.load(path).transform(history.withColumns(_features()))
+    effect = F.col("surplus") / F.col("support")
+    rows = _with_features(history.withColumns(_categories() | _numbers()), path, effect)
+    return PipelineModel.load(f"{path}/weights").transform(rows)
 
 
-def _features() -> dict[str, Column]:
-    weighed = shipments.has_plausible_weight()
-    priced = weighed & shipments.has_plausible_cost()
-    extra = shipments.extra_charge_units() / shipments.EXTRA_UNITS
+def _with_features(rows: DataFrame, path: str, effect: Column) -> DataFrame:
+    effects = rows.sparkSession.read.schema(_EFFECT).parquet(f"{path}/effects")
+    for name in _categories():
+        known = effects.where(F.col("category") == name).withColumnRenamed("value", name)
+        joined = lookup_join(rows, known.drop("category"), [name], "left")
+        rows = joined.withColumn(name, effect).drop("support", "surplus")
+    values = [F.zeroifnull(name) for name in _categories() | _numbers()]
+    return rows.withColumn("features", array_to_vector(F.array(*values)))
+
+
+def _categories() -> dict[str, Column]:
     return {
         "from_city": F.col("origin_city"),
         "to_city": F.col("destination_city"),
-        "to_region": F.col("region"),
         "city_to_region": F.concat("origin_city", F.lit(">"), "region"),
-        "payer": F.col("account_id").cast("string"),
         "weekday": F.dayofweek(F.col("shipped_at").cast("date")).cast("string"),
+        "payer": F.col("account_id").cast("string"),
+    }
+
+
+def _numbers() -> dict[str, Column]:
+    weighed = shipments.has_plausible_weight()
+    priced = weighed & shipments.has_plausible_cost()
+    extra = shipments.extra_charge_units() / shipments.EXTRA_UNITS
+    return {
         "heaviness": F.when(weighed, (F.col("weight_kg") - _USUAL_KG) / _KG_SCALE),
         "dearness": F.when(priced, (extra - _USUAL_EXTRA) / _EXTRA_SCALE),
     }

@@ -21,9 +21,9 @@ def train(history: DataFrame, scans: DataFrame, before: date, folder: str) -> No
     shipped = history.where(F.col("shipped_at") < moment(before))
     timed = _with_actual_hours(shipped, scans.where(F.col("scanned_at") < moment(before)))
     examples = timed.withColumn("label", F.log1p("actual_hours")).dropna(subset="label")
-    estimator = LinearRegression(maxIter=40, tol=1e-4, solver="l-bfgs")
+    estimator = LinearRegression(solver="normal")
     prior = [math.log1p(PROMISED_HOURS)]
-    features.fit_and_save(examples, estimator, prior, shrink=2.0, path=_model_path(folder))
+    features.fit_and_save(examples, estimator, prior, shrink=5, path=_model_path(folder))
 
 
 def score(history: DataFrame, scans: DataFrame, since: date, folder: str) -> DataFrame:
