@@ -19,6 +19,14 @@ def test_generated_shipments_are_ingested_and_invoiced(spark, tmp_path, capsys):
     assert spark.sql(f"SELECT * FROM {joined}").count() == 500
 
 
+def test_cyclic_shipments_are_loaded_with_inferred_types(spark, tmp_path):
+    lake = ["--schema", "cyclic", "--location", f"{tmp_path}/lake"]
+    main(["generate-cyclic", "--output", f"{tmp_path}/export"])
+    main(["load-csv", "--landing", f"{tmp_path}/export/csv", *lake])
+    totals = spark.sql("SELECT count(*), sum(shipping_cost) FROM cyclic.shipping")
+    assert tuple(totals.first()) == (1_000, 34_500)
+
+
 def test_a_named_query_is_exported(spark, tmp_path):
     main(["query", "origin_baseline", "--data", sample_data("sf0.001"), "--output", str(tmp_path)])
     assert "avg_cost" in spark.read.parquet(str(tmp_path / "parquet")).columns

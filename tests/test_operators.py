@@ -93,17 +93,16 @@ def test_a_join_leaves_the_rows_of_a_hot_key_where_they_are(spark):
         assert largest_task_share(skew_join(facts, facts.groupBy("key").count(), ["key"])) < 0.2
 
 
-@pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_plain_join(spark, either_route, how, nulls_match):
+def test_lookup_join_equals_a_plain_join(spark, either_route, how):
     keys = skewed_keys(random.Random(5), 200)
     facts = frame(spark, [(key, n) for n, key in enumerate(keys)], "key string, n int")
     partners = [("hot", 50), ("hot", 90), (None, 120), ("k1", 0), ("k2", None), ("unused", 0)]
     lookup = frame(spark, partners, "key string, bar int")
     above = F.col("n") > F.col("bar")
-    same = facts.key.eqNullSafe(lookup.key) if nulls_match else facts.key == lookup.key
+    same = facts.key == lookup.key
     expected = rows_of(facts.join(lookup, same & above, how).drop(lookup.key))
-    joined = lookup_join(facts, lookup, ["key"], how, condition=above, nulls_match=nulls_match)
+    joined = lookup_join(facts, lookup, ["key"], how, condition=above)
     assert_rows(joined, expected)
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, file_states, frame, rows_of, stopping_at_marker
-from waybill import schemas
+from waybill import schemas, settings
 from waybill.sources import files, storage
 from waybill.sources.batch_table import BatchTable, KeyedTable
 from waybill.sources.catalog import Lakehouse, RowCountMismatch
@@ -79,6 +79,15 @@ def test_a_database_table_is_replaced_whole(spark):
     assert_rows(database.replace("rates", from_itself), rows[:2])
 
 
+def test_a_write_that_inserted_twice_is_done_again(spark):
+    database = Database.scratch(spark).attach(spark)
+    numbers = spark.range(2)
+    written = [numbers.union(numbers), numbers]
+    with mock.patch.object(type(numbers), "coalesce", side_effect=written):
+        stored = database.replace("numbers", numbers)
+    assert_rows(stored, [(0,), (1,)])
+
+
 def test_a_failing_source_leaves_the_database_table_alone(spark):
     database = Database.scratch(spark).attach(spark)
     database.replace("numbers", spark.range(2))
@@ -104,6 +113,15 @@ def test_a_cluster_must_name_its_shared_folder():
             storage.shared_folder(cluster)
 
 
+def test_a_cluster_must_name_its_scratch_database():
+    cluster = mock.Mock(conf={})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=settings.SCRATCH_DATABASE_URL):
+        Database.scratch(cluster)
+    cluster.conf[settings.SCRATCH_DATABASE_URL] = "jdbc:postgresql:trials"
+    assert Database.scratch(cluster).url == "jdbc:postgresql:trials"
+
+
 def test_scratch_folders_are_new_and_in_the_shared_folder(spark):
     first, second = (storage.scratch_folder(spark, "test") for _ in range(2))
     assert first != second and spark.conf.get(storage.CHECKPOINT_DIR) in first

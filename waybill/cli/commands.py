@@ -76,6 +76,11 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_and_report_delays(_lakehouse(spark, args), args.landing, args.table)
 
 
+def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load any well-formed CSV files into a table, inferring the types of their columns."""
+    return _lakehouse(spark, args).load_csv(args.table, args.landing)
+
+
 def ingest_new(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the deliveries that no earlier run loaded, and show the ledger."""
     load = IncrementalLoad(spark, args.landing, args.folder)

@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     build.add_argument("--strict", action="store_true", help="fail on an unknown destination")
 
     add(commands.ingest, _landing_options, _lakehouse_options)
+    add(commands.load_csv, _landing_options, _lakehouse_options)
     add(commands.ingest_new, _landing_options, _progress_options)
     add(commands.publish, _database_options).add_argument("--data", help="dataset folder")
     add(commands.invoices, _lakehouse_options, _database_options)

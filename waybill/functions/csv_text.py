@@ -1,7 +1,7 @@
 """Strict RFC 4180 reading of single CSV lines.
 
 Spark's CSV reader repairs stray quotes and accepts numbers such as `NaN` or `1e3`. Delivered
-files must be judged, not repaired, so their lines are matched and split with these expressions.
+files must be checked, not repaired, so their lines are matched and split with these expressions.
 """
 
 from collections.abc import Sequence

@@ -57,7 +57,7 @@ class StoredHistory:
 
         Returns every row's `package_id`, `old_status`, `status` and the scan's `status_at`.
         """
-        latest = latest_scans(scans.drop("city")).select(
+        latest = latest_scans(scans, ["status"]).select(
             "package_id",
             F.col("status").alias("scanned_status"),
             F.col("scanned_at").alias("status_at"),

@@ -8,7 +8,7 @@ WITH split AS (
 ), accepted AS (
     SELECT file_name FROM shipping_csv WHERE line_no = 1 AND line_text =
         'package_id,origin_city,destination_city,region,status,weight_kg,shipping_cost'
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN file_name NOT IN (SELECT file_name FROM accepted) THEN 'bad_header'
         WHEN line_no = 1 THEN 'header'
@@ -20,4 +20,4 @@ WITH split AS (
     FROM split
 )
 SELECT file_name, line_no, outcome AS reason, line_text
-FROM judged WHERE outcome NOT IN ('header', 'loaded')
+FROM checked WHERE outcome NOT IN ('header', 'loaded')

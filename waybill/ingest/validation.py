@@ -1,4 +1,4 @@
-"""Judging delivered lines against the declared shipment schema."""
+"""Checking delivered lines against the declared shipment schema."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

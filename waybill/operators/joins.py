@@ -1,4 +1,4 @@
-"""Joins of a large, possibly skewed table with a side whose size is measured, not assumed."""
+"""Joins of a large, possibly skewed table with a side whose size is checked, not assumed."""
 
 from collections.abc import Callable, Sequence
 
@@ -23,6 +23,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Rows with a broadcast hint if they fit; otherwise their join is left to shuffle."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
@@ -38,15 +39,14 @@ def lookup_join(
     how: str = "inner",
     *,
     condition: Column | None = None,
-    nulls_match: bool = False,
 ) -> DataFrame:
     """Join with a side that is usually small: by broadcast if it is, else by `skew_join`.
 
     The lookup may be evaluated twice, so checkpoint it if it is expensive.
     """
     if fits_broadcast(lookup):
-        return _join(facts, F.broadcast(lookup), keys, how, condition, nulls_match)
-    return skew_join(facts, lookup, keys, how, condition=condition, nulls_match=nulls_match)
+        return _join(facts, F.broadcast(lookup), keys, how, condition)
+    return skew_join(facts, lookup, keys, how, condition=condition)
 
 
 def skew_join(
@@ -56,7 +56,6 @@ def skew_join(
     how: str = "inner",
     *,
     condition: Column | None = None,
-    nulls_match: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of two large tables, where `facts` may have hot keys.
 
@@ -65,26 +64,17 @@ def skew_join(
     """
     hot = hot_keys(facts, keys)
     if hot is None:
-        return _join(facts, other, keys, how, condition, nulls_match)
-    partners = checkpoint(other.where(hot))
-    partners = broadcast_if_small(partners)
-    even = _join(facts.where(~hot), other.where(~hot), keys, how, condition, nulls_match)
-    return even.unionByName(_join(facts.where(hot), partners, keys, how, condition, nulls_match))
+        return _join(facts, other, keys, how, condition)
+    partners = broadcast_if_small(checkpoint(other.where(hot)))
+    even = _join(facts.where(~hot), other.where(~hot), keys, how, condition)
+    return even.unionByName(_join(facts.where(hot), partners, keys, how, condition))
 
 
 def _join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    condition: Column | None,
-    nulls_match: bool,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
     partner = {key: f"_partner_{key}" for key in keys}
-    terms = [
-        F.col(key).eqNullSafe(F.col(name)) if nulls_match else F.col(key) == F.col(name)
-        for key, name in partner.items()
-    ]
+    terms = [F.col(key) == F.col(name) for key, name in partner.items()]
     if condition is not None:
         terms.append(condition)
     return left.join(right.withColumnsRenamed(partner), terms, how).drop(*partner.values())

@@ -31,7 +31,7 @@ def cost_outliers(shipments: DataFrame, spreads: int = 5, min_shipments: int = 5
     """Shipments whose charge beyond the tariff is far from what is usual at their origin.
 
     Usual is the median, and the `spread` is the median distance from it, so that the outliers
-    themselves don't move the yardstick. Origins with too few shipments aren't judged.
+    themselves don't move the yardstick. Origins with too few shipments are left out.
     """
     charged = (
         shipments.dropna(subset=["origin_city", "shipping_cost"])

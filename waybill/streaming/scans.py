@@ -1,6 +1,6 @@
 """Landing tracking scans, and the running views that add up batch by batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import schemas
@@ -21,7 +21,6 @@ _STATUS = (
     "scans bigint, delayed_scans bigint"
 )
 _HOUR = "city string, hour_start timestamp_ntz, scans bigint, delayed_scans bigint"
-_COUNTS = ("scans", "delayed_scans")
 
 
 class ScanIngest(StreamJob):
@@ -86,10 +85,8 @@ class HourlyCityDelays(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.late_scans.add(batch_id, batch.where(is_late()))
         new = self._scans.add(batch_id, batch.where(F.col("city").isNotNull() & ~is_late()))
-        self.hours.commit(
-            batch_id,
-            _hourly_sums(_with_counts(new).withColumn("hour_start", hour_start(new.scanned_at))),
-        )
+        counted = _with_counts(new).withColumn("hour_start", hour_start(F.col("scanned_at")))
+        self.hours.commit(batch_id, _hourly_sums(counted))
 
     def read(self) -> DataFrame:
         return self.hours.read().withColumn("delay_rate", F.col("delayed_scans") / F.col("scans"))
@@ -100,9 +97,13 @@ def _with_counts(scans: DataFrame) -> DataFrame:
     return scans.withColumns({"scans": F.lit(1), "delayed_scans": delayed})
 
 
+def _count_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("scans", "delayed_scans")]
+
+
 def _parcel_statuses(counted: DataFrame) -> DataFrame:
-    return latest_scans(counted, *[F.sum(name).alias(name) for name in _COUNTS])
+    return latest_scans(counted, ["status", "city"], *_count_sums())
 
 
 def _hourly_sums(counted: DataFrame) -> DataFrame:
-    return counted.groupBy("city", "hour_start").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    return counted.groupBy("city", "hour_start").agg(*_count_sums())

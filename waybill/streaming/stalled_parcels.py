@@ -53,8 +53,8 @@ class StalledParcels(StreamJob):
 
         limit = hours(SILENT_HOURS)
         falls_due = ~F.col("delivered") & F.col("scanned_at").between(before - limit, now - limit)
-        parcels = checkpoint(new.unionByName(stored.where(falls_due)).select("package_id"))
-        parcels = broadcast_if_small(parcels)
+        affected = new.unionByName(stored.where(falls_due))
+        parcels = broadcast_if_small(checkpoint(affected.select("package_id")))
 
         # Parcels have few slots and fewer alerts, so neither join can meet a hot key.
         slots = new.unionByName(stored.join(parcels, "package_id", "left_semi"))

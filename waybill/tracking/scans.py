@@ -1,5 +1,7 @@
 """The common readings of the scan table, whose rows come unordered and repeated."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,11 @@ def scan_sequences(scans: DataFrame, *columns: str) -> OrderedGroups:
     return OrderedGroups.of(traceable, ["package_id"], SCAN_ORDER, distinct=True)
 
 
-def latest_scans(scans: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per parcel, its latest scan with a proper status, and aggregates over all such scans."""
-    details = [name for name in ("status", "city") if name in scans.columns]
+def latest_scans(scans: DataFrame, details: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per parcel, time, id and `details` of its latest scan with a proper status.
+
+    Any `aggregates` are taken over all of the parcel's scans with a proper status.
+    """
     return (
         scans.where(is_traceable() & has_known_status())
         .groupBy("package_id")
