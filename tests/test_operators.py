@@ -58,8 +58,9 @@ def test_ordered_groups_match_a_loop(spark, either_route):
 
 def test_a_whole_table_is_numbered_without_gaps_despite_ties(spark, either_route):
     rows = spark.range(500).select((F.col("id") % 3).alias("grade"))
-    numbered = rows_of(OrderedGroups.single(rows, ["grade"]).with_row_number("place").rows)
-    assert [place for _, place in sorted(numbered)] == list(range(1, 501))
+    numbered = OrderedGroups.single(rows, ["grade"]).with_row_number("place").rows
+    assert [place for _, place in sorted(rows_of(numbered))] == list(range(1, 501))
+    assert "SinglePartition" not in plan_of(numbered)
 
 
 @pytest.mark.parametrize("order", ["id", "constant"])

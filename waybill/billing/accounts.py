@@ -55,9 +55,7 @@ def revenue_concentration(history: DataFrame, fuel_index: DataFrame) -> DataFram
     """All accounts ranked by billable total, with the share of revenue up to each rank."""
     totals = billable_totals(history.dropna(subset="account_id"), fuel_index, "account_id")
     revenue = F.col("invoice_cents")
-    accounts = checkpoint(
-        totals.select("account_id", "surcharge_cents", revenue, (-revenue).alias("falling"))
-    )
+    accounts = totals.select("account_id", "surcharge_cents", revenue, (-revenue).alias("falling"))
     return (
         OrderedGroups.single(accounts, ["falling", "account_id"])
         .with_row_number("revenue_rank")

@@ -13,6 +13,7 @@ from waybill.functions.shipments import has_plausible_cost, has_plausible_weight
 from waybill.sources.storage import checkpoint
 
 _ACCOUNTS_PER_TASK = 200_000
+_LEAST_TASKS = 4
 
 
 def account_profiles(history: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def account_segments(history: DataFrame, segments: int = 4, starts: int = 4) ->
     accounts, point = _standardised(profiles)
     if accounts == 0:
         return profiles.withColumn("segment", F.lit(0))
-    laid_out = profiles.repartition(accounts // _ACCOUNTS_PER_TASK + 1, "account_id")
+    laid_out = profiles.repartition(max(accounts // _ACCOUNTS_PER_TASK, _LEAST_TASKS), "account_id")
     points = checkpoint(laid_out.sortWithinPartitions("account_id").withColumn("features", point))
 
     @inheritable_thread_target(history.sparkSession)

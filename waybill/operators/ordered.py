@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators import skew
 from waybill.operators.joins import broadcast_if_small
-from waybill.sources.storage import checkpoint
+from waybill.sources.storage import checkpoint, snapshot
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -52,11 +52,11 @@ class OrderedGroups:
 
     @classmethod
     def single(cls, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
-        """All rows as one group, for rankings over a whole table."""
-        keys = [_ALL]
-        rows = rows.withColumn(_ALL, F.lit(0))
+        """All rows as one group, for rankings over a whole table. They are computed once."""
+        # Once stored, the key is no constant that Spark could fold out of joins and windows.
+        keys, rows = [_ALL], snapshot(rows.withColumn(_ALL, F.lit(0)))
         if skew.is_tiny(rows):
-            return cls(keys, order, checkpoint(rows), None)
+            return cls(keys, order, rows, None)
         return cls(keys, order, rows.limit(0), _cut(rows, keys, order))
 
     @property
