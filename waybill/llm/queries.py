@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm import decontamination, language_id, recipe, secret_scan, sharding, warc
+from waybill.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    neighbours,
+    recipe,
+    repeated_passages,
+    secret_scan,
+    sharding,
+    warc,
+)
 from waybill.llm.recipe import read_table
 from waybill.sources.storage import scratch_folder, snapshot
 
@@ -73,8 +83,32 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their shingles, and name the one to keep."""
+    return near_duplicates.find_groups(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the 50-byte strings of earlier ones, and digest what is left."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    size = F.zeroifnull(F.octet_length("text")).cast("long")
+    return repeated_passages.remove_repeats(documents, window=50).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the training mix takes from every document."""
     allotments = recipe.training_mix(read_table(spark, data_dir, "documents")).allotments()
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return allotments.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest of all embeddings for those whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.build_index(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
