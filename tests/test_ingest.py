@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import re
 from unittest import mock
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import (
     drop_cached_blocks,
     file_states,
     frame,
+    plan_of,
     rows_of,
     stopping_at_marker,
 )
@@ -57,12 +59,20 @@ def test_good_lines_are_loaded_and_the_rest_quarantined(lakehouse, landing):
     )
 
 
-def test_a_load_that_loses_a_row_fails(lakehouse, landing):
+def test_a_load_that_loses_a_row_fails_and_leaves_both_tables_alone(lakehouse, landing):
     deliver(landing / "a.csv", HEADER, GOOD, GOOD)
+    load_deliveries(lakehouse, str(landing))
+    deliver(landing / "b.csv", HEADER, GOOD, "cut")
     whole = CheckedLines.shipments
     with mock.patch.object(CheckedLines, "shipments", lambda lines: whole(lines).limit(1)):
         with pytest.raises(RowCountMismatch):
             load_deliveries(lakehouse, str(landing))
+    assert_rows(lakehouse.read("shipping"), [GOOD_ROW] * 2)
+    assert_rows(lakehouse.read("shipping_quarantine"), [])
+
+
+def numbered(folder):
+    return folder.checked(folder.read()).lines.select("file_name", "line_no", "line_text")
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, landing):
@@ -71,14 +81,12 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, landing):
     folder = LandingFolder(spark, str(landing))
     with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         assert folder.read().select("block").distinct().count() > 20
-        with folder.numbered(folder.read()) as numbered:
-            expected = [("long.csv", *line) for line in enumerate(lines, start=1)]
-            assert_rows(numbered, expected)
+        stored = numbered(folder)
+    assert not re.search("InMemoryTableScan|FileScan text|RLIKE", plan_of(stored))
 
-            # Losing executors empties the cache, and makes Spark split new scans differently.
-            drop_cached_blocks(spark)
-            spark.conf.set("spark.sql.files.maxPartitionBytes", 3_000)
-            assert_rows(numbered.select("*"), expected)
+    # Losing executors empties the cache, and makes Spark split new scans differently.
+    drop_cached_blocks(spark)
+    assert_rows(stored, [("long.csv", *line) for line in enumerate(lines, start=1)])
 
 
 def test_a_delivery_in_pieces_reads_back_whole(spark, landing):
@@ -86,8 +94,15 @@ def test_a_delivery_in_pieces_reads_back_whole(spark, landing):
     folder = LandingFolder(spark, str(landing))
     folder.restore(frame(spark, lines[::-1], schemas.CSV_LINE), piece_lines=3)
     assert len(list(landing.rglob("*.txt"))) == 13
-    with folder.numbered(folder.read()) as numbered:
-        assert_rows(numbered, lines)
+    assert_rows(numbered(folder), lines)
+
+
+def test_any_name_and_any_line_numbers_read_back(spark, landing):
+    names = ["", " ", "..", "Αποστολές_Θεσσαλονίκης_Ιανουαρίου_τελική_έκδοση.csv", "x" * 5_000]
+    lines = [(name, number, f"line {number}") for name in names for number in (0, 1, 5, 6, 9)]
+    folder = LandingFolder(spark, str(landing))
+    folder.restore(frame(spark, lines, schemas.CSV_LINE))
+    assert_rows(numbered(folder), lines)
 
 
 @pytest.mark.parametrize("stop", [0, 1, 2])

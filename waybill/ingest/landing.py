@@ -1,22 +1,22 @@
 """The landing folder, and the numbered lines of the deliveries in it.
 
-A delivery is a UTF-8 text file, known by its path within the folder. A large one may instead
-come in pieces, each in a folder `file_name=<URL-encoded name>/first_line=<number>`. Files
-whose names begin with `.` or `_` are ignored, so an upload can hide until it is complete.
+A delivery is a UTF-8 text file, known by its path within the folder. A large one may instead come
+in pieces of consecutive lines, each in a folder `delivery=<digest of the name>/first_line=<number>`;
+the table `_names` then holds the name, which may be any text. Files whose names begin with `.` or
+`_` are ignored, so an upload can hide until it is complete.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waybill.ingest.validation import CheckedLines, judged
 from waybill.operators.joins import broadcast_if_small
 from waybill.sources import storage
 from waybill.sources.files import WATCH_OPTIONS
 
-_PIECE_PATH = r"\Afile_name=([^/]*)/first_line=([0-9]+)/"
+_PIECE_PATH = r"\Adelivery=([0-9a-f]+)/first_line=(-?[0-9]+)/"
 _PIECE_LINES = 1_000_000
+_NAMES = "delivery string, file_name string"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -26,6 +26,7 @@ class LandingFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._names = f"{folder}/_names"
 
     def restore(self, lines: DataFrame, piece_lines: int = _PIECE_LINES) -> None:
         """Add deliveries that were archived as `file_name`, `line_no` and `line_text`.
@@ -33,26 +34,33 @@ class LandingFolder:
         They are written in pieces, so that no task has to write all of a huge one.
         """
         number, text = F.col("line_no"), F.col("line_text")
+        delivery = F.sha2("file_name", 256).alias("delivery")
+        names = lines.select("file_name").distinct().select(delivery, "file_name")
+        names.write.parquet(f"{self._names}/table", mode="append")
+
         pieces = lines.withColumn("piece", F.floor((number - 1) / piece_lines)).repartition(
             self._spark.sparkContext.defaultParallelism, "file_name", "piece"
         )
-        first_line = F.min(number).over(Window.partitionBy("file_name", "piece"))
+        in_order = Window.partitionBy("file_name", "piece").orderBy(number)
+        opens_run = ~F.lag(number).over(in_order).eqNullSafe(number - 1)
+        opening = F.when(opens_run, F.struct(delivery, number.alias("first_line")))
+        run = F.last(opening, True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
 
         # Reading drops a byte order mark at the start of a file, so one in the text gets another.
         at_risk = (number == F.col("first_line")) & text.startswith(_BYTE_ORDER_MARK)
         protected = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
         (
-            pieces.withColumn("first_line", first_line)
-            .withColumn("file_name", F.url_encode("file_name"))
-            .sortWithinPartitions("file_name", "first_line", "line_no")
-            .select("file_name", "first_line", protected.alias("line_text"))
+            pieces.withColumn("run", run)
+            .select("run.*", number, text)
+            .sortWithinPartitions("delivery", "first_line", number)
+            .select("delivery", "first_line", protected.alias("line_text"))
             .write.mode("append")
-            .partitionBy("file_name", "first_line")
+            .partitionBy("delivery", "first_line")
             .text(self._folder, lineSep="\r\n")
         )
 
     def read(self) -> DataFrame:
-        """The raw lines of all deliveries, to be given to `numbered`."""
+        """The raw lines of all deliveries, to be given to `checked`."""
         reader = self._spark.read.options(recursiveFileLookup=True)
         return _with_origin(reader.text(self._folder, lineSep="\n"))
 
@@ -61,36 +69,49 @@ class LandingFolder:
         reader = self._spark.readStream.options(**WATCH_OPTIONS)
         return _with_origin(reader.text(self._folder, lineSep="\n"))
 
-    @contextmanager
-    def numbered(self, raw: DataFrame) -> Iterator[DataFrame]:
-        """Raw lines as `file_name`, `line_no` and `line_text`, valid within the block.
+    def checked(self, raw: DataFrame) -> CheckedLines:
+        """Judge and number raw lines. The files are read, and each line is judged, only once.
 
         Spark reads a large file as many blocks. A line's number is its place in its block plus
-        the lines of the blocks before, so no line is shuffled. Caching pins the division into
-        tasks, on which the places depend; a lost partition is read again in the same way.
+        the lines of the blocks before, so no line is shuffled. Verdicts and places are kept in
+        shared storage, where the loss of an executor can't change them.
         """
-        with storage.cached(raw.withColumn("place", F.monotonically_increasing_id())) as placed:
-            file_name, first_line = self._delivery_of(F.col("path"))
-            so_far = Window.partitionBy("path").orderBy("block")
-            last_line = first_line - 1 + F.sum("lines").over(so_far)
-            blocks = storage.checkpoint(
-                placed.groupBy("path", "block")
-                .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-                .withColumns({"file_name": file_name, "shift": last_line - F.col("last_place")})
-            )
-            yield placed.join(broadcast_if_small(blocks), ["path", "block"]).select(
-                "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
-            )
-
-    def _delivery_of(self, uri: Column) -> tuple[Column, Column]:
-        """The delivery that a file belongs to, and the number of the file's first line."""
-        path = _unescaped(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""))
+        lines = storage.snapshot(judged(raw).withColumn("place", F.monotonically_increasing_id()))
+        start = F.min("place")
+        sizes = lines.groupBy("path", "block").agg(
+            F.count("*").alias("lines"),
+            start.alias("start"),
+            F.min(F.when(F.col("is_header"), F.col("place"))).eqNullSafe(start).alias("has_header"),
+        )
+        so_far = Window.partitionBy("file_name", "path").orderBy("block")
+        first_line = F.col("first_line") + F.sum("lines").over(so_far) - F.col("lines")
+        is_proper = F.col("has_header") & (F.col("first_line") == 1)
+        blocks = storage.snapshot(
+            self._with_delivery(sizes)
+            .repartition("file_name")
+            .withColumn("first_line", first_line)
+            .withColumn("accepted", F.bool_or(is_proper).over(Window.partitionBy("file_name")))
+        )
+        line_no = F.col("first_line") + F.col("place") - F.col("start")
+        return CheckedLines(
+            lines.join(broadcast_if_small(blocks), ["path", "block"]).withColumn("line_no", line_no),
+            blocks.groupBy("file_name", "accepted").agg(F.sum("lines").alias("line_count")),
+        )
+
+    def _with_delivery(self, files: DataFrame) -> DataFrame:
+        """Add the `file_name` of the delivery that each `path` belongs to, and its `first_line`."""
+        path = _unescaped(F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?", ""))
         inside = F.substr(path, F.lit(len(storage.absolute_path(self._spark, self._folder)) + 2))
-        name, first_line = (F.regexp_extract(inside, _PIECE_PATH, group) for group in (1, 2))
-        is_piece = inside.rlike(_PIECE_PATH)
-        return (
-            F.when(is_piece, F.url_decode(_unescaped(name))).otherwise(inside),
-            F.when(is_piece, first_line.cast("long")).otherwise(1),
+        if not storage.exists(self._spark, self._names):
+            return files.withColumns({"file_name": inside, "first_line": F.lit(1)})
+        delivery, first_line = (F.regexp_extract(inside, _PIECE_PATH, group) for group in (1, 2))
+        names = self._spark.read.schema(_NAMES).parquet(f"{self._names}/table").distinct()
+        named = files.withColumn("delivery", delivery).join(names, "delivery", "left")
+        return named.withColumns(
+            {
+                "file_name": F.coalesce("file_name", inside),
+                "first_line": F.coalesce(first_line.try_cast("long"), F.lit(1)),
+            }
         )
 
 

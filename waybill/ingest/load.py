@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.ingest.landing import LandingFolder
-from waybill.ingest.validation import REJECTED_LINE, CheckedLines
+from waybill.ingest.validation import REJECTED_LINE
 from waybill.reports.delays import delayed_by_origin
 from waybill.sources.batch_table import BatchTable
 from waybill.sources.catalog import Lakehouse
@@ -18,18 +18,18 @@ _LEDGER = (
 def load_deliveries(lakehouse: Lakehouse, folder: str, table: str = "shipping") -> DataFrame:
     """Replace a table with the good lines of a landing folder, and return it.
 
-    The bad lines replace `<table>_quarantine`. The load fails unless the two stored tables and
-    the accepted headers together account for every delivered line.
+    The bad lines replace `<table>_quarantine`. The load fails, and leaves both tables as they were,
+    unless the new rows and the accepted headers together account for every delivered line.
     """
     landing = LandingFolder(lakehouse.spark, folder)
-    with landing.numbered(landing.read()) as lines:
-        checked = CheckedLines(lines)
-        quarantined = lakehouse.replace(f"{table}_quarantine", checked.rejected())
-        stored = lakehouse.replace(table, checked.shipments().drop("file_name"))
+    checked = landing.checked(landing.read())
+    quarantine = lakehouse.draft(f"{table}_quarantine", checked.rejected())
+    shipments = lakehouse.draft(table, checked.shipments().drop("file_name"))
     past_header = F.sum(F.col("line_count") - F.col("accepted").cast("long"))
-    delivered = checked.files().agg(past_header).first()[0] or 0
-    lakehouse.check_row_count(table, delivered - quarantined.count())
-    return stored
+    delivered = checked.files.agg(past_header).first()[0] or 0
+    shipments.check_row_count(delivered - quarantine.rows.count())
+    lakehouse.publish(quarantine)
+    return lakehouse.publish(shipments)
 
 
 def load_and_report_delays(lakehouse: Lakehouse, folder: str, table: str = "shipping") -> DataFrame:
@@ -61,13 +61,12 @@ class IncrementalLoad:
         query.awaitTermination()
 
     def _load(self, raw: DataFrame, batch_id: int) -> None:
-        with self._landing.numbered(raw) as lines:
-            checked = CheckedLines(lines)
-            self.shipments.commit(batch_id, checked.shipments())
-            self.quarantine.commit(batch_id, checked.rejected())
+        checked = self._landing.checked(raw)
+        self.shipments.commit(batch_id, checked.shipments())
+        self.quarantine.commit(batch_id, checked.rejected())
         stored = self.shipments.read_batch(batch_id)
         loaded = stored.groupBy("file_name").agg(
             F.count("*").alias("loaded_rows"), F.sum("shipping_cost").alias("cost_total")
         )
-        entries = checked.files().join(loaded, "file_name", "left").fillna({"loaded_rows": 0})
+        entries = checked.files.join(loaded, "file_name", "left").fillna({"loaded_rows": 0})
         self.ledger.commit(batch_id, entries)

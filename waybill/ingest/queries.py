@@ -25,7 +25,7 @@ def csv_to_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every delivered line that can't be loaded, with its place and the reason."""
-    rejected = CheckedLines(Dataset(spark, data_dir).csv_lines).rejected()
+    rejected = CheckedLines.of(Dataset(spark, data_dir).csv_lines).rejected()
     return Lakehouse.scratch(spark).replace("shipping_quarantine", rejected)
 
 

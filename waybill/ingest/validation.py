@@ -1,6 +1,8 @@
 """Checking delivered lines against the declared shipment schema."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill import schemas
@@ -14,9 +16,29 @@ REJECTED_LINE = "file_name string, line_no bigint, reason string, line_text stri
 _NUMBERS = ("weight_kg", "shipping_cost")
 
 
+def judged(lines: DataFrame) -> DataFrame:
+    """Add what can be told from a `line_text` alone: its `fault`, if any, and if it `is_header`."""
+    line, shape = F.col("line_text"), [csv_text.ANY_FIELD] * len(schemas.SHIPMENT_COLUMNS)
+    typed = [
+        csv_text.DECIMAL_OR_EMPTY_FIELD if name in _NUMBERS else csv_text.ANY_FIELD
+        for name in schemas.SHIPMENT_COLUMNS
+    ]
+    missing_id = F.when(line.startswith(",") | line.startswith('"",'), "missing_id")
+    fault = (
+        F.when(csv_text.has_fields(line, typed), missing_id)
+        .when(csv_text.has_fields(line, shape), missing_id.otherwise("bad_number"))
+        .otherwise("bad_shape")
+    )
+    return lines.withColumns({"fault": fault, "is_header": line == HEADER})
+
+
+@dataclass(frozen=True)
 class CheckedLines:
     """Numbered lines, each of which is a shipment, a rejected line or an accepted header.
 
+    `lines` are `judged`, and know whether their file is `accepted`. `files` tells that for each
+    `file_name`, with its `line_count`.
+
     A line is rejected for the first of these reasons that applies:
 
     - `bad_header`: its file doesn't begin with exactly `HEADER`, so no column can be trusted.
@@ -27,23 +49,24 @@ class CheckedLines:
     Values aren't trimmed or checked for sense; that is the work of `waybill.quality`.
     """
 
-    def __init__(self, lines: DataFrame):
-        is_header = (F.col("line_no") == 1) & (F.col("line_text") == HEADER)
-        self._files = checkpoint(
+    lines: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def of(cls, numbered: DataFrame) -> "CheckedLines":
+        """Check a table of `file_name`, `line_no` and `line_text`."""
+        lines = judged(numbered)
+        files = checkpoint(
             lines.groupBy("file_name").agg(
-                F.bool_or(is_header).alias("accepted"), F.count("*").alias("line_count")
+                F.bool_or((F.col("line_no") == 1) & F.col("is_header")).alias("accepted"),
+                F.count("*").alias("line_count"),
             )
         )
-        verdicts = self._files.select("file_name", "accepted")
-        self._lines = lookup_join(lines.where(~is_header), verdicts, ["file_name"])
-
-    def files(self) -> DataFrame:
-        """Each `file_name`, whether it is `accepted`, and its `line_count`."""
-        return self._files
+        return cls(lookup_join(lines, files.select("file_name", "accepted"), ["file_name"]), files)
 
     def shipments(self) -> DataFrame:
         """The good lines as typed columns, with their `file_name`. Empty fields are null."""
-        good = self._lines.where(_is_loadable())
+        good = self.lines.where(F.col("accepted") & F.col("fault").isNull())
         values = [
             F.nullif(csv_text.unquote(F.get("fields", place)), F.lit(""))
             .cast("double" if name in _NUMBERS else "string")
@@ -55,24 +78,6 @@ class CheckedLines:
 
     def rejected(self) -> DataFrame:
         """The bad lines, unchanged, with their place and `reason`."""
-        shape = [csv_text.ANY_FIELD] * len(schemas.SHIPMENT_COLUMNS)
-        reason = (
-            F.when(~F.col("accepted"), "bad_header")
-            .when(~csv_text.has_fields(F.col("line_text"), shape), "bad_shape")
-            .when(_lacks_id(), "missing_id")
-            .otherwise("bad_number")
-        )
-        bad = self._lines.where(~_is_loadable())
-        return bad.select("file_name", "line_no", reason.alias("reason"), "line_text")
-
-
-def _is_loadable() -> Column:
-    fields = [
-        csv_text.DECIMAL_OR_EMPTY_FIELD if name in _NUMBERS else csv_text.ANY_FIELD
-        for name in schemas.SHIPMENT_COLUMNS
-    ]
-    return F.col("accepted") & csv_text.has_fields(F.col("line_text"), fields) & ~_lacks_id()
-
-
-def _lacks_id() -> Column:
-    return F.col("line_text").startswith(",") | F.col("line_text").startswith('"",')
+        reason = F.when(~F.col("accepted"), "bad_header").when(F.col("line_no") != 1, F.col("fault"))
+        explained = self.lines.select("file_name", "line_no", reason.alias("reason"), "line_text")
+        return explained.where(F.col("reason").isNotNull())

@@ -1,4 +1,8 @@
-"""Schemas and tables in a Spark catalog."""
+"""Schemas and tables in a Spark catalog.
+
+A table is replaced in two steps. Its new rows are written to a folder of their own, as a draft that
+can be checked, and only then is the name pointed at them. Earlier versions are never deleted here.
+"""
 
 from dataclasses import dataclass
 
@@ -8,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from waybill.sources import files, storage
 
+_PLAIN_FORMAT = "parquet"
+_PUBLISHED = "_published"
+
 
 class RowCountMismatch(RuntimeError):
     """A stored table doesn't hold as many rows as were sent to it."""
@@ -21,6 +28,21 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A version of a table that is written but not yet published. `rows` reads it back."""
+
+    table: str
+    folder: str
+    rows: DataFrame
+    partition_by: str | None
+
+    def check_row_count(self, expected: int) -> None:
+        stored = self.rows.count()
+        if stored != expected:
+            raise RowCountMismatch(self.table, stored, expected)
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """One schema of a catalog, whose tables are addressed as `catalog.schema.table`.
@@ -56,41 +78,64 @@ class Lakehouse:
     def has(self, table: str) -> bool:
         """Whether a table exists.
 
-        Without a metastore, the catalog forgets its tables with the session. One that was
-        completely written at the schema's location is registered again here.
+        Without a metastore, the catalog forgets its tables with the session. The version that was
+        published last at the schema's location is registered again here.
         """
-        catalog, name, path = self.spark.catalog, self.name_of(table), self._path_of(table)
-        if catalog.tableExists(name):
+        if self.spark.catalog.tableExists(self.name_of(table)):
             return True
-        entries = storage.list_names(self.spark, path) if path else []
-        if "_SUCCESS" not in entries or len(entries) == 1:
+        folder = self.folder_of(table)
+        if folder is None or all(name[0] in "._" for name in storage.list_names(self.spark, folder)):
             return False
+        self.attach(table, folder)
+        return True
+
+    def attach(self, table: str, path: str) -> None:
+        """Give existing files a new table name, without copying them."""
+        catalog, name = self.spark.catalog, self.name_of(table)
         self.create_schema()
-        catalog.createTable(name, path, self.provider)
+        catalog.createTable(name, storage.qualified(self.spark, path), self.provider)
         if any(column.isPartition for column in catalog.listColumns(name)):
             catalog.recoverPartitions(name)
-        return True
+
+    def folder_of(self, table: str) -> str | None:
+        """Where the published version of a Parquet table lies, if there is one."""
+        home = self._home_of(table)
+        published = storage.list_names(self.spark, f"{home}/{_PUBLISHED}") if home else []
+        return f"{home}/{published[-1].partition('-')[2]}" if published else None
 
     def read(self, table: str) -> DataFrame:
         if not self.has(table):
             raise LookupError(f"There is no table {self.name_of(table)}")
         return self.spark.table(self.name_of(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create or replace a table, and return its stored rows in the given column order."""
+    def draft(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Draft:
+        """Write a new version of a table, which nobody sees until it is given to `publish`."""
         self.create_schema()
-        writer = rows.write.format(self.provider).mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        if path := self._path_of(table):
-            writer = writer.option("path", path)
-        writer.saveAsTable(self.name_of(table))
-        return self.read(table).select(*map(quoted, rows.columns))
+        home = self._home_of(table) or storage.scratch_folder(self.spark, "draft")
+        folder = f"{home}/{storage.unique_name('version')}"
+        rows.write.parquet(folder, partitionBy=partition_by)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        return Draft(table, folder, stored.select(*map(quoted, rows.columns)), partition_by)
+
+    def publish(self, draft: Draft) -> DataFrame:
+        """Make a draft the table's content, and return the table in the draft's column order."""
+        if self.provider == _PLAIN_FORMAT:
+            self._point_at(draft)
+        else:
+            # Table formats keep versions of their own, and swap them in one commit.
+            name = self.name_of(draft.table)
+            draft.rows.write.saveAsTable(name, self.provider, "overwrite", draft.partition_by)
+        return self.read(draft.table).select(*map(quoted, draft.rows.columns))
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Create or replace a table, and return it. A failed write leaves the old one as it is."""
+        return self.publish(self.draft(table, rows, partition_by))
 
     def replace_partition(self, table: str, rows: DataFrame, column: str, value: str) -> DataFrame:
         """Replace one partition with the rows that belong in it, and return the whole table.
 
-        The partition is named, not found in the rows, so having no rows empties it.
+        The partition is named, not found in the rows, so having no rows empties it. The rows are
+        computed first, so a failing source leaves the partition alone.
         """
         rows = rows.where(F.col(column) == value)
         if not self.has(table):
@@ -99,7 +144,7 @@ class Lakehouse:
             f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION ({quoted(column)} = :value) "
             "BY NAME SELECT * FROM {rows}",
             {"table": self.name_of(table), "value": value},
-            rows=rows.drop(column),
+            rows=storage.snapshot(rows.drop(column)),
         )
         return self.read(table).select(*map(quoted, rows.columns))
 
@@ -107,13 +152,28 @@ class Lakehouse:
         """Create or replace a table from well-formed CSV, inferring types without a schema."""
         return self.replace(table, files.read_csv(self.spark, path, schema))
 
-    def check_row_count(self, table: str, expected: int) -> None:
-        stored = self.read(table).count()
-        if stored != expected:
-            raise RowCountMismatch(self.name_of(table), stored, expected)
-
-    def _path_of(self, table: str) -> str | None:
-        """Where a Parquet table lies. Other formats, and schemas without a location, choose."""
-        if self.location and self.provider == "parquet":
-            return storage.qualified(self.spark, f"{self.location}/{table}")
-        return None
+    def _home_of(self, table: str) -> str | None:
+        """The folder of all versions of a Parquet table."""
+        if self.provider != _PLAIN_FORMAT:
+            return None
+        catalog, schema, location = self.spark.catalog, quoted(self.catalog, self.schema), self.location
+        if not location and catalog.databaseExists(schema):
+            location = catalog.getDatabase(schema).locationUri
+        return storage.qualified(self.spark, f"{location}/{table}") if location else None
+
+    def _point_at(self, draft: Draft) -> None:
+        home, _, version = draft.folder.rpartition("/")
+        number = len(storage.list_names(self.spark, f"{home}/{_PUBLISHED}"))
+        storage.write_marker(self.spark, f"{home}/{_PUBLISHED}/{number:010d}-{version}")
+
+        name = self.name_of(draft.table)
+        layout = f"PARTITIONED BY ({quoted(draft.partition_by)})" if draft.partition_by else ""
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({draft.rows.schema.toDDL()}) "
+            f"USING {_PLAIN_FORMAT} {layout} LOCATION :folder",
+            {"folder": draft.folder},
+        )
+        if draft.partition_by:
+            self.spark.catalog.recoverPartitions(name)
