@@ -44,9 +44,27 @@ def test_csv_without_a_schema_is_loaded_with_inferred_types(lakehouse, tmp_path)
     (tmp_path / "costs.csv").write_bytes(b"id,count,cost\r\nP1,2,3.5\r\nP2,,4\r\n")
     table = lakehouse.load_csv("costs", str(tmp_path))
     assert table.dtypes == [("id", "string"), ("count", "int"), ("cost", "double")]
-    lakehouse.check_row_count("costs", 2)
+
+
+def test_a_table_changes_only_when_a_draft_is_published(spark, lakehouse):
+    lakehouse.replace("numbers", spark.range(1))
+    with pytest.raises(Exception, match="broken source"):
+        lakehouse.replace("numbers", spark.range(1).where(F.raise_error("broken source").isNull()))
+    draft = lakehouse.draft("numbers", spark.range(5, 7))
+    draft.check_row_count(2)
     with pytest.raises(RowCountMismatch, match="holds 2 rows, expected 3"):
-        lakehouse.check_row_count("costs", 3)
+        draft.check_row_count(3)
+    assert_rows(lakehouse.read("numbers"), [(0,)])
+    spark.sql(f"DROP TABLE {lakehouse.name_of('numbers')}")
+    assert_rows(lakehouse.read("numbers"), [(0,)])
+    assert_rows(lakehouse.publish(draft), [(5,), (6,)])
+
+
+def test_a_table_in_the_warehouse_can_be_replaced_from_itself(spark):
+    lakehouse = Lakehouse(spark, "unlocated")
+    assert not lakehouse.has("numbers")
+    first = lakehouse.replace("numbers", spark.range(2))
+    assert_rows(lakehouse.replace("numbers", first.selectExpr("id + 5 AS `a b`")), [(5,), (6,)])
 
 
 def test_a_table_lies_at_its_location_under_a_three_part_name(spark, tmp_path):
@@ -55,7 +73,8 @@ def test_a_table_lies_at_its_location_under_a_three_part_name(spark, tmp_path):
     for count in (5, 3):
         lakehouse.replace("numbers", spark.range(count))
     assert spark.sql("SELECT * FROM spark_catalog.located.numbers").count() == 3
-    assert spark.read.parquet(str(tmp_path / "it's here" / "numbers")).count() == 3
+    assert str(tmp_path / "it's here" / "numbers") in lakehouse.folder_of("numbers")
+    assert spark.read.parquet(lakehouse.folder_of("numbers")).count() == 3
 
 
 def test_partitions_survive_a_catalog_that_forgot_the_table(spark, lakehouse):
@@ -154,6 +173,9 @@ def test_many_batches_are_kept_in_few_folders(spark, tmp_path):
         assert rows_of(table.read()) == [(sum(range(number + 1)),)]
     assert rows_of(table.read(before=11)) == [(55,)]
     assert len(list(tmp_path.glob("batches-*"))) - len(table.superseded_folders()) <= 4
+    assert len(list(tmp_path.glob("_committed/batches-*"))) <= 4
+    with pytest.raises(ValueError, match="latest"):
+        table.read(before=3)
 
 
 def test_a_keyed_table_keeps_the_latest_row_of_each_key(spark, tmp_path):

@@ -1,6 +1,10 @@
 """The streaming jobs under disorder and stops, and their tables between batches."""
 
+from contextlib import contextmanager
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -26,14 +30,14 @@ SCANS, HISTORY = ["parcel_scans"], ["shipping_history"]
 
 # Each job, the tables it streams, and the markers of a batch before which a stop is tried.
 JOBS = {
-    "stream_scan_ingest": (ScanIngest, SCANS, [0, 1, 3]),
-    "stream_current_status": (CurrentStatus, SCANS, [0, 1, 2]),
-    "stream_hourly_city_delays": (HourlyCityDelays, SCANS, [1, 3, 4]),
-    "stream_delay_bursts": (DelayBursts, SCANS, [0, 1, 2]),
-    "stream_stalled_parcels": (StalledParcels, SCANS, [0, 1, 2]),
-    "stream_delivery_match": (DeliveryMatch, HISTORY + SCANS, [0, 1, 2]),
+    "stream_scan_ingest": (ScanIngest, SCANS, [0, 1, 1]),
+    "stream_current_status": (CurrentStatus, SCANS, [1, 0, 1]),
+    "stream_hourly_city_delays": (HourlyCityDelays, SCANS, [0, 1, 2]),
+    "stream_delay_bursts": (DelayBursts, SCANS, [1, 0, 1]),
+    "stream_stalled_parcels": (StalledParcels, SCANS, [1, 2, 3]),
+    "stream_delivery_match": (DeliveryMatch, HISTORY + SCANS, [1, 0, 1]),
     "stream_delayed_by_origin": (LiveDelayReport, HISTORY, [0, 0, 0]),
-    "stream_invoices": (LiveInvoicing, HISTORY, [3, 4, 5]),
+    "stream_invoices": (LiveInvoicing, HISTORY, [0, 1, 2]),
     "stream_live_repricing": (LiveRepricing, ["surcharge_changes"], [0, 1, 1]),
 }
 
@@ -86,15 +90,71 @@ def test_results_hold_in_any_order_and_across_stops(spark, awkward_dir, tmp_path
     assert_matches_sql(job.read(), awkward_dir, equivalent_sql.load("streaming", name))
 
 
-def test_a_log_looks_only_at_the_batches_that_overlap(spark, folder):
+@contextmanager
+def files_read():
+    """Collect the Parquet files of every scan that is planned within a block."""
+    files, read = set(), DataFrameReader.parquet
+
+    def noting(reader, *paths, **options):
+        rows = read(reader, *paths, **options)
+        files.update(rows.inputFiles())
+        return rows
+
+    with mock.patch.object(DataFrameReader, "parquet", noting):
+        yield files
+
+
+def values_in(spark, files, column):
+    return {row[0] for row in spark.read.schema(column).parquet(*files).dropna().collect()}
+
+
+def test_a_compacted_log_reads_only_the_days_of_a_batch(spark, folder, tmp_path):
     log = scan_log(spark, folder, schemas.SCAN)
-    for week in range(3):
-        log.add(week, frame(spark, [scan(week, "A", 168 * week + 1)], schemas.SCAN))
-    files = log.between(at(100), at(200)).inputFiles()
-    assert files and set(files) == set(log.batches.read_batch(1).inputFiles())
+    for day in range(36):
+        log.batches.commit(day, frame(spark, [scan(day, "A", 24 * day + 1)], schemas.SCAN))
+    assert log.batches.superseded_folders()
+    assert len(list(tmp_path.glob("job/_committed/batches-*"))) < 5
+
+    again, new = [scan(3, "A", 73), scan(20, "A", 481)], scan(99, "A", 74)
+    with files_read() as files:
+        assert_rows(log.add(36, frame(spark, [*again, new, new], schemas.SCAN)), [new])
+    assert values_in(spark, files, "scan_id bigint") == {3, 20, 99}
+
+
+def test_a_batch_reads_no_bursts_that_ended_on_earlier_days(spark, folder):
+    job = DelayBursts(spark, folder)
+    early = [scan(1, "A", 1, "Delayed", city="Rome"), scan(2, "A", 239.5, "Delayed")]
+    job.store(frame(spark, early, schemas.SCAN), 0)
+    with files_read() as files:
+        job.store(frame(spark, [scan(3, "B", 240.5, "Delayed")], schemas.SCAN), 1)
+    assert values_in(spark, files, "city string") == {"Oslo"}
+    assert_rows(job.read(), [("Rome", at(1), at(1), 1, 1), ("Oslo", at(239.5), at(240.5), 2, 2)])
 
-    again, new = scan(0, "A", 1), scan(9, "A", 1)
-    assert_rows(log.add(3, frame(spark, [again, new, new], schemas.SCAN)), [new])
+
+def test_a_batch_reads_nothing_of_parcels_that_neither_move_nor_fall_due(spark, folder):
+    job = StalledParcels(spark, folder, bucket_parcels=100)
+    job.store(frame(spark, [scan(1, "PKG-001", 1), scan(2, "PKG-101", 500)], schemas.SCAN), 0)
+    with files_read() as files:
+        job.store(frame(spark, [scan(3, "PKG-201", 600)], schemas.SCAN), 1)
+    assert values_in(spark, files, "package_id string") == {"PKG-101", "PKG-201"}
+    assert_rows(job.read().select("scan_id"), [(1,), (2,)])
+
+
+def test_the_latest_scan_by_its_own_time_gives_the_current_status(spark, scans, folder):
+    job, newest = CurrentStatus(spark, folder), scan(5, "A", 9, "Delivered", city=None)
+    job.catch_up(scans.receive([newest, scan(4, "A", 9, "Delayed"), scan(6, "A", 10, "delayed")]))
+    job.catch_up(scans.receive([newest, scan(7, "A", 1, "Delayed", received=99), scan(8, "B", None)]))
+    assert_rows(job.read(), [("A", "Delivered", None, at(9), 3, 2)])
+
+
+def test_a_backdated_announcement_does_not_displace_the_current_one(spark, tmp_path, folder):
+    rows = [shipment(), shipment(), shipment(shipping_cost=None)]
+    job = LiveRepricing(spark, folder, frame(spark, rows, schemas.HISTORY))
+    changes = Inbox(spark, tmp_path / "changes", schemas.SURCHARGE_CHANGE)
+    job.catch_up(changes.receive([(n, "EU_WEST", n + 0.1, at(9), at(0)) for n in (1, 2)]))
+    later = [(3, "EU_WEST", 7.0, at(8), at(5)), (4, "EU_WEST", None, at(99), at(5))]
+    job.catch_up(changes.receive([*later, (5, "EU_ISLES", 1.0, at(0), at(5))]))
+    assert_rows(job.read(), [("EU_WEST", at(9), 2.1, 2, 44.2), ("EU_ISLES", at(0), 1.0, 0, 0.0)])
 
 
 def test_unusable_scans_are_quarantined_once(spark, scans, folder):
@@ -156,6 +216,25 @@ def test_each_batch_is_invoiced_at_the_surcharge_of_its_time(spark, shipments, f
     assert_rows(job.unpriced.read(), [nowhere])
 
 
+def test_an_unpriced_shipment_is_billed_once_when_its_surcharge_appears(spark, shipments, folder):
+    index = []
+    job = LiveInvoicing(spark, folder, lambda: frame(spark, index, schemas.FUEL_INDEX))
+    island = shipment("I", region="EU_ISLES")
+    job.catch_up(shipments.receive([shipment("A"), island]))
+    assert_rows(job.read(), [])
+
+    index.append(("EU_WEST", 1.0))
+    with stopping_at_marker(0):
+        job.catch_up(shipments.stream)
+    job.catch_up(shipments.stream)
+    index.clear()
+    job.catch_up(shipments.receive([shipment("A"), shipment("B")]))
+    index.append(("EU_WEST", 2.0))
+    job.catch_up(shipments.receive([shipment("B")]))
+    assert_rows(job.read().select("package_id", "total_invoice"), [("A", 21.0), ("B", 22.0)])
+    assert_rows(job.unpriced.read(), [island])
+
+
 def test_a_job_can_run_continuously(spark, shipments, folder):
     job = LiveDelayReport(spark, folder)
     query = job.start(shipments.stream, every="100 milliseconds")

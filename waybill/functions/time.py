@@ -42,6 +42,12 @@ def epoch_day(time: Column) -> Column:
     return F.unix_date(time.cast("date"))
 
 
+def day_range(first: date, last: date) -> range:
+    """The numbers that `epoch_day` gives the days from one to another, both included."""
+    epoch = date(1970, 1, 1).toordinal()
+    return range(first.toordinal() - epoch, last.toordinal() - epoch + 1)
+
+
 def epoch_hour(time: Column) -> Column:
     """The number of the clock hour, counted from 1970-01-01."""
     return epoch_day(time).cast("long") * 24 + F.hour(time)
@@ -55,3 +61,8 @@ def hour_start(time: Column) -> Column:
 def month_start(time: Column) -> Column:
     """The first day of the calendar month."""
     return F.trunc(time.cast("date"), "month")
+
+
+def fading(age: Column, half_life: float) -> Column:
+    """A weight that halves with every half-life of age, and that no age rounds to zero."""
+    return F.pow(0.5, age / half_life) + 1e-100

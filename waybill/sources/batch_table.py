@@ -8,16 +8,19 @@ A table has one writer at a time. Nothing is ever deleted; `superseded_folders`
 retention policy may remove.
 """
 
-from collections.abc import Callable, Sequence, Set
+from collections.abc import Callable, Container, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.sources import storage
 
 Merge = Callable[[DataFrame], DataFrame]
+Parts = Container[int] | None
+
+_PART = "part"
 
 
 class _Span(NamedTuple):
@@ -40,6 +43,9 @@ class BatchTable:
 
     `merge` receives the rows of several batches, with their `batch_id`, and returns the rows
     that stand for them. It must be associative, and a single batch must need no merging.
+
+    `partition` gives each row a whole number from a limited range, such as its day. Rows are kept
+    apart by it, also when compacted, so a reader that names its `parts` touches no other file.
     """
 
     def __init__(
@@ -49,6 +55,7 @@ class BatchTable:
         schema: str,
         merge: Merge | None = None,
         max_folders: int = 32,
+        partition: Column | None = None,
     ):
         self._spark = spark
         self._folder = folder
@@ -56,6 +63,7 @@ class BatchTable:
         self._stored_schema = f"{schema}, batch_id bigint"
         self._merge = merge
         self._max_folders = max_folders
+        self._partition = partition
 
     @property
     def columns(self) -> list[str]:
@@ -68,26 +76,26 @@ class BatchTable:
         """Add a batch. Committing the same number again changes nothing."""
         if batch_id >= self.next_batch_id():
             self._keep_folders_few()
+            self._retire_markers()
             self._write(_Span(batch_id, batch_id), rows)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Commit a batch that takes the place of everything before it."""
         if batch_id >= self.next_batch_id():
+            self._retire_markers()
             self._write(_Span(0, batch_id), rows)
 
-    def read(self, before: int | None = None, holding: Set[int] | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch.
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts in which some rows would be stored."""
+        return set(rows.agg(F.collect_set(self._partition)).first()[0])
 
-        With `holding`, folders that hold none of those batches are skipped.
-        """
-        spans = self._live(before)
-        if holding is not None:
-            spans = [span for span in spans if any(span.first <= n <= span.last for n in holding)]
-        return self._read(spans)
+    def read(self, before: int | None = None, parts: Parts = None) -> DataFrame:
+        """The table as it is now, or as it was before its latest batch."""
+        return self._read(self._live(before), parts)
 
-    def read_unmerged(self, before: int | None = None) -> DataFrame:
-        """The stored rows as they lie, without the merge's shuffle."""
-        return self._read(self._live(before), merged=False)
+    def read_unmerged(self, before: int | None = None, parts: Parts = None) -> DataFrame:
+        """The stored rows as they lie, with their `batch_id`, without the merge's shuffle."""
+        return self._scan(self._live(before), parts)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that were committed as one recent batch."""
@@ -99,7 +107,7 @@ class BatchTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders whose rows now live in a wider one."""
-        unused = set(self._committed()) - set(self._live())
+        unused = {*self._committed(), *self._marked("_superseded")} - set(self._live())
         return [self._path(span) for span in sorted(unused)]
 
     def _keep_folders_few(self) -> None:
@@ -110,31 +118,59 @@ class BatchTable:
                 spans = spans[1:]
             self._rewrite(spans)
 
+    def _retire_markers(self) -> None:
+        """Set the markers of superseded folders aside, so that readers list only a few."""
+        for span in set(self._committed()) - set(self._live()):
+            storage.make_folder(self._spark, f"{self._folder}/_superseded")
+            old, new = (f"{self._folder}/{kind}/{span.name}" for kind in ("_committed", "_superseded"))
+            storage.move(self._spark, old, new)
+
     def _rewrite(self, spans: Sequence[_Span]) -> None:
         if len(spans) > 1:
             self._write(_Span(spans[0].first, spans[-1].last), self._read(spans))
 
     def _write(self, span: _Span, rows: DataFrame) -> None:
-        batch_id = F.lit(span.last).cast("long").alias("batch_id")
-        rows.select(*self.columns, batch_id).write.parquet(self._path(span), mode="overwrite")
+        stored = rows.select(*self.columns, F.lit(span.last).cast("long").alias("batch_id"))
+        writer = stored.write
+        if self._partition is not None:
+            # Gathering each part, in pieces if it is large, avoids a small file per task and part.
+            gathered = stored.withColumn(_PART, self._partition).hint("rebalance", _PART)
+            writer = gathered.write.partitionBy(_PART)
+        writer.parquet(self._path(span), mode="overwrite")
         storage.write_marker(self._spark, f"{self._folder}/_committed/{span.name}")
 
-    def _read(self, spans: Sequence[_Span], merged: bool = True) -> DataFrame:
-        if not spans:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+    def _read(self, spans: Sequence[_Span], parts: Parts = None) -> DataFrame:
+        rows = self._scan(spans, parts)
+        return (self._merge(rows) if self._merge and len(spans) > 1 else rows).select(*self.columns)
+
+    def _scan(self, spans: Sequence[_Span], parts: Parts) -> DataFrame:
+        paths = [self._path(span) for span in spans]
+        if parts is not None:
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in storage.list_names(self._spark, path)
+                if name.startswith(f"{_PART}=") and int(name.partition("=")[2]) in parts
+            ]
+        if not paths:
+            fields = StructType.fromDDL(self._stored_schema)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
             return self._spark.range(1).select(*nulls).limit(0)
-        rows = self._spark.read.schema(self._stored_schema).parquet(*map(self._path, spans))
-        if merged and self._merge and len(spans) > 1:
-            rows = self._merge(rows)
-        return rows.select(*self.columns)
+        return self._spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
 
     def _committed(self) -> list[_Span]:
-        names = storage.list_names(self._spark, f"{self._folder}/_committed")
+        return self._marked("_committed")
+
+    def _marked(self, kind: str) -> list[_Span]:
+        names = storage.list_names(self._spark, f"{self._folder}/{kind}")
         return [_Span(*map(int, name.split("-")[1:])) for name in names]
 
     def _live(self, before: int | None = None) -> list[_Span]:
+        committed = self._committed()
+        if before is not None and any(span.last > before for span in committed):
+            raise ValueError(f"Batch {before} of {self._folder} is no longer the latest")
         live: list[_Span] = []
-        for span in sorted(self._committed(), key=lambda span: (span.first, -span.last)):
+        for span in sorted(committed, key=lambda span: (span.first, -span.last)):
             if (before is None or span.last < before) and (not live or span.first > live[-1].last):
                 live.append(span)
         return live
@@ -146,23 +182,38 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, changed by batches of upserts and deletes."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        partition: Column | None = None,
+    ):
         self._keys = list(keys)
-        self.batches = BatchTable(spark, folder, f"{schema}, present boolean", self._latest)
+        stored = f"{schema}, present boolean"
+        self.batches = BatchTable(spark, folder, stored, self._latest, partition=partition)
 
     def upsert(self, batch_id: int, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Store rows with distinct keys, and remove the keys in `delete` that they don't renew."""
+        """Store rows with distinct keys, and remove the keys in `delete` that they don't renew.
+
+        A deletion keeps the other values that it is given, for the sake of partitions and filters.
+        """
         changes = rows.withColumn("present", F.lit(True))
         if delete is not None:
-            gone = delete.select(*self._keys, F.lit(False).alias("present"))
-            both = changes.unionByName(gone, allowMissingColumns=True)
-            changes = self._latest(both.withColumn("batch_id", F.lit(batch_id)))
+            both = changes.unionByName(delete.withColumn("present", F.lit(False)), True)
+            stored = both.select(*self.batches.columns, F.lit(batch_id).alias("batch_id"))
+            changes = self._latest(stored)
         self.batches.commit(batch_id, changes)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
+        """The table as it is now, or as it was before its latest batch."""
         return self.batches.read(before).where("present").drop("present")
 
+    def current(self, changes: DataFrame) -> DataFrame:
+        """The rows left by some of the unmerged changes, among which each key's latest must be."""
+        return self._latest(changes).where("present").drop("present", "batch_id")
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in changes.columns if name not in self._keys])
         version = F.col("batch_id") * 2 + F.col("present").cast("int")

@@ -1,10 +1,12 @@
 """Grouping a city's delay scans into incidents."""
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.shipments import is_delayed
-from waybill.functions.time import epoch_hour, hours
+from waybill.functions.time import day_range, epoch_day, epoch_hour, hours, moment
 from waybill.operators.joins import lookup_join
 from waybill.sources.batch_table import KeyedTable
 from waybill.sources.storage import checkpoint
@@ -27,7 +29,8 @@ class DelayBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._delays = EventLog(spark, f"{folder}/delays", _DELAY, "scanned_at", ["scan_id"])
-        self.bursts = KeyedTable(spark, f"{folder}/bursts", _BURST, ["city", "started_at"])
+        last_day = epoch_day(F.col("ended_at"))
+        self.bursts = KeyedTable(spark, f"{folder}/bursts", _BURST, ["city", "started_at"], last_day)
 
     def prepare(self, scans: DataFrame) -> DataFrame:
         delays = scans.where(is_delayed()).dropna(subset=["city", "scanned_at"])
@@ -35,15 +38,31 @@ class DelayBursts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = self._delays.add(batch_id, batch)
-        pieces = checkpoint(_changed_pieces(new, self.bursts.read(before=batch_id)))
+        first, last = new.agg(F.min("scanned_at"), F.max("scanned_at")).first()
+        if first is None:
+            return
+        pieces = checkpoint(_changed_pieces(new, self._within_reach(new, first, last, batch_id)))
         first, last = pieces.agg(F.min("started_at"), F.max("ended_at")).first()
-        if first is not None:
-            changed = _counted(pieces, self._delays.between(first, last))
-            self.bursts.upsert(batch_id, changed, delete=pieces.where(~F.col("is_new")))
+        changed = _counted(pieces, self._delays.between(first, last))
+        self.bursts.upsert(batch_id, changed, delete=pieces.where(~F.col("is_new")))
 
     def read(self) -> DataFrame:
         return self.bursts.read()
 
+    def _within_reach(
+        self, scans: DataFrame, first: datetime, last: datetime, batch_id: int
+    ) -> DataFrame:
+        """The stored bursts of the scans' cities that come within an hour of their time span.
+
+        A burst only grows, so if an old version of it is chosen here, its latest is too.
+        """
+        since = first - min(timedelta(hours=1), first - datetime.min)
+        changes = self.bursts.batches.read_unmerged(batch_id, day_range(since, date.max)).where(
+            (F.col("ended_at") >= moment(since)) & (F.col("started_at") <= moment(last) + hours(1))
+        )
+        cities = checkpoint(scans.select("city").distinct())
+        return self.bursts.current(lookup_join(changes, cities, ["city"], "left_semi"))
+
 
 def _changed_pieces(scans: DataFrame, bursts: DataFrame) -> DataFrame:
     """The stretches, new or stored, that make up the bursts which new scans fall in.

@@ -1,64 +1,56 @@
 """Taking each row of a stream once, however late its repeats arrive."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from waybill.functions.time import moment
-from waybill.sources import storage
+from waybill.functions.time import day_range, epoch_day, moment
 from waybill.sources.batch_table import BatchTable
 
+_UNDATED_PARTS = 16
+
 
 class EventLog:
     """An appended table that leaves out the rows it already has.
 
     A stream's `dropDuplicates` must either keep state for ever or, with a watermark, lose rows
-    that come too late. Here the stored rows are the memory. Repeats agree in the `time` column,
-    and the days that each batch spans are noted, so a batch is compared only with the few that
-    overlap it, however long the log grows.
+    that come too late. Here the stored rows are the memory. Repeats agree in the `time` column and
+    the log is kept by day, so a batch is compared only with its own days, however long the log
+    grows. Rows without a time are kept in buckets by their hash instead.
 
-    Rows are the same if they agree in the `identity` columns, by default all. A batch with null
-    times must be compared with many more, so such rows are better given a log of their own.
+    Rows are the same if they agree in the `identity` columns, by default all.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, time: str, identity: Sequence[str] = ()
     ):
-        self.batches = BatchTable(spark, folder, schema)
-        self._spark = spark
-        self._days_folder = f"{folder}/_days"
         self._time = F.col(time)
-        self._identity = list(identity or self.batches.columns)
+        self._identity = list(identity or StructType.fromDDL(schema).names)
+        after_all_days = day_range(date.min, date.max).stop
+        bucket = after_all_days + F.pmod(F.xxhash64(*self._identity), F.lit(_UNDATED_PARTS))
+        part = F.coalesce(epoch_day(self._time), bucket)
+        self.batches = BatchTable(spark, folder, schema, partition=part)
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows that are new, and return them. A repeated call returns the same."""
-        if batch_id >= self.batches.next_batch_id():
-            time = F.coalesce(self._time, moment(datetime.min))
-            first, last = rows.agg(F.min(time), F.max(time)).first()
+        logged = self.batches.next_batch_id()
+        if batch_id >= logged:
             new = rows.select(*self.batches.columns).distinct()
-            if first is not None:
-                known = self.between(first, last, before=batch_id).select(*self._identity)
+            if logged:
+                same_days = self.batches.read(parts=self.batches.parts_of(rows))
+                known = same_days.select(*self._identity)
                 same = [new[name].eqNullSafe(known[name]) for name in self._identity]
                 new = new.join(known, same, "left_anti")
-                note = f"{batch_id}-{first.toordinal()}-{last.toordinal()}"
-                storage.write_marker(self._spark, f"{self._days_folder}/{note}")
             self.batches.commit(batch_id, new)
         return self.batches.read_batch(batch_id)
 
     def between(self, first: datetime, last: datetime, before: int | None = None) -> DataFrame:
-        """The rows from one time to another, both included. Null counts as `datetime.min`."""
-        notes = storage.list_names(self._spark, self._days_folder)
-        overlapping = {
-            batch_id
-            for batch_id, first_day, last_day in (map(int, note.split("-")) for note in notes)
-            if first_day <= last.toordinal() and last_day >= first.toordinal()
-        }
-        inside = self._time.between(moment(first), moment(last))
-        if first == datetime.min:
-            inside |= self._time.isNull()
-        return self.batches.read(before, holding=overlapping).where(inside)
+        """The rows from one time to another, both included."""
+        days = self.batches.read(before, day_range(first, last))
+        return days.where(self._time.between(moment(first), moment(last)))
 
     def read(self) -> DataFrame:
         return self.batches.read()

@@ -12,7 +12,7 @@ from waybill.billing.rate_history import prevailing_change
 from waybill.functions.money import hundredths
 from waybill.functions.shipments import is_delayed
 from waybill.operators.joins import lookup_join
-from waybill.sources.batch_table import BatchTable, KeyedTable
+from waybill.sources.batch_table import BatchTable, KeyedTable, Parts
 from waybill.sources.storage import checkpoint
 from waybill.streaming.event_log import EventLog
 from waybill.streaming.job import StreamJob
@@ -22,18 +22,17 @@ _INVOICE = (
     "package_id string, account_id bigint, region string, shipped_at timestamp_ntz, "
     "base_rate double, fuel_surcharge double, total_invoice double"
 )
+_REGION_PARTS = 32
 _SURCHARGE = "region string, effective_at timestamp_ntz, fuel_surcharge double"
 _TOTALS = f"{_SURCHARGE}, parcels bigint, invoice_total double"
 
-# State per city or region is tiny, and each state partition writes files in every batch.
+# The announced regions are a handful, and each state partition writes files in every batch.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": 2}
 
 
 class LiveDelayReport(StreamJob):
     """Keeps the delayed-by-origin report current. Every row counts, however late."""
 
-    stream_settings = _SMALL_STATE
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.report = KeyedTable(spark, f"{folder}/report", _DELAYS, ["origin_city"])
@@ -53,38 +52,78 @@ class LiveDelayReport(StreamJob):
         return self.report.read()
 
 
+class UnpricedShipments:
+    """Shipments that wait for their region to get a surcharge, and the invoices they get then.
+
+    A late invoice notes the batch in which its shipment was held, and a region is always billed
+    whole. The invoices alone therefore tell what still waits, and a stop can't bill twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        region = F.pmod(F.xxhash64("region"), F.lit(_REGION_PARTS))
+        self._held, self._billed = (
+            BatchTable(spark, f"{folder}/{name}", f"{schema}, held_in bigint", partition=region)
+            for name, schema in (("held", schemas.HISTORY), ("billed", _INVOICE))
+        )
+
+    def hold(self, batch_id: int, shipments: DataFrame) -> None:
+        self._held.commit(batch_id, shipments.withColumn("held_in", F.lit(batch_id).cast("long")))
+
+    def bill(self, fuel_index: DataFrame) -> None:
+        """Invoice the waiting shipments of the regions that the index has now."""
+        lines = _invoice_lines(self._waiting(self._held.parts_of(fuel_index)), fuel_index, "held_in")
+        if not lines.isEmpty():
+            self._billed.commit(self._billed.next_batch_id(), lines)
+
+    def read(self) -> DataFrame:
+        """The shipments that still wait."""
+        return self._waiting().drop("held_in")
+
+    def invoices(self) -> DataFrame:
+        return self._billed.read().drop("held_in")
+
+    def _waiting(self, parts: Parts = None) -> DataFrame:
+        billed = self._billed.read(parts=parts).groupBy("region").agg(F.max("held_in").alias("up_to"))
+        is_billed = F.col("held_in") <= F.col("up_to")
+        held = self._held.read(parts=parts)
+        return lookup_join(held, billed, ["region"], "left_anti", condition=is_billed)
+
+
 class LiveInvoicing(StreamJob):
-    """Invoices shipments as they arrive; those without a surcharge row go to `unpriced`.
+    """Invoices shipments as they arrive; those without a surcharge row wait in `unpriced`.
 
-    `fuel_index` is called for every batch, so a changed surcharge applies from the next one. A
-    row that is delivered again is billed once, however much later.
+    `fuel_index` is called for every batch, so a changed surcharge applies from the next one, and
+    waiting shipments are billed as soon as their region has one. A row that is delivered again is
+    billed once, however much later.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fuel_index: Callable[[], DataFrame]):
         super().__init__(spark, folder)
         self._fuel_index = fuel_index
-        self._dated = EventLog(spark, f"{folder}/dated", schemas.HISTORY, "shipped_at")
-        self._undated = EventLog(spark, f"{folder}/undated", schemas.HISTORY, "shipped_at")
+        self._shipments = EventLog(spark, f"{folder}/shipments", schemas.HISTORY, "shipped_at")
         self.invoices = BatchTable(spark, f"{folder}/invoices", _INVOICE)
-        self.unpriced = BatchTable(spark, f"{folder}/unpriced", schemas.HISTORY)
+        self.unpriced = UnpricedShipments(spark, f"{folder}/unpriced")
 
     def prepare(self, shipments: DataFrame) -> DataFrame:
         return shipments.select(*schemas.HISTORY_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        dated = self._dated.add(batch_id, batch.where(F.col("shipped_at").isNotNull()))
-        undated = self._undated.add(batch_id, batch.where(F.col("shipped_at").isNull()))
-        new = dated.unionByName(undated)
-        lines = lookup_join(new, self._fuel_index(), ["region"])
-        copied = ("package_id", "account_id", "region", "shipped_at")
-        self.invoices.commit(batch_id, lines.select(*copied, *invoice_amounts()))
+        fuel_index = checkpoint(self._fuel_index())
+        self.unpriced.bill(fuel_index)
+        new = self._shipments.add(batch_id, batch)
+        self.invoices.commit(batch_id, _invoice_lines(new, fuel_index))
 
         # Going by what was stored keeps the two outputs in step if the index changes in between.
         priced = self.invoices.read_batch(batch_id).select("region").distinct()
-        self.unpriced.commit(batch_id, lookup_join(new, priced, ["region"], "left_anti"))
+        self.unpriced.hold(batch_id, lookup_join(new, priced, ["region"], "left_anti"))
+
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Also bill the waiting shipments, since a surcharge may be all that is new."""
+        super().catch_up(*streams)
+        self.unpriced.bill(checkpoint(self._fuel_index()))
 
     def read(self) -> DataFrame:
-        return self.invoices.read()
+        return self.invoices.read().unionByName(self.unpriced.invoices())
 
 
 class LiveRepricing(StreamJob):
@@ -122,3 +161,8 @@ class LiveRepricing(StreamJob):
                 F.sum(hundredths("shipping_cost")).alias("base_cents"),
             )
         )
+
+
+def _invoice_lines(shipments: DataFrame, fuel_index: DataFrame, *kept: str) -> DataFrame:
+    lines = lookup_join(shipments, fuel_index, ["region"])
+    return lines.select("package_id", "account_id", "region", "shipped_at", *invoice_amounts(), *kept)

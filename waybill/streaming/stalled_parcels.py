@@ -1,10 +1,12 @@
 """Alerts for undelivered parcels that haven't been scanned for too long."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.shipments import is_delivered
-from waybill.functions.time import epoch_hour, hours, moment
+from waybill.functions.time import day_range, epoch_day, epoch_hour, hours, moment
 from waybill.operators.joins import broadcast_if_small
 from waybill.sources.batch_table import BatchTable, KeyedTable
 from waybill.sources.storage import checkpoint
@@ -13,11 +15,14 @@ from waybill.tracking.scans import SCAN_ORDER, is_traceable
 
 SILENT_HOURS = 48
 
+_BUCKETS = 1024
+
 # A slot's first time, its last scan, and whether one of its scans is a delivery.
 _SLOT = (
     "package_id string, slot bigint, first_at timestamp_ntz, "
     "scanned_at timestamp_ntz, scan_id bigint, city string, delivered boolean"
 )
+_WAITING = "package_id string, scanned_at timestamp_ntz"
 _ALERT = (
     "scan_id bigint, package_id string, city string, "
     "silent_from timestamp_ntz, resumed_at timestamp_ntz"
@@ -33,42 +38,65 @@ class StalledParcels(StreamJob):
 
     Time is cut into slots as long as the allowed silence. No alert fits inside one, so a single
     summary per parcel and slot is all that has to be kept, and repeated scans do no harm.
+
+    Slots and alerts are stored in buckets of `bucket_parcels` consecutive serial numbers, of which
+    few are under way at one time. Parcels that may yet fall silent are listed by day. A batch so
+    reads only the days that fall due in it, and the buckets of the parcels concerned.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, bucket_parcels: int = 1_000_000):
         super().__init__(spark, folder)
-        self._slots = BatchTable(spark, f"{folder}/slots", _SLOT)
-        self._clock = BatchTable(spark, f"{folder}/clock", "received_at timestamp_ntz")
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT, ["scan_id"])
+        bucket, day = _parcel_bucket(bucket_parcels), epoch_day(F.col("scanned_at"))
+        self._slots = BatchTable(spark, f"{folder}/slots", _SLOT, partition=bucket)
+        self._waiting = BatchTable(spark, f"{folder}/waiting", _WAITING, partition=day)
+        self._clock = BatchTable(spark, f"{folder}/clock", "before timestamp_ntz, now timestamp_ntz")
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT, ["scan_id"], bucket)
 
     def prepare(self, scans: DataFrame) -> DataFrame:
         return scans.drop("note")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._clock.commit(batch_id, _latest_arrival(batch))
+        before, now = self._advance_clock(batch, batch_id)
         self._slots.commit(batch_id, _merge_slots(_as_slots(batch.where(is_traceable()))))
-        before = moment(_latest_arrival(self._clock.read(before=batch_id)).first()[0])
-        now = moment(_latest_arrival(self._clock.read()).first()[0])
-        new, stored = self._slots.read_batch(batch_id), self._slots.read(before=batch_id)
+        new = self._slots.read_batch(batch_id)
+        is_not_yet_due = F.col("scanned_at") + hours(SILENT_HOURS) >= moment(now)
+        self._waiting.commit(batch_id, new.where(~F.col("delivered") & is_not_yet_due))
 
-        limit = hours(SILENT_HOURS)
-        falls_due = ~F.col("delivered") & F.col("scanned_at").between(before - limit, now - limit)
-        affected = new.unionByName(stored.where(falls_due))
-        parcels = broadcast_if_small(checkpoint(affected.select("package_id")))
+        affected = new.select("package_id")
+        if before is not None:
+            affected = affected.union(self._falling_due(before, now, batch_id))
+        affected = checkpoint(affected)
+        parcels, buckets = broadcast_if_small(affected), self._slots.parts_of(affected)
 
         # Parcels have few slots and fewer alerts, so neither join can meet a hot key.
-        slots = new.unionByName(stored.join(parcels, "package_id", "left_semi"))
-        raised = self.alerts.batches.read_unmerged(before=batch_id)
+        stored = self._slots.read(batch_id, buckets).join(parcels, "package_id", "left_semi")
+        raised = self.alerts.batches.read_unmerged(batch_id, buckets)
+        slots = _merge_slots(new.unionByName(stored).repartition("package_id"))
         outdated = raised.join(parcels, "package_id", "left_semi")
-        alerts = _alerts(_merge_slots(slots.repartition("package_id")), now)
-        self.alerts.upsert(batch_id, alerts, delete=outdated)
+        self.alerts.upsert(batch_id, _alerts(slots, moment(now)), delete=outdated)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-
-def _latest_arrival(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.max("received_at").alias("received_at"))
+    def _advance_clock(self, batch: DataFrame, batch_id: int) -> tuple[datetime, datetime]:
+        """The latest arrival before a batch and with it; None where there is none."""
+        earlier = self._clock.read(before=batch_id).select(F.col("now").alias("before"), "now")
+        times = earlier.unionByName(batch.select(F.col("received_at").alias("now")), True)
+        self._clock.replace(batch_id, times.agg(*[F.max(t).alias(t) for t in times.columns]))
+        return self._clock.read().first()
+
+    def _falling_due(self, before: datetime, now: datetime, batch_id: int) -> DataFrame:
+        """The parcels whose allowed silence after an earlier scan ends between two times."""
+        limit = timedelta(hours=SILENT_HOURS)
+        first, last = (time - min(limit, time - datetime.min) for time in (before, now))
+        days = self._waiting.read(batch_id, day_range(first, last))
+        is_due = F.col("scanned_at").between(moment(first), moment(last))
+        return days.where(is_due).select("package_id")
+
+
+def _parcel_bucket(parcels: int) -> Column:
+    serial = F.regexp_extract("package_id", "[0-9]{1,15}", 0).try_cast("long")
+    return F.pmod(F.floor(F.zeroifnull(serial) / parcels), F.lit(_BUCKETS))
 
 
 def _as_slots(scans: DataFrame) -> DataFrame:
