@@ -97,13 +97,7 @@ def test_a_trip_changes_only_to_legs_that_have_not_left(spark):
     assert_rows(arrivals, [("A", "H", at(5)), ("B", "H", at(6))])
 
 
-def test_zones_are_about_as_good_as_greedy_merging(spark, data_dir):
-    zones = dict(rows_of(queries.pricing_zone_discovery(spark, data_dir)))
-    assert zones.keys() == {city for link in sql_rows(data_dir, LINKS) for city in link[:2]}
-    assert all(zones[name] == name <= city for city, name in zones.items())
-    if not zones:
-        return
-    links = flows(data_dir, list(zones))
+def assert_nearly_as_good_as_greedy_merging(zones, links):
     shares = (links + links.T) / (2 * links.sum())
     surplus = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
     names = np.array(list(zones.values()))
@@ -119,6 +113,31 @@ def test_zones_are_about_as_good_as_greedy_merging(spark, data_dir):
     assert modularity >= 0.9 * greedy - 1e-12
 
 
+def test_zones_are_about_as_good_as_greedy_merging(spark, data_dir):
+    zones = dict(rows_of(queries.pricing_zone_discovery(spark, data_dir)))
+    assert zones.keys() == {city for link in sql_rows(data_dir, LINKS) for city in link[:2]}
+    assert all(zones[name] == name <= city for city, name in zones.items())
+    if zones:
+        assert_nearly_as_good_as_greedy_merging(zones, flows(data_dir, list(zones)))
+
+
+def random_lanes(seed):
+    draw = random.Random(seed)
+    cities = "abcdefghijklmno"[: draw.randint(6, 15)]
+    return " ".join("".join(draw.sample(cities, 2)) for _ in range(3 * len(cities)))
+
+
+# On the first network, a single search that never revisits a city gets only three quarters.
+@pytest.mark.parametrize(
+    "lanes_text", ["da ba db af bd fe fd eb fg ed be fa df ec fg da", *map(random_lanes, range(4))]
+)
+def test_zones_of_small_networks_escape_poor_local_optima(spark, lanes_text):
+    links = lanes_text.split()
+    zones = dict(rows_of(lanes.pricing_zones(*network(spark, links))))
+    counts = np.array([[links.count(a + b) for b in zones] for a in zones], float)
+    assert_nearly_as_good_as_greedy_merging(zones, counts)
+
+
 def test_a_ring_of_cliques_becomes_one_zone_each(spark):
     cliques = [[f"{group}{member}" for member in range(5)] for group in "abcde"]
     links = [link for clique in cliques for link in combinations(clique, 2)]

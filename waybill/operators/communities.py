@@ -1,14 +1,19 @@
-"""Communities of high modularity, by a parallel form of the Louvain method.
+"""Communities of high modularity, by a parallel form of the Louvain method with several starts.
 
-Nodes move to the neighbouring community that gains most; when little is left to gain, each
-community becomes one node and the same is done again (Blondel and others, 2008). Here all nodes
-choose at once, in a join. Choices can clash, so a step is kept only if modularity really rose.
+Nodes move to the neighbouring community that gains most. Then whole communities move in the same
+way (Blondel and others, 2008), then single nodes again, until neither kind of move gains. All
+nodes choose at once, in a join. Choices can clash, so a step is kept only if modularity really rose.
+
+One search can end in a poor local optimum. So several, from different starts, share the same joins
+as copies of the graph, and the best is taken.
 
 Modularity and gains are scaled by the square of the total degree. That makes them whole numbers,
 whose sums, and so the communities, don't depend on the partitioning.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -24,113 +29,156 @@ _MAX_CLASHES = 3
 
 
 @dataclass(frozen=True)
-class _Choices:
-    """Every node's place and best move. `achieved` is the gain over each node being alone."""
+class _Search:
+    """Where one search stands. `nodes` has its nodes' places and best moves, among other rows.
+
+    `achieved` is the gain over each node being alone, and `promised` that of all best moves.
+    """
 
     nodes: DataFrame
     achieved: int
     promised: int
-    best_mover: object
+    best_mover: int
+    clashes: int = 0
 
 
-def communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, starts: int = 10) -> DataFrame:
     """The `community` of each node `id`, named after its least id.
 
-    Edges have a `src`, a different `dst` and a whole-number `weight`; direction is ignored. A
-    level ends when all moves together promise less than `tolerance` of the modularity.
+    Edges have a `src`, a different `dst` and a whole-number `weight`; direction is ignored. The
+    first search starts with every node alone, the others from a few random communities.
     """
     links = edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
-    nodes = snapshot(links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree")))
-    total, squares = nodes.agg(F.sum("degree"), _exact_sum(F.pow("degree", 2))).first()
-    hint = node_state_hint(nodes)
-
-    members = nodes.select("id", F.col("id").alias("community"))
-    modularity = -int(squares)
-    while total:
-        level = _move_nodes(nodes, links, total, modularity, tolerance, hint)
-        if level.achieved == 0:
-            break
-        modularity += level.achieved
-        places = level.nodes.select("id", "community")
-        members = renamed(members, "community", places, hint)
-        nodes = level.nodes.groupBy(F.col("community").alias("id")).agg(
-            F.sum("degree").alias("degree")
+    degrees = links.groupBy(F.col("src").alias("name")).agg(F.sum("weight").alias("degree"))
+    named = snapshot(degrees.withColumn("first", F.monotonically_increasing_id() * starts))
+    total = named.agg(F.sum("degree")).first()[0]
+    if total is None:
+        return named.select(F.col("name").alias("id"), F.col("name").alias("community"))
+
+    # A node's copies have consecutive ids. Draws go by its `lot`, which no partitioning changes.
+    search = F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("search")
+    nodes = named.select("*", search).withColumns(
+        {"id": F.col("first") + F.col("search"), "lot": F.xxhash64("name", "search")}
+    )
+    hint, firsts = node_state_hint(nodes), named.select("name", "first")
+    numbered = renamed(renamed(links, "src", firsts, hint), "dst", firsts, hint).select("*", search)
+    links = snapshot(numbered.selectExpr("src + search AS src", "dst + search AS dst", "weight"))
+
+    drawn = F.pmod("lot", 2 + F.col("search") % 3) * starts + F.col("search")
+    nodes = nodes.withColumn("community", F.when(F.col("search") > 0, drawn).otherwise(F.col("id")))
+    placed = _Climber(total, starts, hint).best_places(nodes, links)
+
+    members = snapshot(placed.join(nodes.select("id", "name"), "id").select("name", "community"))
+    least = members.groupBy("community").agg(F.min("name").alias("least"))
+    return members.join(hint(least), "community").select("name", "least").toDF("id", "community")
+
+
+@dataclass(frozen=True)
+class _Climber:
+    """Improves all searches side by side. A node's or community's id modulo `starts` is its search."""
+
+    total: int
+    starts: int
+    hint: Hint
+
+    def best_places(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
+        """The nodes of the best search, once no move of a node or a community improves it."""
+        while True:
+            searches = self._climb(nodes, links, [0] * self.starts)
+            nodes, scores = self._nodes_of(searches), [search.achieved for search in searches]
+            merges = self._climb(*self._contracted(nodes, links), scores)
+            if max(score + merge.achieved for score, merge in zip(scores, merges)) == max(scores):
+                return nodes.where(self._search() == scores.index(max(scores)))
+            merged = self._nodes_of(merges).select("id", "community")
+            nodes = snapshot(renamed(nodes, "community", merged, self.hint))
+
+    def _contracted(self, nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The graph in which each community is one node, alone."""
+        places = nodes.select("id", "community")
+        between = renamed(renamed(links, "src", places, self.hint), "dst", places, self.hint)
+        summed = between.where("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        groups = nodes.groupBy("community").agg(
+            F.sum("degree").alias("degree"), F.min("lot").alias("lot")
         )
-        links = snapshot(
-            renamed(renamed(links, "src", places, hint), "dst", places, hint)
-            .where(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst")
+        return snapshot(groups.withColumn("id", F.col("community"))), snapshot(summed)
+
+    def _climb(self, nodes: DataFrame, links: DataFrame, scores: Sequence[int]) -> list[_Search]:
+        """Move nodes until the leading search has no gaining move and no other promises to lead."""
+        # A link of no weight to itself makes a node's own community one of its options.
+        options = links.union(nodes.select("id", "id", F.lit(0)))
+        with cached(options.repartition(useful_partitions(links), "src")) as options:
+            searches = self._survey(nodes, options)
+            for step in count():
+                standing = [score + own.achieved for score, own in zip(scores, searches)]
+                if all(x + own.promised <= max(standing) for x, own in zip(standing, searches)):
+                    return searches
+                target = F.when(self._moves(step, searches), F.col("best.target"))
+                moved = self._nodes_of(searches).withColumn("community", F.coalesce(target, "community"))
+                searches = list(map(_after_attempt, searches, self._survey(moved, options)))
+
+    def _moves(self, step: int, searches: Sequence[_Search]) -> Column:
+        """Which nodes make their best move in this step.
+
+        Moving to a larger community is always allowed. A lone node never moves to a smaller one,
+        and other nodes do so by the toss of a coin, so that neighbours don't just swap places.
+        Every clash halves the number of movers.
+        """
+        shares = [0.5**own.clashes if own.clashes < _MAX_CLASHES else 0.0 for own in searches]
+        share = F.get(F.lit(shares), self._search())
+        is_best = F.col("id").isin([own.best_mover for own in searches])
+        upwards = F.col("best.target_size") > F.col("size")
+        in_company = F.col("size.volume") > F.col("degree")
+        allowed = upwards | (in_company & (unit_draw(step, "coin", "lot") < 0.5)) | (share == 0)
+        return (F.col("gain") > 0) & allowed & ((unit_draw(step, "turn", "lot") < share) | is_best)
+
+    def _survey(self, nodes: DataFrame, options: DataFrame) -> list[_Search]:
+        """Find every node's best move."""
+        size = F.struct(F.sum("degree").alias("volume"), F.min("lot").alias("lot")).alias("size")
+        sizes = self.hint(nodes.groupBy("community").agg(size))
+        placed = nodes.select("id", "lot", "degree", "community").join(sizes, "community")
+        targets = placed.select("id", "community", "size").toDF("dst", "target", "target_size")
+        pulls = (
+            options.join(self.hint(targets), "dst")
+            .groupBy(F.col("src").alias("id"), "target", "target_size")
             .agg(F.sum("weight").alias("weight"))
+            .join(self.hint(placed), "id")
         )
-    members = snapshot(members)
-    return renamed(members, "community", members.groupBy("community").agg(F.min("id")), hint)
-
-
-def _move_nodes(
-    nodes: DataFrame, links: DataFrame, total: int, modularity: int, tolerance: float, hint: Hint
-) -> _Choices:
-    """Start with every node alone, and move nodes until little is left to gain."""
-    # A link of no weight to itself makes a node's own community one of its options.
-    options = links.union(nodes.select("id", "id", F.lit(0)))
-    with cached(options.repartition(useful_partitions(links), "src")) as options:
-        current = _choices(nodes.withColumn("community", F.col("id")), options, total, hint)
-        clashes = 0
-        for step in count():
-            if current.promised <= tolerance * max(0, modularity + current.achieved):
-                break
-            moves = _movers(step, clashes, current.best_mover)
-            target = F.when(moves, F.col("best.target")).otherwise(F.col("community"))
-            attempt = _choices(current.nodes.withColumn("community", target), options, total, hint)
-            if attempt.achieved > current.achieved:
-                current, clashes = attempt, max(0, clashes - 1)
-            elif clashes == _MAX_CLASHES:
-                break
-            else:
-                clashes += 1
-    return current
-
-
-def _movers(step: int, clashes: int, best_mover: object) -> Column:
-    """Which nodes make their best move in this step.
-
-    Moving to a larger community is always allowed. A lone node never moves to a smaller one, and
-    other nodes do so by the toss of a coin, so that neighbours don't just swap places. Every
-    clash halves the number of movers.
-    """
-    is_best = F.col("id") == best_mover
-    if clashes == _MAX_CLASHES:
-        return is_best
-    upwards = F.struct("best.target_volume", "best.target") > F.struct("volume", "community")
-    in_company = F.col("volume") > F.col("degree")
-    allowed = upwards | (in_company & (unit_draw(step, "coin", "id") < 0.5))
-    drawn = unit_draw(step, "turn", "id") < 0.5**clashes
-    return (F.col("gain") > 0) & allowed & (drawn | is_best)
-
-
-def _choices(nodes: DataFrame, options: DataFrame, total: int, hint: Hint) -> _Choices:
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = nodes.select("id", "degree", "community").join(hint(volumes), "community")
-    targets = placed.select("id", "community", "volume").toDF("dst", "target", "target_volume")
-    pulls = (
-        options.join(hint(targets), "dst")
-        .groupBy(F.col("src").alias("id"), "target", "target_volume")
-        .agg(F.sum("weight").alias("weight"))
-        .join(hint(placed), "id")
-    )
-    at_home = F.col("target") == F.col("community")
-    others = F.col("target_volume") - F.when(at_home, F.col("degree")).otherwise(0)
-    pull = F.col("weight") * float(total) - F.col("degree").cast("double") * others
-    option = F.struct(pull.alias("pull"), F.xxhash64("target"), "target", "target_volume")
-    chosen = snapshot(
-        pulls.groupBy(*placed.columns)
-        .agg(F.max(F.when(at_home, pull)).alias("home_pull"), F.max(option).alias("best"))
-        .withColumn("gain", 2 * (F.col("best.pull") - F.col("home_pull")))
-    )
-    achieved, promised, best = chosen.agg(
-        _exact_sum(F.col("home_pull")), _exact_sum(F.col("gain")), F.max(F.struct("gain", "id"))
-    ).first()
-    return _Choices(chosen, int(achieved), int(promised), best.id)
+        at_home = F.col("target") == F.col("community")
+        others = F.col("target_size.volume") - F.when(at_home, F.col("degree")).otherwise(0)
+        pull = F.col("weight") * float(self.total) - F.col("degree").cast("double") * others
+        option = F.struct(pull.alias("pull"), "target_size.lot", "target", "target_size")
+        chosen = snapshot(
+            pulls.groupBy(*placed.columns)
+            .agg(F.max(F.when(at_home, pull)).alias("home_pull"), F.max(option).alias("best"))
+            .withColumn("gain", 2 * (F.col("best.pull") - F.col("home_pull")))
+        )
+        figures = chosen.groupBy(self._search()).agg(
+            _exact_sum("home_pull"), _exact_sum("gain"), F.max_by("id", F.struct("gain", "lot"))
+        )
+        return [
+            _Search(chosen, int(achieved), int(promised), best_mover)
+            for _, achieved, promised, best_mover in sorted(figures.take(self.starts))
+        ]
+
+    def _nodes_of(self, searches: Sequence[_Search]) -> DataFrame:
+        """Each search's nodes from the step that it last kept."""
+        by_step: dict[DataFrame, list[int]] = {}
+        for number, search in enumerate(searches):
+            by_step.setdefault(search.nodes, []).append(number)
+        shares = [nodes.where(self._search().isin(numbers)) for nodes, numbers in by_step.items()]
+        return reduce(DataFrame.union, shares)
+
+    def _search(self) -> Column:
+        return (F.col("id") % self.starts).cast("int")
+
+
+def _after_attempt(current: _Search, attempt: _Search) -> _Search:
+    if attempt.achieved > current.achieved:
+        return replace(attempt, clashes=max(0, current.clashes - 1))
+    if current.clashes == _MAX_CLASHES:
+        return replace(current, promised=0)
+    return replace(current, clashes=current.clashes + 1)
 
 
-def _exact_sum(whole_number: Column) -> Column:
-    return F.zeroifnull(F.sum(whole_number.cast("decimal(38,0)")))
+def _exact_sum(whole_numbers: str) -> Column:
+    return F.sum(F.col(whole_numbers).cast("decimal(38,0)"))
