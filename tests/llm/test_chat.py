@@ -1,7 +1,7 @@
 """The chat turns in this module are made up for the tests."""
 
 import hashlib
-from itertools import groupby, product
+from itertools import compress, groupby, product
 from operator import itemgetter
 
 import pytest
@@ -58,7 +58,7 @@ def test_an_example_has_one_token_per_marker_and_learns_only_the_answer(spark, c
     [(text, tokens, mask)] = rows_of(examples)
     assert text == r"<s>user<|text|><\|endoftext|>?</s><s>assistant<|text|> Yes <\/s></s>"
     assert [tokens.count(chat.tokenizer.token_to_id(m)) for m in chat.template.markers] == [2] * 3
-    assert chat.tokenizer.decode([t for t, learned in zip(tokens, mask) if learned]) == r" Yes <\/s>"
+    assert chat.tokenizer.decode(list(compress(tokens, mask))) == r" Yes <\/s>"
 
 
 def test_odd_conversations_read_back_exactly(spark, chat, either_route):
@@ -72,7 +72,9 @@ def test_odd_conversations_read_back_exactly(spark, chat, either_route):
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, chat):
-    turns = frame(spark, [(1, n, ("user", "assistant")[n % 2], prose(n, 5)) for n in range(7)], TURN)
+    turns = frame(
+        spark, [(1, n, ("user", "assistant")[n % 2], prose(n, 5)) for n in range(7)], TURN
+    )
     [whole], parts = (sorted(rows_of(chat.examples(turns, most))) for most in (7, 3))
     assert [part[1:3] for part in parts] == [(0, False), (1, False), (2, False)]
     for column in (3, 4, 5):

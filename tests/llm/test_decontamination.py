@@ -27,7 +27,9 @@ def test_hashed_shingles_overlap_as_the_words_do():
     cases += ["abcdefgh" * 2 + "12345678", "abcdefgh" + "12345678" + "abcdefgh", prose(1, 60_000)]
     hashed = [set(own.tolist()) for own in shingle_sets(pa.array(cases), 5)]
     plain = [shingles(text) for text in cases]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])

@@ -35,7 +35,9 @@ def test_excess_flows_on_until_no_source_overflows(spark, volume, targets):
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark, either_route):
     names = ["", "Z", "a", "￿", "😀", None]
-    weighed = repeating_weights([5, 2, 1, 0])(frame(spark, [(n,) for n in names[::-1]], "source string"))
+    weighed = repeating_weights([5, 2, 1, 0])(
+        frame(spark, [(n,) for n in names[::-1]], "source string")
+    )
     assert_rows(weighed, zip(names, [5.0, 2.0, 1.0, 0.0, 5.0, 2.0]))
 
 
@@ -51,7 +53,9 @@ def test_the_mixed_rows_are_those_of_the_plan_on_any_partitioning(spark, either_
     assert not re.search("Python|Arrow", plan_of(mix.rows()))
 
     again = plan_mix(documents.repartition(5), weighting, volume=0.5, max_epochs=2).allotments()
-    planned = [(n,) for n, copies in rows_of(again.select("doc_id", "copies")) for _ in range(copies)]
+    planned = [
+        (n,) for n, copies in rows_of(again.select("doc_id", "copies")) for _ in range(copies)
+    ]
     assert Counter(planned) == Counter(row[:1] for row in mixed)
 
 

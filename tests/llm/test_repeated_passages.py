@@ -74,7 +74,9 @@ def test_removal_matches_comparing_all_windows(spark, either_route, window, shar
 
 def test_other_columns_pass_through(spark):
     schema = "doc_id int, text string, kept int, _id int, start int"
-    result = remove_repeats(frame(spark, [(1, "a" * 50, 0, 1, 2), (2, "a" * 50 + "b", 0, 3, 4)], schema))
+    result = remove_repeats(
+        frame(spark, [(1, "a" * 50, 0, 1, 2), (2, "a" * 50 + "b", 0, 3, 4)], schema)
+    )
     assert_rows(result.drop("text", "removed"), [(1, b"a" * 50, 1, 2), (2, b"b", 3, 4)])
 
 

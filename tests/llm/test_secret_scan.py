@@ -6,7 +6,6 @@ import re
 import string
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import sample_rows, texts
 from tests.support import assert_rows, frame, plan_of, rows_of, sample_data
@@ -68,7 +67,9 @@ def test_a_secret_that_a_pattern_found_is_not_reported_again(spark, model):
 
 
 def test_rows_and_other_columns_pass_through_without_python_or_a_shuffle(spark, model):
-    rows = frame(spark, [(None, None, "old", 1)] * 2, "doc_id int, text string, secrets string, x int")
+    rows = frame(
+        spark, [(None, None, "old", 1)] * 2, "doc_id int, text string, secrets string, x int"
+    )
     scanned = secret_scan.find_secrets(rows, model)
     assert_rows(scanned, [(None, None, [], 1)] * 2)
     assert not re.search("Python|Exchange", plan_of(scanned))

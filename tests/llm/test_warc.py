@@ -52,7 +52,8 @@ def test_equal_payloads_revisit_the_greatest_id(spark, tmp_path, either_route):
         ],
     )
     targets = dict(rows_of(records.select("record_id", "refers_to_record")))
-    assert len(targets) == len(rows) and all(targets[own] is None for own in targets.values() if own)
+    assert len(targets) == len(rows)
+    assert all(targets[own] is None for own in targets.values() if own)
 
 
 def test_small_payloads_can_be_kept_from_being_revisits(spark, tmp_path):
@@ -77,7 +78,8 @@ def test_a_record_is_read_alone_with_the_leading_dictionary(spark, tmp_path):
         assert zstandard.get_frame_parameters(own).dict_id == dictionary.dict_id() != 0
         record = zstandard.ZstdDecompressor(dictionary).decompress(own, allow_extra_data=False)
         assert record.startswith(b"WARC/1.1\r\n") and record.endswith(payload + b"\r\n\r\n")
-        with_dictionary, without = with_dictionary + length, without + len(zstandard.compress(record))
+        with_dictionary += length
+        without += len(zstandard.compress(record))
     assert with_dictionary < 0.6 * without
 
     whole = zstandard.ZstdDecompressor(dictionary).stream_reader(content, read_across_frames=True)

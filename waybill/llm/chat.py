@@ -154,12 +154,12 @@ class ChatFormat:
         counts = rows.groupBy("key").count()
         long = snapshot(counts.where(F.col("count") > max_turns).select("key"))
         in_order = F.sort_array(F.collect_list(F.struct(*fields))).alias("turns")
-        example = self._example(turns).alias("example")
+        example = self._example(turns)
 
         def formatted(own: DataFrame, part: Column, is_whole: bool) -> DataFrame:
             gathered = own.groupBy("key", part.cast("int").alias("part")).agg(in_order)
-            flagged = gathered.select("key.conv_id", "part", F.lit(is_whole).alias("is_whole"), example)
-            return flagged.select("conv_id", "part", "is_whole", "example.*")
+            encoded = gathered.withColumns({"is_whole": F.lit(is_whole), "example": example})
+            return encoded.select("key.conv_id", "part", "is_whole", "example.*")
 
         if long.isEmpty():
             return formatted(rows, F.lit(0), True)

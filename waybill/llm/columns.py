@@ -44,6 +44,7 @@ def running_sums(numbers: Column) -> Column:
         return F.transform(sums, lambda x, place: x + F.zeroifnull(F.get(sums, place - distance)))
 
     def summed(values: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values)))), values, add_earlier)
+        steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))))
+        return F.aggregate(steps, values, add_earlier)
 
     return let(numbers, summed)

@@ -104,7 +104,9 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch
 def _keyed(rows: DataFrame, id_column: str) -> DataFrame:
     """`(id, key, text)`, where the key tells apart rows whose ids are equal or null."""
     row_id, text = F.col(id_column).cast("long"), text_or_empty()
-    return rows.select(row_id.alias("id"), F.xxhash64(row_id, text).alias("key"), text.alias("text"))
+    return rows.select(
+        row_id.alias("id"), F.xxhash64(row_id, text).alias("key"), text.alias("text")
+    )
 
 
 class _PartitionIndex:

@@ -60,7 +60,9 @@ class Mix:
     def rows(self) -> DataFrame:
         """The mixed corpus: every document, with all its columns, as often as it is taken."""
         group, rule, copy = (spare_name(self._documents, x) for x in ("group", "rule", "copy"))
-        rules = self._plan.select(F.col("group").alias(group), F.struct("epochs", "cut").alias(rule))
+        rules = self._plan.select(
+            F.col("group").alias(group), F.struct("epochs", "cut").alias(rule)
+        )
         planned = lookup_join(self._documents.withColumn(group, _source_key()), rules, [group])
         repeats = F.array_repeat(F.lit(0), _copies(F.col(rule), _lot(self._seed)))
         return planned.withColumn(copy, F.explode(repeats)).drop(group, rule, copy)

@@ -104,7 +104,7 @@ def _sketch(index: HammingIndex, shingle_words: int, with_shingles: bool) -> Col
 
 
 def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One `(doc_id, signature)` per distinct set, and edges from its other documents to that one."""
+    """One `(doc_id, signature)` per distinct set, and edges to it from the other documents."""
     usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     sets = snapshot(
         usable.groupBy("digest", "signature").agg(
@@ -141,7 +141,9 @@ def _signature_clusters(distinct: DataFrame, index: HammingIndex, block_rows: in
 
     expected = distinct.count() * index.keys_per_signature
     schema = "group long, id long, centrality long"
-    meetings = shared_fingerprints(distinct, keys, expected, lambda ids, _: ids, memberships, schema)
+    meetings = shared_fingerprints(
+        distinct, keys, expected, lambda ids, _: ids, memberships, schema
+    )
     members = snapshot(meetings.join(distinct.toDF("id", "payload"), "id"))
     clusters = components(spanning_links(members, near_signatures, block_rows))
     centrality = members.groupBy("id").agg(F.sum("centrality").alias("centrality"))

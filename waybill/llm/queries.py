@@ -14,6 +14,7 @@ from waybill.llm import (
     sharding,
     warc,
 )
+from waybill.llm.columns import text_or_empty
 from waybill.llm.recipe import read_table
 from waybill.sources.storage import scratch_folder, snapshot
 
@@ -68,7 +69,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         "lang",
         "source",
         recipe.stored_bytes().alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
         F.xxhash64("text").alias("text_hash"),
     )
     sharded = sharding.assign_shards(
