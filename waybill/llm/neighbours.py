@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.arrays import ranges, runs
 from waybill.llm.cross_polytope import CrossPolytopeHash
+from waybill.llm.sampling import bounded_sample
 from waybill.operators.joins import lookup_join
 from waybill.sources.storage import snapshot
 
@@ -38,7 +39,7 @@ class VectorIndex:
         by brute force in one pass over the index.
         """
         width = self._hash.dimensions
-        sample = self._entries.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
+        sample = bounded_sample(self._entries, sample_rows, "id").toArrow()
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
