@@ -61,10 +61,8 @@ def test_the_mixed_rows_are_those_of_the_plan_on_any_partitioning(spark, either_
 
 def test_the_seed_chooses_the_partial_epoch(spark):
     documents = frame(spark, [(n, "word", "a") for n in range(40)], SOURCED)
-    takes = [
-        {row[0] for row in rows_of(plan_mix(documents, named_weights({}, 1), 0.5, seed=seed).rows())}
-        for seed in (1, 2)
-    ]
+    mixes = [plan_mix(documents, named_weights({}, 1), 0.5, seed=seed) for seed in (1, 2)]
+    takes = [{row[0] for row in rows_of(mix.rows())} for mix in mixes]
     assert len(takes[0]) == len(takes[1]) == 20 and takes[0] != takes[1]
 
 

@@ -26,6 +26,8 @@ from waybill.operators.joins import lookup_join
 from waybill.operators.ordered import OrderedGroups
 from waybill.sources.storage import snapshot
 
+Span = tuple[int, int]
+
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _BATCH_ROWS = 128
 _EXAMPLE = pa.schema(
@@ -87,7 +89,7 @@ class Renderer:
     def unescape(self, text: str) -> str:
         return self._escaped.sub(lambda match: match[0][0], text)
 
-    def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
+    def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[Span]]:
         """The text of `(role, text)` turns, and the sorted spans in it to learn from."""
         turn_start, text_start, turn_end = self._template.markers
         pieces, spans, length = [], [], 0
@@ -106,7 +108,7 @@ class Renderer:
         return list(zip(fields[1::3], fields[2::3]))
 
 
-def loss_mask(token_spans: Sequence[tuple[int, int]], spans: Sequence[tuple[int, int]]) -> np.ndarray:
+def loss_mask(token_spans: Sequence[Span], spans: Sequence[Span]) -> np.ndarray:
     """Whether each token overlaps any of some spans. Both are sorted."""
     tokens, wanted = (np.array(own, np.int64).reshape(-1, 2) for own in (token_spans, spans))
     firsts = np.searchsorted(tokens[:, 1], wanted[:, 0], "right")
