@@ -15,9 +15,10 @@ from tests.support import (
     sample_data,
     shipment,
     sql_rows,
+    write_dataset,
 )
 from waybill import equivalent_sql, schemas, settings
-from waybill.models import delay_risk, outlook, queries, segments, transit_time
+from waybill.models import convergence, delay_risk, outlook, queries, segments, transit_time
 from waybill.models.queries import CUTOFF
 from waybill.models.volume_forecast import volume_forecast
 from waybill.sources.dataset import Dataset
@@ -157,17 +158,20 @@ def test_outlook_ranges_hold_for_a_held_out_month(spark):
         FROM shipping_history h
         ASOF LEFT JOIN ({equivalent_sql.load("billing", "surcharge_validity_periods")}) p
             ON h.region = p.region AND shipped_at >= valid_from
-        WHERE date_trunc('month', shipped_at) = '{CUTOFF}' GROUP BY account_id
+        WHERE date_trunc('month', shipped_at) = '{CUTOFF}'
+          AND account_id IS NOT NULL AND shipping_cost IS NOT NULL
+        GROUP BY account_id
     """
     bills = outlook.account_outlook(data.history, data.surcharge_changes, CUTOFF).toPandas()
-    actual = bills.account_id.map(dict(sql_rows(folder, billed))).fillna(0)
+    real_bills = dict(sql_rows(folder, billed))
+    actual = bills.account_id.map(real_bills).fillna(0)
     assert 0.75 <= actual.between(bills.bill_low, bills.bill_high).mean() <= 0.95
     assert bills.bill.sum() == pytest.approx(actual.sum(), rel=0.1)
 
     bands = queries.surcharge_outlook_backtest(spark, folder).toPandas()
     covered = actual.between(bills.bill_low, bills.bill_high).sum()
-    assert bands.accounts.sum() == len(bills)
-    assert bands.actual_total.sum() == pytest.approx(actual.sum())
+    assert bands.accounts.sum() == len({*bills.account_id, *real_bills})
+    assert bands.actual_total.sum() == pytest.approx(sum(real_bills.values()))
     assert (bands.coverage * bands.accounts).sum() == pytest.approx(covered)
 
 
@@ -191,9 +195,29 @@ def test_the_outlook_covers_every_account_with_ordered_ranges(spark, data_dir):
     assert bills.notna().all(axis=None)
     assert bills.bill.between(bills.bill_low, bills.bill_high).all()
     assert bills.surcharge.between(bills.surcharge_low, bills.surcharge_high).all()
-
-
-def test_a_stray_date_does_not_move_the_coming_month(spark):
-    rows = [shipment(shipped_at=datetime(2023, 12, 9))] * 200
-    rows += [shipment(shipped_at=datetime(2099, 1, 1)), shipment(shipped_at=None)]
-    assert outlook.coming_month(frame(spark, rows, schemas.HISTORY)) == date(2024, 1, 1)
+    assert np.allclose(bills.parcels * bills.surcharge, bills.surcharge_total)
+    assert np.allclose(bills.base_total + bills.surcharge_total, bills.bill)
+    assert (bills.parcels > 0).all()
+
+
+def test_no_shipment_is_left_out_for_its_age_or_the_size_of_its_month(spark, tmp_path):
+    rows = [shipment(shipped_at=datetime(2024, 3, 9))] * 1_000
+    rows += [shipment(shipped_at=datetime(2024, 4, 2), account_id=2)]
+    rows += [shipment(shipped_at=datetime(2021, 1, 1), account_id=3, region="EU_SOUTH")]
+    folder = write_dataset(tmp_path, {"shipping_history": rows})
+    bills = queries.surcharge_outlook(spark, folder).where("parcels > 0 AND bill > 0")
+    assert_rows(
+        bills.select("account_id", "forecast_month"), [(n, date(2024, 5, 1)) for n in (1, 2, 3)]
+    )
+
+    newcomers = queries.surcharge_outlook_backtest(spark, folder).where("parcels_from IS NULL")
+    assert_rows(newcomers, [(CUTOFF, None, 1, 0.0, 20.0, 20.0, 0.0)])
+    south = queries.regional_volume_forecast(spark, folder).where("region = 'EU_SOUTH'")
+    assert sum(row[-1] for row in rows_of(south)) > 0
+
+
+@pytest.mark.parametrize("query", [queries.delay_risk_model, queries.account_segments])
+def test_a_fit_that_is_cut_short_is_an_error(spark, monkeypatch, query):
+    monkeypatch.setattr(convergence, "MAX_ITERATIONS", 1)
+    with pytest.raises(convergence.NotConverged):
+        query(spark, sample_data("sf0.001"))

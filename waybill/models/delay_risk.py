@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.shipments import has_known_status, is_delayed
-from waybill.models import features
+from waybill.models import convergence, features
 
 
 def train(history: DataFrame, folder: str) -> None:
     """Learn from the rows that have a proper status, and save the model in a folder."""
     examples = history.where(has_known_status()).withColumn("label", is_delayed().cast("double"))
-    estimator = LogisticRegression(maxIter=15, tol=1e-4)
+    estimator = LogisticRegression(maxIter=convergence.MAX_ITERATIONS, tol=1e-4)
     features.fit_and_save(examples, estimator, [0.0, 1.0], shrink=25, path=_model_path(folder))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import shipments
+from waybill.models.convergence import require_convergence
 from waybill.operators.joins import lookup_join
 from waybill.sources.storage import snapshot
 
@@ -53,6 +54,7 @@ def fit_and_save(
     effect = (F.col("surplus") - surplus) / (F.col("support") - 1)
     ridge = {estimator.regParam: _RIDGE, estimator.standardization: False}
     model = Pipeline(stages=[estimator.copy(ridge)]).fit(_with_features(training, path, effect))
+    require_convergence(model.stages[0].summary.totalIterations, estimator.getMaxIter())
     model.save(f"{path}/weights")
 
 

@@ -7,37 +7,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.billing.rate_history import rate_periods, with_rate
-from waybill.functions.time import hours, moment, month_start
+from waybill.functions.time import fading, hours, moment, month_start
 from waybill.operators.joins import lookup_join
 from waybill.sources.storage import checkpoint
 
 COVERAGE = 0.8
 
-_RATE_LOOKBACK = timedelta(days=365)
-_VOLUME_LOOKBACK = timedelta(weeks=13)
-_STRAY_MONTH_SHARE = 0.01
+_HALF_LIFE_DAYS = 45
+_FIRST_MONTH = date(1970, 1, 1)
 
 
-def coming_month(history: DataFrame) -> date:
-    """The first day of the month after the history's last. A few stray dates don't count."""
-    months = history.groupBy(month_start(F.col("shipped_at")).alias("month")).count().dropna()
-    months = checkpoint(months)
-    busiest = months.agg(F.max("count")).first()[0] or 0
-    last = months.where(F.col("count") >= _STRAY_MONTH_SHARE * busiest).agg(F.max("month"))
-    return _month_after(last.first()[0] or date.today())
+def latest_month(history: DataFrame) -> date:
+    """The first day of the month of the latest shipment; January 1970 if none has a time."""
+    return history.agg(month_start(F.max("shipped_at"))).first()[0] or _FIRST_MONTH
+
+
+def month_after(day: date) -> date:
+    """The first day of the following month."""
+    return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
 
 
 def surcharge_forecast(changes: DataFrame, month: date) -> DataFrame:
     """Each region's mean surcharge in a month, from `surcharge_low` to `surcharge_high`.
 
     The forecast is what was announced before the month, the last amount staying in force. Its
-    range is how far that rule was off for the stretches of a month in the year before.
+    range is how far that rule was off for all earlier stretches of a month.
     """
-    end = _month_after(month)
+    end = month_after(month)
     days = (end - month).days
     periods = rate_periods(changes.where(F.col("recorded_at") < moment(month)))
-    every_day = F.explode(F.sequence(F.lit(month - _RATE_LOOKBACK), F.lit(end - timedelta(1))))
-    calendar = periods.select("region").distinct().withColumn("day", every_day)
+    first_day = F.least(F.min("valid_from").cast("date"), F.lit(month))
+    every_day = F.sequence(first_day, F.lit(end - timedelta(1))).alias("day")
+    calendar = periods.groupBy("region").agg(every_day).withColumn("day", F.explode("day"))
     noons = calendar.withColumn("shipped_at", F.col("day").cast("timestamp_ntz") + hours(12))
 
     rate, day = F.col("fuel_surcharge"), F.col("day")
@@ -62,35 +63,38 @@ def surcharge_forecast(changes: DataFrame, month: date) -> DataFrame:
 def account_outlook(history: DataFrame, changes: DataFrame, month: date) -> DataFrame:
     """For each account that shipped before a month: its parcels, surcharge and bill in it.
 
-    An account is expected to ship as it did in the last quarter, at the forecast surcharges; a
-    region without announcements adds none. `surcharge` is per parcel, for the account's mix of
-    regions. The bill's range combines the surcharges' range with chance in the number and price
-    of parcels, taking their arrival as a Poisson process.
+    An account is expected to ship as it has so far, with recent shipments counting most, at the
+    forecast surcharges; a region without announcements adds none. `surcharge` is per parcel, for
+    the account's mix of regions, so `parcels * surcharge` is the `surcharge_total`. The bill's
+    range combines the surcharges' range with chance in the number and price of parcels, taking
+    their arrival as a Poisson process.
     """
     earlier = history.where(F.col("shipped_at") < moment(month))
     earlier = earlier.dropna(subset=["account_id", "shipping_cost"])
-    first_day = earlier.agg(F.min("shipped_at").cast("date")).first()[0] or date.min
-    since = max(first_day, month - _VOLUME_LOOKBACK)
-    scale = (_month_after(month) - month) / (month - since)
+    age = F.date_diff(F.lit(month), F.col("shipped_at").cast("date"))
+    days, daily = earlier.agg(F.max(age)).first()[0] or 1, 0.5 ** (1 / _HALF_LIFE_DAYS)
+    weighted_days = daily * (1 - daily**days) / (1 - daily)
+    scale = (month_after(month) - month).days / weighted_days
 
     rates = ["surcharge", "surcharge_low", "surcharge_high"]
     regional = checkpoint(surcharge_forecast(changes, month).select("region", *rates))
     shipments = lookup_join(earlier, regional, ["region"], "left").fillna(0.0, rates)
 
-    repeats = F.when(F.col("shipped_at") >= moment(since), scale).otherwise(0.0)
+    # How often each past shipment is expected to recur in the month.
+    repeats = scale * fading(age, _HALF_LIFE_DAYS)
     amount = F.col("shipping_cost") + F.col("surcharge")
     bill = F.sum(repeats * amount)
 
-    # Chance strikes twice, in the quarter and in the month. Half a parcel is added so that an
-    # account which was idle in the quarter isn't promised a bill of exactly nothing.
-    squares = F.sum(repeats * amount * amount) + scale * F.avg(amount * amount) / 2
-    by_chance = NormalDist().inv_cdf((1 + COVERAGE) / 2) * F.sqrt((1 + scale) * squares)
+    # Chance strikes twice, in the past and in the month. A fraction of a parcel is added so that
+    # an account which has long been idle isn't promised a bill of next to nothing.
+    variance = F.sum(repeats * (1 + repeats) * amount**2) + scale * F.avg(amount**2) / 3
+    by_chance = NormalDist().inv_cdf((1 + COVERAGE) / 2) * F.sqrt(variance)
     by_rates = F.sum(repeats * (F.col("surcharge_high") - F.col("surcharge")))
     margin = F.hypot(by_chance, by_rates)
     return shipments.groupBy("account_id").agg(
         F.lit(month).alias("forecast_month"),
         F.sum(repeats).alias("parcels"),
-        *[F.avg(name).alias(name) for name in rates],
+        *[(F.sum(repeats * F.col(name)) / F.sum(repeats)).alias(name) for name in rates],
         F.sum(repeats * F.col("shipping_cost")).alias("base_total"),
         F.sum(repeats * F.col("surcharge")).alias("surcharge_total"),
         bill.alias("bill"),
@@ -102,19 +106,23 @@ def account_outlook(history: DataFrame, changes: DataFrame, month: date) -> Data
 def backtest(history: DataFrame, changes: DataFrame, month: date) -> DataFrame:
     """How the outlook for a past month fared, per band of accounts by their expected parcels.
 
-    The bands start at 0, 1, 10, 100 and so on. `coverage` is the share of accounts whose bill, at
-    the surcharges that really applied, lay within its range.
+    The bands start at 0, 1, 10, 100 and so on. Accounts that were new in the month had no forecast,
+    and form the null band. `coverage` is the share of accounts whose bill, at the surcharges that
+    really applied, lay within its range.
     """
     shipped = history.where(month_start(F.col("shipped_at")) == month)
+    billable = shipped.dropna(subset=["account_id", "shipping_cost"])
+    billed = with_rate(billable, rate_periods(changes))
     amount = F.col("shipping_cost") + F.zeroifnull("fuel_surcharge")
-    bills = with_rate(shipped, rate_periods(changes)).groupBy("account_id").agg(F.sum(amount))
-    parcels, actual = F.col("parcels"), F.zeroifnull("actual")
-    band = F.when(parcels >= 1, F.pow(10, F.floor(F.log10(parcels)))).otherwise(0)
-    within_range = actual.between(F.col("bill_low"), F.col("bill_high"))
+    bills = billed.groupBy("account_id").agg(F.sum(amount).alias("actual"))
+    parcels, actual = F.col("parcels"), F.col("actual")
+    band = F.when(parcels >= 1, F.pow(10, F.floor(F.log10(parcels)))).when(parcels < 1, 0)
+    within_range = actual.between(F.col("bill_low"), F.col("bill_high")).eqNullSafe(True)
     return (
         account_outlook(history, changes, month)
-        .join(bills.toDF("account_id", "actual"), "account_id", "left")
-        .groupBy("forecast_month", band.cast("long").alias("parcels_from"))
+        .join(bills, "account_id", "full")
+        .fillna(0.0, ["bill", "actual"])
+        .groupBy(F.lit(month).alias("forecast_month"), band.cast("long").alias("parcels_from"))
         .agg(
             F.count("*").alias("accounts"),
             F.sum("bill").alias("forecast_total"),
@@ -123,7 +131,3 @@ def backtest(history: DataFrame, changes: DataFrame, month: date) -> DataFrame:
             F.avg(within_range.cast("int")).alias("coverage"),
         )
     )
-
-
-def _month_after(day: date) -> date:
-    return (day.replace(day=1) + timedelta(days=31)).replace(day=1)

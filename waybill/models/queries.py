@@ -1,6 +1,6 @@
 """The models, run on a dataset folder. They learn from before a cutoff and predict from it on."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,15 +45,20 @@ def regional_volume_forecast(
     return volume_forecast(Dataset(spark, data_dir).history, cutoff)
 
 
-def surcharge_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast next month's surcharge and each account's bill, with ranges."""
+def surcharge_outlook(spark: SparkSession, data_dir: str, month: date | None = None) -> DataFrame:
+    """Forecast next month's surcharge and each account's bill, with ranges.
+
+    `month` is any day of the month to forecast, by default the one after the latest shipment.
+    """
     data = Dataset(spark, data_dir)
-    month = outlook.coming_month(data.history)
-    return outlook.account_outlook(data.history, data.surcharge_changes, month)
+    month = month or outlook.month_after(outlook.latest_month(data.history))
+    return outlook.account_outlook(data.history, data.surcharge_changes, month.replace(day=1))
 
 
-def surcharge_outlook_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def surcharge_outlook_backtest(
+    spark: SparkSession, data_dir: str, month: date | None = None
+) -> DataFrame:
     """Forecast the last month from the ones before, and show how well the ranges held."""
     data = Dataset(spark, data_dir)
-    last_month = (outlook.coming_month(data.history) - timedelta(days=1)).replace(day=1)
-    return outlook.backtest(data.history, data.surcharge_changes, last_month)
+    month = month or outlook.latest_month(data.history)
+    return outlook.backtest(data.history, data.surcharge_changes, month.replace(day=1))

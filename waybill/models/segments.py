@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import exact_sum
 from waybill.functions.shipments import has_plausible_cost, has_plausible_weight, is_delayed
+from waybill.models import convergence
 from waybill.sources.storage import checkpoint
 
 _ACCOUNTS_PER_TASK = 200_000
@@ -48,7 +49,10 @@ def account_segments(history: DataFrame, segments: int = 4, starts: int = 4) ->
     @inheritable_thread_target(history.sparkSession)
     def fit(seed: int) -> KMeansModel:
         # Spark's block solver fails when there are fewer different points than segments.
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+        limit = convergence.MAX_ITERATIONS
+        run = KMeans(k=segments, seed=seed, maxIter=limit, tol=0.01, solver="row").fit(points)
+        convergence.require_convergence(run.summary.numIter, limit)
+        return run
 
     with ThreadPoolExecutor(starts) as pool:
         model = min(pool.map(fit, range(starts)), key=lambda run: run.summary.trainingCost)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill import domain
-from waybill.functions.time import moment
+from waybill.functions.time import fading, moment
+from waybill.sources.storage import checkpoint
 
-_LOOKBACK = timedelta(weeks=52)
 _HALF_LIFE_DAYS = 21
 
 
@@ -16,27 +16,28 @@ def volume_forecast(history: DataFrame, first_day: date, days: int = 28) -> Data
     """Each proper region's `forecast` for the days from `first_day`, beside the `actual` count.
 
     The forecast is the weekly pattern, which the regions share, times a region's own level, in
-    which recent days count most. Only earlier days are learnt from. The windows run over a
-    calendar of a year's daily counts.
+    which recent days count most. All earlier days are learnt from, and no later ones. The windows
+    run over a calendar of daily counts.
     """
-    start, end = first_day - _LOOKBACK, first_day + timedelta(days)
-    counts = (
-        history.where((F.col("shipped_at") >= moment(start)) & (F.col("shipped_at") < moment(end)))
-        .where(F.col("region").isin(*domain.REGIONS))
+    end = first_day + timedelta(days)
+    counts = checkpoint(
+        history.where((F.col("shipped_at") < moment(end)) & F.col("region").isin(*domain.REGIONS))
         .groupBy("region", F.col("shipped_at").cast("date").alias("ship_day"))
         .agg(F.count("*").alias("actual"))
     )
-    regions = history.sparkSession.tvf.explode(F.lit(list(domain.REGIONS))).toDF("region")
-    every_day = F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(1))))
-    calendar = regions.withColumn("ship_day", every_day).join(
-        counts, ["region", "ship_day"], "left"
+    every_day = F.sequence(F.least(F.min("ship_day"), F.lit(first_day)), F.lit(end - timedelta(1)))
+    calendar = (
+        counts.agg(every_day.alias("days"))
+        .select(F.explode("days").alias("ship_day"))
+        .withColumn("region", F.explode(F.lit(list(domain.REGIONS))))
+        .join(counts, ["region", "ship_day"], "left")
     )
 
     region = Window.partitionBy("region")
     in_service = F.sum("actual").over(region.orderBy("ship_day")) > 0
     seen = F.when(in_service & (F.col("ship_day") < first_day), F.col("actual"))
     age = F.date_diff(F.lit(first_day), "ship_day")
-    weight = F.when(F.col("seen").isNotNull(), F.pow(0.5, age / _HALF_LIFE_DAYS))
+    weight = F.when(F.col("seen").isNotNull(), fading(age, _HALF_LIFE_DAYS))
     level = F.try_divide(
         F.sum(weight * F.col("seen")).over(region), F.sum(weight * F.col("pattern")).over(region)
     )
