@@ -1,6 +1,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
@@ -76,6 +77,12 @@ def test_quantile_estimates_occur_and_are_close_in_rank(spark, data_dir):
         assert below <= rank + error and up_to >= rank - error
 
 
+def test_quantiles_do_not_narrow_the_scan(spark):
+    with mock.patch.object(type(spark.range(0)), "coalesce", side_effect=AssertionError):
+        plan = plan_of(queries.approx_invoice_quantiles(spark, sample_data("sf0.001")))
+    assert "Coalesce" not in plan and "percentile" not in plan
+
+
 def test_the_audit_sample_is_true_weighted_and_even(spark, data_dir):
     totals = f"""
         SELECT region, package_id, sum(total_invoice) FROM ({LINES})
@@ -120,7 +127,7 @@ def test_running_a_month_again_replaces_only_that_month(spark, lakehouse):
     december = shipment(shipped_at=datetime(2023, 12, 31, 23, 59))
     january = shipment(shipped_at=datetime(2024, 1, 1))
     store([december, january])
-    kept = f"{lakehouse.location}/statements/ship_month=2023-12-01"
+    kept = f"{lakehouse.folder_of('statements')}/ship_month=2023-12-01"
     written = file_states(kept)
 
     first = (date(2023, 12, 1), 1, 26.1)

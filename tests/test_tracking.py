@@ -1,11 +1,13 @@
 """One parcel's story, worked out by hand, as each tracking report tells it."""
 
+import re
 from datetime import date
+from itertools import groupby
 
 import pytest
 
-from tests.support import assert_rows, at, frame, scan, shipment
-from waybill import schemas
+from tests.support import LARGE_DATA_ROUTES, assert_rows, at, frame, plan_of, scan, shipment
+from waybill import schemas, settings
 from waybill.tracking import cities, deliveries, journeys
 
 
@@ -29,6 +31,17 @@ def test_the_journey(scans):
     assert_rows(journeys.journeys(scans), [("A", 7, at(1), at(80), route, at(72), True)])
 
 
+def test_a_hot_parcels_route_is_built_slice_by_slice(spark):
+    places = [None if 100 <= number < 200 else f"city {number // 3 % 5}" for number in range(400)]
+    rows = [scan(number, "A", number, city=city) for number, city in enumerate(places)]
+    with settings.overridden(spark, LARGE_DATA_ROUTES):
+        routes = journeys.journeys(frame(spark, rows, schemas.SCAN)).select("route")
+        assert re.search(
+            r"keys=\[package_id#\d+, _slice#\d+\], functions=.*collect", plan_of(routes)
+        )
+        assert_rows(routes, [(" > ".join(city for city, _ in groupby(filter(None, places))),)])
+
+
 def test_the_delay_episodes(scans):
     assert_rows(
         journeys.delay_episodes(scans),

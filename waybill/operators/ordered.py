@@ -124,6 +124,18 @@ class OrderedGroups:
             combine=lambda local, carried: carried,
         )
 
+    def aggregate(self, within: Sequence[Column], across: Sequence[Column]) -> DataFrame:
+        """A row per group, with the aggregates `within`.
+
+        A hot group gets these per slice, and `across` then makes the same columns of the slices'
+        rows, which have a `slice_no` that rises with the order.
+        """
+        whole = self._whole.groupBy(*self._keys).agg(*within)
+        if self._sliced is None:
+            return whole
+        slices = self._sliced.groupBy(*self._keys, F.col(_SLICE).alias("slice_no")).agg(*within)
+        return whole.unionByName(slices.groupBy(*self._keys).agg(*across))
+
     def _add(
         self,
         name: str,

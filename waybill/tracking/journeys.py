@@ -1,6 +1,6 @@
 """The journey of each parcel, and the stretches for which it was held up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.shipments import has_known_status, is_delayed, is_delivered
@@ -13,27 +13,43 @@ _REASON = ("city", "note")
 def journeys(scans: DataFrame) -> DataFrame:
     """One row per parcel: its scans, their time span, its `route`, delivery and delays.
 
-    Only the scans at which a parcel enters a city are gathered for the route.
+    Only the scans at which a parcel enters a city are gathered for the route. That of a hot parcel
+    is written slice by slice, and only the finished pieces of text meet.
     """
     place = F.when(F.col("city").isNotNull(), F.struct(*SCAN_ORDER, "city"))
     steps = (
         scan_sequences(scans, "city", "status")
         .with_running_max("last_place", place)
         .with_previous("before", "last_place")
-        .rows
     )
     enters = ~F.col("city").eqNullSafe(F.col("before.last_place.city"))
-    stops = F.sort_array(F.collect_list(F.when(enters, place)))
-    return steps.groupBy("package_id").agg(
-        F.count("*").alias("scans"),
-        F.min("scanned_at").alias("first_scan_at"),
-        F.max("scanned_at").alias("last_scan_at"),
-        F.when(F.count("city") > 0, F.array_join(stops["city"], " > ")).alias("route"),
-        F.min(F.when(is_delivered(), F.col("scanned_at"))).alias("delivered_at"),
-        (F.count_if(is_delayed()) > 0).alias("was_delayed"),
+    return steps.aggregate(
+        within=[
+            F.count("*").alias("scans"),
+            F.min("scanned_at").alias("first_scan_at"),
+            F.max("scanned_at").alias("last_scan_at"),
+            _route(F.when(enters, F.col("city")), *SCAN_ORDER),
+            F.min(F.when(is_delivered(), F.col("scanned_at"))).alias("delivered_at"),
+            (F.count_if(is_delayed()) > 0).alias("was_delayed"),
+        ],
+        across=[
+            F.sum("scans").alias("scans"),
+            F.min("first_scan_at").alias("first_scan_at"),
+            F.max("last_scan_at").alias("last_scan_at"),
+            _route(F.col("route"), "slice_no"),
+            F.min("delivered_at").alias("delivered_at"),
+            F.bool_or("was_delayed").alias("was_delayed"),
+        ],
     )
 
 
+def _route(stop: Column, *order: str) -> Column:
+    """Aggregate: the non-null stops joined in order; null without any."""
+    stops = F.collect_list(F.when(stop.isNotNull(), F.struct(*order, stop.alias("stop"))))
+    joined = F.array_join(F.sort_array(stops)["stop"], " > ")
+    return F.when(F.count(stop) > 0, joined).alias("route")
+
+
 def delay_episodes(scans: DataFrame) -> DataFrame:
     """One row per run of delayed scans: where and why it began, and when the parcel moved on.
 
