@@ -57,12 +57,26 @@ def test_text_is_repaired_where_that_is_possible(spark, either_route):
     assert_rows(
         repair.repaired_history(frame(spark, rows, schemas.HISTORY), cities, members),
         [
-            *[(*meant, "origin_city,destination_city,region,status")] * 2,
-            *[(*hopeless, ""), (*island, ""), (*shipment(), "region")],
+            *[(*meant, "origin_city,destination_city,region,status", "")] * 2,
+            *[(*hopeless, "", "destination_city"), (*island, "", ""), (*shipment(), "region", "")],
         ],
     )
 
 
+def test_placeholders_ties_and_far_guesses_are_left_for_review(spark):
+    listed = ["Oslo", "Hull", "Ay", "Bonn", "Bern", "Bergen", "Bergun", "Unknowe", "Rome"]
+    # The misspellings are made up for the test.
+    doubtful = [
+        shipment(destination_city=c) for c in ("NULL", "", "Born", "Bergan", "unknown", "Rom")
+    ]
+    cities = frame(spark, [(city,) for city in listed], schemas.CITY)
+    history, members = frame(spark, doubtful, schemas.HISTORY), frame(
+        spark, [], schemas.REGION_MEMBER
+    )
+    expected = [(*row, "", "destination_city") for row in doubtful]
+    assert_rows(repair.repaired_history(history, cities, members), expected)
+
+
 def test_repair_keeps_every_row_and_its_other_columns(spark, data_dir):
     kept = ["package_id", "weight_kg", "shipping_cost", "shipped_at", "account_id"]
     expected = sql_rows(data_dir, f"SELECT {', '.join(kept)} FROM shipping_history")

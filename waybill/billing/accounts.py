@@ -103,10 +103,12 @@ def correction_adjustments(history: DataFrame, feed: DataFrame, fuel_index: Data
 def region_rebilling(history: DataFrame, mapping: DataFrame, fuel_index: DataFrame) -> DataFrame:
     """Per account, the surcharges `billed_total` under a wrong region, and the `due_total`.
 
-    A region's surcharge is the sum of its index rows, as on the invoice, and zero without any.
+    A region's surcharge is the sum of its index rows, as on the invoice, and zero without any. A
+    shipment without a cost has no billable line in any region, so nothing is owed or refunded.
     """
     rates = fuel_index.groupBy("region").agg(F.sum(hundredths("fuel_surcharge")))
-    expected = with_region(history, mapping, name="expected").dropna(subset="expected")
+    billable = history.dropna(subset="shipping_cost")
+    expected = with_region(billable, mapping, name="expected").dropna(subset="expected")
     rows = expected.where(~F.equal_null("region", "expected"))
     for region, amount in (("region", "billed"), ("expected", "due")):
         rows = lookup_join(rows, rates.toDF(region, amount), [region], "left").fillna({amount: 0})

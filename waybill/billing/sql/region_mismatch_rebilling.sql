@@ -12,7 +12,7 @@ WITH city_regions AS (
     SELECT account_id, coalesce((SELECT amount FROM rates WHERE region = h.region), 0) AS billed,
            coalesce((SELECT amount FROM rates WHERE region = r.region), 0) AS due
     FROM shipping_history h JOIN city_regions r ON r.city = h.destination_city
-    WHERE h.region IS DISTINCT FROM r.region
+    WHERE h.region IS DISTINCT FROM r.region AND shipping_cost IS NOT NULL
 )
 SELECT account_id, count(*) AS rebilled, sum(billed)::DOUBLE AS billed_total,
        sum(due)::DOUBLE AS due_total, sum(due - billed)::DOUBLE AS adjustment

@@ -13,7 +13,7 @@ def suggestions(history: DataFrame, cities: DataFrame, max_distance: int = 2) ->
     """Each unlisted spelling with its `mentions`, and the nearest listed city if one is near.
 
     Names are compared by edit distance, without accents, capitals or outer spaces. Of equally
-    near cities the first by name is suggested.
+    near cities the first by name is suggested, and `is_tied` tells that there were several.
     """
     named = history.select(F.explode(F.array("origin_city", "destination_city")).alias("city"))
     unknown = checkpoint(
@@ -26,8 +26,15 @@ def suggestions(history: DataFrame, cities: DataFrame, max_distance: int = 2) ->
     nearest = (
         edit_distance_join(unknown, listed, "raw_form", "form", max_distance)
         .groupBy("raw_city")
-        .agg(F.min(F.struct("distance", "city")).alias("nearest"))
+        .agg(
+            F.min(F.struct("distance", "city")).alias("nearest"),
+            F.max(F.struct(-F.col("distance"), "city")).alias("last_of_nearest"),
+        )
     )
     return unknown.join(nearest, "raw_city", "left").select(
-        "raw_city", "mentions", F.col("nearest.city").alias("suggested_city"), "nearest.distance"
+        "raw_city",
+        "mentions",
+        F.col("nearest.city").alias("suggested_city"),
+        "nearest.distance",
+        (F.col("nearest.city") != F.col("last_of_nearest.city")).alias("is_tied"),
     )

@@ -41,7 +41,7 @@ def shipping_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the listed city that each unknown spelling means."""
     data = Dataset(spark, data_dir)
-    return city_names.suggestions(data.history, data.cities)
+    return city_names.suggestions(data.history, data.cities).drop("is_tied")
 
 
 def shipping_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:

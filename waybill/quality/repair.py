@@ -12,27 +12,45 @@ from waybill.sources.storage import snapshot
 _CITIES = ("origin_city", "destination_city")
 _REPAIRED = (*_CITIES, "region", "status")
 
+# What senders write where they know no city, in lower case.
+_PLACEHOLDERS = ("", "-", "?", "n/a", "na", "nan", "none", "null", "tbd", "unknown")
+_LETTERS_PER_EDIT = 5
+
 
 def repaired_history(history: DataFrame, cities: DataFrame, members: DataFrame) -> DataFrame:
     """Every row with its text put right, and the names of the columns that were `repaired`.
 
-    An unknown city becomes the listed city that is at most two edits away, the region becomes
-    that of the destination, and a status loses its odd case and punctuation. What can't be
-    repaired stays as it is.
+    An unknown city becomes a listed one only if that is clearly meant: no other is as near, and at
+    most one letter in five, two in all, differs. The region becomes that of the destination, and a
+    status loses its odd case and punctuation. A wrong guess would bill the wrong surcharge, so
+    every other unknown city stays as it is, and its column is named in `to_review`.
     """
     mapping = regions.region_mapping(cities, members)
-    nearest = suggestions(history, cities).select(F.col("raw_city").alias("city"), "suggested_city")
-    spellings = snapshot(nearest.dropna().join(mapping, "city", "left_anti"))
+    raw = F.trim("raw_city")
+    is_clear = (
+        ~F.col("is_tied")
+        & (F.col("distance") * _LETTERS_PER_EDIT <= F.length("suggested_city"))
+        & ~F.lower(raw).isin(*_PLACEHOLDERS)
+    )
+    verdict = F.struct(F.when(is_clear, F.col("suggested_city")).alias("meant"))
+    unlisted = suggestions(history, cities).select(F.col("raw_city").alias("city"), verdict)
+    spellings = snapshot(unlisted.toDF("city", "unknown").join(mapping, "city", "left_anti"))
 
-    rows = history.withColumn("reported", F.struct(*_REPAIRED))
+    rows = history.withColumns({"reported": F.struct(*_REPAIRED), "doubts": F.array()})
     for name in _CITIES:
-        rows = lookup_join(rows, spellings.toDF(name, "meant"), [name], "left")
-        rows = rows.withColumn(name, F.coalesce("meant", name)).drop("meant")
+        rows = lookup_join(rows, spellings.withColumnRenamed("city", name), [name], "left")
+        doubt = F.when(F.col("unknown").isNotNull() & F.col("unknown.meant").isNull(), name)
+        rows = rows.withColumn("doubts", F.array_append("doubts", doubt))
+        rows = rows.withColumn(name, F.coalesce("unknown.meant", name)).drop("unknown")
     rows = regions.with_region(rows, mapping, name="expected").withColumns(
         {"region": F.coalesce("expected", "region"), "status": _proper_status(F.col("status"))}
     )
     changes = [F.when(~F.equal_null(name, f"reported.{name}"), name) for name in _REPAIRED]
-    return rows.select(*history.columns, F.concat_ws(",", *changes).alias("repaired"))
+    return rows.select(
+        *history.columns,
+        F.concat_ws(",", *changes).alias("repaired"),
+        F.array_join("doubts", ",").alias("to_review"),
+    )
 
 
 def _proper_status(status: Column) -> Column:
