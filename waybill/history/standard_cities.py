@@ -7,24 +7,89 @@ from waybill import domain, schemas
 # The served cities of each pricing region. The regions are commercial, not geographic.
 _CITIES = {
     domain.WEST: (
-        "Amsterdam, Antwerp, Basel, Berlin, Birmingham, Brussels, Cologne, Cork, Dublin, "
-        "Edinburgh, Frankfurt, Geneva, Hamburg, London, Luxembourg City, Lyon, Manchester, "
-        "Marseille, Munich, Paris, Rotterdam, Vienna, Zurich"
+        "Amsterdam",
+        "Antwerp",
+        "Basel",
+        "Berlin",
+        "Birmingham",
+        "Brussels",
+        "Cologne",
+        "Cork",
+        "Dublin",
+        "Edinburgh",
+        "Frankfurt",
+        "Geneva",
+        "Hamburg",
+        "London",
+        "Luxembourg City",
+        "Lyon",
+        "Manchester",
+        "Marseille",
+        "Munich",
+        "Paris",
+        "Rotterdam",
+        "Vienna",
+        "Zurich",
     ),
     domain.SOUTH: (
-        "Athens, Barcelona, Florence, Lisbon, Madrid, Milan, Naples, Porto, Rome, Seville, "
-        "Thessaloniki, Turin, Valencia"
+        "Athens",
+        "Barcelona",
+        "Florence",
+        "Lisbon",
+        "Madrid",
+        "Milan",
+        "Naples",
+        "Porto",
+        "Rome",
+        "Seville",
+        "Thessaloniki",
+        "Turin",
+        "Valencia",
     ),
     domain.NORTH: (
-        "Aarhus, Ankara, Belgrade, Bergen, Bratislava, Brno, Bucharest, Budapest, Cluj-Napoca, "
-        "Copenhagen, Debrecen, Gdańsk, Gothenburg, Helsinki, Istanbul, Izmir, Kaunas, Košice, "
-        "Kraków, Ljubljana, Novi Sad, Oslo, Plovdiv, Podgorica, Prague, Riga, Sarajevo, Skopje, "
-        "Sofia, Split, Stockholm, Tallinn, Tampere, Tartu, Tirana, Vilnius, Warsaw, Zagreb"
+        "Aarhus",
+        "Ankara",
+        "Belgrade",
+        "Bergen",
+        "Bratislava",
+        "Brno",
+        "Bucharest",
+        "Budapest",
+        "Cluj-Napoca",
+        "Copenhagen",
+        "Debrecen",
+        "Gdańsk",
+        "Gothenburg",
+        "Helsinki",
+        "Istanbul",
+        "Izmir",
+        "Kaunas",
+        "Košice",
+        "Kraków",
+        "Ljubljana",
+        "Novi Sad",
+        "Oslo",
+        "Plovdiv",
+        "Podgorica",
+        "Prague",
+        "Riga",
+        "Sarajevo",
+        "Skopje",
+        "Sofia",
+        "Split",
+        "Stockholm",
+        "Tallinn",
+        "Tampere",
+        "Tartu",
+        "Tirana",
+        "Vilnius",
+        "Warsaw",
+        "Zagreb",
     ),
 }
 
 
 def standard_cities(spark: SparkSession) -> DataFrame:
     """`city` and `region` of the standard network; serves as city list and as region members."""
-    rows = [(city, region) for region, names in _CITIES.items() for city in names.split(", ")]
+    rows = [(city, region) for region, names in _CITIES.items() for city in names]
     return spark.createDataFrame(rows, schemas.REGION_MEMBER)
