@@ -1,7 +1,10 @@
+from dataclasses import astuple
+
 import pytest
 
-from tests.support import frame, sample_data, shipment
+from tests.support import file_states, frame, sample_data, shipment
 from waybill import schemas
+from waybill.billing.closing import Sources
 from waybill.cli import main
 from waybill.registry import named_queries
 
@@ -15,6 +18,17 @@ def test_generated_shipments_are_ingested_and_invoiced(spark, tmp_path, capsys):
     main(["invoices", *database])
     assert "total_invoice" in capsys.readouterr().out
 
+    written = file_states(tmp_path / "lake")
+    spark.sql("DROP TABLE shipping.shipping")
+    main(["delays", "--location", f"{tmp_path}/lake"])
+    volumes = [int(line.split("|")[2]) for line in capsys.readouterr().out.splitlines()[3:23]]
+    assert volumes == sorted(volumes, reverse=True)
+    main(["regions", *database])
+    assert capsys.readouterr().out.count("EU_") == 3
+    assert file_states(tmp_path / "lake") == written
+    with pytest.raises(LookupError, match="absent"):
+        main(["delays", "--table", "absent"])
+
     joined = "spark_catalog.shipping.shipping JOIN fuel_prices.public.fuel_index USING (region)"
     assert spark.sql(f"SELECT * FROM {joined}").count() == 500
 
@@ -47,7 +61,11 @@ def test_an_unknown_format_is_refused(tmp_path):
 def test_the_stored_jobs_can_be_run_twice(spark, tmp_path, capsys):
     data = ["--data", sample_data("sf0.001")]
     lake = ["--schema", "billing", "--location", f"{tmp_path}/lake"]
+    main(["store", *data, *lake, *astuple(Sources())])
     for command, again in [
+        (["close", *lake, "--totals", "closed"], []),
+        (["credit-late", *data, *lake, "--hours", "48", "--share", "0.5"], []),
+        (["versions", *data, "--folder", f"{tmp_path}/versions", "--as-of", "2024-02-01"], []),
         (["statements", *data, *lake], ["--month", "2024-02-10"]),
         (["export-areas", *data, "--output", f"{tmp_path}/areas"], ["--area", "EU_WEST"]),
         (["update-history", *data, "--folder", f"{tmp_path}/history"], []),

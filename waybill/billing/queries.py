@@ -1,8 +1,10 @@
 """The billing jobs, run on a dataset folder."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.billing import accounts, impact, invoices, rate_history, sampling
+from waybill.billing import accounts, closing, credits, impact, invoices, rate_history, sampling
 from waybill.billing.federation import SurchargeTable
 from waybill.history.regions import region_mapping
 from waybill.sources.catalog import Lakehouse
@@ -115,3 +117,18 @@ def surcharge_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each month's change in a region's surcharge bill into volume and rates."""
     data = Dataset(spark, data_dir)
     return rate_history.monthly_change_effects(data.history, data.surcharge_changes)
+
+
+def late_delivery_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each account's monthly credit for parcels that missed the 72-hour promise."""
+    data = Dataset(spark, data_dir)
+    refunds = credits.late_delivery_credits(data.history, data.scans, data.fuel_index)
+    return Lakehouse.scratch(spark).replace("late_delivery_credits", refunds)
+
+
+def billing_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the corrections, bill or hold each parcel once, and publish the monthly totals."""
+    data, lakehouse = Dataset(spark, data_dir), Lakehouse.scratch(spark)
+    for table in astuple(closing.Sources()):
+        lakehouse.attach(table, data.path_of(table))
+    return closing.close_books(lakehouse)

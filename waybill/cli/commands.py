@@ -2,11 +2,14 @@
 
 import os
 from argparse import Namespace
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill import schemas
 from waybill.billing.accounts import monthly_statements, store_statements
+from waybill.billing.closing import Sources, Targets, close_books
+from waybill.billing.credits import late_delivery_credits
 from waybill.billing.federation import SurchargeTable
 from waybill.billing.invoices import standard_fuel_index
 from waybill.history import residency
@@ -15,9 +18,11 @@ from waybill.history.generate import cyclic_shipments, seeded_history
 from waybill.history.regions import region_mapping
 from waybill.history.standard_cities import standard_cities
 from waybill.history.stored import StoredHistory
+from waybill.history.versions import VersionedHistory
 from waybill.ingest.load import IncrementalLoad, load_and_report_delays
 from waybill.plans.full_run import FullRun
 from waybill.registry import named_queries
+from waybill.reports.stored import StoredShipments
 from waybill.sources import files
 from waybill.sources.catalog import Lakehouse
 from waybill.sources.database import Database
@@ -99,6 +104,50 @@ def invoices(spark: SparkSession, args: Namespace) -> DataFrame:
     return _surcharges(spark, args).invoices(_lakehouse(spark, args).read(args.table))
 
 
+def delays(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the delayed shipments of each origin in a stored table, busiest first."""
+    return StoredShipments(_lakehouse(spark, args), args.table).delays()
+
+
+def regions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show each region's invoice totals for a stored table, at the database's surcharges."""
+    stored = StoredShipments(_lakehouse(spark, args), args.table)
+    return stored.regional_totals(_surcharges(spark, args))
+
+
+def store(spark: SparkSession, args: Namespace) -> None:
+    """Store tables of a dataset folder in the lakehouse, under their own names."""
+    for table in args.tables:
+        _lakehouse(spark, args).replace(table, Dataset(spark, args.data).table(table))
+
+
+def close(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Close the books on stored tables: bill or hold each parcel, and show the monthly totals."""
+    sources, targets = (
+        kind(*[getattr(args, field.name) for field in fields(kind)]) for kind in (Sources, Targets)
+    )
+    return close_books(_lakehouse(spark, args), sources, targets)
+
+
+def credit_late(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store each account's monthly credit for parcels that missed the delivery promise."""
+    data = Dataset(spark, args.data)
+    rows = late_delivery_credits(data.history, data.scans, data.fuel_index, args.hours, args.share)
+    return _lakehouse(spark, args).replace(args.table, rows)
+
+
+def versions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a dataset's corrections to the shipment versions, or show the history at a moment."""
+    stored = VersionedHistory(spark, args.folder)
+    if args.data:
+        data = Dataset(spark, args.data)
+        if not stored.exists():
+            stored.load(data.history)
+        stored.apply_corrections(data.corrections)
+        stored.compact()
+    return stored.as_of(args.as_of) if args.as_of else stored.read()
+
+
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or resume the whole flow, from accepted parcels to the reports."""
     data, lakehouse = Dataset(spark, args.data), _lakehouse(spark, args)
@@ -166,7 +215,10 @@ def _watch(job: StreamJob, args: Namespace, schema_by_folder: dict[str, str]) ->
         arriving_files(job.spark, folder, schema, args.max_batch_bytes)
         for folder, schema in schema_by_folder.items()
     ]
-    job.start(*streams, every=args.every).awaitTermination()
+    if args.every:
+        job.start(*streams, every=args.every).awaitTermination()
+    else:
+        job.catch_up(*streams)
     return job.read()
 
 

@@ -2,8 +2,11 @@
 
 import argparse
 from collections.abc import Callable
-from datetime import date
+from dataclasses import fields
+from datetime import date, datetime
 
+from waybill import schemas
+from waybill.billing import closing
 from waybill.billing.federation import SurchargeTable
 from waybill.cli import commands
 from waybill.history.residency import AREAS
@@ -11,6 +14,7 @@ from waybill.registry import named_queries
 from waybill.sources import files
 from waybill.sources.catalog import Lakehouse
 from waybill.sources.database import Database
+from waybill.tracking.deliveries import PROMISED_HOURS
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -48,6 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.ingest_new, _landing_options, _progress_options)
     add(commands.publish, _database_options).add_argument("--data", help="dataset folder")
     add(commands.invoices, _lakehouse_options, _database_options)
+    add(commands.delays, _lakehouse_options)
+    add(commands.regions, _lakehouse_options, _database_options)
     add(commands.run, _data_options, _progress_options, _lakehouse_options, _database_options)
     add(commands.update_history, _data_options, _progress_options)
 
@@ -55,6 +61,23 @@ def build_parser() -> argparse.ArgumentParser:
     statements.add_argument("--month", type=date.fromisoformat, help="a day of the month to redo")
     statements.set_defaults(table="statements")
 
+    store = add(commands.store, _data_options, _schema_options)
+    store.add_argument("tables", nargs="+", choices=schemas.TABLES, metavar="table")
+
+    close = add(commands.close, _schema_options)
+    for table in fields(closing.Sources) + fields(closing.Targets):
+        option = f"--{table.name.replace('_', '-')}"
+        close.add_argument(option, default=table.default, help="table name (%(default)s)")
+
+    credit = add(commands.credit_late, _data_options, _lakehouse_options)
+    credit.add_argument("--hours", type=int, default=PROMISED_HOURS, help="the promised hours")
+    credit.add_argument("--share", type=float, default=1.0, help="share of the base rate to refund")
+    credit.set_defaults(table="late_delivery_credits")
+
+    versions = add(commands.versions, _progress_options)
+    versions.add_argument("--data", help="dataset folder")
+    versions.add_argument("--as-of", type=datetime.fromisoformat, help="a moment, in UTC")
+
     areas = add(commands.export_areas, _data_options)
     areas.add_argument("--output", required=True, help="folder of the export")
     areas.add_argument("--area", choices=AREAS, help="the only area to export")
@@ -93,9 +116,13 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
 
 
 def _lakehouse_options(options: argparse.ArgumentParser) -> None:
+    _schema_options(options)
+    options.add_argument("--table", default="shipping")
+
+
+def _schema_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--catalog", default=Lakehouse.catalog)
     options.add_argument("--schema", default=Lakehouse.schema)
-    options.add_argument("--table", default="shipping")
     options.add_argument("--location", help="storage location of the schema")
     options.add_argument("--provider", default=Lakehouse.provider, help="table format")
 

@@ -7,6 +7,7 @@ from waybill import schemas
 from waybill.functions.time import epoch_micros
 from waybill.history import build, combine, deduplicate, generate, regions, residency
 from waybill.history.stored import StoredHistory
+from waybill.history.versions import VersionedHistory
 from waybill.operators.batches import in_batches
 from waybill.sources import files
 from waybill.sources.catalog import Lakehouse
@@ -75,6 +76,17 @@ def shipping_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
+def shipment_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each shipment with its period of validity, batch by batch."""
+    data = Dataset(spark, data_dir)
+    versions = VersionedHistory(spark, scratch_folder(spark, "history"))
+    versions.load(data.history)
+    for batch in in_batches(data.corrections, F.col("correction_id"), 2):
+        versions.apply_corrections(batch)
+    versions.compact()
+    return versions.read()
+
+
 def status_update_from_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history and bring its statuses up to date from the tracking scans."""
     data = Dataset(spark, data_dir)

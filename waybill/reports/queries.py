@@ -1,9 +1,13 @@
 """The operational reports, run on a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waybill.billing.federation import SurchargeTable
 from waybill.reports import costs, delays, traffic
+from waybill.reports.stored import StoredShipments
 from waybill.sources.catalog import Lakehouse
+from waybill.sources.database import Database
 from waybill.sources.dataset import Dataset
 
 
@@ -51,3 +55,18 @@ def approx_parcels_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per city and month, and estimate distinct parcels from those."""
     sketches = traffic.parcel_sketches(Dataset(spark, data_dir).scans)
     return traffic.distinct_parcels(Lakehouse.scratch(spark).replace("parcel_sketches", sketches))
+
+
+def stored_table_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history and the surcharges once, then report delays and regional totals on them."""
+    data, stored = Dataset(spark, data_dir), StoredShipments(Lakehouse.scratch(spark))
+    surcharges = SurchargeTable(Database.scratch(spark).attach(spark))
+    stored.lakehouse.replace(stored.table, data.history)
+    surcharges.publish(data.fuel_index)
+
+    def section(name: str, report: DataFrame) -> DataFrame:
+        common = {"origin_city": "group_name", "region": "group_name", "volume": "parcels"}
+        return report.withColumnsRenamed(common).select(F.lit(name).alias("report"), "*")
+
+    regions = section("regions", stored.regional_totals(surcharges))
+    return section("delays", stored.delays()).unionByName(regions, allowMissingColumns=True)

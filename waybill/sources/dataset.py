@@ -12,9 +12,11 @@ class Dataset:
         self._spark = spark
         self._folder = folder
 
+    def path_of(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        reader = self._spark.read.schema(schemas.TABLES[name])
-        return reader.parquet(f"{self._folder}/{name}.parquet")
+        return self._spark.read.schema(schemas.TABLES[name]).parquet(self.path_of(name))
 
     @property
     def history(self) -> DataFrame:
