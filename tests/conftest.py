@@ -62,3 +62,9 @@ def either_route(request, spark):
 @pytest.fixture
 def lakehouse(spark):
     return Lakehouse.scratch(spark)
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """A function that runs a query on a dataset of just the given tables."""
+    return lambda query, **tables: query(spark, write_dataset(tmp_path / "dataset", tables))

@@ -43,7 +43,11 @@ _SQL_TYPES = {
 
 
 def sample_data(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(
+            f"Set TEST_DATA_DIR to the folder that holds the dataset {scale}", pytrace=False
+        )
+    return os.path.join(folder, scale)
 
 
 def at(hours: float | None) -> datetime | None:
@@ -58,6 +62,11 @@ def shipment(package_id: str = "PKG-000001", **values) -> tuple:
     return tuple({**row, **values}.values())
 
 
+def correction(correction_id: int, kind: str, hour: float, package_id: str, **values) -> tuple:
+    """A row of the change feed, made some hours from `START`."""
+    return (correction_id, kind, at(hour), *shipment(package_id, **values))
+
+
 def scan(scan_id, package_id, hour, status="In-Transit", city="Oslo", received=None, note=None):
     """A scan row, with its times in hours from `START`."""
     return (scan_id, package_id, city, status, at(hour), at(received or hour or 0), note)

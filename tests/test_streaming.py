@@ -143,7 +143,9 @@ def test_a_batch_reads_nothing_of_parcels_that_neither_move_nor_fall_due(spark,
 def test_the_latest_scan_by_its_own_time_gives_the_current_status(spark, scans, folder):
     job, newest = CurrentStatus(spark, folder), scan(5, "A", 9, "Delivered", city=None)
     job.catch_up(scans.receive([newest, scan(4, "A", 9, "Delayed"), scan(6, "A", 10, "delayed")]))
-    job.catch_up(scans.receive([newest, scan(7, "A", 1, "Delayed", received=99), scan(8, "B", None)]))
+    job.catch_up(
+        scans.receive([newest, scan(7, "A", 1, "Delayed", received=99), scan(8, "B", None)])
+    )
     assert_rows(job.read(), [("A", "Delivered", None, at(9), 3, 2)])
 
 
