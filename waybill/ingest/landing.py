@@ -1,8 +1,8 @@
 """The landing folder, and the numbered lines of the deliveries in it.
 
 A delivery is a UTF-8 text file, known by its path within the folder. A large one may instead come
-in pieces of consecutive lines, each in a folder `delivery=<digest of the name>/first_line=<number>`;
-the table `_names` then holds the name, which may be any text. Files whose names begin with `.` or
+in pieces of consecutive lines, each in a folder `delivery=<name's digest>/first_line=<number>`.
+The folder `_names` then holds the name, which may be any text. Files whose names begin with `.` or
 `_` are ignored, so an upload can hide until it is complete.
 """
 
@@ -93,10 +93,9 @@ class LandingFolder:
             .withColumn("accepted", F.bool_or(is_proper).over(Window.partitionBy("file_name")))
         )
         line_no = F.col("first_line") + F.col("place") - F.col("start")
-        return CheckedLines(
-            lines.join(broadcast_if_small(blocks), ["path", "block"]).withColumn("line_no", line_no),
-            blocks.groupBy("file_name", "accepted").agg(F.sum("lines").alias("line_count")),
-        )
+        placed = lines.join(broadcast_if_small(blocks), ["path", "block"])
+        files = blocks.groupBy("file_name", "accepted").agg(F.sum("lines").alias("line_count"))
+        return CheckedLines(placed.withColumn("line_no", line_no), files)
 
     def _with_delivery(self, files: DataFrame) -> DataFrame:
         """Add the `file_name` of the delivery that each `path` belongs to, and its `first_line`."""

@@ -78,6 +78,7 @@ class CheckedLines:
 
     def rejected(self) -> DataFrame:
         """The bad lines, unchanged, with their place and `reason`."""
-        reason = F.when(~F.col("accepted"), "bad_header").when(F.col("line_no") != 1, F.col("fault"))
+        is_past_header = F.col("line_no") != 1
+        reason = F.when(~F.col("accepted"), "bad_header").when(is_past_header, F.col("fault"))
         explained = self.lines.select("file_name", "line_no", reason.alias("reason"), "line_text")
         return explained.where(F.col("reason").isNotNull())

@@ -2,7 +2,7 @@
 
 Nodes move to the neighbouring community that gains most. Then whole communities move in the same
 way (Blondel and others, 2008), then single nodes again, until neither kind of move gains. All
-nodes choose at once, in a join. Choices can clash, so a step is kept only if modularity really rose.
+nodes choose at once, in a join. Choices can clash, so a step is kept only if modularity rose.
 
 One search can end in a poor local optimum. So several, from different starts, share the same joins
 as copies of the graph, and the best is taken.
@@ -75,7 +75,7 @@ def communities(edges: DataFrame, starts: int = 10) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Climber:
-    """Improves all searches side by side. A node's or community's id modulo `starts` is its search."""
+    """Improves all searches side by side. Any id modulo `starts` is the number of its search."""
 
     total: int
     starts: int
@@ -96,7 +96,8 @@ class _Climber:
         """The graph in which each community is one node, alone."""
         places = nodes.select("id", "community")
         between = renamed(renamed(links, "src", places, self.hint), "dst", places, self.hint)
-        summed = between.where("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        pairs = between.where(F.col("src") != F.col("dst")).groupBy("src", "dst")
+        summed = pairs.agg(F.sum("weight").alias("weight"))
         groups = nodes.groupBy("community").agg(
             F.sum("degree").alias("degree"), F.min("lot").alias("lot")
         )
@@ -112,8 +113,9 @@ class _Climber:
                 standing = [score + own.achieved for score, own in zip(scores, searches)]
                 if all(x + own.promised <= max(standing) for x, own in zip(standing, searches)):
                     return searches
-                target = F.when(self._moves(step, searches), F.col("best.target"))
-                moved = self._nodes_of(searches).withColumn("community", F.coalesce(target, "community"))
+                moves = self._moves(step, searches)
+                target = F.when(moves, F.col("best.target")).otherwise(F.col("community"))
+                moved = self._nodes_of(searches).withColumn("community", target)
                 searches = list(map(_after_attempt, searches, self._survey(moved, options)))
 
     def _moves(self, step: int, searches: Sequence[_Search]) -> Column:

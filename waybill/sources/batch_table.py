@@ -120,10 +120,10 @@ class BatchTable:
 
     def _retire_markers(self) -> None:
         """Set the markers of superseded folders aside, so that readers list only a few."""
+        current, retired = f"{self._folder}/_committed", f"{self._folder}/_superseded"
         for span in set(self._committed()) - set(self._live()):
-            storage.make_folder(self._spark, f"{self._folder}/_superseded")
-            old, new = (f"{self._folder}/{kind}/{span.name}" for kind in ("_committed", "_superseded"))
-            storage.move(self._spark, old, new)
+            storage.make_folder(self._spark, retired)
+            storage.move(self._spark, f"{current}/{span.name}", f"{retired}/{span.name}")
 
     def _rewrite(self, spans: Sequence[_Span]) -> None:
         if len(spans) > 1:
@@ -156,7 +156,8 @@ class BatchTable:
             fields = StructType.fromDDL(self._stored_schema)
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
             return self._spark.range(1).select(*nulls).limit(0)
-        return self._spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self._spark.read.schema(self._stored_schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _committed(self) -> list[_Span]:
         return self._marked("_committed")

@@ -84,7 +84,8 @@ class Lakehouse:
         if self.spark.catalog.tableExists(self.name_of(table)):
             return True
         folder = self.folder_of(table)
-        if folder is None or all(name[0] in "._" for name in storage.list_names(self.spark, folder)):
+        entries = storage.list_names(self.spark, folder) if folder else []
+        if all(name.startswith((".", "_")) for name in entries):
             return False
         self.attach(table, folder)
         return True
@@ -156,9 +157,9 @@ class Lakehouse:
         """The folder of all versions of a Parquet table."""
         if self.provider != _PLAIN_FORMAT:
             return None
-        catalog, schema, location = self.spark.catalog, quoted(self.catalog, self.schema), self.location
-        if not location and catalog.databaseExists(schema):
-            location = catalog.getDatabase(schema).locationUri
+        schema, location = quoted(self.catalog, self.schema), self.location
+        if not location and self.spark.catalog.databaseExists(schema):
+            location = self.spark.catalog.getDatabase(schema).locationUri
         return storage.qualified(self.spark, f"{location}/{table}") if location else None
 
     def _point_at(self, draft: Draft) -> None:

@@ -30,7 +30,9 @@ class DelayBursts(StreamJob):
         super().__init__(spark, folder)
         self._delays = EventLog(spark, f"{folder}/delays", _DELAY, "scanned_at", ["scan_id"])
         last_day = epoch_day(F.col("ended_at"))
-        self.bursts = KeyedTable(spark, f"{folder}/bursts", _BURST, ["city", "started_at"], last_day)
+        self.bursts = KeyedTable(
+            spark, f"{folder}/bursts", _BURST, ["city", "started_at"], last_day
+        )
 
     def prepare(self, scans: DataFrame) -> DataFrame:
         delays = scans.where(is_delayed()).dropna(subset=["city", "scanned_at"])

@@ -71,7 +71,8 @@ class UnpricedShipments:
 
     def bill(self, fuel_index: DataFrame) -> None:
         """Invoice the waiting shipments of the regions that the index has now."""
-        lines = _invoice_lines(self._waiting(self._held.parts_of(fuel_index)), fuel_index, "held_in")
+        waiting = self._waiting(self._held.parts_of(fuel_index))
+        lines = _invoice_lines(waiting, fuel_index, "held_in")
         if not lines.isEmpty():
             self._billed.commit(self._billed.next_batch_id(), lines)
 
@@ -83,7 +84,8 @@ class UnpricedShipments:
         return self._billed.read().drop("held_in")
 
     def _waiting(self, parts: Parts = None) -> DataFrame:
-        billed = self._billed.read(parts=parts).groupBy("region").agg(F.max("held_in").alias("up_to"))
+        regions = self._billed.read(parts=parts).groupBy("region")
+        billed = regions.agg(F.max("held_in").alias("up_to"))
         is_billed = F.col("held_in") <= F.col("up_to")
         held = self._held.read(parts=parts)
         return lookup_join(held, billed, ["region"], "left_anti", condition=is_billed)
@@ -165,4 +167,6 @@ class LiveRepricing(StreamJob):
 
 def _invoice_lines(shipments: DataFrame, fuel_index: DataFrame, *kept: str) -> DataFrame:
     lines = lookup_join(shipments, fuel_index, ["region"])
-    return lines.select("package_id", "account_id", "region", "shipped_at", *invoice_amounts(), *kept)
+    return lines.select(
+        "package_id", "account_id", "region", "shipped_at", *invoice_amounts(), *kept
+    )

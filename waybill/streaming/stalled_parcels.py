@@ -49,7 +49,9 @@ class StalledParcels(StreamJob):
         bucket, day = _parcel_bucket(bucket_parcels), epoch_day(F.col("scanned_at"))
         self._slots = BatchTable(spark, f"{folder}/slots", _SLOT, partition=bucket)
         self._waiting = BatchTable(spark, f"{folder}/waiting", _WAITING, partition=day)
-        self._clock = BatchTable(spark, f"{folder}/clock", "before timestamp_ntz, now timestamp_ntz")
+        self._clock = BatchTable(
+            spark, f"{folder}/clock", "before timestamp_ntz, now timestamp_ntz"
+        )
         self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT, ["scan_id"], bucket)
 
     def prepare(self, scans: DataFrame) -> DataFrame:
