@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.draws import unit_draw
 from waybill.llm.arrays import flat_bytes, row_slices
 from waybill.llm.columns import text_or_empty
 from waybill.operators.joins import lookup_join
@@ -61,25 +62,25 @@ def train(
 
     The sample is made of excerpts of distinct texts, drawn by a hash of the text alone. It has at
     most `language_bytes` per language and `model_bytes` in all; a byte takes at most 36 bytes in
-    the broadcast model. Rows without a language or without a letter teach nothing.
+    the broadcast model, and in a task up to eight for each different byte of its language. Rows
+    without a language or without a letter teach nothing.
     """
     text = text_or_empty()
     usable = labelled.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
-        F.col("lang").cast("string"), text.alias("text"), F.xxhash64(text).alias("lot")
+        F.col("lang").cast("string"), text.alias("text"), unit_draw(0, "sample", text).alias("lot")
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    lots = usable.select("lang", "lot").distinct().withColumn("rank", rank)
-    drawn = snapshot(lots.where(F.col("rank") <= 4 * language_bytes // _EXCERPT_CHARS + 1))
-    share = min(language_bytes, model_bytes // max(1, drawn.where("rank = 1").count()))
+    sizes = snapshot(usable.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts")))
+    share = min(language_bytes, model_bytes // max(1, sizes.count()))
     if share < 2:
         raise ValueError(f"model_bytes={model_bytes} is too little for so many languages")
 
-    start = F.pmod("lot", F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpt = F.substr("text", start.cast("int"), F.lit(_EXCERPT_CHARS)).alias("excerpt")
-    excerpts = lookup_join(usable, drawn, ["lang", "lot"]).select("lang", "rank", excerpt)
+    wanted = 4 * (share // _EXCERPT_CHARS + 8)
+    drawn = lookup_join(usable, sizes, ["lang"]).where(F.col("lot") * F.col("texts") < wanted)
+    start = F.pmod(F.hash("lot"), F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
+    excerpts = drawn.withColumn("text", F.substr("text", start, F.lit(_EXCERPT_CHARS)))
 
     def build(sample: pa.Table) -> pa.Table:
-        reference = normalise(sample.sort_by("rank")["excerpt"].combine_chunks())[0][:share]
+        reference = normalise(sample.sort_by("lot")["text"].combine_chunks())[0][:share]
         edges = suffix_automaton(reference.tobytes()).tobytes()
         return pa.table({"lang": sample["lang"][:1], "length": [len(reference)], "edges": [edges]})
 
