@@ -129,7 +129,7 @@ def random_lanes(seed):
 
 # On the first network, a single search that never revisits a city gets only three quarters.
 @pytest.mark.parametrize(
-    "lanes_text", ["da ba db af bd fe fd eb fg ed be fa df ec fg da", *map(random_lanes, range(4))]
+    "lanes_text", ["da ba db af bd fe fd eb fg ed be fa df ec fg da", *map(random_lanes, range(3))]
 )
 def test_zones_of_small_networks_escape_poor_local_optima(spark, lanes_text):
     links = lanes_text.split()

@@ -46,9 +46,12 @@ def communities(edges: DataFrame, starts: int = 10) -> DataFrame:
     """The `community` of each node `id`, named after its least id.
 
     Edges have a `src`, a different `dst` and a whole-number `weight`; direction is ignored. The
-    first search starts with every node alone, the others from a few random communities.
+    first search starts with every node alone, the rest of the first half from the pairs that gain
+    most by merging, and the second half from a few random communities.
     """
-    links = edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
+    links = _summed(
+        edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
+    )
     degrees = links.groupBy(F.col("src").alias("name")).agg(F.sum("weight").alias("degree"))
     named = snapshot(degrees.withColumn("first", F.monotonically_increasing_id() * starts))
     total = named.agg(F.sum("degree")).first()[0]
@@ -64,8 +67,11 @@ def communities(edges: DataFrame, starts: int = 10) -> DataFrame:
     numbered = renamed(renamed(links, "src", firsts, hint), "dst", firsts, hint).select("*", search)
     links = snapshot(numbered.selectExpr("src + search AS src", "dst + search AS dst", "weight"))
 
+    is_drawn = F.col("search") >= (starts + 1) // 2
     drawn = F.pmod("lot", 2 + F.col("search") % 3) * starts + F.col("search")
-    nodes = nodes.withColumn("community", F.when(F.col("search") > 0, drawn).otherwise(F.col("id")))
+    nodes = nodes.withColumn("community", F.when(is_drawn, drawn).otherwise(F.col("id")))
+    pairs = _best_pairs(nodes.where((F.col("search") > 0) & ~is_drawn), links, total, hint)
+    nodes = snapshot(renamed(nodes, "community", pairs, hint))
     placed = _Climber(total, starts, hint).best_places(nodes, links)
 
     members = snapshot(placed.join(nodes.select("id", "name"), "id").select("name", "community"))
@@ -73,6 +79,28 @@ def communities(edges: DataFrame, starts: int = 10) -> DataFrame:
     return members.join(hint(least), "community").select("name", "least").toDF("id", "community")
 
 
+def _summed(links: DataFrame) -> DataFrame:
+    pairs = links.where(F.col("src") != F.col("dst")).groupBy("src", "dst")
+    return pairs.agg(F.sum("weight").alias("weight"))
+
+
+def _best_pairs(nodes: DataFrame, links: DataFrame, total: int, hint: Hint) -> DataFrame:
+    """The greater and lesser id of nodes that each gain most by merging with the other.
+
+    Search 1 goes by the true gains. Later ones blur them more and more, to try other pairs.
+    """
+    ends = nodes.select("id", "degree", "lot", "search")
+    joined = links.join(hint(ends.withColumnRenamed("id", "src")), "src").join(
+        hint(ends.drop("search").toDF("dst", "dst_degree", "dst_lot")), "dst"
+    )
+    gain = F.col("weight") * float(total) - F.col("degree").cast("double") * F.col("dst_degree")
+    draw = unit_draw(0, "pair", F.col("lot").bitwiseXOR(F.col("dst_lot")))
+    appeal = F.struct(gain * F.pow(draw, F.col("search") - 1), draw)
+    choices = joined.where(gain > 0).groupBy("src").agg(F.max_by("dst", appeal).alias("dst"))
+    pairs = choices.groupBy(F.greatest("src", "dst"), F.least("src", "dst")).count()
+    return pairs.where(F.col("count") == 2).drop("count")
+
+
 @dataclass(frozen=True)
 class _Climber:
     """Improves all searches side by side. Any id modulo `starts` is the number of its search."""
@@ -96,19 +124,17 @@ class _Climber:
         """The graph in which each community is one node, alone."""
         places = nodes.select("id", "community")
         between = renamed(renamed(links, "src", places, self.hint), "dst", places, self.hint)
-        pairs = between.where(F.col("src") != F.col("dst")).groupBy("src", "dst")
-        summed = pairs.agg(F.sum("weight").alias("weight"))
         groups = nodes.groupBy("community").agg(
             F.sum("degree").alias("degree"), F.min("lot").alias("lot")
         )
-        return snapshot(groups.withColumn("id", F.col("community"))), snapshot(summed)
+        return snapshot(groups.withColumn("id", F.col("community"))), snapshot(_summed(between))
 
     def _climb(self, nodes: DataFrame, links: DataFrame, scores: Sequence[int]) -> list[_Search]:
         """Move nodes until the leading search has no gaining move and no other promises to lead."""
         # A link of no weight to itself makes a node's own community one of its options.
         options = links.union(nodes.select("id", "id", F.lit(0)))
         with cached(options.repartition(useful_partitions(links), "src")) as options:
-            searches = self._survey(nodes, options)
+            searches = self._assess(nodes, options)
             for step in count():
                 standing = [score + own.achieved for score, own in zip(scores, searches)]
                 if all(x + own.promised <= max(standing) for x, own in zip(standing, searches)):
@@ -116,7 +142,7 @@ class _Climber:
                 moves = self._moves(step, searches)
                 target = F.when(moves, F.col("best.target")).otherwise(F.col("community"))
                 moved = self._nodes_of(searches).withColumn("community", target)
-                searches = list(map(_after_attempt, searches, self._survey(moved, options)))
+                searches = list(map(_after_attempt, searches, self._assess(moved, options)))
 
     def _moves(self, step: int, searches: Sequence[_Search]) -> Column:
         """Which nodes make their best move in this step.
@@ -133,7 +159,7 @@ class _Climber:
         allowed = upwards | (in_company & (unit_draw(step, "coin", "lot") < 0.5)) | (share == 0)
         return (F.col("gain") > 0) & allowed & ((unit_draw(step, "turn", "lot") < share) | is_best)
 
-    def _survey(self, nodes: DataFrame, options: DataFrame) -> list[_Search]:
+    def _assess(self, nodes: DataFrame, options: DataFrame) -> list[_Search]:
         """Find every node's best move."""
         size = F.struct(F.sum("degree").alias("volume"), F.min("lot").alias("lot")).alias("size")
         sizes = self.hint(nodes.groupBy("community").agg(size))
