@@ -1,4 +1,4 @@
-"""Small corpora and plain-Python references. All texts here are made up for the tests."""
+"""Small corpora and plain-Python counterparts. All texts here are made up for the tests."""
 
 import random
 import re

@@ -19,11 +19,11 @@ def model(spark):
     return language_id.train(frame(spark, rows, LABELLED))
 
 
-def greedy_phrases(reference, text):
+def greedy_phrases(known, text):
     count = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in known:
             end += 1
         count, start = count + 1, end
     return count
@@ -32,11 +32,11 @@ def greedy_phrases(reference, text):
 @pytest.mark.parametrize("length", [0, 1, 7, 300])
 def test_the_automaton_parses_like_a_plain_substring_search(length):
     draw = random.Random(length)
-    reference = bytes(draw.choices(b"abc", k=length))
+    known = bytes(draw.choices(b"abc", k=length))
     lanes = [bytes(draw.choices(b"abcd", [9, 9, 9, 1], k=draw.randint(0, 60))) for _ in range(50)]
-    parser = language_id.CrossParser(length, language_id.suffix_automaton(reference).tobytes())
+    parser = language_id.CrossParser(length, language_id.suffix_automaton(known).tobytes())
     steps = np.array([list(lane.ljust(60, b"\0")) for lane in lanes], np.uint8).T
-    assert parser.phrases(steps).tolist() == [greedy_phrases(reference, lane) for lane in lanes]
+    assert parser.phrases(steps).tolist() == [greedy_phrases(known, lane) for lane in lanes]
 
 
 def test_odd_texts_have_defined_verdicts_and_whole_texts_decide(spark, model):

@@ -11,7 +11,7 @@ from waybill.llm.mixing import named_weights, plan_mix, repeating_weights, water
 SOURCED = "doc_id bigint, text string, source string"
 
 
-def reference_targets(sizes, weights, budget, epochs):
+def expected_targets(sizes, weights, budget, epochs):
     targets, remaining = {}, set(sizes)
     while remaining:
         level = (budget - sum(targets.values())) / sum(weights[name] for name in remaining)
@@ -77,7 +77,7 @@ def test_each_sample_source_comes_within_half_a_document_of_its_target(spark):
         sizes[source] += len(words_of(text))
         longest[source] = max(longest[source], len(words_of(text)))
     weights = {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(sorted(sizes))}
-    targets = reference_targets(sizes, weights, 1.5 * sizes.total(), 2)
+    targets = expected_targets(sizes, weights, 1.5 * sizes.total(), 2)
 
     report = queries.source_mix(spark, sample_data("sf0.01"))
     assert_rows(

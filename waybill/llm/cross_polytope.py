@@ -1,6 +1,6 @@
 """Cross-polytope hashing of directions, with multiprobe (Andoni et al., 2015).
 
-A vector is turned by three rounds of random signs and a fast Hadamard transform, which act like a
+A vector is turned by three passes of random signs and a fast Hadamard transform, which act like a
 random rotation, and is assigned to the nearest signed axis. A table's bucket is made of several
 such axes. The next nearest axes tell which other buckets are most likely to hold neighbours.
 """
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 3
+_PASSES = 3
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -56,7 +56,7 @@ class CrossPolytopeHash:
 
     def _rotate(self, units: np.ndarray, table: int, part: int) -> np.ndarray:
         random = np.random.default_rng([self.seed, table, part])
-        for signs in random.choice(np.float32([-1, 1]), (_ROUNDS, self.dimensions, 1)):
+        for signs in random.choice(np.float32([-1, 1]), (_PASSES, self.dimensions, 1)):
             units = hadamard(units * signs)
         return units
 

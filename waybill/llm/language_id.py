@@ -80,9 +80,9 @@ def train(
     excerpts = drawn.withColumn("text", F.substr("text", start, F.lit(_EXCERPT_CHARS)))
 
     def build(sample: pa.Table) -> pa.Table:
-        reference = normalise(sample.sort_by("lot")["text"].combine_chunks())[0][:share]
-        edges = suffix_automaton(reference.tobytes()).tobytes()
-        return pa.table({"lang": sample["lang"][:1], "length": [len(reference)], "edges": [edges]})
+        known = normalise(sample.sort_by("lot")["text"].combine_chunks())[0][:share]
+        edges = suffix_automaton(known.tobytes()).tobytes()
+        return pa.table({"lang": sample["lang"][:1], "length": [len(known)], "edges": [edges]})
 
     schema = "lang string, length long, edges binary"
     built = sorted(excerpts.distinct().groupBy("lang").applyInArrow(build, schema).collect())
