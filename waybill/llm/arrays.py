@@ -39,6 +39,12 @@ def octets(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 32-bit keys in stable ascending order, and where each came from."""
+    pairs = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+    return (pairs >> 32).view(np.int64), (pairs & 0xFFFFFFFF).view(np.int64)
+
+
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the runs of rows that are equal in all columns."""
     is_start = np.zeros(len(columns[0]), bool)

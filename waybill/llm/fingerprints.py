@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill import settings
-from waybill.llm.arrays import mix, runs
+from waybill.llm.arrays import mix, runs, sorted_with_order
+from waybill.llm.packing import PACKED, pack, unpack
 from waybill.operators.skew import MAX_MARKS
 
 # From a batch of rows, arrays of equal length: fingerprints, document ids, and places in them.
@@ -24,7 +25,6 @@ Origin = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _SIGHTING = np.dtype([("tag", "<u4"), ("doc_id", "<i8"), ("place", "<i8")])
 _SHARED = np.dtype([("doc_id", "<i8"), ("place", "<i8"), ("home", "<i8"), ("sightings", "<i8")])
-_PACKED = "bucket int, is_settled boolean, records binary"
 _BUCKET_RECORDS = 2**20
 _LEAST_TASK_RECORDS = 2**16
 _SAMPLES_PER_SLICE = 8
@@ -53,7 +53,7 @@ def shared_fingerprints(
 
     def by_document(*columns: np.ndarray) -> pa.RecordBatch:
         records = np.rec.fromarrays(columns, _SHARED)
-        return _pack(records, mix(columns[0].view(np.uint64)) % buckets, is_settled=True)
+        return pack(records, mix(columns[0].view(np.uint64)) % buckets, is_settled=True)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for prints, ids, places in _rebatched(piece for b in batches for piece in extract(b)):
@@ -64,16 +64,17 @@ def shared_fingerprints(
                 yield by_document(ids[is_hot], places[is_hot], *known)
                 prints, ids, places = prints[~is_hot], ids[~is_hot], places[~is_hot]
             records = np.rec.fromarrays([prints.astype(np.uint32), ids, places], _SIGHTING)
-            yield _pack(records, (prints >> 32) % buckets, is_settled=False)
+            yield pack(records, (prints >> 32) % buckets, is_settled=False)
 
     def match(packed: pa.Table) -> pa.Table:
         if packed["is_settled"][0].as_py():
             return packed
-        seen = _unpack(packed, _SIGHTING)
-        tags, order = _sorted(seen["tag"])
+        seen = unpack(packed, _SIGHTING)
+        tags, order = sorted_with_order(seen["tag"])
         counts = runs(tags)[1]
         order, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
-        ids, places, starts = seen["doc_id"][order], seen["place"][order], np.cumsum(counts) - counts
+        ids, places = seen["doc_id"][order], seen["place"][order]
+        starts = np.cumsum(counts) - counts
         homes = np.minimum.reduceat(origin(ids, places), starts)
         is_shared = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
         columns = (ids, places, np.repeat(homes, counts), np.repeat(counts, counts))
@@ -81,10 +82,10 @@ def shared_fingerprints(
         return pa.table(by_document(*(column[kept] for column in columns)))
 
     def gather(packed: pa.Table) -> pa.Table:
-        return summarise(_unpack(packed, _SHARED))
+        return summarise(unpack(packed, _SHARED))
 
-    scattered = rows.mapInArrow(scatter, _PACKED).repartitionById(partitions, "bucket")
-    matched = scattered.groupBy("bucket", "is_settled").applyInArrow(match, _PACKED)
+    scattered = rows.mapInArrow(scatter, PACKED).repartitionById(partitions, "bucket")
+    matched = scattered.groupBy("bucket", "is_settled").applyInArrow(match, PACKED)
     regrouped = matched.repartitionById(partitions, "bucket").groupBy("bucket")
     return regrouped.applyInArrow(gather, schema)
 
@@ -122,29 +123,3 @@ def _rebatched(pieces: Iterable[tuple[np.ndarray, ...]]) -> Iterator[Iterable[np
             held, size = [], 0
     if held:
         yield map(np.concatenate, zip(*held))
-
-
-def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit keys in stable ascending order, and where each came from."""
-    pairs = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-    return pairs >> 32, (pairs & 0xFFFFFFFF).view(np.int64)
-
-
-def _pack(records: np.ndarray, buckets: np.ndarray, is_settled: bool) -> pa.RecordBatch:
-    """A row per bucket. Records are stored byte plane by byte plane, which compresses well."""
-    buckets, order = _sorted(buckets)
-    planes = np.frombuffer(records, np.uint8).reshape(-1, records.itemsize).take(order, axis=0).T
-    starts, counts = runs(buckets)
-    blobs = [planes[:, start : start + count].tobytes() for start, count in zip(starts, counts)]
-    columns = {
-        "bucket": buckets[starts].astype(np.int32),
-        "is_settled": np.full(len(blobs), is_settled),
-        "records": pa.array(blobs, pa.binary()),
-    }
-    return pa.record_batch(columns)
-
-
-def _unpack(packed: pa.Table, layout: np.dtype) -> np.ndarray:
-    blobs = [np.frombuffer(blob.as_buffer(), np.uint8) for blob in packed["records"]]
-    planes = np.concatenate([blob.reshape(layout.itemsize, -1) for blob in blobs], axis=1)
-    return np.frombuffer(planes.T.tobytes(), layout)

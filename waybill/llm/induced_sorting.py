@@ -6,7 +6,7 @@ These are SA-IS (Nong, Zhang and Chan, 2009) and the irreducible-value method fo
 
 import numpy as np
 
-from waybill.llm.arrays import octets, ranges, runs
+from waybill.llm.arrays import octets, ranges, runs, sorted_with_order
 
 _LEAST_BULK = 256
 
@@ -49,7 +49,7 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(is_leftmost)
     buckets = _Buckets(symbols, is_smaller, sizes)
 
-    by_substring = buckets.induce(leftmost[_stable_order(symbols[leftmost])])
+    by_substring = buckets.induce(leftmost[sorted_with_order(symbols[leftmost])[1]])
     numbers = np.cumsum(is_leftmost, dtype=np.int32) - 1
     names = _name(symbols, leftmost, numbers[by_substring[is_leftmost[by_substring]]])
     return buckets.induce(leftmost[_sort_suffixes(names)])
@@ -76,10 +76,6 @@ def _name(symbols: np.ndarray, leftmost: np.ndarray, ranking: np.ndarray) -> np.
     return names
 
 
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
-
-
 class _Buckets:
     """The suffix array's slots by first symbol: the larger suffixes, then the smaller ones."""
 
@@ -126,12 +122,11 @@ def _sweep(
         else:
             buckets = bucket_before.take(order[start:stop])
             inducing = buckets.nonzero()[0]
-            inducing = inducing[_stable_order(buckets[inducing])]
-            buckets = buckets[inducing]
+            buckets, turn = sorted_with_order(buckets[inducing])
             firsts, counts = runs(buckets)
             filled = buckets[firsts]
             slots = ranges(heads[filled], counts)
-            order[slots], awaited[slots] = order[start + inducing] - 1, 0
+            order[slots], awaited[slots] = order[start + inducing[turn]] - 1, 0
             heads[filled] += counts
         start = stop
 

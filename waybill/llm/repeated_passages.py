@@ -18,19 +18,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import GOLDEN, flat_bytes, merge_spans, mix, octets, row_slices, runs
 from waybill.llm.columns import let, spare_name, text_or_empty
 from waybill.llm.fingerprints import shared_fingerprints
 from waybill.llm.induced_sorting import permuted_prefixes, suffix_array
+from waybill.llm.packing import PACKED, pack, unpack
 from waybill.operators.joins import lookup_join
 from waybill.sources.storage import snapshot
 
 _SLICE_BYTES = 2**15
 _HOME_BITS, _PASSAGE_BITS = 13, 16
-_MARKS = "doc_id long, variant long, start long, end long, window binary"
+_MARK = ("doc_id", "variant", "start", "end")
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
@@ -53,13 +54,20 @@ def remove_repeats(documents: DataFrame, window: int = 50, shard_bytes: int = 2*
     texts = known.select(F.col(key).alias("doc_id"), F.col("text").cast("string"))
 
     suspects = snapshot(_suspect_ranges(texts, window))
+    total = suspects.agg(F.zeroifnull(F.sum(F.col("end") - F.col("start")))).first()[0]
+    shards = total // shard_bytes + 1
     # Both joins with `known` are in one plan, so the texts are shuffled once for the two.
-    passages = _passages(known, key, suspects, shard_bytes)
+    passages = _passages(known, key, suspects, shards, shard_bytes)
 
     def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, window)
+        return _search_shard(shard, window, shards)
 
-    repeats = _settle(passages.groupBy("shard").applyInArrow(search, _MARKS))
+    def settle(packed: pa.Table) -> pa.Table:
+        return _settle(packed, window)
+
+    found = passages.groupBy("shard").applyInArrow(search, PACKED)
+    schema = ", ".join(f"{name} long" for name in _MARK)
+    repeats = found.groupBy("bucket", "is_settled").applyInArrow(settle, schema)
     by_document = repeats.groupBy(F.col("doc_id").alias(key)).agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "variant"))).alias(marks)
     )
@@ -130,10 +138,11 @@ def _joined_ranges(shared: np.ndarray, window: int) -> pa.Table:
     return pa.table({"doc_id": ids[rows], "home": homes[rows], "start": starts[rows], "end": ends})
 
 
-def _passages(known: DataFrame, key: str, suspects: DataFrame, shard_bytes: int) -> DataFrame:
+def _passages(
+    known: DataFrame, key: str, suspects: DataFrame, shards: int, shard_bytes: int
+) -> DataFrame:
     """The text of each suspect range, with its `shard` and whether its home `is_spread`."""
     length = F.col("end") - F.col("start")
-    shards = suspects.agg(F.zeroifnull(F.sum(length))).first()[0] // shard_bytes + 1
     loads = suspects.groupBy("home").agg(F.ceil(F.sum(length) / shard_bytes).alias("spread"))
     routed = lookup_join(suspects, snapshot(loads.where(F.col("spread") > 1)), ["home"], "left")
     salt = F.pmod(F.xxhash64("doc_id", "start"), "spread")
@@ -157,8 +166,11 @@ def _passages(known: DataFrame, key: str, suspects: DataFrame, shard_bytes: int)
     return known.join(wanted, key).select(F.col(key).alias("doc_id"), F.inline(pieces))
 
 
-def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The spans that are repeats within a shard, and the windows still open in spread homes."""
+def _search_shard(shard: pa.Table, window: int, buckets: int) -> pa.Table:
+    """The spans that are repeats within a shard, and the windows still open in spread homes.
+
+    Both are packed. An open window goes to a bucket that its bytes decide.
+    """
     data, offsets = flat_bytes(shard["content"].combine_chunks())
     passage = np.repeat(np.arange(len(shard), dtype=np.int32), np.diff(offsets))
     is_window = np.zeros(len(data), bool)
@@ -172,30 +184,38 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     is_repeat = np.zeros(len(data), bool)
     is_repeat[order] = ids > np.repeat(np.minimum.reduceat(ids, firsts), sizes)
 
+    def marks(firsts: np.ndarray, lasts: np.ndarray) -> list[np.ndarray]:
+        """Runs of windows as spans of their documents."""
+        own = shard.select(["doc_id", "variant", "start"]).take(passage[firsts])
+        doc_ids, variants, starts = (column.to_numpy() for column in own.columns)
+        shift = starts - offsets[passage[firsts]]
+        return [doc_ids, variants, firsts + shift, lasts + window + shift]
+
     borders = np.flatnonzero(np.diff(is_repeat, prepend=False))
-    still_open = np.flatnonzero(is_window & ~is_repeat & shard["is_spread"].to_numpy()[passage])
-    starts = np.concatenate([borders[::2], still_open])
-    ends = np.concatenate([borders[1::2] - 1, still_open]) + window
-    raw = data.tobytes()
-    contents = [None] * (len(borders) // 2) + [raw[at : at + window] for at in still_open.tolist()]
-    rows = passage[starts]
-    shift = shard["start"].to_numpy()[rows] - offsets[rows]
-    columns = {
-        "doc_id": shard["doc_id"].take(rows),
-        "variant": shard["variant"].take(rows),
-        "start": starts + shift,
-        "end": ends + shift,
-        "window": pa.array(contents, pa.binary()),
-    }
-    return pa.table(columns)
-
-
-def _settle(marks: DataFrame) -> DataFrame:
-    """Keep the shards' spans, and the open windows that another shard has in an earlier document."""
-    is_span = F.col("window").isNull()
-    rivals = Window.partitionBy("window", F.when(is_span, F.col("doc_id")))
-    judged = marks.withColumn("earliest", F.min("doc_id").over(rivals))
-    return judged.where(is_span | (F.col("doc_id") > F.col("earliest")))
+    spans = np.rec.fromarrays(marks(borders[::2], borders[1::2] - 1), _layout())
+    places = np.flatnonzero(is_window & ~is_repeat & shard["is_spread"].to_numpy()[passage])
+    contents = np.ndarray(max(len(data) - window + 1, 0), f"V{window}", data, strides=1)[places]
+    still_open = np.rec.fromarrays([*marks(places, places), contents], _layout(window))
+    hashes = _least_hashes(data, window, window)[places] if len(places) else places
+    settled = pack(spans, np.full(len(spans), shard["shard"][0].as_py()), is_settled=True)
+    return pa.Table.from_batches([settled, pack(still_open, hashes % buckets, is_settled=False)])
+
+
+def _settle(packed: pa.Table, window: int) -> pa.Table:
+    """A shard's spans, or those open windows that another shard has in an earlier document."""
+    if packed["is_settled"][0].as_py():
+        repeats = unpack(packed, _layout())
+    else:
+        rivals = unpack(packed, _layout(window))
+        rivals = rivals[np.argsort(rivals["doc_id"])]
+        _, earliest, kinds = np.unique(rivals["content"], return_index=True, return_inverse=True)
+        repeats = rivals[rivals["doc_id"] > rivals["doc_id"][earliest[kinds]]]
+    return pa.table({name: repeats[name].copy() for name in _MARK})
+
+
+def _layout(window: int = 0) -> np.dtype:
+    """The record of a span, or of a window with its bytes."""
+    return np.dtype([(name, "<i8") for name in _MARK] + [("content", f"V{window}")] * (window > 0))
 
 
 def _bytes() -> Column:
