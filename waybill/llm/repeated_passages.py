@@ -49,14 +49,12 @@ def remove_repeats(documents: DataFrame, window: int = 50, shard_bytes: int = 2*
     if window < 8:
         raise ValueError("A window must have at least 8 bytes")
     key, marks = spare_name(documents, "id"), spare_name(documents, "marks")
-    keyed = documents.withColumn(key, F.col("doc_id").cast("long"))
-    known = keyed.where(F.col(key).isNotNull())
-    texts = known.select(F.col(key).alias("doc_id"), F.col("text").cast("string"))
+    known = documents.where(F.col("doc_id").isNotNull())
+    texts = known.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     suspects = snapshot(_suspect_ranges(texts, window))
     total = suspects.agg(F.zeroifnull(F.sum(F.col("end") - F.col("start")))).first()[0]
     shards = total // shard_bytes + 1
-    # Both joins with `known` are in one plan, so the texts are shuffled once for the two.
     passages = _passages(known, key, suspects, shards, shard_bytes)
 
     def search(shard: pa.Table) -> pa.Table:
@@ -71,8 +69,9 @@ def remove_repeats(documents: DataFrame, window: int = 50, shard_bytes: int = 2*
     by_document = repeats.groupBy(F.col("doc_id").alias(key)).agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "variant"))).alias(marks)
     )
-    marked = known.join(by_document, key, "left").unionByName(
-        keyed.where(F.col(key).isNull()), allowMissingColumns=True
+    # This join and that in `_passages` are alike and in one plan, so they can share one shuffle.
+    marked = known.join(by_document, F.col("doc_id") == F.col(key), "left").unionByName(
+        documents.where(F.col("doc_id").isNull()), allowMissingColumns=True
     )
     own = let(F.xxhash64("text"), lambda mine: F.filter(marks, lambda m: m["variant"] == mine))
     spanned = marked.withColumn("removed", F.coalesce(_union(own), F.array().cast(_SPANS)))
@@ -96,7 +95,7 @@ def _suspect_ranges(texts: DataFrame, window: int) -> DataFrame:
 def _anchors(
     batch: pa.RecordBatch, window: int, anchor: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each run of windows with one anchor. Its place is its start and its length, in 32 bits each."""
+    """Each run of windows with one anchor. Its place is its start and length, 32 bits each."""
     for rows in row_slices(batch["text"], _SLICE_BYTES):
         data, offsets = flat_bytes(batch["text"][rows])
         ids = batch["doc_id"][rows].to_numpy()
@@ -163,7 +162,8 @@ def _passages(
         return F.transform(orders, passage)
 
     pieces = let(_bytes(), lambda data: let(F.xxhash64("text"), partial(cut, data)))
-    return known.join(wanted, key).select(F.col(key).alias("doc_id"), F.inline(pieces))
+    joined = known.join(wanted, F.col("doc_id") == F.col(key))
+    return joined.select(F.col(key).alias("doc_id"), F.inline(pieces))
 
 
 def _search_shard(shard: pa.Table, window: int, buckets: int) -> pa.Table:
