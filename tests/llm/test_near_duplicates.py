@@ -1,12 +1,13 @@
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.support import edited, least_reachable, prose, sample_rows, shingles, texts
 from tests.support import assert_rows, frame, rows_of, sample_data
-from waybill.llm import linking, queries
+from waybill.llm import linking, near_duplicates, queries
 from waybill.llm.hamming_index import HammingIndex
 from waybill.llm.near_duplicates import drop_near_duplicates, find_groups
 
@@ -80,6 +81,17 @@ def test_groups_match_comparing_all_pairs(spark, either_route):
     assert_rows(groups, brute_force(rows, "0.85"))
 
 
+def test_documents_that_share_only_boilerplate_leave_the_crowd_uncompared(spark):
+    rows = [(n, f"{prose(0, 300)} {prose(n, 80)}") for n in range(1, 200)]
+    rows += [(200, edited(rows[0][1], 1, 2)), (201, prose(0, 300) + " " + prose(2, 30))]
+    with mock.patch.object(near_duplicates, "spanning_links", wraps=linking.spanning_links) as spy:
+        groups = find_groups(texts(spark, rows), 0.85, block_rows=4)
+    assert_rows(groups, brute_force(rows, "0.85"))
+    assert_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(200, 1), (201, 2)])
+    compared = spy.call_args_list[0].args[0].groupBy("group").count()
+    assert max(count for _, count in rows_of(compared)) <= 16
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, schema = prose(1, 200), "doc_id int, text string, kept string, _id int"
     staying = [(1, text, "a", 0), (3, None, "c", 0), (4, None, "d", 0), (None, text, "e", 0)]

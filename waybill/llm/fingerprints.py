@@ -35,9 +35,9 @@ def shared_fingerprints(
     rows: DataFrame,
     extract: Extractor,
     expected: int,
-    origin: Origin,
     summarise: Callable[[np.ndarray], pa.Table],
     schema: str,
+    origin: Origin = lambda ids, places: ids,
 ) -> DataFrame:
     """Summarise the sightings of the fingerprints that several documents have.
 

@@ -4,6 +4,9 @@
 2. The rest meet wherever they share a key of the `HammingIndex`, and those whose signatures are
    within its radius are connected into clusters. Only signatures travel.
 3. Within each cluster, links are confirmed on the full shingle sets, which travel once.
+
+Boilerplate makes crowds of documents meet that aren't near copies, and comparing them all would
+take quadratic time. So a crowd first loses the members with too many shingles of their own.
 """
 
 import hashlib
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import flat_bytes, ranges, row_slices
-from waybill.llm.columns import spare_name, text_or_empty
+from waybill.llm.columns import spare_name, text_or_empty, word_count
 from waybill.llm.fingerprints import shared_fingerprints
 from waybill.llm.hamming_index import HammingIndex
 from waybill.llm.linking import components, spanning_links
@@ -27,6 +30,7 @@ from waybill.sources.storage import snapshot
 
 _SLICE_BYTES = 2**19
 _KEY_ROWS = 1024
+_CROWD_BLOCKS = 4
 _SKETCH = "n_shingles long, digest binary, signature binary, shingles binary"
 
 
@@ -47,19 +51,21 @@ def find_groups(
     the links of all their texts, and each is reported. A row with a null id takes no part: it has
     no component and is kept. Other columns are ignored.
     """
-    index = index or HammingIndex.for_similarity(threshold)
+    index, share = index or HammingIndex.for_similarity(threshold), Fraction(f"{threshold:.6f}")
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sketch = _sketch(index, shingle_words, with_shingles=False).alias("sketch")
     sketches = snapshot(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
 
     distinct, copy_links = _collapse_copies(sketches)
-    clusters = _signature_clusters(distinct, index, block_rows)
+    meetings = _meetings(distinct, index)
+    meetings = _without_loners(meetings, texts, shingle_words, share, _CROWD_BLOCKS * block_rows)
+    clusters = _signature_clusters(meetings, index, block_rows)
 
     full = _sketch(index, shingle_words, with_shingles=True)
     clustered = lookup_join(texts.withColumnRenamed("doc_id", "id"), clusters, ["id"])
     payload = F.concat(full["signature"], full["shingles"]).alias("payload")
     members = snapshot(clustered.distinct().select("group", "id", "centrality", payload))
-    confirm = partial(_similar_sets, index=index, threshold=Fraction(str(round(threshold, 6))))
+    confirm = partial(_similar_sets, index=index, threshold=share)
     groups = components(copy_links.union(spanning_links(members, confirm, block_rows)))
 
     labelled = lookup_join(sketches, groups.withColumnRenamed("id", "doc_id"), ["doc_id"], "left")
@@ -116,8 +122,8 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sets.select(F.col("first").alias("doc_id"), "signature"), links
 
 
-def _signature_clusters(distinct: DataFrame, index: HammingIndex, block_rows: int) -> DataFrame:
-    """`(id, group, centrality)` of the documents that have another within the radius.
+def _meetings(distinct: DataFrame, index: HammingIndex) -> DataFrame:
+    """`(group, id, centrality, payload)` such that documents with a common key share a group.
 
     All keys with the same least document are compared together, so near copies, which share most
     of their keys, meet a few times rather than once per key.
@@ -136,17 +142,56 @@ def _signature_clusters(distinct: DataFrame, index: HammingIndex, block_rows: in
         names = {"home": "group", "doc_id": "id", "sightings_sum": "centrality"}
         return totals.aggregate([("sightings", "sum")]).rename_columns(names)
 
+    expected = distinct.count() * index.keys_per_signature
+    schema = "group long, id long, centrality long"
+    meetings = shared_fingerprints(distinct, keys, expected, memberships, schema)
+    return snapshot(meetings.join(distinct.toDF("id", "payload"), "id"))
+
+
+def _without_loners(
+    meetings: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction, crowd_rows: int
+) -> DataFrame:
+    """Take out of the crowds those who provably have no link there.
+
+    A linked document shares at least `threshold` of its shingles with its partner, and so with the
+    members of all crowds together. Counting those takes linear time.
+    """
+    crowds = meetings.groupBy("group").count().where(F.col("count") > crowd_rows).select("group")
+    if crowds.isEmpty():
+        return meetings
+    crowds = snapshot(crowds)
+    crowded = lookup_join(meetings, crowds, ["group"], "left_semi")
+    ids = snapshot(crowded.select(F.col("id").alias("doc_id")).distinct())
+    own_texts = snapshot(lookup_join(texts, ids, ["doc_id"], "left_semi"))
+
+    def shingles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every shingle, with the size of its set as its place."""
+        for rows in row_slices(batch["text"], _SLICE_BYTES):
+            sets = list(shingle_sets(batch["text"][rows], shingle_words))
+            owners, sizes = batch["doc_id"][rows].to_numpy(), [len(own) for own in sets]
+            yield np.concatenate(sets), np.repeat(owners, sizes), np.repeat(sizes, sizes)
+
+    def share_enough(shared: np.ndarray) -> pa.Table:
+        sets = pa.table({"id": shared["doc_id"], "size": shared["place"]})
+        counts = sets.group_by(["id", "size"], use_threads=False).aggregate([([], "count_all")])
+        common, sizes = counts["count_all"].to_numpy(), counts["size"].to_numpy()
+        is_enough = common * threshold.denominator >= sizes * threshold.numerator
+        return counts.select(["id"]).filter(is_enough)
+
+    expected = own_texts.agg(F.sum(word_count())).first()[0]
+    hopeful = snapshot(shared_fingerprints(own_texts, shingles, expected, share_enough, "id long"))
+    staying = crowded.join(hopeful, "id", "left_semi")
+    return snapshot(lookup_join(meetings, crowds, ["group"], "left_anti").unionByName(staying))
+
+
+def _signature_clusters(meetings: DataFrame, index: HammingIndex, block_rows: int) -> DataFrame:
+    """`(id, group, centrality)` of the documents that have another within the radius."""
+
     def near_signatures(payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         return partial(index.within_radius, flat_bytes(payloads)[0].reshape(len(payloads), -1))
 
-    expected = distinct.count() * index.keys_per_signature
-    schema = "group long, id long, centrality long"
-    meetings = shared_fingerprints(
-        distinct, keys, expected, lambda ids, _: ids, memberships, schema
-    )
-    members = snapshot(meetings.join(distinct.toDF("id", "payload"), "id"))
-    clusters = components(spanning_links(members, near_signatures, block_rows))
-    centrality = members.groupBy("id").agg(F.sum("centrality").alias("centrality"))
+    clusters = components(spanning_links(meetings, near_signatures, block_rows))
+    centrality = meetings.groupBy("id").agg(F.sum("centrality").alias("centrality"))
     return snapshot(clusters.withColumnRenamed("component", "group").join(centrality, "id"))
 
 

@@ -30,6 +30,7 @@ from waybill.operators.joins import lookup_join
 from waybill.sources.storage import snapshot
 
 _SLICE_BYTES = 2**15
+# A home is a stretch of 8 KiB of a document, and a passage is cut every 64 KiB.
 _HOME_BITS, _PASSAGE_BITS = 13, 16
 _MARK = ("doc_id", "variant", "start", "end")
 _SPANS = "array<struct<start:bigint,end:bigint>>"
@@ -86,9 +87,9 @@ def _suspect_ranges(texts: DataFrame, window: int) -> DataFrame:
         texts,
         partial(_anchors, window=window, anchor=anchor),
         2 * total // (window - anchor + 2),
-        lambda ids, places: (ids << 18) + (places >> 32 + _HOME_BITS),
         partial(_joined_ranges, window=window),
         "doc_id long, home long, start long, end long",
+        origin=lambda ids, places: (ids << 31 - _HOME_BITS) + (places >> 32 + _HOME_BITS),
     )
 
 
