@@ -67,9 +67,9 @@ class VectorIndex:
         and a task holds about `block_rows` of either.
         """
         probes, pending = probes or self.probes_for_recall(k), _usable(queries)
-        results = None
+        entries, results = self._first_copies(k + 1), None
         while True:
-            found = snapshot(self._visit(pending, k, probes, block_rows))
+            found = snapshot(self._visit(entries, pending, k, probes, block_rows))
             if probes < 2**self._hash.bits:
                 served = found.where(F.col("rank") == k).select("query_id")
                 pending = snapshot(pending.join(served.toDF("id"), "id", "left_anti"))
@@ -78,10 +78,17 @@ class VectorIndex:
             complete = found.join(served, "query_id", "left_semi")
             results, probes = complete if results is None else results.union(complete), 8 * probes
 
-    def _visit(self, queries: DataFrame, k: int, probes: int, block_rows: int) -> DataFrame:
+    def _first_copies(self, count: int) -> DataFrame:
+        """Of the copies of each vector, those with the least ids. The others lose every tie."""
+        by_id = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        return snapshot(self._entries.withColumn("copy", by_id).where(F.col("copy") <= count))
+
+    def _visit(
+        self, entries: DataFrame, queries: DataFrame, k: int, probes: int, block_rows: int
+    ) -> DataFrame:
         width = self._hash.dimensions
         asking = snapshot(queries.withColumn("buckets", _buckets(self._hash, probes)))
-        sides = self._entries.withColumn("is_query", F.lit(False)).unionByName(
+        sides = entries.drop("copy").withColumn("is_query", F.lit(False)).unionByName(
             asking.withColumn("is_query", F.lit(True))
         )
         rows = sides.select("id", "vector", "is_query", F.explode("buckets").alias("bucket"))
