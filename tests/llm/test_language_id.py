@@ -59,6 +59,15 @@ def test_the_filter_drops_unknown_and_unwanted_languages(spark, model):
     assert_rows(language_id.keep_identified(texts(spark, []), model), [])
 
 
+def test_one_long_labelled_text_is_learned_up_to_the_bound(spark):
+    text = prose(1, 1000)
+    model = language_id.train(frame(spark, [(text, "aa")], LABELLED))
+    [(match,)] = rows_of(
+        language_id.identify(texts(spark, [(1, text)]), model).select("mean_match")
+    )
+    assert match > 400
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = language_id.train(frame(spark, [("same text", "b"), ("same text", "a")], LABELLED))
     verdict = language_id.identify(texts(spark, [(1, "same")]), twins)

@@ -76,8 +76,9 @@ def train(
 
     wanted = 4 * (share // _EXCERPT_CHARS + 8)
     drawn = lookup_join(usable, sizes, ["lang"]).where(F.col("lot") * F.col("texts") < wanted)
-    start = F.pmod(F.hash("lot"), F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpts = drawn.withColumn("text", F.substr("text", start, F.lit(_EXCERPT_CHARS)))
+    chars = F.greatest(F.ceil(share / F.col("texts")), F.lit(_EXCERPT_CHARS)).cast("int")
+    start = F.pmod(F.hash("lot"), F.greatest(F.length("text") - chars + 1, F.lit(1))) + 1
+    excerpts = drawn.withColumn("text", F.substr("text", start, chars))
 
     def build(sample: pa.Table) -> pa.Table:
         known = normalise(sample.sort_by("lot")["text"].combine_chunks())[0][:share]
