@@ -8,6 +8,7 @@ stored copy of the metadata. The rows themselves are shuffled once, to number th
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,12 +90,15 @@ def assign_shards(
         narrow, described = (_gathered(t, facts, bundle, groups) for t in (narrow, described))
     keys = _sort_keys(F.col(facts), lows, highs)
     described = described.withColumn(facts, F.col(facts).withField("keys", keys))
-    narrow = snapshot(narrow.select(keys.alias("keys"), f"{facts}.weight", f"{facts}.lot"))
+    # Once stored, the root's number is no constant that Spark could fold out of joins and windows.
+    root = F.lit(0).alias("group")
+    narrow = snapshot(narrow.select(root, keys.alias("keys"), f"{facts}.weight", f"{facts}.lot"))
 
     levels, leaves = _grow(narrow, len(dimensions), shards)
-    shard = F.get(constant(leaves, "array<int>"), F.col(node))
-    sharded = _descend(described, F.col(facts)["keys"], node, levels).withColumn("shard", shard)
-    census = _descend(narrow, F.col("keys"), node, levels).select(shard.alias("shard"), "lot")
+    shard_of = partial(F.get, constant(leaves, "array<int>"))
+    sharded = _descend(described.withColumn(node, root), F.col(facts)["keys"], node, levels)
+    sharded = sharded.withColumn("shard", shard_of(node))
+    census = _descend(narrow, F.col("keys"), "group", levels).withColumn("shard", shard_of("group"))
     return _with_slots(sharded, F.col(facts)["lot"], census, count, shards).drop(facts, node)
 
 
@@ -205,8 +209,8 @@ def _key_at(keys: Column, node: Column, level: _Level) -> Column:
 
 
 def _descend(rows: DataFrame, keys: Column, name: str, levels: Sequence[_Level]) -> DataFrame:
-    """Add the node that each row reaches below the given levels."""
-    node, rows = F.col(name), rows.withColumn(name, F.lit(0))
+    """Move each row's node, in the column `name`, from the root down through the given levels."""
+    node = F.col(name)
     for level in levels:
         is_above = _key_at(keys, node, level) > F.get(constant(level.cuts, "array<bigint>"), node)
         rows = rows.withColumn(name, 2 * node + is_above.cast("int"))
