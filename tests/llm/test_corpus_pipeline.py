@@ -3,6 +3,8 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.support import DOCUMENT, edited, prose
 from tests.support import assert_rows, frame, rows_of
+from waybill import settings
+from waybill.llm.recipe import WIDE_ROW_SETTINGS
 from waybill.llm.sharding import write_shards
 from waybill.sources.storage import snapshot
 
@@ -25,10 +27,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = clean + [(n, text, None, None, None) for n, text in enumerate(faulty, start=100)]
     docs = dataset(spark, tmp_path, rows)
     columns, ids = docs.columns, {}
-    for name, stage in corpus_pipeline.STAGES:
-        assert docs.columns == columns
-        docs = snapshot(stage(spark, docs, str(tmp_path)))
-        ids[name] = sorted(row[0] for row in rows_of(docs))
+    with settings.overridden(spark, WIDE_ROW_SETTINGS):
+        for name, stage in corpus_pipeline.STAGES:
+            assert docs.columns == columns
+            docs = snapshot(stage(spark, docs, str(tmp_path)))
+            ids[name] = sorted(row[0] for row in rows_of(docs))
 
     assert ids["language_id"] == [*range(60), 102, 103, 104]
     assert ids["near_dedup"] == [*range(60), 104]
@@ -40,6 +43,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == 16
 
 
-def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
+def test_an_empty_corpus_gives_no_shards_and_leaves_the_session_as_it_was(spark, tmp_path):
     dataset(spark, tmp_path, [])
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+    assert not any(spark.conf.get(key, None) for key in WIDE_ROW_SETTINGS)

@@ -11,6 +11,20 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
 
+# Spark's defaults suit narrow rows. With whole documents its batches grow to tens of megabytes, and
+# vectored reading leaves a buffer as large as a text column's chunk with each thread, off heap.
+WIDE_ROW_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**21),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
+
+def tune_for_wide_rows(spark: SparkSession) -> None:
+    """Set `WIDE_ROW_SETTINGS` in a session. They save executor memory, and change no result."""
+    for key, value in WIDE_ROW_SETTINGS.items():
+        spark.conf.set(key, value)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
