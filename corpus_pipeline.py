@@ -5,12 +5,16 @@
 The dataset folder holds `documents.parquet` and `benchmark.parquet`. Each stage's result is written
 to shared storage and read again by the next, so no stage is redone when an executor is lost. How a
 stage treats nulls, repeats and empty tables is told by the operator that it calls.
+
+A stage's result is lazy, so a stage that is run alone leaves the session tuned for wide rows.
+`run` puts the settings back.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill import settings
 from waybill.llm import decontamination, language_id, near_duplicates, recipe, sharding
 from waybill.session import build_session
 from waybill.sources.storage import snapshot
@@ -18,26 +22,31 @@ from waybill.sources.storage import snapshot
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents that aren't clearly in one of them."""
+    recipe.tune_for_wide_rows(spark)
     return language_id.keep_identified(docs, recipe.language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents linked by 80% of their five-word shingles."""
+    recipe.tune_for_wide_rows(spark)
     return near_duplicates.drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
+    recipe.tune_for_wide_rows(spark)
     return decontamination.decontaminate(docs, recipe.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until every source has its share of the words."""
+    recipe.tune_for_wide_rows(spark)
     return recipe.training_mix(docs).rows()
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add every row's `shard` and `slot`, in shards of equal bytes."""
+    recipe.tune_for_wide_rows(spark)
     size = recipe.stored_bytes()
     return sharding.assign_shards(
         docs, size, recipe.shard_dimensions(size), ["doc_id", "text"], shards=recipe.SHARDS
@@ -56,8 +65,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the dataset's documents, and return the sharded rows."""
     docs = recipe.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = snapshot(stage(spark, docs, sf_dir))
+    with settings.overridden(spark, recipe.WIDE_ROW_SETTINGS):
+        for _, stage in STAGES:
+            docs = snapshot(stage(spark, docs, sf_dir))
     return docs
 
 
