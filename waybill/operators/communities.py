@@ -27,6 +27,9 @@ from waybill.sources.storage import cached, snapshot
 # After this many clashing steps in a row, only the one best move is made, which can't fail.
 _MAX_CLASHES = 3
 
+# While communities still merge, moves that promise a smaller share than this are left for later.
+_WORTHWHILE = 0.03
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -111,14 +114,19 @@ class _Climber:
 
     def best_places(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
         """The nodes of the best search, once no move of a node or a community improves it."""
+        is_polishing = False
         while True:
-            searches = self._climb(nodes, links, [0] * self.starts)
+            searches = self._climb(nodes, links, [0] * self.starts, is_polishing)
             nodes, scores = self._nodes_of(searches), [search.achieved for search in searches]
-            merges = self._climb(*self._contracted(nodes, links), scores)
-            if max(score + merge.achieved for score, merge in zip(scores, merges)) == max(scores):
-                return nodes.where(self._search() == scores.index(max(scores)))
-            merged = self._nodes_of(merges).select("id", "community")
-            nodes = snapshot(renamed(nodes, "community", merged, self.hint))
+            merges = self._climb(*self._contracted(nodes, links), scores, is_polishing)
+            leader = scores.index(max(scores))
+            if any(score + merge.achieved > scores[leader] for score, merge in zip(scores, merges)):
+                merged = self._nodes_of(merges).select("id", "community")
+                nodes = snapshot(renamed(nodes, "community", merged, self.hint))
+            elif searches[leader].promised or merges[leader].promised:
+                is_polishing = True
+            else:
+                return nodes.where(self._search() == leader)
 
     def _contracted(self, nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The graph in which each community is one node, alone."""
@@ -129,15 +137,19 @@ class _Climber:
         )
         return snapshot(groups.withColumn("id", F.col("community"))), snapshot(_summed(between))
 
-    def _climb(self, nodes: DataFrame, links: DataFrame, scores: Sequence[int]) -> list[_Search]:
-        """Move nodes until the leading search has no gaining move and no other promises to lead."""
+    def _climb(
+        self, nodes: DataFrame, links: DataFrame, scores: Sequence[int], is_polishing: bool
+    ) -> list[_Search]:
+        """Move nodes while any search promises a clear lead or, to polish, the leader any gain."""
         # A link of no weight to itself makes a node's own community one of its options.
         options = links.union(nodes.select("id", "id", F.lit(0)))
         with cached(options.repartition(useful_partitions(links), "src")) as options:
             searches = self._assess(nodes, options)
             for step in count():
                 standing = [score + own.achieved for score, own in zip(scores, searches)]
-                if all(x + own.promised <= max(standing) for x, own in zip(standing, searches)):
+                hope = max(x + own.promised for x, own in zip(standing, searches)) - max(standing)
+                is_unfinished = is_polishing and searches[standing.index(max(standing))].promised
+                if hope <= _WORTHWHILE * abs(max(standing)) and not is_unfinished:
                     return searches
                 moves = self._moves(step, searches)
                 target = F.when(moves, F.col("best.target")).otherwise(F.col("community"))
