@@ -66,6 +66,7 @@ def test_removal_matches_comparing_all_windows(spark, either_route, window, shar
     cases += [long, long[60_000:] + long[:9000], None, "", "short", "short", "z" * 300, "z" * 120]
     cases += [long[20_000 : 20_000 + size] for size in (window - 1, window, window + 1)]
     cases += [prose(3, 30) * 2, "q" * (window // 2 + 1), "q" * (window // 2 + 1), "q" * window]
+    cases += [f"{seed} {'=' * (window - 5 + 9 * seed)} {'ab' * 6 * seed}" for seed in range(30)]
     rows = [((number * 37) % 1009 - 500, text) for number, text in enumerate(cases)]
     rows += [(None, passage), rows[0], (2000, prose(4, 30)), (2000, prose(4, 30) + passage)]
     result = remove_repeats(texts(spark, rows), window, shard_bytes).drop("text")

@@ -9,8 +9,8 @@ windows of text always meet:
    of a copied passage have one home, so the passage travels in one piece.
 3. Each shard of homes is suffix-sorted. Suffixes with a long enough common prefix are neighbours,
    and all but those of the earliest document are repeats.
-4. A home with more text than a shard holds is spread over several. What is first in each of them
-   is then compared across them.
+4. A home with more text than a shard holds is spread over several, each with a copy of the home's
+   first passage. What is still first in each of them is then compared across them.
 """
 
 from collections.abc import Iterator
@@ -141,14 +141,22 @@ def _joined_ranges(shared: np.ndarray, window: int) -> pa.Table:
 def _passages(
     known: DataFrame, key: str, suspects: DataFrame, shards: int, shard_bytes: int
 ) -> DataFrame:
-    """The text of each suspect range, with its `shard` and whether its home `is_spread`."""
-    length = F.col("end") - F.col("start")
-    loads = suspects.groupBy("home").agg(F.ceil(F.sum(length) / shard_bytes).alias("spread"))
+    """The text of each suspect range, with its `shard`.
+
+    A passage `is_spread` if its home is, and `is_earliest` if from that home's first document.
+    """
+    length, place = F.col("end") - F.col("start"), F.struct("doc_id", "start")
+    loads = suspects.groupBy("home").agg(
+        F.ceil(F.sum(length) / shard_bytes).alias("spread"), F.min(place).alias("first")
+    )
     routed = lookup_join(suspects, snapshot(loads.where(F.col("spread") > 1)), ["home"], "left")
-    salt = F.pmod(F.xxhash64("doc_id", "start"), "spread")
+    is_first = place == F.col("first")
     order = F.struct(
-        F.pmod(F.xxhash64("home", salt), F.lit(shards)).alias("shard"),
+        "home",
+        F.when(is_first, 0).otherwise(F.pmod(F.xxhash64(place), "spread")).alias("salt"),
+        F.when(is_first, F.col("spread")).otherwise(1).alias("copies"),
         F.col("spread").isNotNull().alias("is_spread"),
+        F.col("doc_id").eqNullSafe(F.col("first.doc_id")).alias("is_earliest"),
         "start",
         length.alias("length"),
     )
@@ -164,7 +172,13 @@ def _passages(
 
     pieces = let(_bytes(), lambda data: let(F.xxhash64("text"), partial(cut, data)))
     joined = known.join(wanted, F.col("doc_id") == F.col(key))
-    return joined.select(F.col(key).alias("doc_id"), F.inline(pieces))
+    shard = F.pmod(F.xxhash64("home", F.col("salt") + F.col("copy")), F.lit(shards))
+    return (
+        joined.select(F.col(key).alias("doc_id"), F.inline(pieces))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        .withColumn("shard", shard)
+        .drop("home", "salt", "copies", "copy", "length")
+    )
 
 
 def _search_shard(shard: pa.Table, window: int, buckets: int) -> pa.Table:
@@ -194,7 +208,11 @@ def _search_shard(shard: pa.Table, window: int, buckets: int) -> pa.Table:
 
     borders = np.flatnonzero(np.diff(is_repeat, prepend=False))
     spans = np.rec.fromarrays(marks(borders[::2], borders[1::2] - 1), _layout())
-    places = np.flatnonzero(is_window & ~is_repeat & shard["is_spread"].to_numpy()[passage])
+
+    # The first document can't lose a window, so one occurrence of each is enough to rule on others.
+    is_open = ~is_repeat[order] & shard["is_spread"].to_numpy()[passage[order]]
+    places, is_head = order[is_open], np.diff(classes[is_whole][is_open], prepend=-1) != 0
+    places = places[is_head | ~shard["is_earliest"].to_numpy()[passage[places]]]
     contents = np.ndarray(max(len(data) - window + 1, 0), f"V{window}", data, strides=1)[places]
     still_open = np.rec.fromarrays([*marks(places, places), contents], _layout(window))
     hashes = _least_hashes(data, window, window)[places] if len(places) else places
