@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.columns import constant, let, running_sums, text_or_empty
+from waybill.llm.sampling import bounded_sample
 from waybill.sources.storage import snapshot
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -77,11 +78,9 @@ def corpus_samples(documents: DataFrame, texts: int = 1000, phrases: int = 10_00
     together in the usual naming styles they are ordinary identifiers in the corpus's own
     languages; their digests in the usual key encodings are random strings.
     """
-    chosen = documents.select(text_or_empty().alias("text"), F.xxhash64("doc_id").alias("lot"))
+    chosen = bounded_sample(documents.select("doc_id", "text"), texts, "doc_id", "text")
     pattern = F.lit(r"(?<!\S)[A-Za-z]{2,24} [A-Za-z]{2,24}(?![^\s.,])")
-    found = chosen.orderBy("lot", "text").limit(texts).select(
-        F.explode(F.regexp_extract_all("text", pattern, 0)).alias("phrase")
-    )
+    found = chosen.select(F.explode(F.regexp_extract_all("text", pattern, 0)).alias("phrase"))
     drawn = snapshot(found.distinct().orderBy(F.xxhash64("phrase"), "phrase").limit(phrases))
 
     phrase = F.col("phrase")
