@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from waybill.llm.arrays import row_slices
 from waybill.llm.columns import text_or_empty
+from waybill.llm.sampling import bounded_sample
 from waybill.operators.joins import lookup_join
 from waybill.sources import storage
 
@@ -157,7 +158,7 @@ def _build_dictionary(captures: DataFrame, date: str, size: int, records: int, l
     bounded = captures.withColumns(
         {name: F.substring(name, 1, _SAMPLE_PAYLOAD_BYTES) for name in ("url", "payload")}
     )
-    sample = bounded.orderBy(F.xxhash64("page_id", "url"), "payload").limit(records).toArrow()
+    sample = bounded_sample(bounded, records, *bounded.columns).toArrow()
     samples = [_record(row, date) for row in sample.to_pylist()]
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=8, level=level).as_bytes()
