@@ -48,8 +48,9 @@ def test_ambiguous_templates_are_refused(end):
 
 def test_a_token_is_masked_if_it_overlaps_a_span():
     tokens = [(0, 2), (2, 5), (5, 6), (5, 6), (6, 9), (9, 12)]
-    assert loss_mask(tokens, [(4, 6), (9, 10)]).tolist() == [False, True, True, True, False, True]
-    assert not loss_mask(tokens, []).any()
+    mask = loss_mask(len(tokens), tokens.__getitem__, [(4, 6), (9, 10)])
+    assert mask.tolist() == [False, True, True, True, False, True]
+    assert not loss_mask(len(tokens), tokens.__getitem__, []).any()
 
 
 def test_an_example_has_one_token_per_marker_and_learns_only_the_answer(spark, chat):

@@ -8,7 +8,8 @@ binary search.
 import hashlib
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, permutations
 from operator import itemgetter
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import AddedToken, Tokenizer
 
-from waybill.llm.arrays import ranges
 from waybill.llm.columns import text_or_empty
 from waybill.operators.joins import lookup_join
 from waybill.operators.ordered import OrderedGroups
@@ -108,13 +108,13 @@ class Renderer:
         return list(zip(fields[1::3], fields[2::3]))
 
 
-def loss_mask(token_spans: Sequence[Span], spans: Sequence[Span]) -> np.ndarray:
-    """Whether each token overlaps any of some spans. Both are sorted."""
-    tokens, wanted = (np.array(own, np.int64).reshape(-1, 2) for own in (token_spans, spans))
-    firsts = np.searchsorted(tokens[:, 1], wanted[:, 0], "right")
-    stops = np.searchsorted(tokens[:, 0], wanted[:, 1], "left")
-    mask = np.zeros(len(tokens), bool)
-    mask[ranges(firsts, stops - firsts)] = True
+def loss_mask(tokens: int, span_of: Callable[[int], Span], spans: Sequence[Span]) -> np.ndarray:
+    """Whether each of a number of tokens overlaps any of some spans. Both are sorted."""
+    mask, numbers, first = np.zeros(tokens, bool), range(tokens), 0
+    for start, end in spans:
+        first = bisect_right(numbers, start, first, key=lambda token: span_of(token)[1])
+        stop = bisect_left(numbers, end, first, key=lambda token: span_of(token)[0])
+        mask[first:stop] = True
     return mask
 
 
@@ -209,7 +209,7 @@ class ChatFormat:
             def example(turns: list[dict]) -> tuple[str, list[int], np.ndarray]:
                 text, spans = renderer.render(map(itemgetter("role", "text"), turns))
                 encoding = tokenizer.encode(text, add_special_tokens=False)
-                return text, encoding.ids, loss_mask(encoding.offsets, spans)
+                return text, encoding.ids, loss_mask(len(encoding), encoding.token_to_chars, spans)
 
             for batch in batches:
                 for start in range(0, len(batch), _BATCH_ROWS):
