@@ -5,7 +5,7 @@ way (Blondel and others, 2008), then single nodes again, until neither kind of m
 nodes choose at once, in a join. Choices can clash, so a step is kept only if modularity rose.
 
 One search can end in a poor local optimum. So several, from different starts, share the same joins
-as copies of the graph, and the best is taken.
+as copies of the graph. Once none promises a clear lead, the best goes on alone until no move gains.
 
 Modularity and gains are scaled by the square of the total degree. That makes them whole numbers,
 whose sums, and so the communities, don't depend on the partitioning.
@@ -27,7 +27,7 @@ from waybill.sources.storage import cached, snapshot
 # After this many clashing steps in a row, only the one best move is made, which can't fail.
 _MAX_CLASHES = 3
 
-# While communities still merge, moves that promise a smaller share than this are left for later.
+# While searches still compete, moves that promise a smaller share than this are left for later.
 _WORTHWHILE = 0.03
 
 
@@ -75,7 +75,9 @@ def communities(edges: DataFrame, starts: int = 10) -> DataFrame:
     nodes = nodes.withColumn("community", F.when(is_drawn, drawn).otherwise(F.col("id")))
     pairs = _best_pairs(nodes.where((F.col("search") > 0) & ~is_drawn), links, total, hint)
     nodes = snapshot(renamed(nodes, "community", pairs, hint))
-    placed = _Climber(total, starts, hint).best_places(nodes, links)
+    race = _Climber(total, starts, hint, least_lead=_WORTHWHILE, downward_share=0.5)
+    polish = _Climber(total, 1, hint, least_lead=0.0, downward_share=1.0)
+    placed, _ = polish.best_search(*race.best_search(nodes, links))
 
     members = snapshot(placed.join(nodes.select("id", "name"), "id").select("name", "community"))
     least = members.groupBy("community").agg(F.min("name").alias("least"))
@@ -106,27 +108,29 @@ def _best_pairs(nodes: DataFrame, links: DataFrame, total: int, hint: Hint) -> D
 
 @dataclass(frozen=True)
 class _Climber:
-    """Improves all searches side by side. Any id modulo `starts` is the number of its search."""
+    """Improves all searches side by side. Any id modulo `starts` is the number of its search.
+
+    It goes on while some search promises to pass the best by more than a share `least_lead`.
+    """
 
     total: int
     starts: int
     hint: Hint
+    least_lead: float
+    downward_share: float
 
-    def best_places(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
-        """The nodes of the best search, once no move of a node or a community improves it."""
-        is_polishing = False
+    def best_search(self, nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The nodes and links of the best search, after moves of nodes and of communities."""
         while True:
-            searches = self._climb(nodes, links, [0] * self.starts, is_polishing)
+            searches = self._climb(nodes, links, [0] * self.starts)
             nodes, scores = self._nodes_of(searches), [search.achieved for search in searches]
-            merges = self._climb(*self._contracted(nodes, links), scores, is_polishing)
-            leader = scores.index(max(scores))
-            if any(score + merge.achieved > scores[leader] for score, merge in zip(scores, merges)):
-                merged = self._nodes_of(merges).select("id", "community")
-                nodes = snapshot(renamed(nodes, "community", merged, self.hint))
-            elif searches[leader].promised or merges[leader].promised:
-                is_polishing = True
-            else:
-                return nodes.where(self._search() == leader)
+            merges = self._climb(*self._contracted(nodes, links), scores)
+            if all(score + merge.achieved <= max(scores) for score, merge in zip(scores, merges)):
+                leader = scores.index(max(scores))
+                is_own = F.col("src") % self.starts == leader
+                return nodes.where(self._search() == leader), snapshot(links.where(is_own))
+            merged = self._nodes_of(merges).select("id", "community")
+            nodes = snapshot(renamed(nodes, "community", merged, self.hint))
 
     def _contracted(self, nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The graph in which each community is one node, alone."""
@@ -137,10 +141,8 @@ class _Climber:
         )
         return snapshot(groups.withColumn("id", F.col("community"))), snapshot(_summed(between))
 
-    def _climb(
-        self, nodes: DataFrame, links: DataFrame, scores: Sequence[int], is_polishing: bool
-    ) -> list[_Search]:
-        """Move nodes while any search promises a clear lead or, to polish, the leader any gain."""
+    def _climb(self, nodes: DataFrame, links: DataFrame, scores: Sequence[int]) -> list[_Search]:
+        """Move nodes while any search promises a lead."""
         # A link of no weight to itself makes a node's own community one of its options.
         options = links.union(nodes.select("id", "id", F.lit(0)))
         with cached(options.repartition(useful_partitions(links), "src")) as options:
@@ -148,8 +150,7 @@ class _Climber:
             for step in count():
                 standing = [score + own.achieved for score, own in zip(scores, searches)]
                 hope = max(x + own.promised for x, own in zip(standing, searches)) - max(standing)
-                is_unfinished = is_polishing and searches[standing.index(max(standing))].promised
-                if hope <= _WORTHWHILE * abs(max(standing)) and not is_unfinished:
+                if hope <= self.least_lead * abs(max(standing)):
                     return searches
                 moves = self._moves(step, searches)
                 target = F.when(moves, F.col("best.target")).otherwise(F.col("community"))
@@ -160,16 +161,17 @@ class _Climber:
         """Which nodes make their best move in this step.
 
         Moving to a larger community is always allowed. A lone node never moves to a smaller one,
-        and other nodes do so by the toss of a coin, so that neighbours don't just swap places.
-        Every clash halves the number of movers.
+        and only `downward_share` of the others do, so that neighbours don't just swap places.
+        Every clash halves the number of movers, but the best move of all is always made.
         """
         shares = [0.5**own.clashes if own.clashes < _MAX_CLASHES else 0.0 for own in searches]
         share = F.get(F.lit(shares), self._search())
         is_best = F.col("id").isin([own.best_mover for own in searches])
         upwards = F.col("best.target_size") > F.col("size")
         in_company = F.col("size.volume") > F.col("degree")
-        allowed = upwards | (in_company & (unit_draw(step, "coin", "lot") < 0.5)) | (share == 0)
-        return (F.col("gain") > 0) & allowed & ((unit_draw(step, "turn", "lot") < share) | is_best)
+        allowed = upwards | (in_company & (unit_draw(step, "coin", "lot") < self.downward_share))
+        has_turn = unit_draw(step, "turn", "lot") < share
+        return (F.col("gain") > 0) & ((allowed & has_turn) | is_best)
 
     def _assess(self, nodes: DataFrame, options: DataFrame) -> list[_Search]:
         """Find every node's best move."""
