@@ -1,6 +1,7 @@
 """The chat turns in this module are made up for the tests."""
 
 import hashlib
+import os
 from itertools import compress, groupby, product
 from operator import itemgetter
 
@@ -53,6 +54,25 @@ def test_a_token_is_masked_if_it_overlaps_a_span():
     assert not loss_mask(len(tokens), tokens.__getitem__, []).any()
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "",
+        "<s>user<|text|>It's <|endoftext|> 12  😀é\0 日本語\n\n</s>",
+        prose(1, 500),
+        "a".join(" \n\n"[length % 3] * length for length in range(250, 520)),
+        " " * 1_100_000 + "end",
+    ],
+    ids=["empty", "markers", "prose", "blank_runs", "huge_blank_run"],
+)
+def test_both_formats_of_a_vocabulary_give_the_same_tokens_and_offsets(chat, text):
+    from_json = ChatFormat(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    (ids, span_of), (expected, true_span) = (x.tokenizer.encode(text) for x in (chat, from_json))
+    assert ids.tolist() == expected
+    assert all(span_of(token) == true_span(token) for token in range(len(ids)))
+    assert chat.tokenizer.decode(expected) == from_json.tokenizer.decode(expected) == text
+
+
 def test_an_example_has_one_token_per_marker_and_learns_only_the_answer(spark, chat):
     rows = [(1, 1, "assistant", " Yes </s>"), (1, 0, "user", "<|endoftext|>?")]
     examples = chat.examples(frame(spark, rows, TURN)).select("formatted", "token_ids", "loss_mask")

@@ -13,22 +13,21 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, permutations
 from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import AddedToken, Tokenizer
 
 from waybill.llm.columns import text_or_empty
+from waybill.llm.tokenizing import Span, Tokenizer, load_tokenizer
 from waybill.operators.joins import lookup_join
 from waybill.operators.ordered import OrderedGroups
 from waybill.sources.storage import snapshot
 
-Span = tuple[int, int]
-
-_DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+_DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 _BATCH_ROWS = 128
 _EXAMPLE = pa.schema(
     {"formatted": pa.string(), "token_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
@@ -121,17 +120,14 @@ def loss_mask(tokens: int, span_of: Callable[[int], Span], spans: Sequence[Span]
 class ChatFormat:
     """A template with a tokenizer, by default the byte-level one in the folder `TOKENIZER_DIR`.
 
-    Each marker is one token, added after the vocabulary if it is new, so no token straddles the
-    border of a text. The tokenizer's own special strings count as ordinary text.
+    The file holds BPE ranks or a JSON definition; see `tokenizing`. Each marker is one token, so no
+    token straddles the border of a text.
     """
 
     def __init__(self, tokenizer_file: str | None = None, template: ChatTemplate = ChatTemplate()):
         path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_TOKENIZER)
-        self.template, self.tokenizer = template, Tokenizer.from_file(path)
-        self.tokenizer.add_tokens([AddedToken(own, normalized=False) for own in template.markers])
-        self.tokenizer.post_processor = None
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.template, self._definition = template, Path(path).read_text(encoding="utf-8")
+        self.tokenizer = load_tokenizer(self._definition, template.markers)
 
     def examples(self, turns: DataFrame, max_turns: int = 4096) -> DataFrame:
         """`conv_id, part, is_whole, formatted, token_ids, loss_mask` for each conversation.
@@ -177,10 +173,11 @@ class ChatFormat:
         A digest can't be split, so the parts of a long conversation stream through one task.
         """
         template = self.template
-        definition = examples.sparkSession.sparkContext.broadcast(self.tokenizer.to_str())
+        definition = examples.sparkSession.sparkContext.broadcast(self._definition)
 
         def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            renderer, tokenizer, rows = Renderer(template), _load(definition.value), []
+            tokenizer = load_tokenizer(definition.value, template.markers)
+            renderer, rows = Renderer(template), []
             parts = (
                 row
                 for batch in batches
@@ -200,16 +197,17 @@ class ChatFormat:
     def _example(self, rows: DataFrame) -> Column:
         """The example made from a column `turns`, for use in the session of `rows`."""
         template = self.template
-        definition = rows.sparkSession.sparkContext.broadcast(self.tokenizer.to_str())
+        definition = rows.sparkSession.sparkContext.broadcast(self._definition)
 
         @F.arrow_udf(from_arrow_schema(_EXAMPLE))
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            renderer, tokenizer = Renderer(template), _load(definition.value)
+            tokenizer = load_tokenizer(definition.value, template.markers)
+            renderer = Renderer(template)
 
-            def example(turns: list[dict]) -> tuple[str, list[int], np.ndarray]:
+            def example(turns: list[dict]) -> tuple[str, Sequence[int], np.ndarray]:
                 text, spans = renderer.render(map(itemgetter("role", "text"), turns))
-                encoding = tokenizer.encode(text, add_special_tokens=False)
-                return text, encoding.ids, loss_mask(len(encoding), encoding.token_to_chars, spans)
+                ids, span_of = tokenizer.encode(text)
+                return text, ids, loss_mask(len(ids), span_of, spans)
 
             for batch in batches:
                 for start in range(0, len(batch), _BATCH_ROWS):
@@ -219,12 +217,6 @@ class ChatFormat:
         return encode("turns")
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 def _digests(parts: Iterable[tuple], renderer: Renderer, tokenizer: Tokenizer) -> dict:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens"], 0)
@@ -236,7 +228,7 @@ def _digests(parts: Iterable[tuple], renderer: Renderer, tokenizer: Tokenizer) -
         is_learned = mask.values.to_numpy(zero_copy_only=False)
         borders = np.flatnonzero(np.diff(is_learned, prepend=False, append=False))
         for start, end in borders.reshape(-1, 2):
-            learned = renderer.unescape(tokenizer.decode(tokens[start:end].tolist(), False))
+            learned = renderer.unescape(tokenizer.decode(tokens[start:end].tolist()))
             of_loss.update(learned.encode())
             counts["loss_chars"] += len(learned)
         counts["formatted_chars"] += len(text)
