@@ -55,6 +55,16 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     assert_rows(found, [(1, 1, 4, 1.0), (1, 2, 3, 0.0), (1, 3, 2, -1.0)])
 
 
+def test_multiples_of_a_vector_tie_exactly_and_the_least_ids_win(spark, either_route):
+    direction, query = np.random.default_rng(3).normal(size=(2, 50))
+    rows = [(n * 37 % 101, (direction * 2.0 ** (n % 9)).tolist()) for n in range(101)]
+    index = build_index(frame(spark, rows, VECTOR), tables=3)
+    asking = frame(spark, [(500, query.tolist()), rows[0]], VECTOR)
+    found = sorted(rows_of(index.search(asking, k=3, probes=128, block_rows=16)))
+    assert [row[2] for row in found] == [1, 2, 3, 0, 1, 2]
+    assert len({row[3] for row in found}) == 2
+
+
 def test_nothing_is_found_in_an_empty_index(spark):
     index = build_index(frame(spark, [], VECTOR))
     assert_rows(index.search(frame(spark, [(1, [1.0, 2.0])], VECTOR), k=5), [])

@@ -23,6 +23,7 @@ from waybill.sources.storage import snapshot
 _SCORES = "query_id long, vec_id long, score double"
 _BATCH_ROWS = 512
 _PROBE_CELLS = 2**22
+_RERANK_CELLS = 2**20
 
 
 @dataclass(frozen=True)
@@ -79,16 +80,24 @@ class VectorIndex:
             results, probes = complete if results is None else results.union(complete), 8 * probes
 
     def _first_copies(self, count: int) -> DataFrame:
-        """Of the copies of each vector, those with the least ids. The others lose every tie."""
-        by_id = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        return snapshot(self._entries.withColumn("copy", by_id).where(F.col("copy") <= count))
+        """Of the copies of each vector, those with the least ids. The others lose every tie.
+
+        Copies are counted by a 128-bit digest, and a task sends at most `count` ids for each.
+        """
+        digest = F.struct(*[F.xxhash64(F.lit(half), "vector").alias(half) for half in ("a", "b")])
+        entries = self._entries.withColumn("digest", digest)
+        by_id = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+        numbered = entries.select("digest", F.col("id").alias("last"), by_id.alias("copy"))
+        limits = snapshot(numbered.where(F.col("copy") == count).drop("copy"))
+        limited = lookup_join(entries, limits, ["digest"], "left")
+        return limited.where(F.col("id") <= F.coalesce("last", "id")).drop("digest", "last")
 
     def _visit(
         self, entries: DataFrame, queries: DataFrame, k: int, probes: int, block_rows: int
     ) -> DataFrame:
         width = self._hash.dimensions
         asking = snapshot(queries.withColumn("buckets", _buckets(self._hash, probes)))
-        sides = entries.drop("copy").withColumn("is_query", F.lit(False)).unionByName(
+        sides = entries.withColumn("is_query", F.lit(False)).unionByName(
             asking.withColumn("is_query", F.lit(True))
         )
         rows = sides.select("id", "vector", "is_query", F.explode("buckets").alias("bucket"))
@@ -123,7 +132,7 @@ def build_index(
     vector counts. An empty table gives an index in which nothing is found. Other columns are
     ignored.
     """
-    usable = snapshot(_usable(vectors))
+    usable = _usable(vectors)
     count, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimensions = 2 ** ((longest or 1) - 1).bit_length()
     bits = max(dimensions.bit_length(), (count // bucket_rows).bit_length())
@@ -132,11 +141,16 @@ def build_index(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """One `(id, vector)` per id. Only the vectors of repeated ids have to meet."""
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     has_direction = is_finite & F.exists("embedding", lambda x: x != 0)
-    rows = vectors.where(F.col("vec_id").isNotNull() & has_direction)
-    by_id = rows.groupBy(F.col("vec_id").cast("long").alias("id"))
-    return by_id.agg(F.min("embedding").alias("vector"))
+    named = vectors.select(F.col("vec_id").cast("long").alias("id"), "embedding")
+    rows = named.where(F.col("id").isNotNull() & has_direction).toDF("id", "vector")
+    repeated = snapshot(named.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    if repeated.isEmpty():
+        return rows
+    least = lookup_join(rows, repeated, ["id"], "left_semi").groupBy("id").agg(F.min("vector"))
+    return lookup_join(rows, repeated, ["id"], "left_anti").union(least)
 
 
 def _buckets(hashing: CrossPolytopeHash, probes: int) -> Column:
@@ -169,25 +183,41 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def _best(queries: pa.Table, entries: pa.Table, k: int, width: int) -> pa.Table:
     """The `k` best entries for each query.
 
-    `einsum` adds in one fixed order, unlike a matrix product, so a pair has the same score in
-    every bucket in which it meets, and copies tie exactly.
+    A matrix product finds those that are among them to within its rounding error. Only these are
+    scored by `_cosines`, so a pair has the same score in every bucket, and copies tie exactly.
     """
-    asking, held = _matrix(queries["vector"], width), _matrix(entries["vector"], width)
+    asking, held = _units(queries["vector"], width), _units(entries["vector"], width)
     query_ids, ids = queries["id"].to_numpy(), entries["id"].to_numpy()
-    scores = np.einsum("qd,ed->qe", asking[:, :width], held)
-    scores /= np.outer(np.linalg.norm(asking, axis=1), np.linalg.norm(held, axis=1))
-    scores[query_ids[:, None] == ids] = -np.inf
-    floor = np.partition(scores, -k, axis=1)[:, [-k]] if len(ids) > k else -2
-    rows, columns = np.nonzero(scores >= floor)
-    order = np.lexsort((ids[columns], -scores[rows, columns], rows))
+    rough = asking @ held.T
+    rough[query_ids[:, None] == ids] = -np.inf
+    floor = np.partition(rough, -k, axis=1)[:, [-k]] if len(ids) > k else -2
+    rows, columns = np.nonzero(rough >= floor - 4 * width * np.finfo(float).eps)
+    scores = _cosines(asking, rows, held, columns)
+    order = np.lexsort((ids[columns], -scores, rows))
     starts, counts = runs(rows)
     kept = order[ranges(starts, np.minimum(counts, k))]
-    rows, columns = rows[kept], columns[kept]
     return pa.table(
-        {"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores[rows, columns]}
+        {"query_id": query_ids[rows[kept]], "vec_id": ids[columns[kept]], "score": scores[kept]}
     )
 
 
+def _units(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The first `width` components of each vector's direction."""
+    matrix = _matrix(vectors, width)
+    return matrix[:, :width] / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _cosines(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, partners: np.ndarray
+) -> np.ndarray:
+    """The dot products of pairs of unit vectors, each added up in one fixed order."""
+    scores, step = np.empty(len(rows)), max(1, _RERANK_CELLS // left.shape[1])
+    for start in range(0, len(rows), step):
+        pairs = slice(start, start + step)
+        scores[pairs] = (left[rows[pairs]] * right[partners[pairs]]).sum(axis=1)
+    return scores
+
+
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
     """Each query's `k` best distinct findings. Spark applies the limit before the shuffle too."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
