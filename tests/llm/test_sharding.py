@@ -3,13 +3,15 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import sample_rows
 from tests.support import assert_rows, frame, plan_of, rows_of, sample_data
+from waybill import settings
 from waybill.llm import queries
-from waybill.llm.sharding import assign_shards
+from waybill.llm.sharding import assign_shards, write_shards
 from waybill.llm.weighted_cuts import KEY_BITS, weighted_cuts
 
 POINT = "id bigint, size bigint, x double, kind string"
@@ -97,3 +99,16 @@ def test_the_sample_fills_sixteen_even_shards(spark):
     totals = [sum(row[1] for row in rows if row[4] == shard) for shard in range(16)]
     mean, largest = sum(row[1] for row in rows) / 16, max(row[1] for row in rows)
     assert all(abs(total - mean) <= largest for total in totals)
+
+
+def test_a_large_shard_is_written_by_several_tasks_and_stays_in_slot_order(spark, tmp_path):
+    sizes = {0: 900, 1: 7}
+    rows = [(shard, slot) for shard, size in sizes.items() for slot in range(size)]
+    sharded = frame(spark, rows, "shard int, slot bigint").repartition(3)
+    with settings.overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(sharded, str(tmp_path / "shards"), run_rows=10)
+    for shard, size in sizes.items():
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        assert (len(files) > 1) == (size > 10)
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(size))

@@ -102,10 +102,14 @@ def assign_shards(
     return _with_slots(sharded, F.col(facts)["lot"], census, count, shards).drop(facts, node)
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` to a new folder: a file per shard, in slot order."""
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, run_rows: int = 2**16) -> None:
+    """Write the stored result of `assign_shards` to a new folder, with a folder per shard.
+
+    Runs of `run_rows` slots are dealt to the tasks in order, so no task writes all of a large
+    shard. Its files, read by name, are in slot order. A shard of a single run is one file.
+    """
+    runs = sharded.repartitionByRange("shard", F.floor(F.col("slot") / run_rows))
+    runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _describe(
