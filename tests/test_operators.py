@@ -1,6 +1,7 @@
 """The general operators against brute force, on the plain routes and on those for hot keys."""
 
 import random
+import threading
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 
@@ -12,6 +13,7 @@ from tests.support import assert_rows, at, edit_distance, frame, plan_of, rows_o
 from waybill import settings
 from waybill.operators import quantiles, skew
 from waybill.operators.batches import in_batches
+from waybill.operators.concurrency import side_by_side
 from waybill.operators.joins import fits_broadcast, lookup_join, skew_join
 from waybill.operators.ordered import OrderedGroups
 from waybill.operators.periods import period_join
@@ -177,3 +179,25 @@ def test_batches_hold_every_row_once_and_in_order(spark, values):
     assert Counter(sum(batches, [])) == Counter(values)
     known = [x for batch in batches for x in sorted(x for x in batch if x is not None)]
     assert known == sorted(known)
+
+
+def test_actions_side_by_side_overlap_and_keep_the_callers_job_group(spark):
+    context, meeting = spark.sparkContext, threading.Barrier(2, timeout=60)
+
+    def action(rows):
+        meeting.wait()
+        return spark.range(rows).count(), context.getLocalProperty("spark.jobGroup.id")
+
+    context.setLocalProperty("spark.jobGroup.id", "load")
+    try:
+        results = side_by_side(spark, lambda: action(3), lambda: action(1))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert results == [(3, "load"), (1, "load")]
+
+
+def test_a_failure_side_by_side_is_raised_after_the_other_actions_end(spark):
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: ended.append(spark.range(2).count()))
+    assert ended == [2]

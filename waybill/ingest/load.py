@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.ingest.landing import LandingFolder
 from waybill.ingest.validation import REJECTED_LINE
+from waybill.operators.concurrency import side_by_side
 from waybill.reports.delays import delayed_by_origin
 from waybill.sources.batch_table import BatchTable
 from waybill.sources.catalog import Lakehouse
@@ -23,10 +24,14 @@ def load_deliveries(lakehouse: Lakehouse, folder: str, table: str = "shipping")
     """
     landing = LandingFolder(lakehouse.spark, folder)
     checked = landing.checked(landing.read())
-    quarantine = lakehouse.draft(f"{table}_quarantine", checked.rejected())
-    shipments = lakehouse.draft(table, checked.shipments().drop("file_name"))
     past_header = F.sum(F.col("line_count") - F.col("accepted").cast("long"))
-    delivered = checked.files.agg(past_header).first()[0] or 0
+    lakehouse.create_schema()
+    shipments, quarantine, delivered = side_by_side(
+        lakehouse.spark,
+        lambda: lakehouse.draft(table, checked.shipments().drop("file_name")),
+        lambda: lakehouse.draft(f"{table}_quarantine", checked.rejected()),
+        lambda: checked.files.agg(past_header).first()[0] or 0,
+    )
     shipments.check_row_count(delivered - quarantine.rows.count())
     lakehouse.publish(quarantine)
     return lakehouse.publish(shipments)
