@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill import settings
 from waybill.llm import (
     decontamination,
     language_id,
@@ -50,10 +51,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, and list the records as they read back."""
     folder = f"{scratch_folder(spark, 'archives')}/pages"
-    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    return warc.read_archives(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
-    )
+    listed = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    with settings.overridden(spark, recipe.WIDE_ROW_SETTINGS):
+        warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+        return snapshot(warc.read_archives(spark, folder).select(listed))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
