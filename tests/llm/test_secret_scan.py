@@ -17,9 +17,9 @@ RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "
 SAMPLE = "token string, is_random boolean"
 
 
-def pattern_spans(text):
+def pattern_spans(text, with_names=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -85,8 +85,30 @@ def test_without_usable_samples_only_the_patterns_count(spark):
 def test_the_report_counts_and_digests_the_pattern_spans(spark):
     expected = []
     for doc_id, text in sample_rows("documents", "doc_id", "text"):
-        spans = pattern_spans(text)
+        spans = pattern_spans(text, with_names=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in RULES]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert_rows(queries.secret_findings(spark, sample_data("sf0.01")), expected)
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = [
+        (f'😀 token = "{"0f" * 12}"', (1, 0, 1), "assign:2:35,hex:11:35"),
+        (f"AKIA{'A1' * 8}TOKEN=abcdef", (1, 1, 0), "access:0:25,assign:20:32"),
+        ("secret=12345 Passwd: 123456", (1, 0, 0), "assign:13:27"),
+        (None, (0, 0, 0), ""),
+    ]
+    documents = texts(spark, [(doc_id, text) for doc_id, (text, *_) in enumerate(cases)])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (_, counts, listed) in enumerate(cases)
+    ]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
+def test_a_value_reported_with_its_name_is_not_reported_again(spark, model):
+    rows = texts(spark, [(1, "token=x9Kq2LmZ8vB4nR7tY1wE x9Kq2LmZ8vB4nR7tY1wE")])
+    scanned = secret_scan.find_secrets(rows, model, with_names=True)
+    assert findings(scanned) == [[("assign", 0, 26), ("random", 27, 47)]]
