@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, edit_distance, frame, plan_of, rows_of
-from waybill import settings
+from tests.support import assert_rows, at, edit_distance, frame, plan_of, rows_of, scan, shipment
+from waybill import schemas, settings
+from waybill.history.deduplicate import latest_reports
 from waybill.operators import quantiles, skew
 from waybill.operators.batches import in_batches
 from waybill.operators.concurrency import side_by_side
@@ -18,6 +19,7 @@ from waybill.operators.joins import fits_broadcast, lookup_join, skew_join
 from waybill.operators.ordered import OrderedGroups
 from waybill.operators.periods import period_join
 from waybill.operators.similarity import edit_distance_join
+from waybill.quality.reconcile import scan_findings
 
 
 def skewed_keys(rng, count):
@@ -85,6 +87,31 @@ def test_only_oversized_groups_are_hot(spark):
         assert skew.hot_keys(rows, ["id"]) is None
 
 
+def test_distinct_rows_are_aggregated_like_a_counter(spark, either_route):
+    rng = random.Random(9)
+    rows = [(key, rng.choice([None, 0.0, -0.0, 1.5, 2.5])) for key in skewed_keys(rng, 600)]
+    rows += [("hot", float(value)) for value in range(100)]
+    copies = defaultdict(list)
+    for (key, _), count in Counter(rows).items():
+        copies[key].append(count)
+    figures = F.count("*"), F.sum("count"), F.max("count")
+    with settings.overridden(spark, {settings.TASK_ROWS: 100}):
+        table = frame(spark, rows, "key string, value double")
+        result = skew.aggregate_distinct(table, ["key"], *figures)
+        assert_rows(result, [(key, len(n), sum(n), max(n)) for key, n in copies.items()])
+
+
+@pytest.mark.parametrize("hot_rows", [0, 2_000])
+def test_more_parcels_go_to_more_tasks_instead_of_larger_ones(spark, hot_rows):
+    rows = [shipment(f"p{number}") for number in range(4_000)] + [shipment("hot")] * hot_rows
+    history = frame(spark, rows, schemas.HISTORY)
+    hot_scans = [scan(number, "hot", 1) for number in range(hot_rows)]
+    scans = frame(spark, hot_scans, schemas.TABLES["parcel_scans"])
+    with settings.overridden(spark, {settings.SLICE_ROWS: 20, settings.TASK_ROWS: 200}):
+        assert largest_task_share(scan_findings(history, scans)) < 0.1
+        assert largest_task_share(latest_reports(history)) < 0.1
+
+
 def test_a_join_leaves_the_rows_of_a_hot_key_where_they_are(spark):
     facts = one_hot_key(spark).repartition(8)
     chosen = {

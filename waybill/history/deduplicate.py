@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill import schemas
-from waybill.operators.skew import cluster_if_even
+from waybill.operators.skew import aggregate_distinct
 
 # The latest report wins. The other columns only make the choice repeatable; null is lowest.
 _PRECEDENCE = (
@@ -21,8 +21,9 @@ _PRECEDENCE = (
 
 def latest_reports(history: DataFrame) -> DataFrame:
     """Each parcel's latest row, with its number of `copies` and of distinct `versions`."""
-    versions = cluster_if_even(history, ["package_id"]).groupBy(*schemas.HISTORY_COLUMNS).count()
-    parcels = versions.groupBy("package_id").agg(
+    parcels = aggregate_distinct(
+        history.select(*schemas.HISTORY_COLUMNS),
+        ["package_id"],
         F.max(F.struct(*_PRECEDENCE)).alias("kept"),
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),

@@ -4,9 +4,10 @@ A sample decides only which route rows take. Every route gives the same result,
 missed or wrongly suspected costs time and nothing else.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from waybill import settings
@@ -33,21 +34,59 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     A group is oversized if it fills several slices and a whole shuffle partition. Finding out
     costs one pass over the key columns, and lists at most a quarter of `MAX_MARKS` hashes.
     """
+    return _oversized(keys, *_sampled_groups(rows, keys), _shuffle_partitions(rows))
+
+
+def aggregate_distinct(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the distinct rows of each key; `count` holds the number of copies of each row.
+
+    Both steps share one shuffle by `keys`. Its partitions grow in number with the rows, so that
+    the hash tables of a task don't grow. The rows of a hot key are spread out instead.
+    """
+    spark = rows.sparkSession
+    total, frequent = _sampled_groups(rows, keys)
+    size = total * settings.slice_rows(spark) if total < MAX_MARKS else rows.count()
+    needed = math.ceil(size / settings.task_rows(spark))
+    partitions = max(needed, _shuffle_partitions(rows))
+
+    def clustered(even: DataFrame) -> DataFrame:
+        # Without a number, adaptive execution merges partitions by their compressed size.
+        dealt = even.repartition(partitions, *keys) if needed > 1 else even.repartition(*keys)
+        return dealt.groupBy(*rows.columns).count().groupBy(*keys).agg(*aggregates)
+
+    hot = _oversized(keys, total, frequent, partitions)
+    if hot is None:
+        return clustered(rows)
+    spread = _spread_counts(rows.where(hot), partitions).groupBy(*keys).agg(*aggregates)
+    return clustered(rows.where(~hot)).unionByName(spread)
+
+
+def _spread_counts(rows: DataFrame, partitions: int) -> DataFrame:
+    """The `count` of each distinct row, taken per source partition first in case a row is hot."""
+    distinct = ["_digest", *rows.columns]
+    labels = {"_digest": F.xxhash64(*rows.columns), "_source": F.spark_partition_id()}
+    dealt = rows.withColumns(labels).repartition(partitions, "_digest", "_source")
+    parts = dealt.groupBy(*distinct, "_source").count().repartition(partitions, "_digest")
+    return parts.groupBy(*distinct).agg(F.sum("count").alias("count")).drop("_digest")
+
+
+def _sampled_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[Row]]:
+    """The number of marks in all, and the hash and marks of each group that has several."""
     if is_tiny(rows):
-        return None
-    group, count = F.xxhash64(*keys), F.col("count")
-    counts = marks(rows.select(group.alias("group"))).groupBy("group").count()
+        return 0, []
+    count = F.col("count")
+    counts = marks(rows.select(F.xxhash64(*keys).alias("group"))).groupBy("group").count()
     frequent = F.collect_list(F.when(count >= _HOT_MARKS, F.struct("group", count)))
     total, candidates = counts.agg(F.sum(count), frequent).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = [value for value, hits in candidates if hits * partitions >= total]
-    return group.isin(hashes) if hashes else None
+    return total or 0, candidates
 
 
-def cluster_if_even(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by `keys`, so that successive aggregations within them share one shuffle.
+def _oversized(
+    keys: Sequence[str], total: int, frequent: Sequence[Row], partitions: int
+) -> Column | None:
+    hashes = [value for value, hits in frequent if hits * partitions >= total]
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
 
-    With a hot key the rows stay where they are: each aggregation then shuffles on its own, but
-    only after shrinking the hot group in every task.
-    """
-    return rows.repartition(*keys) if hot_keys(rows, keys) is None else rows
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

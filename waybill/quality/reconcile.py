@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.money import exact_sum
 from waybill.functions.shipments import is_delayed, is_delivered
-from waybill.operators.skew import cluster_if_even
+from waybill.operators.skew import aggregate_distinct
 
 
 def surcharge_coverage(history: DataFrame, fuel_index: DataFrame) -> DataFrame:
@@ -49,20 +49,16 @@ def scan_findings(history: DataFrame, scans: DataFrame) -> DataFrame:
     rows = history.select("package_id", "status").unionByName(
         scans.select("package_id", "status", "scan_id"), allowMissingColumns=True
     )
-    rows = cluster_if_even(rows.dropna(subset="package_id"), ["package_id"])
     reported, scanned = F.col("scan_id").isNull(), F.col("scan_id").isNotNull()
-    parcels = (
-        rows.groupBy("package_id", "scan_id", "status")
-        .count()
-        .groupBy("package_id")
-        .agg(
-            F.sum(F.when(reported, F.col("count")).otherwise(0)).alias("history_rows"),
-            F.count("scan_id").alias("scans"),
-            (F.count_if(reported & is_delivered()) > 0).alias("delivery_reported"),
-            (F.count_if(scanned & is_delivered()) > 0).alias("delivery_scanned"),
-            (F.count_if(reported & is_delayed()) > 0).alias("delay_reported"),
-            (F.count_if(scanned & is_delayed()) > 0).alias("delay_scanned"),
-        )
+    parcels = aggregate_distinct(
+        rows.dropna(subset="package_id"),
+        ["package_id"],
+        F.sum(F.when(reported, F.col("count")).otherwise(0)).alias("history_rows"),
+        F.count("scan_id").alias("scans"),
+        (F.count_if(reported & is_delivered()) > 0).alias("delivery_reported"),
+        (F.count_if(scanned & is_delivered()) > 0).alias("delivery_scanned"),
+        (F.count_if(reported & is_delayed()) > 0).alias("delay_reported"),
+        (F.count_if(scanned & is_delayed()) > 0).alias("delay_scanned"),
     )
     has_rows, has_scans = F.col("history_rows") > 0, F.col("scans") > 0
     findings = {

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.waybill.broadcastBytes"
 SLICE_ROWS = "spark.waybill.sliceRows"
+TASK_ROWS = "spark.waybill.taskRows"
 SCRATCH_DATABASE_URL = "spark.waybill.scratchDatabase.url"
 
 
@@ -20,6 +21,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task gets at most when it must tell distinct rows in memory."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Set session settings for the duration of a block."""
